@@ -17,6 +17,7 @@ from fulfil.operators.quality import QualityError
 from fulfil.session import build_session
 from fulfil.sources.files import write_csv
 from fulfil.sources.inputs import Inputs
+from fulfil.sources.snapshots import Snapshots
 from fulfil.sources.storage import Location
 from fulfil.streaming.feed import read_feed
 from fulfil.streaming.hourly_activity import HourlyActivity
@@ -119,7 +120,8 @@ def _measure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run Spark SQL on the loaded star schema and its views."""
-    star_schema.register_views(star_schema.open_star(Location(spark, options.model)))
+    loaded = Snapshots(Location(spark, options.model) / "star_schema").current()
+    star_schema.register_views(star_schema.open_star(loaded))
     return spark.sql(options.statement)
 
 

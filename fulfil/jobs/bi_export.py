@@ -24,13 +24,11 @@ CONTROL_COLUMNS = {
 }
 
 
-def export(star: Mapping[str, DataFrame], out: Location) -> Outputs:
-    """Replace the export of the five tables and a calendar, and prove that each reads back."""
+def export(star: Mapping[str, DataFrame], folder: Location) -> Outputs:
+    """Export the five tables and a calendar, and prove that each reads back."""
     model = {**star, "dim_date": date_dimension(star["fact_orders"])}
-    folder = out / "bi_model"
-    return together(
-        out.spark, {name: partial(_verified_copy, model[name], folder / name) for name in model}
-    )
+    copies = {name: partial(_verified_copy, table, folder / name) for name, table in model.items()}
+    return together(folder.spark, copies)
 
 
 def export_summary(exported: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,55 +6,56 @@ from pyspark.sql import functions as F
 from fulfil.jobs.outputs import Outputs, together, write_reports, write_tables
 from fulfil.operators import order_files, outliers, quality, repairs
 from fulfil.operators.features import with_features
-from fulfil.sources.files import materialize
-from fulfil.sources.storage import Location
+from fulfil.sources.files import write_table
+from fulfil.sources.storage import Location, scratch_folder
 
 
-def ingest_files(lines: DataFrame, out: Location) -> Outputs:
+def ingest_files(lines: DataFrame, folder: Location) -> Outputs:
     """Load one typed row per order, quarantine bad lines, and account for every line.
 
     The table is rebuilt from all lines, so a rerun cannot load an order twice.
     """
-    parsed = materialize(order_files.parse_lines(lines), "parsed-lines")
-    tables = write_tables(
-        out,
-        file_orders=order_files.loaded_orders(parsed),
-        rejected_lines=order_files.rejected_lines(parsed),
-    )
-    report = order_files.file_report(parsed, tables["file_orders"])
-    return tables | write_reports(out, file_report=report)
-
-
-def check_rules(orders: DataFrame, out: Location) -> Outputs:
+    with scratch_folder(folder.spark, "parsed-lines") as scratch:
+        parsed = write_table(order_files.parse_lines(lines), scratch)
+        tables = write_tables(
+            folder,
+            file_orders=order_files.loaded_orders(parsed),
+            rejected_lines=order_files.rejected_lines(parsed),
+        )
+        report = order_files.file_report(parsed, tables["file_orders"])
+        return tables | write_reports(folder, file_report=report)
+
+
+def check_rules(orders: DataFrame, folder: Location) -> Outputs:
     """Set the orders that break a quality rule aside for review, and count them per rule."""
-    tables = write_tables(out, quarantined_orders=quality.offending_orders(orders))
+    tables = write_tables(folder, quarantined_orders=quality.offending_orders(orders))
     summary = quality.rule_summary(tables["quarantined_orders"])
-    return tables | write_reports(out, quality_checks=summary)
+    return tables | write_reports(folder, quality_checks=summary)
 
 
-def clean_orders(orders: DataFrame, out: Location, strict: bool = False) -> Outputs:
-    """Fill nulls, flag outliers, derive the features and publish the cleaned table.
+def clean_orders(orders: DataFrame, folder: Location, strict: bool = False) -> Outputs:
+    """Fill nulls, flag outliers, derive the features and write the cleaned table.
 
     No row is dropped: orders that break a rule are copied to quarantine. In ``strict`` mode any
-    such order stops the job, with the findings written and the cleaned table left as it was.
+    such order stops the job after the findings are written and before the cleaned table is.
     """
     fills = repairs.fill_values(orders)
     filled = repairs.impute(orders, fills)
     was_filled = F.when(F.col("column_name").isin(*fills), F.col("null_count")).otherwise(0)
     nulls = quality.null_audit(orders).withColumn("filled", was_filled)
     findings = together(
-        out.spark,
+        folder.spark,
         {
-            "nulls": lambda: write_reports(out, null_audit=nulls),
-            "rules": lambda: check_rules(filled, out),
+            "nulls": lambda: write_reports(folder, null_audit=nulls),
+            "rules": lambda: check_rules(filled, folder),
             "fences": lambda: outliers.exact_fences(filled),
         },
     )
     if strict and (broken := findings["rules"]["quality_checks"].where(~F.col("passed")).collect()):
         counts = ", ".join(f"{row.rule} ({row.violations})" for row in broken)
-        raise quality.QualityError(f"orders break quality rules: {counts}")
+        raise quality.QualityError(f"orders break quality rules: {counts}; see {folder.path}")
 
     flagged = outliers.flag_outliers(filled, findings["fences"])
-    tables = write_tables(out, clean_orders=with_features(flagged))
-    rates = write_reports(out, outlier_rates=outliers.outlier_rates(tables["clean_orders"]))
+    tables = write_tables(folder, clean_orders=with_features(flagged))
+    rates = write_reports(folder, outlier_rates=outliers.outlier_rates(tables["clean_orders"]))
     return tables | rates | findings["nulls"] | findings["rules"]

@@ -8,18 +8,16 @@ from fulfil.functions.dates import month_start
 from fulfil.functions.numeric import rounded
 from fulfil.jobs.order_store import OrderStore
 from fulfil.primitives.periods import MONTH, fill_gaps, report_span
-from fulfil.sources.files import read_table, write_table
+from fulfil.sources.files import write_table
 from fulfil.sources.storage import Location
 
 
 def upsert_orders(orders: DataFrame, updates: DataFrame, out: Location) -> DataFrame:
-    """Merge the updates into the stored order table, which the first run creates from ``orders``."""
+    """Merge the updates into the stored orders, which the first run creates from ``orders``."""
     store = OrderStore(out / "current_orders")
     if not store.exists():
-        with store.creating(orders):
-            pass
-    with store.merging(updates):
-        pass
+        store.create(orders)
+    store.merge(updates)
     last_update = F.col("update_id").alias("last_update_id")
     return store.read().select(*orders.columns, last_update, "change_type")
 
@@ -31,18 +29,14 @@ def refresh_monthly_trends(orders: DataFrame, updates: DataFrame, out: Location)
     """
     tracked = ["order_date", "selling_price", "demand"]
     store = OrderStore(out / "live_monthly_trends")
-
-    def stored_report() -> DataFrame:
-        return read_table(store.snapshots.current() / "report")
-
     if not store.exists():
-        with store.creating(orders.select("order_id", *tracked)) as draft:
-            initial = _contributions(orders.withColumn("sign", F.lit(1)), is_change=False)
-            write_table(_monthly_report(initial), draft / "report")
+        initial = _contributions(orders.withColumn("sign", F.lit(1)), is_change=False)
+        store.create(orders.select("order_id", *tracked), report=_monthly_report(initial))
     with store.merging(updates, tracked) as merge:
         moved = _contributions(merge.movements, is_change=True)
-        write_table(_monthly_report(stored_report().unionByName(moved)), merge.draft / "report")
-    return stored_report()
+        refreshed = _monthly_report(store.report("report").unionByName(moved))
+        write_table(refreshed, merge.draft / "report")
+    return store.report("report")
 
 
 def _contributions(movements: DataFrame, is_change: bool) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Rewriting all orders for every batch would cost far more than the batch. Each batch instead adds
 a table of its effective changes, which readers lay over the last full table, and every so often
-the layers are folded into a new full table.
+the layers are folded into a new full table. That table is bucketed by order id, so merging and
+reading shuffle only the changes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 
 from fulfil.operators.history import UPDATE_SEQUENCE
 from fulfil.primitives.versions import newest
-from fulfil.sources.files import materialize, read_table, write_table
+from fulfil.sources.bucketed import read_bucketed, write_bucketed
+from fulfil.sources.files import read_table, write_table
 from fulfil.sources.snapshots import Snapshots
-from fulfil.sources.storage import Location
+from fulfil.sources.storage import Location, scratch_folder
+
+_KEY = "order_id"
 
 
 class Merge(NamedTuple):
-    """A merge that is about to be published. Tables written to ``draft`` are published with it.
+    """A merge that is about to be published. Reports written to ``draft`` are published with it.
 
     ``movements`` holds each changed order's new state with ``sign`` 1 and its old one with -1,
     which is all that an additive report needs to follow along.
@@ -34,75 +38,92 @@ class OrderStore:
     """Orders with the ``updated_at``, ``update_id`` and ``change_type`` of their latest version."""
 
     def __init__(self, root: Location, most_layers: int = 16):
-        self.snapshots = Snapshots(root)
         self.most_layers = most_layers
+        # Two full tables with their layers: the current one, and one that readers may still use.
+        self.snapshots = Snapshots(root, keep=2 * (most_layers + 1))
 
     def exists(self) -> bool:
         return self.snapshots.latest() is not None
 
-    @contextmanager
-    def creating(self, orders: DataFrame) -> Iterator[Location]:
-        """Publish the initial orders, together with whatever the block writes beside them."""
+    def create(self, orders: DataFrame, **reports: DataFrame) -> None:
+        """Publish the initial orders, together with any reports that are kept beside them."""
         unchanged = {
             "updated_at": F.lit(None).cast("timestamp"),
             "update_id": F.lit(None).cast("bigint"),
             "change_type": F.lit("untouched"),
         }
         with self.snapshots.publish() as draft:
-            write_table(orders.withColumns(unchanged), draft / "orders")
-            yield draft
+            write_bucketed(orders.withColumns(unchanged), draft / "orders", _KEY)
+            for name, report in reports.items():
+                write_table(report, draft / name)
+
+    def merge(self, updates: DataFrame) -> None:
+        """Apply a batch of updates. Those that are not newer than the stored order do nothing."""
+        with self.merging(updates):
+            pass
 
     @contextmanager
     def merging(self, updates: DataFrame, tracked: Sequence[str] = ()) -> Iterator[Merge]:
-        """Apply the updates that are newer than what is stored, once the block has succeeded.
-
-        Old and repeated updates change nothing. ``tracked`` names the columns of the movements.
-        """
+        """``merge`` once the block succeeds, giving it the movements of the ``tracked`` columns."""
         base, layers = self._layers()
-        fields = base.drop("change_type").columns
-        winners = materialize(_latest(updates.select(*fields)), "winning-updates")
-        remembered = [*UPDATE_SEQUENCE, "change_type", *tracked]
-        stored = base.unionByName(self._changes(base, layers)).select("order_id", *remembered)
-        replaced = _latest(stored.join(winners.select("order_id"), "order_id", "left_semi"))
-        stored_version = F.struct(*[F.col(f"old.{column}") for column in UPDATE_SEQUENCE])
-        change_type = F.when(F.col("old.change_type") != "inserted", "updated").otherwise("inserted")
-        effective = (
-            winners.join(
-                replaced.select("order_id", F.struct(*remembered).alias("old")), "order_id", "left"
-            )
-            .where(F.struct(*UPDATE_SEQUENCE) > stored_version)
-            .withColumn("change_type", change_type)
+        stored = base.unionByName(_changes(base, layers)).select(
+            _KEY, *UPDATE_SEQUENCE, "change_type", *tracked
         )
+        winners = _latest(updates.select(*base.drop("change_type").columns))
         with self.snapshots.publish() as draft:
-            changes = write_table(effective, draft / "changes")
+            with scratch_folder(draft.spark, "winning-updates") as scratch:
+                effective = _newer_than_stored(write_table(winners, scratch), stored)
+                changes = write_table(effective, draft / "changes")
             if len(layers) >= self.most_layers:
-                write_table(self._overlay(base, [*layers, draft]), draft / "orders")
+                write_bucketed(_overlay(base, [*layers, draft]), draft / "orders", _KEY)
             added = changes.select(*tracked, F.lit(1).alias("sign"))
             withdrawn = changes.where(F.col("old").isNotNull()).select("old.*")
             yield Merge(draft, added.union(withdrawn.select(*tracked, F.lit(-1))))
 
     def read(self) -> DataFrame:
         """Every order once, in its latest version."""
-        return self._overlay(*self._layers())
+        return _overlay(*self._layers())
+
+    def report(self, name: str) -> DataFrame:
+        """A report that was published with the latest version."""
+        return read_table(self.snapshots.current() / name)
 
     def _layers(self) -> tuple[DataFrame, list[Location]]:
         """The last full table, and the versions published after it."""
         layers = []
         for snapshot in reversed(self.snapshots.history()):
             if (snapshot / "orders").exists():
-                return read_table(snapshot / "orders"), layers
+                return read_bucketed(snapshot / "orders", _KEY), layers
             layers.append(snapshot)
         raise FileNotFoundError(f"no order table has been created at {self.snapshots.root.path}")
 
-    def _changes(self, base: DataFrame, layers: Sequence[Location]) -> DataFrame:
-        paths = [(layer / "changes").path for layer in layers]
-        return base.sparkSession.read.schema(base.schema).parquet(*paths) if paths else base.limit(0)
-
-    def _overlay(self, base: DataFrame, layers: Sequence[Location]) -> DataFrame:
-        changes = self._changes(base, layers)
-        untouched = base.join(changes.select("order_id"), "order_id", "left_anti")
-        return untouched.unionByName(_latest(changes) if len(layers) > 1 else changes)
-
 
 def _latest(versions: DataFrame) -> DataFrame:
-    return newest(versions, ["order_id"], UPDATE_SEQUENCE)
+    return newest(versions, [_KEY], UPDATE_SEQUENCE)
+
+
+def _newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """The updates that take effect, with their ``change_type`` and the ``old`` row they replace."""
+    replaced = _latest(stored.join(winners.select(_KEY), _KEY, "left_semi"))
+    old = replaced.select(_KEY, F.struct(*replaced.drop(_KEY).columns).alias("old"))
+    # An order that is new or was never updated has a version of nulls, which sorts first.
+    old_version = F.struct(*[F.col(f"old.{column}") for column in UPDATE_SEQUENCE])
+    in_extract = F.col("old.change_type") != "inserted"
+    return (
+        winners.join(old, _KEY, "left")
+        .where(F.struct(*UPDATE_SEQUENCE) > old_version)
+        .withColumn("change_type", F.when(in_extract, "updated").otherwise("inserted"))
+    )
+
+
+def _changes(base: DataFrame, layers: Sequence[Location]) -> DataFrame:
+    if not layers:
+        return base.where(F.lit(False))
+    paths = [(layer / "changes").path for layer in layers]
+    return base.sparkSession.read.schema(base.schema).parquet(*paths)
+
+
+def _overlay(base: DataFrame, layers: Sequence[Location]) -> DataFrame:
+    changes = _changes(base, layers)
+    untouched = base.join(changes.select(_KEY), _KEY, "left_anti")
+    return untouched.unionByName(_latest(changes) if len(layers) > 1 else changes)

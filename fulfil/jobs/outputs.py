@@ -30,13 +30,13 @@ def together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dic
     return {name: future.result() for name, future in running.items()}
 
 
-def write_reports(out: Location, **reports: DataFrame) -> Outputs:
-    """Replace one CSV data set per report, each in a folder of its name."""
-    writes = {name: partial(write_csv, report, out / name) for name, report in reports.items()}
-    return together(out.spark, writes)
+def write_reports(folder: Location, **reports: DataFrame) -> Outputs:
+    """Write one CSV data set per report, each in a folder of its name."""
+    writes = {name: partial(write_csv, report, folder / name) for name, report in reports.items()}
+    return together(folder.spark, writes)
 
 
-def write_tables(out: Location, **tables: DataFrame) -> Outputs:
-    """Replace one Parquet table per frame, each in a folder of its name."""
-    writes = {name: partial(write_table, table, out / name) for name, table in tables.items()}
-    return together(out.spark, writes)
+def write_tables(folder: Location, **tables: DataFrame) -> Outputs:
+    """Write one Parquet table per frame, each in a folder of its name."""
+    writes = {name: partial(write_table, table, folder / name) for name, table in tables.items()}
+    return together(folder.spark, writes)

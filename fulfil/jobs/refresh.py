@@ -1,19 +1,20 @@
-"""The full refresh: from the raw input to every table and report, resumable after a stop."""
+"""The full refresh: from the raw input to every table and report, resumable after a stop.
+
+Each stage reconciles what it wrote with what it read before its output is published.
+"""
 
 import hashlib
-import json
-import logging
-from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fulfil.functions.aggregates import row_count, total
+from fulfil.functions.aggregates import total
 from fulfil.functions.numeric import ratio, rounded
 from fulfil.jobs import cleaning, reports, star_schema
 from fulfil.jobs.outputs import Outputs, together
-from fulfil.operators.features import delivered_orders
+from fulfil.jobs.run_log import RunLog
+from fulfil.operators.features import delivered_orders, valid_orders
 from fulfil.operators.measures import evaluate
 from fulfil.operators.quality import QualityError
 from fulfil.sources.files import read_table
@@ -21,83 +22,29 @@ from fulfil.sources.inputs import Inputs
 from fulfil.sources.schemas import DIMENSION_KEYS
 from fulfil.sources.storage import Location
 
-logger = logging.getLogger(__name__)
-
-
-class RunLog:
-    """The record of one refresh: a JSON entry per stage, and a marker once the stage is done.
-
-    An unfinished run is continued only with the same input and settings; otherwise its outputs
-    would be mixed with those of other data.
-    """
-
-    def __init__(self, out: Location, fingerprint: str):
-        runs = (out / "run_log").glob("run-*")
-        if runs and runs[-1].name.endswith(fingerprint) and not (runs[-1] / "_COMPLETE").exists():
-            self.folder = runs[-1]
-        else:
-            self.folder = out / "run_log" / f"run-{len(runs) + 1:06d}-{fingerprint}"
-
-    def stage(self, name: str, job: Callable[[], Outputs], check: Callable[[Outputs], None]) -> None:
-        """Run and validate a stage, unless this run has already finished it."""
-        done = self.folder / f"{name}.done"
-        if done.exists():
-            logger.info("%s: already finished", name)
-            return
-        self._record(name, status="started")
-        try:
-            outputs = job()
-            check(outputs)
-            self._record(name, status="finished", rows=_row_counts(outputs))
-        except Exception as error:
-            self._record(name, status="failed", error=str(error))
-            raise
-        done.touch()
-
-    def complete(self) -> None:
-        (self.folder / "_COMPLETE").touch()
-
-    def _record(self, name: str, **entry: object) -> None:
-        logger.info("%s: %s", name, entry)
-        (self.folder / f"{name}.json").write_text(json.dumps({"stage": name, **entry}) + "\n")
-
 
 def full_refresh(inputs: Inputs, out: Location, strict: bool = False) -> DataFrame:
     """Clean the orders, run the analytics jobs, load the star schema; return headline figures."""
     sources = [inputs.location(name) for name in ("raw_orders", *DIMENSION_KEYS)]
     if any(source.contains(out) or out.contains(source) for source in sources):
         raise ValueError("the output folder must not overlap the input tables")
-    identity = repr([strict, *[(source.path, source.signature()) for source in sources]])
+    identity = repr([strict, *[(source.uri, source.signature()) for source in sources]])
     log = RunLog(out, hashlib.sha256(identity.encode()).hexdigest()[:12])
 
-    def keeps_every_order(table: str) -> Callable[[Outputs], None]:
-        return lambda outputs: _reconcile(table, outputs[table].count(), inputs.orders.count())
-
-    clean = partial(cleaning.clean_orders, inputs.orders, out, strict)
-    log.stage("cleaning", clean, keeps_every_order("clean_orders"))
-
-    cleaned = read_table(out / "clean_orders")
+    cleaned = read_table(log.stage("cleaning", partial(_cleaning, inputs, strict)) / "clean_orders")
+    dependents = {
+        "inventory": _inventory,
+        "logistics": _logistics,
+        "forecasting": _forecasting,
+        "star_schema": _star_schema,
+    }
     stages = {
-        "inventory": (
-            partial(reports.inventory_reports, cleaned, inputs.products, inputs.suppliers, out),
-            _check_inventory,
-        ),
-        "logistics": (
-            partial(reports.logistics_reports, cleaned, inputs.warehouses, out),
-            partial(_check_logistics, cleaned),
-        ),
-        "forecasting": (
-            partial(reports.forecast_reports, cleaned, out),
-            partial(_check_forecasting, cleaned),
-        ),
-        "star_schema": (
-            partial(star_schema.load, cleaned, inputs.dimensions, out),
-            keeps_every_order("fact_orders"),
-        ),
+        name: partial(log.stage, name, partial(job, inputs, cleaned))
+        for name, job in dependents.items()
     }
-    together(out.spark, {name: partial(log.stage, name, *stages[name]) for name in stages})
+    folders = together(out.spark, stages)
     log.complete()
-    return headline_figures(star_schema.open_star(out)["fact_orders"])
+    return headline_figures(star_schema.open_star(folders["star_schema"])["fact_orders"])
 
 
 def headline_figures(fact: DataFrame) -> DataFrame:
@@ -112,29 +59,42 @@ def headline_figures(fact: DataFrame) -> DataFrame:
     )
 
 
-def _check_inventory(outputs: Outputs) -> None:
-    classified = _sum(outputs["abc_classes"], "products")
-    _reconcile("inventory_report", outputs["inventory_report"].count(), classified)
+def _cleaning(inputs: Inputs, strict: bool, folder: Location) -> Outputs:
+    outputs = cleaning.clean_orders(inputs.orders, folder, strict)
+    _reconcile("cleaned orders", outputs["clean_orders"].count(), inputs.orders.count())
+    return outputs
+
+
+def _inventory(inputs: Inputs, cleaned: DataFrame, folder: Location) -> Outputs:
+    outputs = reports.inventory_reports(cleaned, inputs.products, inputs.suppliers, folder)
+    earned = _sum(valid_orders(cleaned), "selling_price")
+    _reconcile("classified revenue", _sum(outputs["inventory_report"], "revenue"), earned)
+    return outputs
 
 
-def _check_logistics(cleaned: DataFrame, outputs: Outputs) -> None:
+def _logistics(inputs: Inputs, cleaned: DataFrame, folder: Location) -> Outputs:
+    outputs = reports.logistics_reports(cleaned, inputs.warehouses, folder)
     by_region = outputs["delivery_performance"].where(F.col("dimension") == "Region")
-    _reconcile("delivery_performance", _sum(by_region, "orders"), delivered_orders(cleaned).count())
+    _reconcile("reported deliveries", _sum(by_region, "orders"), delivered_orders(cleaned).count())
+    return outputs
 
 
-def _check_forecasting(cleaned: DataFrame, outputs: Outputs) -> None:
-    _reconcile("monthly_trends", _sum(outputs["monthly_trends"], "total_orders"), cleaned.count())
+def _forecasting(_inputs: Inputs, cleaned: DataFrame, folder: Location) -> Outputs:
+    outputs = reports.forecast_reports(cleaned, folder)
+    _reconcile("monthly orders", _sum(outputs["monthly_trends"], "total_orders"), cleaned.count())
+    return outputs
 
 
-def _reconcile(output: str, found: int, expected: int) -> None:
-    if found != expected:
-        raise QualityError(f"{output} accounts for {found} rows instead of {expected}")
+def _star_schema(inputs: Inputs, cleaned: DataFrame, folder: Location) -> Outputs:
+    outputs = star_schema.load(cleaned, inputs.dimensions, folder)
+    _reconcile("fact rows", outputs["fact_orders"].count(), cleaned.count())
+    return outputs
 
 
-def _sum(report: DataFrame, column: str) -> int:
-    return report.agg(total(column)).first()[0]
+def _reconcile(figure: str, written: object, read: object) -> None:
+    if written != read:
+        raise QualityError(f"{figure}: {written} in the output, but {read} in the input")
 
 
-def _row_counts(outputs: Outputs) -> dict[str, int]:
-    counts = [output.agg(F.lit(name), row_count()) for name, output in outputs.items()]
-    return dict(reduce(DataFrame.union, counts).collect())
+def _sum(frame: DataFrame, column: str) -> object:
+    return frame.agg(total(column)).first()[0]

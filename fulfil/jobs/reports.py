@@ -1,40 +1,47 @@
-"""The analytics jobs, each of which replaces its reports."""
+"""The analytics jobs, each of which writes its reports into a new folder."""
 
 from pyspark.sql import DataFrame
 
 from fulfil.jobs.outputs import Outputs, write_reports, write_tables
-from fulfil.operators import delivery, forecast_quality, freight, replenishment, revenue, seasonality
+from fulfil.operators import delivery, freight, replenishment, revenue, seasonality
+from fulfil.operators.forecast_quality import forecast_accuracy
 from fulfil.operators.risk_models import score_quality
 from fulfil.operators.warehouses import warehouse_performance
 from fulfil.policy import STANDARD_ORDERING, OrderingAssumptions
-from fulfil.sources.files import materialize
-from fulfil.sources.storage import Location
+from fulfil.sources.files import write_table
+from fulfil.sources.storage import Location, scratch_folder
+
+# The number columns that each job reads. Run on its own, a job need not clean any others.
+INVENTORY_NUMBERS = ("selling_price", "demand", "inventory_level")
+_BILLED = ("selling_price", "shipping_cost", "warehouse_cost")
+LOGISTICS_NUMBERS = (*_BILLED, "distance_km", "inventory_level")
+FORECAST_NUMBERS = (*_BILLED, "procurement_cost", "demand", "forecast_demand")
 
 
 def inventory_reports(
     cleaned: DataFrame,
     products: DataFrame,
     suppliers: DataFrame,
-    out: Location,
+    folder: Location,
     assumptions: OrderingAssumptions = STANDARD_ORDERING,
 ) -> Outputs:
     """The planners' product list, with summaries of its classes, demand and reorder need."""
-    report = materialize(
-        replenishment.inventory_report(cleaned, products, suppliers, assumptions), "inventory"
-    )
-    return write_reports(
-        out,
-        inventory_report=report.orderBy(report.revenue.desc(), "product_id"),
-        abc_classes=replenishment.class_totals(report).orderBy("abc_class"),
-        demand_profile=replenishment.demand_profile(report),
-        reorder_share=replenishment.reorder_share(report),
-    )
+    planned = replenishment.inventory_report(cleaned, products, suppliers, assumptions)
+    with scratch_folder(folder.spark, "inventory") as scratch:
+        report = write_table(planned, scratch)
+        return write_reports(
+            folder,
+            inventory_report=report.orderBy(report.revenue.desc(), "product_id"),
+            abc_classes=replenishment.class_totals(report).orderBy("abc_class"),
+            demand_profile=replenishment.demand_profile(report),
+            reorder_share=replenishment.reorder_share(report),
+        )
 
 
-def logistics_reports(cleaned: DataFrame, warehouses: DataFrame, out: Location) -> Outputs:
+def logistics_reports(cleaned: DataFrame, warehouses: DataFrame, folder: Location) -> Outputs:
     """Punctuality, shipping cost and the warehouse scorecard, with the worst performers."""
     return write_reports(
-        out,
+        folder,
         delivery_performance=delivery.delivery_performance(cleaned),
         logistics_cost_summary=freight.logistics_cost_summary(cleaned),
         warehouse_performance=warehouse_performance(cleaned, warehouses),
@@ -42,22 +49,22 @@ def logistics_reports(cleaned: DataFrame, warehouses: DataFrame, out: Location)
     )
 
 
-def forecast_reports(cleaned: DataFrame, out: Location) -> Outputs:
+def forecast_reports(cleaned: DataFrame, folder: Location) -> Outputs:
     """Trends, the accuracy of the planners' forecast, and next quarter's demand."""
     reports = write_reports(
-        out,
+        folder,
         monthly_trends=revenue.monthly_trends(cleaned),
         regional_trends=revenue.regional_trends(cleaned),
-        forecast_accuracy=forecast_quality.forecast_accuracy(cleaned),
+        forecast_accuracy=forecast_accuracy(cleaned),
         weekly_decomposition=seasonality.weekly_decomposition(cleaned, ()).orderBy("week_end"),
         demand_outlook=seasonality.network_outlook(cleaned),
     )
     forecast = seasonality.next_quarter(reports["demand_outlook"])
-    return reports | write_reports(out, next_quarter_forecast=forecast)
+    return reports | write_reports(folder, next_quarter_forecast=forecast)
 
 
-def model_reports(scores: DataFrame, outcome: str, probability: str, out: Location) -> Outputs:
+def model_reports(scores: DataFrame, outcome: str, probability: str, folder: Location) -> Outputs:
     """A risk model's scores, and how well they rank and fit the outcomes."""
-    tables = write_tables(out, scores=scores)
+    tables = write_tables(folder, scores=scores)
     skill = score_quality(tables["scores"], outcome, probability)
-    return tables | write_reports(out, model_quality=skill)
+    return tables | write_reports(folder, model_quality=skill)

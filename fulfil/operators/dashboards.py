@@ -73,7 +73,8 @@ def inventory_kpis(orders: DataFrame) -> DataFrame:
     """Fill rate against its target, stockouts, backorders and returns, per category and overall."""
     service = ["stockout_rate", "backorders", "return_rate", "fulfillment_rate"]
     labelled = orders.withColumn("category", label("category"))
-    return evaluate_subtotals(labelled, ["fill_rate", *service], rollup("category")).select(
+    measures = ["fill_rate", *service]
+    return evaluate_subtotals(labelled, measures, rollup("category"), always_total=True).select(
         is_total(),
         pooled_label("category"),
         "fill_rate",

@@ -9,7 +9,7 @@ from fulfil.functions.aggregates import row_count, total, whole_report
 from fulfil.functions.numeric import held_between, percent, ratio, rounded, rounded_ratio
 from fulfil.functions.orders import label, labels
 from fulfil.operators.features import delivered_orders
-from fulfil.primitives.grouping import breakdown, is_total, rollup, subtotals
+from fulfil.primitives.grouping import breakdown, subtotals
 from fulfil.primitives.quantiles import SERVICE_PERCENTILES, interpolated, with_ranks
 
 
@@ -109,27 +109,18 @@ def delivery_time_by_region(orders: DataFrame) -> DataFrame:
 
     Delivery times are whole days, so one pass reduces the orders to a short histogram.
     """
-    delivered = order.is_delivered()
-    days = orders.select(
-        label("region"), F.when(delivered, order.delivery_days()).alias("value"), "order_status"
-    )
-    histogram = subtotals(
-        days,
-        [("value", *grouping) for grouping in rollup("region")],
-        {"rows": F.count("value"), "deliveries": F.count_if(delivered)},
+    days = delivered_orders(orders).select(label("region"), order.delivery_days().alias("value"))
+    sets = [("value", "region"), ("value",), ()]
+    histogram = subtotals(days, sets, {"rows": F.count("value")}, always_total=True).withColumn(
+        "rows", F.when(F.col("value").isNotNull(), F.col("rows"))
     )
     average = rounded_ratio(F.sum(F.col("value") * F.col("rows")), F.sum("rows"), 2)
     return (
-        with_ranks(histogram, ["pooled", "region"])
-        .groupBy("pooled", "region")
-        .agg(
-            F.sum("deliveries").alias("deliveries"),
-            average.alias("avg_delivery_days"),
-            *interpolated(SERVICE_PERCENTILES),
-        )
-        .where((F.col("deliveries") > 0) | (F.col("pooled") > 0))
+        with_ranks(histogram, ["region"])
+        .groupBy("region")
+        .agg(average.alias("avg_delivery_days"), *interpolated(SERVICE_PERCENTILES))
         .select(
-            is_total(),
+            F.isnull("region").alias("is_total"),
             F.coalesce("region", F.lit("ALL REGIONS")).alias("region"),
             "avg_delivery_days",
             *[F.col(name).cast("double").alias(f"{name}_days") for name in SERVICE_PERCENTILES],

@@ -47,7 +47,8 @@ def bias_correction(orders: DataFrame, test_months: int = policy.HOLDOUT_MONTHS)
         .agg(row_count().alias("train_orders"), mean(error).alias("correction")),
         "forecast-bias",
     )
-    corrected_error = at_least(F.col("forecast_demand") - or_zero("correction"), 0) - F.col("demand")
+    corrected = at_least(F.col("forecast_demand") - or_zero("correction"), 0)
+    corrected_error = corrected - F.col("demand")
     return (
         look_up(known.where(is_test), {"category": learned})
         .groupBy("category")

@@ -128,15 +128,11 @@ def carrier_cost_share(orders: DataFrame) -> DataFrame:
 
 def category_mode_mix(orders: DataFrame) -> DataFrame:
     """Valid orders per mode, and Air's cost premium over Sea and Rail, per category and overall."""
-    valid = order.is_valid()
-
-    def shipped_by(*modes: str) -> Column:
-        return valid & F.col("transportation_mode").isin(*modes)
-
-    modes = {f"{m.lower()}_orders": shipped_by(m) for m in ("Air", "Road", "Rail", "Sea")}
-    by_air, by_sea_or_rail = modes["air_orders"], shipped_by("Sea", "Rail")
+    mode = F.col("transportation_mode")
+    modes = {f"{name.lower()}_orders": mode == name for name in ("Air", "Road", "Rail", "Sea")}
+    by_air, by_sea_or_rail = mode == "Air", mode.isin("Sea", "Rail")
     totals = {
-        "orders": F.count_if(valid),
+        "orders": row_count(),
         **{name: F.count_if(chosen) for name, chosen in modes.items()},
         "air_cost": total("shipping_cost", by_air),
         "air_revenue": total("selling_price", by_air),
@@ -144,18 +140,15 @@ def category_mode_mix(orders: DataFrame) -> DataFrame:
         "sea_rail_revenue": total("selling_price", by_sea_or_rail),
     }
     air, sea_rail = ratio("air_cost", "air_revenue"), ratio("sea_rail_cost", "sea_rail_revenue")
-    return (
-        subtotals(orders.withColumn("category", label("category")), rollup("category"), totals)
-        .where((F.col("orders") > 0) | (F.col("pooled") > 0))
-        .select(
-            is_total(),
-            pooled_label("category"),
-            *modes,
-            (F.col("orders") - sum(map(F.col, modes))).alias("other_orders"),
-            air.alias("air_cost_share"),
-            sea_rail.alias("sea_rail_cost_share"),
-            ratio(air, sea_rail).alias("air_premium"),
-        )
+    shipments = valid_orders(orders).withColumn("category", label("category"))
+    return subtotals(shipments, rollup("category"), totals, always_total=True).select(
+        is_total(),
+        pooled_label("category"),
+        *modes,
+        (F.col("orders") - sum(map(F.col, modes))).alias("other_orders"),
+        air.alias("air_cost_share"),
+        sea_rail.alias("sea_rail_cost_share"),
+        ratio(air, sea_rail).alias("air_premium"),
     )
 
 

@@ -72,14 +72,14 @@ def safety_factor_search(
     )
     issued = F.array(*[F.expr(f"sum(issued[{place}])") for place in range(len(factors))])
     needed = F.ceil(F.col("units_ordered") * F.lit(target)).cast("bigint")
-    first_sufficient = F.array_position(F.transform("issued", lambda units: units >= F.col("needed")), True)
+    sufficient = F.transform("issued", lambda units: units >= F.col("needed"))
     chosen = F.coalesce(F.nullifzero("place"), F.lit(len(factors))).cast("int")
     factor = F.element_at(_factor_array(factors), chosen)
     return (
         parts.groupBy(*STOCK_KEY, "daily_demand_rate", "lead_days")
         .agg(F.sum("units_ordered").alias("units_ordered"), issued.alias("issued"))
         .withColumn("needed", needed)
-        .withColumn("place", first_sufficient)
+        .withColumn("place", F.array_position(sufficient, True))
         .select(
             *STOCK_KEY,
             F.when(F.col("place") > 0, factor).alias("safety_factor"),
@@ -101,9 +101,8 @@ def _segments(
     slicing = Slicing.of(orders, STOCK_KEY, ORDER_SEQUENCE)
     plannable = materialize(planning_inputs(products, suppliers), "planning-inputs")
     quantity = F.greatest("order_quantity", F.lit(0)).cast("bigint")
-    steps = look_up(orders, {"product_id": plannable}, "inner").select(
-        *STOCK_KEY,
-        slicing.number().alias(SLICE),
+    steps = slicing.numbered(look_up(orders, {"product_id": plannable}, "inner")).select(
+        *_SEGMENT,
         *ORDER_SEQUENCE,
         "daily_demand_rate",
         "lead_days",
@@ -127,7 +126,8 @@ def _with_points(steps: DataFrame, factors: Sequence[Decimal]) -> DataFrame:
     """Give the first row of each segment its reorder point under every factor."""
     opens = F.row_number().over(Window.partitionBy(*_SEGMENT).orderBy(*ORDER_SEQUENCE)) == 1
     points = F.transform(_factor_array(factors), lambda factor: reorder_units(factor))
-    return steps.withColumn("points", F.when(opens, points))
+    # Other rows get an empty list: Arrow takes quadratic time to write a run of null lists.
+    return steps.withColumn("points", F.when(opens, points).otherwise(F.array()))
 
 
 def _in_ledger_order(segments: DataFrame) -> DataFrame:
@@ -142,7 +142,8 @@ def _backlogs(steps: DataFrame) -> DataFrame:
     """
     gain = F.col("lot") - F.col("other_use")
     in_slice = Window.partitionBy(*_SEGMENT).orderBy(*ORDER_SEQUENCE)
-    earlier = Window.partitionBy(*STOCK_KEY).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    over_slices = Window.partitionBy(*STOCK_KEY).orderBy(SLICE)
+    earlier = over_slices.rowsBetween(Window.unboundedPreceding, -1)
     highest = F.greatest(F.max(F.col("start") + F.col("peak")).over(earlier), F.lit(0))
     return (
         steps.withColumn("gained", F.sum(gain).over(in_slice))

@@ -23,7 +23,7 @@ def _numbers(batch: pa.RecordBatch, *columns: str) -> list[np.ndarray]:
 
 
 def _opens_segment(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["points"].is_valid().to_numpy(zero_copy_only=False)
+    return batch["points"].value_lengths().to_numpy() > 0
 
 
 def _settings(batch: pa.RecordBatch) -> list[np.ndarray]:

@@ -78,10 +78,12 @@ def evaluate(
     return grouped.select(*grouped.columns[: len(by)], *results)
 
 
-def evaluate_subtotals(orders: DataFrame, measures: Sequence[str], sets: GroupingSets) -> DataFrame:
-    """The measures for several grouping sets, with ``pooled`` as in ``subtotals``."""
+def evaluate_subtotals(
+    orders: DataFrame, measures: Sequence[str], sets: GroupingSets, always_total: bool = False
+) -> DataFrame:
+    """The measures for several grouping sets, laid out as by ``subtotals``."""
     totals, results = _expand(measures)
-    grouped = subtotals(orders, sets, totals)
+    grouped = subtotals(orders, sets, totals, always_total)
     return grouped.select(*[name for name in grouped.columns if name not in totals], *results)
 
 

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fulfil.functions.aggregates import row_count
 from fulfil.functions.numeric import ratio, rounded
 from fulfil.functions.orders import holds, label
 from fulfil.policy import OUTLIER_COLUMNS, OUTLIER_REACH
@@ -58,7 +57,10 @@ def _with_fences(quartiles: DataFrame) -> DataFrame:
 def flag_outliers(
     orders: DataFrame, fences: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS
 ) -> DataFrame:
-    """Add ``<column>_outlier``: whether the value lies strictly outside its category's fences."""
+    """Add ``<column>_outlier``: whether the value lies strictly outside its category's fences.
+
+    Orders without a category are judged together, and come back with the category 'Unknown'.
+    """
 
     def fence(column: str, side: str) -> Column:
         own = F.when(F.col("column_name") == column, F.col(f"{side}_fence"))

@@ -51,8 +51,12 @@ def top_products_cumulative_share(
     Only revenues from the last place upwards are accumulated. As places go by whole currency
     units, there are at most ``top`` such values plus the cents of one unit.
     """
-    sales = product_revenue(orders).join(products.select("product_id", "product_name"), "product_id")
-    sales = materialize(sales.withColumnRenamed("revenue", "exact"), "product-revenue")
+    sales = materialize(
+        product_revenue(orders)
+        .join(products.select("product_id", "product_name"), "product_id")
+        .withColumnRenamed("revenue", "exact"),
+        "product-revenue",
+    )
     leaders = sales.orderBy(rounded("exact", 0).desc(), "product_id").limit(top)
     from_the_top = Window.orderBy(F.desc("exact"))
     cumulative = (
@@ -100,6 +104,7 @@ def top_products_per_group(orders: DataFrame, top: int = 5) -> DataFrame:
 
 def inventory_turnover(orders: DataFrame, products: DataFrame, top: int = 15) -> DataFrame:
     """The products that sell the most units per unit of mean stock."""
+    catalogue = products.select("product_id", "product_name", "category")
     sold = total("order_quantity", where=order.is_valid())
     turnover = rounded_ratio(
         rounded(sold, 1) * F.count("inventory_level"), F.sum("inventory_level"), 2
@@ -113,10 +118,8 @@ def inventory_turnover(orders: DataFrame, products: DataFrame, top: int = 15) ->
             turnover.alias("turnover_ratio"),
         )
         .where("sells")
-        .join(products, "product_id")
-        .select(
-            "product_id", "product_name", "category", "units_sold", "avg_inventory", "turnover_ratio"
-        )
+        .join(catalogue, "product_id")
+        .select(*catalogue.columns, "units_sold", "avg_inventory", "turnover_ratio")
         .orderBy(F.desc_nulls_last("turnover_ratio"), "product_id")
         .limit(top)
     )

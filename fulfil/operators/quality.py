@@ -1,6 +1,7 @@
 """Data quality: missing values, plausibility rules, keys and duplicates."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 from functools import reduce
 from operator import or_
 
@@ -29,13 +30,23 @@ def _never_arrived() -> Column:
     return order.has_status(*policy.UNDELIVERED_STATUSES)
 
 
+def _implausible_margin() -> Column:
+    """Whether the margin, rounded to two places, is out of range; decided without dividing."""
+    price, hundredfold_profit = F.col("selling_price"), order.profit() * 100
+    half = Decimal("0.005")
+    too_low, too_high = PLAUSIBLE_MARGIN_PCT[0] - half, PLAUSIBLE_MARGIN_PCT[1] + half
+    return (price > 0) & (
+        (hundredfold_profit <= price * too_low) | (hundredfold_profit >= price * too_high)
+    )
+
+
 # Each rule gives the condition under which an order breaks it; an undecidable one passes.
 RULES = {
     "missing_delivery_date": lambda: F.col("delivery_date").isNull() & ~_never_arrived(),
     "ship_before_order": lambda: order.processing_days() < 0,
     "delivery_before_order": lambda: order.is_delivered() & (order.delivery_days() < 0),
     "delivery_before_ship": lambda: order.transit_days() < 0,
-    "margin_out_of_range": lambda: ~order.margin_pct().between(*PLAUSIBLE_MARGIN_PCT),
+    "margin_out_of_range": _implausible_margin,
 }
 
 

@@ -86,7 +86,8 @@ def _lanes(surpluses: DataFrame) -> DataFrame:
             F.max(F.when(gives, F.col("warehouse_id"))).alias("giver"),
             F.max(F.when(~gives, F.col("warehouse_id"))).alias("receiver"),
         )
-        .withColumns({"from_warehouse": next_to_end("giver"), "to_warehouse": next_to_end("receiver")})
+        .withColumn("from_warehouse", next_to_end("giver"))
+        .withColumn("to_warehouse", next_to_end("receiver"))
         .withColumn("start", F.lag("end", default=0).over(line))
         .select(
             "from_warehouse",

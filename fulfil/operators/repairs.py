@@ -1,6 +1,6 @@
 """Repairs that keep every row: filling missing values and reconciling statuses."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from decimal import Decimal
 
@@ -24,13 +24,17 @@ _DELIVERY_STATUS = {
 }
 
 
+def _columns_of(orders: DataFrame, kind: type) -> list[str]:
+    return [field.name for field in orders.schema if isinstance(field.dataType, kind)]
+
+
 def fill_values(orders: DataFrame) -> Fills:
     """What stands in for a null, by column: 'Unknown' for text, the exact median for numbers.
 
     Dates are never invented, and a column without any number has no median.
     """
-    fills = {f.name: policy.UNKNOWN for f in orders.schema if isinstance(f.dataType, StringType)}
-    if numbers := [f.name for f in orders.schema if isinstance(f.dataType, NumericType)]:
+    fills = dict.fromkeys(_columns_of(orders, StringType), policy.UNKNOWN)
+    if numbers := _columns_of(orders, NumericType):
         fills.update(exact_quantiles(orders, numbers, MEDIAN).collect())
     return fills
 
@@ -47,6 +51,11 @@ def impute(orders: DataFrame, fills: Fills | None = None) -> DataFrame:
     return orders.withColumns({column: filled(column) for column in orders.columns})
 
 
+def impute_only(orders: DataFrame, numbers: Collection[str]) -> DataFrame:
+    """``impute`` without the other number columns, whose medians are then not computed."""
+    return impute(orders.drop(*set(_columns_of(orders, NumericType)) - set(numbers)))
+
+
 def filled_cells(orders: DataFrame, fills: Fills) -> DataFrame:
     """The log of ``impute``: one row for each null it fills, with the value put in its place."""
 

@@ -63,7 +63,7 @@ def _unit_holding_cost(assumptions: OrderingAssumptions) -> Column:
 
 
 def _economic_order_quantity(assumptions: OrderingAssumptions) -> Column:
-    """The lot at which ordering and holding cost balance: sqrt(2 * demand * order cost / holding)."""
+    """The lot size at which the yearly costs of ordering and of holding are equal."""
     ordering = F.col("total_demand") * F.lit(2 * assumptions.cost_per_purchase_order)
     holding = _unit_holding_cost(assumptions) * F.lit(assumptions.history_years)
     return whole(root(quotient(ordering, holding)))

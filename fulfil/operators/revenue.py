@@ -42,8 +42,9 @@ def monthly_trends(orders: DataFrame) -> DataFrame:
 def regional_trends(orders: DataFrame) -> DataFrame:
     """Each region's seasonal pattern by quarter of the year, the years pooled."""
     measures = ["total_orders", "total_revenue", "total_demand", "late_deliveries"]
+    quarter = F.quarter("order_date").alias("order_quarter")
     return (
-        evaluate(orders, measures, [label("region"), F.quarter("order_date").alias("order_quarter")])
+        evaluate(orders, measures, by=[label("region"), quarter])
         .withColumn("total_revenue", rounded("total_revenue", 2))
         .withColumn("late_delivery_pct", percent("late_deliveries", "total_orders"))
         .drop("late_deliveries")

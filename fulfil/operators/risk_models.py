@@ -28,12 +28,13 @@ PEAK_MONTHS = (11, 12)
 # Keeps the weights finite when a feature separates the outcomes or repeats another.
 _RIDGE = 1e-4
 
-# Probabilities have this many places and stay off 0 and 1, so their log loss is finite.
-_PLACES = 5
-_LEAST_PROBABILITY = 10**-_PLACES
+# Probabilities come in this many steps and stay off 0 and 1, so that their log loss is finite.
+_RESOLUTION = 100_000
 
 
-def late_delivery_scores(orders: DataFrame, warehouses: DataFrame, carriers: DataFrame) -> DataFrame:
+def late_delivery_scores(
+    orders: DataFrame, warehouses: DataFrame, carriers: DataFrame
+) -> DataFrame:
     """The probability of missing the SLA for each recent delivery, beside what happened.
 
     The main feature is the slack: the SLA less the warehouse's planned processing and the haul
@@ -71,8 +72,10 @@ def return_scores(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     The model calibrates the rule's own inputs; the root lets the log odds grow ever more slowly.
     """
     judged = delivered_orders(orders).where(F.col("return_flag").isin("Yes", "No"))
-    examples = look_up(judged, {"supplier_id": suppliers.select("supplier_id", "defect_rate")})
-    examples = examples.withColumns({"is_returned": order.is_returned(), "rule_risk": return_risk()})
+    defect_rates = suppliers.select("supplier_id", "defect_rate")
+    examples = look_up(judged, {"supplier_id": defect_rates}).withColumns(
+        {"is_returned": order.is_returned(), "rule_risk": return_risk()}
+    )
     features = {
         "risk": F.col("rule_risk"),
         "risk_root": F.sqrt("rule_risk"),
@@ -91,8 +94,8 @@ def _scored(
     numbers = {title: or_zero(value.cast("double")) for title, value in features.items()}
     recent = F.col("order_date") >= start_of_last_months(orders, policy.HOLDOUT_MONTHS)
     log_odds = _fit(examples.where(~recent), outcome, numbers)
-    probability = held_between(1 / (1 + F.exp(-log_odds)), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
-    return examples.where(recent).withColumn(name, F.rint(probability * 10**_PLACES) / 10**_PLACES)
+    steps = held_between(F.rint(_RESOLUTION / (1 + F.exp(-log_odds))), 1, _RESOLUTION - 1)
+    return examples.where(recent).withColumn(name, steps / _RESOLUTION)
 
 
 def _fit(training: DataFrame, outcome: str, features: Mapping[str, Column]) -> Column:
@@ -120,6 +123,7 @@ def score_quality(scores: DataFrame, outcome: str, probability: str) -> DataFram
     chance, hits, misses = F.col(probability), F.col("hits"), F.col("misses")
     misses_below = F.sum(misses).over(Window.orderBy(chance)) - misses / 2
     log_likelihood = F.sum(hits * F.log(chance) + misses * F.log1p(-chance))
+    outranked_per_hit = ratio(F.sum(hits * F.col("misses_below")), F.sum(hits))
     scored = total(hits + misses)
     return (
         scores.groupBy(probability)
@@ -128,7 +132,7 @@ def score_quality(scores: DataFrame, outcome: str, probability: str) -> DataFram
         .agg(
             scored.alias("scored_orders"),
             ratio(F.sum(hits), scored).alias("outcome_rate"),
-            ratio(ratio(F.sum(hits * F.col("misses_below")), F.sum(hits)), F.sum(misses)).alias("auc"),
+            ratio(outranked_per_hit, F.sum(misses)).alias("auc"),
             ratio(-log_likelihood, scored).alias("log_loss"),
         )
     )

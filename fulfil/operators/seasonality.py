@@ -28,7 +28,8 @@ _SCOPED = ("scope", "series")
 
 def scoped_demand(orders: DataFrame, grain: Grain, scopes: Sequence[str]) -> DataFrame:
     """Gapless demand series of the network and of every value of the ``scopes`` columns."""
-    dated = orders.select(grain.period_of("order_date").alias("period"), *map(label, scopes), "demand")
+    period = grain.period_of("order_date").alias("period")
+    dated = orders.select(period, *map(label, scopes), "demand")
     sets = [("period",), *[("period", scope) for scope in scopes]]
     named = [F.when(F.col(scope).isNotNull(), scope) for scope in scopes]
     totals = subtotals(dated, sets, {"demand": F.sum("demand")}).select(
@@ -67,7 +68,8 @@ def seasonal_model(
         index = F.coalesce(F.when(mean_index > 0, ratio(own_index, mean_index)), F.lit(1.0))
     else:
         defined = ~F.max(demand.isNotNull() & (trend == 0)).over(series)
-        index = F.when(defined & own_index.isNull(), 1.0).when(defined, ratio(own_index, mean_index))
+        scaled = F.when(own_index.isNull(), 1.0).otherwise(ratio(own_index, mean_index))
+        index = F.when(defined, scaled)
     return (
         months.withColumn("trend", line)
         .withColumn("own_index", F.avg(to_trend).over(Window.partitionBy(*keys, F.month("period"))))
@@ -134,9 +136,9 @@ def demand_forecast(
 def network_outlook(orders: DataFrame, months: int = policy.FORECAST_MONTHS) -> DataFrame:
     """The network's monthly demand and its forecast as one series, with the holdout error."""
     demand = order_series(orders, (), MONTH, ahead=months, demand=F.sum("demand"))
-    validated = seasonal_model(demand, holdout=policy.HOLDOUT_MONTHS, robust=False).select(
-        *demand.columns, _mape("forecast", _is_held_out(policy.HOLDOUT_MONTHS)).alias("holdout_mape")
-    )
+    trial_fit = seasonal_model(demand, holdout=policy.HOLDOUT_MONTHS, robust=False)
+    error = _mape("forecast", _is_held_out(policy.HOLDOUT_MONTHS))
+    validated = trial_fit.select(*demand.columns, error.alias("holdout_mape"))
     return (
         seasonal_model(validated, robust=False)
         .select(

@@ -73,18 +73,22 @@ def return_correlation(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
         "supplier_id", ratio("returns", "total_orders").alias("rate")
     )
     rate = F.col("rate")
-    paired = F.when(rate.isNotNull(), F.col("value"))
-    both_vary = (F.min(paired) < F.max(paired)) & (F.min(rate) < F.max(rate))
-    pearson = ratio(F.covar_pop(paired, rate), F.stddev_pop(paired) * F.stddev_pop(rate))
-    return (
-        suppliers.join(rates, "supplier_id", "left")
-        .unpivot("rate", attributes, "attribute", "value")
-        .groupBy("attribute")
-        .agg(
-            mean("value").alias("overall_mean"),
+
+    def finding(attribute: str) -> Column:
+        paired = F.when(rate.isNotNull(), F.col(attribute))
+        both_vary = (F.min(paired) < F.max(paired)) & (F.min(rate) < F.max(rate))
+        pearson = ratio(F.covar_pop(paired, rate), F.stddev_pop(paired) * F.stddev_pop(rate))
+        return F.struct(
+            F.lit(attribute).alias("attribute"),
+            mean(attribute).alias("overall_mean"),
             F.count(rate).alias("suppliers"),
             F.when(both_vary, pearson).alias("correlation"),
         )
+
+    return (
+        suppliers.join(rates, "supplier_id", "left")
+        .agg(F.array(*map(finding, attributes)).alias("findings"))
+        .select(F.inline("findings"))
     )
 
 

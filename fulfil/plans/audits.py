@@ -7,7 +7,7 @@ from fulfil.operators import outliers, quality
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.inputs import Inputs
 from fulfil.sources.schemas import DIMENSION_KEYS, STAR_TABLES
-from fulfil.sources.storage import output_folder
+from fulfil.sources.snapshots import publishing
 
 _NEVER_ARRIVED = "coalesce(order_status IN ('Cancelled', 'Backordered', 'In Transit'), false)"
 
@@ -29,8 +29,8 @@ GROUP BY column_name HAVING null_count > 0
 
 def quality_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Violations of each plausibility rule; the offending orders are written to quarantine."""
-    out = output_folder(spark, output_dir)
-    return cleaning.check_rules(Inputs(spark, data_dir).orders, out)["quality_checks"]
+    with publishing(spark, output_dir, "quality") as folder:
+        return cleaning.check_rules(Inputs(spark, data_dir).orders, folder)["quality_checks"]
 
 
 QUALITY_CHECKS_SQL = " UNION ALL ".join(

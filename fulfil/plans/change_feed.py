@@ -10,6 +10,7 @@ from fulfil.operators import history
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.files import write_table
 from fulfil.sources.inputs import Inputs
+from fulfil.sources.snapshots import publishing
 from fulfil.sources.storage import output_folder
 from fulfil.streaming.feed import read_feed
 from fulfil.streaming.hourly_activity import HourlyActivity
@@ -69,7 +70,8 @@ def order_status_history(
 ) -> DataFrame:
     """Write the statuses that each order passed through, and how long it stayed in each."""
     spells = history.status_history(Inputs(spark, data_dir).updates)
-    return write_table(spells, output_folder(spark, output_dir) / "status_history")
+    with publishing(spark, output_dir, "status_history") as folder:
+        return write_table(spells, folder)
 
 
 ORDER_STATUS_HISTORY_SQL = f"""

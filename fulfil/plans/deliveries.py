@@ -4,34 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fulfil.jobs import reports
 from fulfil.operators import delivery, risk_models
-from fulfil.operators.repairs import impute
+from fulfil.operators.repairs import impute_only
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.files import write_csv
 from fulfil.sources.inputs import Inputs
-from fulfil.sources.storage import output_folder
+from fulfil.sources.snapshots import publishing
 
 
 def logistics_warehouse_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the logistics job; give overall punctuality and the worst regions and carriers."""
-    inputs, out = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    return reports.logistics_reports(impute(inputs.orders), inputs.warehouses, out)["most_delayed"]
+    inputs = Inputs(spark, data_dir)
+    filled = impute_only(inputs.orders, reports.LOGISTICS_NUMBERS)
+    with publishing(spark, output_dir, "logistics") as folder:
+        return reports.logistics_reports(filled, inputs.warehouses, folder)["most_delayed"]
 
 
 LOGISTICS_WAREHOUSE_REPORTS_SQL = f"""
 WITH groups AS (
-    SELECT dimension, value, {sql.count(sql.DELIVERED)} AS delivered_orders,
+    SELECT ['Region', 'Carrier', 'Overall'][grouping(region, carrier)] AS dimension,
+           coalesce(region, carrier, 'ALL') AS value,
+           {sql.count(sql.DELIVERED)} AS delivered_orders,
            {sql.count(sql.LATE)} AS late_deliveries,
            {sql.percent(sql.count(sql.ON_TIME), sql.count(sql.DELIVERED))} AS on_time_pct,
            {sql.decimal(sql.total("shipping_cost", sql.VALID), 1)} AS shipping_cost
-    FROM (SELECT *, unnest(['Overall', 'Region', 'Carrier']) AS dimension,
-                 unnest(['ALL', region, carrier]) AS value FROM {sql.FILLED_ORDERS})
-    GROUP BY dimension, value HAVING delivered_orders > 0 OR dimension = 'Overall'
+    FROM {sql.FILLED_ORDERS} GROUP BY GROUPING SETS (region, carrier, ())
 )
 SELECT dimension, value, row_number() OVER worst_first::INT AS delay_rank,
        * EXCLUDE (dimension, value)
-FROM groups
+FROM groups WHERE delivered_orders > 0 OR dimension = 'Overall'
 WINDOW worst_first AS (PARTITION BY dimension
                        ORDER BY {sql.ratio("late_deliveries", "delivered_orders")} DESC, value)
 QUALIFY delay_rank <= 3
@@ -43,7 +45,8 @@ def delivery_performance(
 ) -> DataFrame:
     """Write the on-time report by region, carrier, mode and warehouse."""
     report = delivery.delivery_performance(Inputs(spark, data_dir).orders)
-    return write_csv(report, output_folder(spark, output_dir) / "delivery_performance")
+    with publishing(spark, output_dir, "delivery_performance") as folder:
+        return write_csv(report, folder)
 
 
 DELIVERY_PERFORMANCE_SQL = f"""
@@ -168,5 +171,5 @@ def late_delivery_model(
     """Score recent deliveries with their learned risk of lateness, and report the model's skill."""
     inputs = Inputs(spark, data_dir)
     scores = risk_models.late_delivery_scores(inputs.orders, inputs.warehouses, inputs.carriers)
-    out = output_folder(spark, output_dir) / "late_delivery_model"
-    return reports.model_reports(scores, "is_late", "late_probability", out)["scores"]
+    with publishing(spark, output_dir, "late_delivery_model") as folder:
+        return reports.model_reports(scores, "is_late", "late_probability", folder)["scores"]

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fulfil.jobs import reports
 from fulfil.operators import daily_forecast, forecast_quality, seasonality
-from fulfil.operators.repairs import impute
+from fulfil.operators.repairs import impute_only
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.files import write_csv, write_table
 from fulfil.sources.inputs import Inputs
-from fulfil.sources.storage import output_folder
+from fulfil.sources.snapshots import publishing
 
 
 def _scoped_sql(unit: str, *scopes: str) -> str:
@@ -45,9 +45,9 @@ def demand_forecast_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the forecasting job and show next quarter's demand with the model's holdout error."""
-    filled = impute(Inputs(spark, data_dir).orders)
-    outputs = reports.forecast_reports(filled, output_folder(spark, output_dir))
-    return outputs["next_quarter_forecast"]
+    filled = impute_only(Inputs(spark, data_dir).orders, reports.FORECAST_NUMBERS)
+    with publishing(spark, output_dir, "forecasting") as folder:
+        return reports.forecast_reports(filled, folder)["next_quarter_forecast"]
 
 
 def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def product_demand_forecast(
 ) -> DataFrame:
     """Write next quarter's monthly demand for every product."""
     forecasts = seasonality.demand_forecast(Inputs(spark, data_dir).orders)
-    return write_table(forecasts, output_folder(spark, output_dir) / "product_forecasts")
+    with publishing(spark, output_dir, "product_forecasts") as folder:
+        return write_table(forecasts, folder)
 
 
 PRODUCT_DEMAND_FORECAST_SQL = f"""
@@ -129,7 +130,8 @@ def forecast_accuracy(
 ) -> DataFrame:
     """Write the report on how far off, and in which direction, the planners are per category."""
     report = forecast_quality.forecast_accuracy(Inputs(spark, data_dir).orders)
-    return write_csv(report, output_folder(spark, output_dir) / "forecast_accuracy")
+    with publishing(spark, output_dir, "forecast_accuracy") as folder:
+        return write_csv(report, folder)
 
 
 FORECAST_ACCURACY_SQL = f"""

@@ -9,13 +9,15 @@ from fulfil.operators.repairs import impute
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.files import write_table
 from fulfil.sources.inputs import Inputs
+from fulfil.sources.snapshots import publishing
 from fulfil.sources.storage import output_folder
 
 
 def date_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the gapless calendar that covers the order history and the forecast quarter."""
     calendar = enrichment.date_dimension(Inputs(spark, data_dir).orders)
-    return write_table(calendar, output_folder(spark, output_dir) / "dim_date")
+    with publishing(spark, output_dir, "dim_date") as folder:
+        return write_table(calendar, folder)
 
 
 DATE_DIMENSION_SQL = """
@@ -39,7 +41,8 @@ def load_star_schema(
     """Publish the star schema, register its SQL views, and summarize the loaded tables."""
     inputs = Inputs(spark, data_dir)
     cleaned = with_features(impute(inputs.orders))
-    star = star_schema.load(cleaned, inputs.dimensions, output_folder(spark, output_dir))
+    with publishing(spark, output_dir, "star_schema") as folder:
+        star = star_schema.load(cleaned, inputs.dimensions, folder)
     star_schema.register_views(star)
     return star_schema.load_summary(star)
 
@@ -71,7 +74,8 @@ def export_bi_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     inputs = Inputs(spark, data_dir)
     fact = enrichment.fact_orders(with_features(impute(inputs.orders)))
     star = {"fact_orders": fact, **inputs.dimensions}
-    return bi_export.export_summary(bi_export.export(star, output_folder(spark, output_dir)))
+    with publishing(spark, output_dir, "bi_model") as folder:
+        return bi_export.export_summary(bi_export.export(star, folder))
 
 
 EXPORT_BI_MODEL_SQL = f"""

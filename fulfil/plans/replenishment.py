@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fulfil.jobs import reports
 from fulfil.operators import flat_policy, ledger, replenishment
-from fulfil.operators.repairs import impute
+from fulfil.operators.repairs import impute_only
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.files import materialize
 from fulfil.sources.inputs import Inputs
-from fulfil.sources.storage import output_folder
+from fulfil.sources.snapshots import publishing
 
 
 def _daily_sql(table: str, keys: str = "product_id") -> str:
@@ -54,10 +54,10 @@ def inventory_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the inventory job and show each product's class, order policy and reorder flag."""
-    inputs, out = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    needed = ["order_id", "product_id", "order_date", "order_status"]
-    filled = impute(inputs.orders.select(*needed, "selling_price", "demand", "inventory_level"))
-    outputs = reports.inventory_reports(filled, inputs.products, inputs.suppliers, out)
+    inputs = Inputs(spark, data_dir)
+    filled = impute_only(inputs.orders, reports.INVENTORY_NUMBERS)
+    with publishing(spark, output_dir, "inventory") as folder:
+        outputs = reports.inventory_reports(filled, inputs.products, inputs.suppliers, folder)
     return outputs["inventory_report"].select(
         "product_id",
         "revenue",

@@ -6,7 +6,7 @@ from fulfil.operators import products, revenue
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.files import write_csv
 from fulfil.sources.inputs import Inputs
-from fulfil.sources.storage import output_folder
+from fulfil.sources.snapshots import publishing
 
 _REVENUE = sql.total("selling_price")
 _PROFIT = sql.total(sql.PROFIT)
@@ -15,7 +15,8 @@ _PROFIT = sql.total(sql.PROFIT)
 def monthly_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the gapless monthly report of orders, revenue, demand and profit."""
     report = revenue.monthly_trends(Inputs(spark, data_dir).orders)
-    return write_csv(report, output_folder(spark, output_dir) / "monthly_trends")
+    with publishing(spark, output_dir, "monthly_trends") as folder:
+        return write_csv(report, folder)
 
 
 MONTHLY_TRENDS_SQL = f"""
@@ -30,7 +31,8 @@ LEFT JOIN raw_orders ON month_start = {sql.MONTH} GROUP BY 1
 def regional_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the report of each region's season by quarter of the year."""
     report = revenue.regional_trends(Inputs(spark, data_dir).orders)
-    return write_csv(report, output_folder(spark, output_dir) / "regional_trends")
+    with publishing(spark, output_dir, "regional_trends") as folder:
+        return write_csv(report, folder)
 
 
 REGIONAL_TRENDS_SQL = f"""
@@ -106,7 +108,8 @@ WITH sums AS (
     WHERE {sql.PROFIT} IS NOT NULL GROUP BY ROLLUP (category) HAVING count(*) > 0
 ), steps AS (SELECT *, unnest([1, 2, 3, 4, 5]) AS step_no FROM sums)
 SELECT is_total, category, step_no,
-       ['Revenue', 'Procurement Cost', 'Shipping Cost', 'Warehouse Cost', 'Profit'][step_no] AS step,
+       ['Revenue', 'Procurement Cost', 'Shipping Cost', 'Warehouse Cost', 'Profit'][step_no]
+           AS step,
        amounts[step_no]::DECIMAL(24, 2) AS amount,
        list_sum(amounts[:least(step_no, 4)])::DECIMAL(24, 2) AS running_total
 FROM steps

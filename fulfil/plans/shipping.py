@@ -6,7 +6,7 @@ from fulfil.operators import freight, trial
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.files import write_csv
 from fulfil.sources.inputs import Inputs
-from fulfil.sources.storage import output_folder
+from fulfil.sources.snapshots import publishing
 
 _SPEND = sql.total("shipping_cost")
 
@@ -16,7 +16,8 @@ def logistics_cost_summary(
 ) -> DataFrame:
     """Write the shipping cost report by carrier, mode and region."""
     report = freight.logistics_cost_summary(Inputs(spark, data_dir).orders)
-    return write_csv(report, output_folder(spark, output_dir) / "logistics_cost_summary")
+    with publishing(spark, output_dir, "logistics_cost_summary") as folder:
+        return write_csv(report, folder)
 
 
 LOGISTICS_COST_SUMMARY_SQL = f"""

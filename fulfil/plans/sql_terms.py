@@ -78,7 +78,7 @@ def calendar(unit: str, table: str = "raw_orders") -> str:
 
 
 def gapless(unit: str, key: str, value: str) -> str:
-    """A subquery of ``series``, ``period``, summed ``amount``, period number ``t`` and count ``n``."""
+    """A subquery with the ``amount`` of each ``series`` in each ``period``, number t of n."""
     return f"""(
     SELECT series, period, {total("amount")} AS amount,
            row_number() OVER (PARTITION BY series ORDER BY period) - 1 AS t,
@@ -92,7 +92,7 @@ def gapless(unit: str, key: str, value: str) -> str:
 
 
 def _percent_of_positive(part: str, base: str) -> str:
-    return f"CASE WHEN {part} IS NULL THEN NULL WHEN {base} > 0 THEN {percent(part, base, 2)} ELSE 0 END"
+    return f"if({part} IS NULL, NULL, if({base} > 0, {percent(part, base, 2)}, 0))"
 
 
 def _filled(column: str) -> str:
@@ -118,7 +118,8 @@ LAST_READINGS = f"""(SELECT * FROM raw_orders WHERE inventory_level IS NOT NULL
 # The feed without repeats, and each order's winning update.
 UPDATES = "(SELECT DISTINCT * FROM order_updates)"
 WINNING_UPDATES = """(SELECT * FROM order_updates
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, update_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY order_id
+                               ORDER BY updated_at DESC, update_id DESC) = 1)"""
 
 # The products that can be planned, with the terms of the flat policy.
 PLANNED_PRODUCTS = """(

@@ -6,7 +6,7 @@ from fulfil.operators import products, stock
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.files import write_table
 from fulfil.sources.inputs import Inputs
-from fulfil.sources.storage import output_folder
+from fulfil.sources.snapshots import publishing
 
 _VALUE = "inventory_level::DECIMAL(20, 1) * base_procurement_cost"
 
@@ -17,7 +17,8 @@ def latest_inventory(
     """Write the current stock of every product at every warehouse, valued at cost."""
     inputs = Inputs(spark, data_dir)
     current = stock.latest_inventory(inputs.orders, inputs.products)
-    return write_table(current, output_folder(spark, output_dir) / "current_inventory")
+    with publishing(spark, output_dir, "current_inventory") as folder:
+        return write_table(current, folder)
 
 
 LATEST_INVENTORY_SQL = f"""

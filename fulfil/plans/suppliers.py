@@ -6,7 +6,7 @@ from fulfil.jobs import reports
 from fulfil.operators import risk_models, suppliers
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.inputs import Inputs
-from fulfil.sources.storage import output_folder
+from fulfil.sources.snapshots import publishing
 
 _RETURNS = sql.count(sql.RETURNED)
 
@@ -87,5 +87,5 @@ def return_model(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Score recent deliveries with their learned risk of return, and report the model's skill."""
     inputs = Inputs(spark, data_dir)
     scores = risk_models.return_scores(inputs.orders, inputs.suppliers)
-    out = output_folder(spark, output_dir) / "return_model"
-    return reports.model_reports(scores, "is_returned", "return_probability", out)["scores"]
+    with publishing(spark, output_dir, "return_model") as folder:
+        return reports.model_reports(scores, "is_returned", "return_probability", folder)["scores"]

@@ -7,7 +7,7 @@ from fulfil.operators import rebalancing, warehouses
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.files import write_csv
 from fulfil.sources.inputs import Inputs
-from fulfil.sources.storage import output_folder
+from fulfil.sources.snapshots import publishing
 
 
 def warehouse_performance(
@@ -16,7 +16,8 @@ def warehouse_performance(
     """Write the warehouse scorecard: volume, speed, punctuality, returns and capacity use."""
     inputs = Inputs(spark, data_dir)
     report = warehouses.warehouse_performance(inputs.orders, inputs.warehouses)
-    return write_csv(report, output_folder(spark, output_dir) / "warehouse_performance")
+    with publishing(spark, output_dir, "warehouse_performance") as folder:
+        return write_csv(report, folder)
 
 
 WAREHOUSE_PERFORMANCE_SQL = f"""

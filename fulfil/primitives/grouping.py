@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulfil import policy
+from fulfil.functions.aggregates import row_count
 from fulfil.functions.orders import label
 
 GroupingSets = Sequence[Sequence[str]]
@@ -20,16 +21,29 @@ def cube(*columns: str) -> GroupingSets:
     return [kept for size in range(len(columns), -1, -1) for kept in combinations(columns, size)]
 
 
-def subtotals(frame: DataFrame, sets: GroupingSets, totals: Mapping[str, Column]) -> DataFrame:
+def subtotals(
+    frame: DataFrame, sets: GroupingSets, totals: Mapping[str, Column], always_total: bool = False
+) -> DataFrame:
     """Additive ``totals`` (sums and counts) for each grouping set.
 
     Grouping sets copy every input row once per set, so the rows are first reduced to the finest
     grain. A pooled column is null and sets its bit in ``pooled``, the first column's the highest.
+    With ``always_total`` the grand total appears even if there are no rows.
     """
     columns = list(dict.fromkeys(column for grouping in sets for column in grouping))
-    finest = frame.groupBy(*columns).agg(*[value.alias(name) for name, value in totals.items()])
-    return finest.groupingSets(sets, *columns).agg(
-        F.grouping_id().cast("int").alias("pooled"), *[F.sum(name).alias(name) for name in totals]
+    aggregates = [row_count().alias("_rows"), *[sum_.alias(name) for name, sum_ in totals.items()]]
+    finest = frame.groupBy(*columns).agg(*aggregates)
+    if always_total:
+        nothing = frame.where(F.lit(False)).agg(*aggregates)
+        finest = finest.unionByName(nothing, allowMissingColumns=True)
+    return (
+        finest.groupingSets(sets, *columns)
+        .agg(
+            F.grouping_id().cast("int").alias("pooled"),
+            *[F.sum(n).cast(finest.schema[n].dataType).alias(n) for n in ("_rows", *totals)],
+        )
+        .where((F.col("_rows") > 0) | (F.bit_count("pooled") == len(columns)))
+        .drop("_rows")
     )
 
 
@@ -56,7 +70,7 @@ def breakdown(
     sets = [[column] for column in columns] + ([[]] if overall else [])
     labelled = frame.withColumns({column: label(column) for column in columns})
     titles = [F.when(F.col(column).isNotNull(), title) for title, column in dimensions.items()]
-    return subtotals(labelled, sets, totals).select(
+    return subtotals(labelled, sets, totals, always_total=bool(overall)).select(
         F.coalesce(*titles, F.lit(overall)).alias("dimension"),
         F.coalesce(*columns, F.lit(policy.POOLED)).alias("value"),
         *totals,

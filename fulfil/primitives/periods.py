@@ -25,7 +25,11 @@ WEEK = Grain(
     lambda start, end: (F.datediff(end, start) / 7).cast("int"),
     lambda start, steps: F.date_add(start, steps * 7),
 )
-MONTH = Grain(month_start, lambda start, end: F.months_between(end, start).cast("int"), F.add_months)
+MONTH = Grain(
+    month_start,
+    lambda start, end: 12 * (F.year(end) - F.year(start)) + F.month(end) - F.month(start),
+    F.add_months,
+)
 
 
 def order_span(orders: DataFrame) -> Column:

@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` holds all distinct values of a group in one aggregation buffer. Here a
 first pass counts values in narrow logarithmic bins, which shows the few bins that hold the
-wanted ranks. A second pass counts the distinct values of those bins only. Both passes combine
-on the map side and shuffle little more than a histogram.
+wanted ranks. Where such a bin holds different values, a second pass counts each of them. Both
+passes combine on the map side and shuffle little more than a histogram.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,6 +24,8 @@ SERVICE_PERCENTILES = {**MEDIAN, "p90": Decimal("0.9"), "p99": Decimal("0.99")}
 # Bins are 0.4% wide, so even 38-digit values of both signs fall into fewer than 45,000.
 _BINS_PER_E_FOLD = 256
 
+_RANK_COLUMNS = ("rows", "below", "size")
+
 
 def column_values(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The known values of numeric columns as rows of ``by``, ``column_name`` and ``value``."""
@@ -42,26 +44,45 @@ def exact_quantiles(
     ``quantiles`` maps each result column to its probability. Keys must not be null.
     """
     series = [*by, "column_name"]
-    number = F.col("value").cast("double")
-    values = column_values(frame, columns, by).withColumn(
-        "bin", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD)
+    histogram = (
+        _binned(frame, columns, by)
+        .groupBy(*series, "bin")
+        .agg(row_count().alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
     )
-    bins = with_ranks(values.groupBy(*series, "bin").agg(row_count().alias("rows")), series, "bin")
     ranks = [near(_position(p)) for p in quantiles.values() for near in (F.floor, F.ceil)]
     wanted = materialize(
-        bins.where(reduce(or_, map(_covers, ranks))).select(
-            *series, "bin", "size", F.col("below").alias("below_bin")
-        ),
+        with_ranks(histogram, series, "bin").where(reduce(or_, map(_covers, ranks))),
         "quantile-bins",
     )
-    counts = (
-        values.join(wanted, [*series, "bin"])
-        .groupBy(*series, "size", "below_bin", "value")
+    uniform = F.col("low") == F.col("high")
+    ranked = wanted.where(uniform).select(*series, F.col("low").alias("value"), *_RANK_COLUMNS)
+    mixed = wanted.where(~uniform)
+    # One row per column: the range of values that the second pass has to look at, if any.
+    if ranges := mixed.groupBy("column_name").agg(F.min("low"), F.max("high")).collect():
+        near = {name: F.col(name).between(low, high) for name, low, high in ranges}
+        candidates = frame.where(reduce(or_, near.values())).withColumns(
+            {name: F.when(in_range, F.col(name)) for name, in_range in near.items()}
+        )
+        values = _binned(candidates, list(near), by)
+        ranked = ranked.unionByName(_ranked_within(values, mixed, series))
+    return ranked.groupBy(*series).agg(*interpolated(quantiles))
+
+
+def _ranked_within(values: DataFrame, bins: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The distinct values of the given bins, ranked within their whole series."""
+    in_bin = Window.partitionBy(*series, "below").orderBy("value")
+    return (
+        values.join(bins.drop("rows"), [*series, "bin"])
+        .groupBy(*series, "size", "below", "value")
         .agg(row_count().alias("rows"))
+        .withColumn("below", F.col("below") + F.sum("rows").over(in_bin) - F.col("rows"))
     )
-    in_bin = Window.partitionBy(*series, "below_bin").orderBy("value")
-    below = F.col("below_bin") + F.sum("rows").over(in_bin) - F.col("rows")
-    return counts.withColumn("below", below).groupBy(*series).agg(*interpolated(quantiles))
+
+
+def _binned(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    number = F.col("value").cast("double")
+    magnitude = F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD
+    return column_values(frame, columns, by).withColumn("bin", F.floor(magnitude))
 
 
 def with_ranks(counts: DataFrame, series: Sequence[str], order_by: str = "value") -> DataFrame:

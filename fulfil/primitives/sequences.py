@@ -4,7 +4,7 @@ Each operator windows over slices of the sort order, then corrects every slice w
 of the slices before it. Sort columns must identify a row within its group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,53 +31,55 @@ def running_totals(
 
     Keys and values must not be null.
     """
-    sliced = frame.withColumn(SLICE, Slicing.of(frame, keys, order_by).number())
-    in_slice = _through(Window.partitionBy(*keys, SLICE).orderBy(*order_by))
-    group = Window.partitionBy(*keys)
+    slicing, group = Slicing.of(frame, keys, order_by), Window.partitionBy(*keys)
+
+    def sums(prefix: str, window: WindowSpec, of: Mapping[str, Column]) -> dict[str, Column]:
+        return {f"{prefix}_{name}": F.sum(value).over(window) for name, value in of.items()}
+
+    if not slicing.cuts:
+        running = sums("running", _through(group.orderBy(*order_by)), values)
+        return frame.withColumns(running | sums("total", group, values))
+
+    sliced, subtotals = slicing.numbered(frame), {name: F.col(name) for name in values}
+    running = sums("running", _through(Window.partitionBy(*keys, SLICE).orderBy(*order_by)), values)
+    totals = sums("total", group, subtotals)
     summaries = (
         sliced.groupBy(*keys, SLICE)
         .agg(*[F.sum(value).alias(name) for name, value in values.items()])
-        .select(
-            *keys,
-            SLICE,
-            *[F.sum(name).over(group).alias(f"total_{name}") for name in values],
-            *[F.sum(name).over(_before(group.orderBy(SLICE))).alias(f"_{name}") for name in values],
-        )
+        .withColumns(totals | sums("earlier", _before(group.orderBy(SLICE)), subtotals))
+        .drop(*values)
     )
-    local = {f"running_{name}": F.sum(value).over(in_slice) for name, value in values.items()}
-    carried = {f"running_{name}": F.col(f"running_{name}") + or_zero(f"_{name}") for name in values}
+    carried = {f"running_{n}": F.col(f"running_{n}") + or_zero(f"earlier_{n}") for n in values}
     return (
-        sliced.withColumns(local)
+        sliced.withColumns(running)
         .join(summaries, [*keys, SLICE])
         .withColumns(carried)
-        .drop(SLICE, *[f"_{name}" for name in values])
+        .select(*frame.columns, *running, *totals)
     )
 
 
 def in_sequence(frame: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add a gapless ``sequence_no`` from 1 and the ``previous`` row's sort columns as a struct."""
-    sliced = frame.withColumn(SLICE, Slicing.of(frame, (), order_by).number())
-    position = F.struct(*order_by)
-    in_slice = Window.partitionBy(SLICE).orderBy(*order_by)
+    slicing, position = Slicing.of(frame, (), order_by), F.struct(*order_by)
+    sliced, in_slice = slicing.numbered(frame), Window.partitionBy(SLICE).orderBy(*order_by)
+    numbered = sliced.withColumns(
+        {
+            "sequence_no": F.row_number().over(in_slice).cast("bigint"),
+            "previous": F.lag(position).over(in_slice),
+        }
+    )
+    if not slicing.cuts:
+        return numbered.drop(SLICE)
+
     over_slices = Window.orderBy(SLICE)
-    summaries = (
-        sliced.groupBy(SLICE)
-        .agg(row_count().alias("rows"), F.max(position).alias("last"))
-        .select(
-            SLICE,
-            or_zero(F.sum("rows").over(_before(over_slices))).alias("_rows_before"),
-            F.lag("last").over(over_slices).alias("_row_before"),
-        )
+    summaries = sliced.groupBy(SLICE).agg(
+        or_zero(F.sum(row_count()).over(_before(over_slices))).alias("rows_before"),
+        F.lag(F.max(position)).over(over_slices).alias("row_before"),
     )
-    local = {"_number": F.row_number().over(in_slice), "_previous": F.lag(position).over(in_slice)}
-    return (
-        sliced.withColumns(local)
-        .join(summaries, SLICE)
-        .select(
-            *frame.columns,
-            (F.col("_rows_before") + F.col("_number")).alias("sequence_no"),
-            F.coalesce("_previous", "_row_before").alias("previous"),
-        )
+    return numbered.join(summaries, SLICE).select(
+        *frame.columns,
+        (F.col("rows_before") + F.col("sequence_no")).alias("sequence_no"),
+        F.coalesce("previous", "row_before").alias("previous"),
     )
 
 
@@ -100,8 +102,7 @@ def consecutive_runs(
     in_order = in_slice.orderBy(*order_by)
     opens_run = ~F.col(state).eqNullSafe(F.lag(state).over(in_order))
     runs = (
-        (frame.distinct() if distinct else frame)
-        .withColumn(SLICE, slicing.number())
+        slicing.numbered(frame.distinct() if distinct else frame)
         .withColumn("run_no", F.sum(opens_run.cast("int")).over(_through(in_order)))
         .withColumn("start", F.when(opens_run, F.struct(*order_by)))
         .groupBy(*keys, SLICE, "run_no", state)

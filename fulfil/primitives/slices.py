@@ -73,19 +73,19 @@ class Slicing:
         """How many cuts fall into each split group, by the group's key values."""
         return Counter(self._group(cut) for cut in self.cuts)
 
-    def number(self) -> Column:
-        """A number that rises with the sort order and changes at every cut (binary search)."""
-        if not self.cuts:
-            return F.lit(0)
-        cuts = F.sort_array(_literal_rows(self.cuts, self.schema))
-        row = F.struct(*self.schema.names)
-        strides = [2**bit for bit in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get(cuts, further - 1) <= row, further).otherwise(passed)
+    def numbered(self, frame: DataFrame) -> DataFrame:
+        """Add ``SLICE``, the number of cuts that a row has reached.
 
-        return F.coalesce(F.aggregate(F.lit(strides), F.lit(0), advance), F.lit(0))
+        The binary search is unrolled into one projection per step, which Spark compiles; as a
+        higher-order function it would be interpreted, at several times the cost of the scan.
+        """
+        cuts = F.sort_array(_literal_rows(self.cuts, self.schema))
+        row, reached = F.struct(*self.schema.names), F.col(SLICE)
+        frame = frame.withColumn(SLICE, F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            beyond = F.get(cuts, reached + (2**bit - 1)) <= row
+            frame = frame.withColumn(SLICE, reached + F.when(beyond, 2**bit).otherwise(0))
+        return frame
 
     def is_split(self) -> Column:
         """Whether a row belongs to a group that has cuts."""

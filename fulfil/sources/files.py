@@ -1,4 +1,7 @@
-"""Parquet tables and CSV data sets. Writers return what they wrote, as read back."""
+"""Parquet tables and CSV data sets.
+
+Writers need a folder that does not exist yet, and return what they wrote as read back.
+"""
 
 import uuid
 from collections.abc import Sequence
@@ -26,15 +29,16 @@ _TITLE_ALIASES = {"warehouse": "warehouse_id", "supplier": "supplier_id", "dista
 
 
 def read_table(source: Location, schema: StructType | None = None) -> DataFrame:
-    reader = source.spark.read
-    return (reader.schema(schema) if schema else reader).parquet(source.path)
+    if schema is None:
+        return source.spark.read.parquet(source.path)
+    # Spark lists partition columns last, wherever they were declared.
+    table = source.spark.read.schema(schema).parquet(source.path)
+    return table if table.columns == schema.names else table.select(*schema.names)
 
 
 def write_table(frame: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``target``."""
-    frame.write.parquet(target.path, mode="overwrite", partitionBy=list(partition_by) or None)
-    written = read_table(target, frame.schema)
-    return written.select(*frame.columns) if partition_by else written
+    frame.write.parquet(target.path, partitionBy=list(partition_by) or None)
+    return read_table(target, frame.schema)
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -42,15 +46,13 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a cache the table survives lost executors, and Spark knows its true size.
     """
-    target = fresh_folder(frame.sparkSession, purpose)
-    frame.write.parquet(target.path)
-    return read_table(target, frame.schema)
+    return write_table(frame, fresh_folder(frame.sparkSession, purpose))
 
 
 def write_csv(frame: DataFrame, target: Location) -> DataFrame:
-    """Replace the CSV data set at ``target``. Null is an empty field and empty text is ``""``."""
+    """Write CSV files with headers. Null is an empty field and empty text is ``""``."""
     writer = frame.write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
-    writer.csv(target.path, mode="overwrite", lineSep="\n")
+    writer.csv(target.path, lineSep="\n")
     return read_csv(target, frame.schema)
 
 
@@ -65,14 +67,20 @@ def read_csv(source: Location, schema: StructType) -> DataFrame:
 def read_titled_csv(source: Location, schema: StructType) -> DataFrame:
     """Read a CSV extract whose header has titles such as ``Order ID``, in any order.
 
-    Undeclared columns are dropped; a missing column or a malformed value is an error.
+    Undeclared columns are dropped. A missing column, a malformed value, or files with different
+    headers are an error.
     """
     reader = source.spark.read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    titles = [title.strip().lower().replace(" ", "_") for title in reader.csv(source.path).columns]
-    names = [_TITLE_ALIASES.get(title, title) for title in titles]
-    if missing := [name for name in schema.names if name not in names]:
+    titles = {_column_name(title): title for title in reader.csv(source.path).columns}
+    if missing := [name for name in schema.names if name not in titles]:
         raise ValueError(f"{source.path} lacks the columns {', '.join(missing)}")
-    in_file_order = StructType()
-    for name in names:
-        in_file_order.add(name, schema[name].dataType if name in schema.names else "string")
-    return reader.csv(source.path, in_file_order).select(*schema.names)
+    as_titled = StructType()
+    for name, title in titles.items():
+        as_titled.add(title, schema[name].dataType if name in schema.names else "string")
+    extract = reader.csv(source.path, as_titled, enforceSchema=False)
+    return extract.toDF(*titles).select(*schema.names)
+
+
+def _column_name(title: str) -> str:
+    name = title.strip().lower().replace(" ", "_")
+    return _TITLE_ALIASES.get(name, name)

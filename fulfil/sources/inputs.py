@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fulfil.sources import schemas
-from fulfil.sources.files import read_table, read_titled_csv
+from fulfil.sources.files import materialize, read_table, read_titled_csv
 from fulfil.sources.storage import Location
 
 
@@ -12,15 +12,22 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.folder = Location(spark, str(data_dir))
+        self._converted: dict[str, DataFrame] = {}
 
     def location(self, name: str) -> Location:
-        parquet, csv = self.folder / f"{name}.parquet", self.folder / f"{name}.csv"
-        return csv if not parquet.exists() and csv.exists() else parquet
+        for extension in ("parquet", "csv"):
+            if (candidate := self.folder / f"{name}.{extension}").exists():
+                return candidate
+        raise FileNotFoundError(f"{self.folder.path} has neither {name}.parquet nor {name}.csv")
 
     def table(self, name: str) -> DataFrame:
-        source = self.location(name)
-        read = read_titled_csv if source.path.endswith(".csv") else read_table
-        return read(source, schemas.INPUT_TABLES[name])
+        """CSV is parsed once, into Parquet, as most jobs read their input several times."""
+        source, schema = self.location(name), schemas.INPUT_TABLES[name]
+        if not source.name.endswith(".csv"):
+            return read_table(source, schema)
+        if name not in self._converted:
+            self._converted[name] = materialize(read_titled_csv(source, schema), name)
+        return self._converted[name]
 
     @property
     def orders(self) -> DataFrame:

@@ -1,29 +1,32 @@
-"""All-or-nothing publication of several tables.
+"""All-or-nothing publication of a job's tables and reports.
 
-Each version of a data set is written to a folder of its own and counts only once a marker file
-stands in it. A job that stops halfway leaves a folder that readers ignore, and no published file
-is ever changed. There must be one writer at a time.
+Each run writes a new version into a folder of its own, which takes the place of the one before
+as soon as a marker file stands in it. A job that stops halfway leaves a folder that readers
+ignore, and no published file is ever overwritten. There must be one writer at a time.
 """
 
-import uuid
+from collections import deque
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, contextmanager
 
-from fulfil.sources.storage import Location
-
-_MARKER = "_PUBLISHED"
+from pyspark.sql import SparkSession
 
+from fulfil.sources.storage import FreshFolder, Location, output_folder
 
-def version_of(snapshot: Location) -> int:
-    return int(snapshot.name.removeprefix("v").partition("-")[0])
+_MARKER = "_PUBLISHED"
 
 
-@dataclass(frozen=True)
 class Snapshots:
-    """The published versions of the data set under ``root``."""
+    """The published versions of the data set under ``root``.
 
-    root: Location
+    A writer that publishes again and again, such as a stream, can ``keep`` only its newest
+    versions. Those of earlier runs are never removed.
+    """
+
+    def __init__(self, root: Location, keep: int | None = None):
+        self.root = root
+        self._keep = keep
+        self._own: deque[FreshFolder] = deque()
 
     def history(self) -> list[Location]:
         """The folders of all published versions, oldest first."""
@@ -39,15 +42,24 @@ class Snapshots:
             raise FileNotFoundError(f"nothing has been published under {self.root.path}")
         return latest
 
-    def has(self, version: int) -> bool:
-        return bool(self.root.glob(f"v{version:010d}-*/{_MARKER}"))
+    def next_version(self) -> int:
+        latest = self.latest()
+        return int(latest.name.removeprefix("v").partition("-")[0]) + 1 if latest else 0
 
     @contextmanager
-    def publish(self, version: int | None = None) -> Iterator[Location]:
-        """Give an empty folder, which becomes a version (the next) if the block succeeds."""
-        if version is None:
-            latest = self.latest()
-            version = version_of(latest) + 1 if latest else 0
-        draft = self.root / f"v{version:010d}-{uuid.uuid4().hex[:12]}"
+    def publish(self) -> Iterator[Location]:
+        """Give an empty folder, which becomes the next version if the block succeeds."""
+        draft = self.root.fresh(f"v{self.next_version():09d}")
         yield draft
         (draft / _MARKER).touch()
+        if self._keep:
+            self._own.append(draft)
+            if len(self._own) > self._keep:
+                self._own.popleft().remove()
+
+
+def publishing(
+    spark: SparkSession, output_dir: str | None, name: str
+) -> AbstractContextManager[Location]:
+    """The folder for the next version of the output ``name``."""
+    return Snapshots(output_folder(spark, output_dir) / name).publish()

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -18,54 +20,74 @@ class Location:
     path: str
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, posixpath.join(self.path, name))
 
     @property
     def name(self) -> str:
-        return self.path.rstrip("/").rpartition("/")[2]
+        return posixpath.basename(self.path.rstrip("/"))
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
+        return Location(self.spark, posixpath.dirname(self.path.rstrip("/")))
+
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
+    def fresh(self, prefix: str) -> FreshFolder:
+        """A path below this one that has never been used."""
+        return FreshFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex[-16:]}").path)
 
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
 
+    def contains(self, other: Location) -> bool:
+        """Whether ``other`` is this path or lies below it."""
+        return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
+
     def glob(self, pattern: str) -> list[Location]:
         """The matching paths below this one, sorted."""
         system, path = (self / pattern)._resolve()
         found = sorted(status.getPath().toString() for status in system.globStatus(path) or ())
         return [Location(self.spark, match) for match in found]
 
+    def signature(self) -> str:
+        """Size, file count and modification time: enough to notice that data was replaced."""
+        system, path = self._resolve()
+        content, status = system.getContentSummary(path), system.getFileStatus(path)
+        return f"{content.getLength()}:{content.getFileCount()}:{status.getModificationTime()}"
+
     def touch(self) -> None:
         """Create an empty marker file. Having no content, it appears whole or not at all."""
         self.write_text("")
 
     def write_text(self, text: str) -> None:
+        """Create a small file, which must not exist yet."""
         system, path = self._resolve()
-        with closing(system.create(path)) as stream:
+        with closing(system.create(path, False)) as stream:
             stream.write(text.encode())
 
-    def signature(self) -> str:
-        """Size, file count and modification time: enough to notice that data was replaced."""
-        system, path = self._resolve()
-        content, status = system.getContentSummary(path), system.getFileStatus(path)
-        return f"{content.getLength()}:{content.getFileCount()}:{status.getModificationTime()}"
-
-    def contains(self, other: Location) -> bool:
-        """Whether ``other`` is this path or lies below it."""
-        return other._qualified().startswith(self._qualified())
-
-    def _qualified(self) -> str:
+    def read_text(self) -> str:
         system, path = self._resolve()
-        return system.makeQualified(path).toString().rstrip("/") + "/"
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+class FreshFolder(Location):
+    """A folder that this run named and filled itself, and the only kind it may remove."""
+
+    def remove(self) -> None:
+        system, path = self._resolve()
+        system.delete(path, True)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder all executors can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
@@ -81,11 +103,21 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, context.getCheckpointDir())
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> Location:
-    """A path in the shared folder that nothing else uses."""
-    return shared_folder(spark) / "fulfil" / f"{purpose}-{uuid.uuid4().hex}"
+def fresh_folder(spark: SparkSession, purpose: str) -> FreshFolder:
+    """A new path in this application's part of the shared folder."""
+    return (shared_folder(spark) / f"fulfil-{spark.sparkContext.applicationId}").fresh(purpose)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
+    """A fresh folder for data that is needed only within the block."""
+    folder = fresh_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     """The folder the caller chose for a job's output, or else a fresh one."""
-    return Location(spark, output_dir) if output_dir else fresh_folder(spark, "output")
+    return Location(spark, str(output_dir)) if output_dir else fresh_folder(spark, "output")

@@ -11,22 +11,28 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fulfil.sources.files import materialize, read_table
+from fulfil.sources.files import read_table, write_table
 from fulfil.sources.schemas import ORDER_UPDATES
 from fulfil.sources.snapshots import Snapshots
-from fulfil.sources.storage import Location
+from fulfil.sources.storage import Location, scratch_folder
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Superseded versions stay for this many batches, so that queries which are reading them can finish.
+_VERSIONS_FOR_READERS = 20
+
 
 def read_feed(source: Location, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear in a folder, or a single file."""
-    reader = source.spark.readStream.schema(ORDER_UPDATES)
+    # By default Spark silently skips a file that is a week older than the newest it has seen.
+    reader = source.spark.readStream.schema(ORDER_UPDATES).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a pattern may match a file as well.
@@ -83,7 +89,7 @@ class SnapshotJob(FeedJob):
 
     def __init__(self, out: Location):
         super().__init__(out)
-        self.snapshots = Snapshots(self.folder / "versions")
+        self.snapshots = Snapshots(self.folder / "versions", keep=_VERSIONS_FOR_READERS)
 
     @abstractmethod
     def changes(self, feed: DataFrame) -> DataFrame:
@@ -100,8 +106,12 @@ class SnapshotJob(FeedJob):
         return read_table(self.snapshots.current() / self.name)
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        # Evaluating the batch is what commits its state, so it happens exactly once, replay or not.
-        changes = materialize(batch, self.name)
-        if not self.snapshots.has(batch_id):
-            with self.snapshots.publish(batch_id) as draft:
-                self.advance(changes, self.snapshots.latest(), draft)
+        due = self.snapshots.next_version()
+        if batch_id not in (due - 1, due):
+            raise ValueError(f"the checkpoint in {self.folder.path} does not match its tables")
+        with scratch_folder(self.folder.spark, self.name) as scratch:
+            # Evaluating the batch is what commits its state, so a replay evaluates it as well.
+            changes = write_table(batch, scratch)
+            if batch_id == due:
+                with self.snapshots.publish() as draft:
+                    self.advance(changes, self.snapshots.latest(), draft)

@@ -11,9 +11,9 @@ from fulfil.functions.dates import (
     micros_between,
 )
 from fulfil.functions.orders import has_status
-from fulfil.jobs.outputs import write_tables
-from fulfil.sources.files import read_table
+from fulfil.sources.files import read_table, write_table
 from fulfil.sources.schemas import ORDER_UPDATES
+from fulfil.sources.snapshots import Snapshots
 from fulfil.sources.storage import Location
 from fulfil.streaming.feed import SnapshotJob
 
@@ -32,6 +32,11 @@ class HourlyActivity(SnapshotJob):
 
     name = "hourly_activity"
 
+    def __init__(self, out: Location):
+        super().__init__(out)
+        # One version per batch. A stop can leave it one ahead of the counts, which then catch up.
+        self._overdue = Snapshots(self.folder / "overdue_updates")
+
     def changes(self, feed: DataFrame) -> DataFrame:
         limit = OVERDUE_AFTER_HOURS * SECONDS_PER_HOUR * MICROS_PER_SECOND
         overdue = micros_between("updated_at", "received_at") > limit
@@ -61,10 +66,12 @@ class HourlyActivity(SnapshotJob):
         if previous:
             sums = [total(column).alias(column) for column in counts.drop(*_HOUR).columns]
             counts = counts.unionByName(read_table(previous / self.name)).groupBy(*_HOUR).agg(*sums)
-        overdue = changes.where(F.col("overdue").isNotNull()).select("overdue.*")
-        write_tables(draft, **{self.name: counts}, overdue_updates=overdue)
+        write_table(counts, draft / self.name)
+        if self._overdue.next_version() == self.snapshots.next_version():
+            with self._overdue.publish() as folder:
+                write_table(changes.where(F.col("overdue").isNotNull()).select("overdue.*"), folder)
 
     def overdue_updates(self) -> DataFrame:
         """The side output: every overdue update, whole and once."""
-        paths = [(version / "overdue_updates").path for version in self.snapshots.history()]
+        paths = [batch.path for batch in self._overdue.history()]
         return self.folder.spark.read.schema(ORDER_UPDATES).parquet(*paths)

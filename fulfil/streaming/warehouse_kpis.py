@@ -9,7 +9,7 @@ from fulfil.functions.aggregates import total
 from fulfil.functions.numeric import rounded
 from fulfil.jobs.order_store import OrderStore
 from fulfil.operators.history import UPDATE_SEQUENCE
-from fulfil.sources.files import read_table, write_table
+from fulfil.sources.files import write_table
 from fulfil.sources.storage import Location
 from fulfil.streaming.feed import FeedJob
 
@@ -51,13 +51,12 @@ class WarehouseKpis(FeedJob):
         return contributions.writeStream.foreachBatch(self._merge)
 
     def result(self) -> DataFrame:
-        return read_table(self.store.snapshots.current() / self.name)
+        return self.store.report(self.name)
 
     def _merge(self, batch: DataFrame, _batch_id: int) -> None:
         if not self.store.exists():
             nothing = batch.drop(*UPDATE_SEQUENCE).where(F.lit(False))
-            with self.store.creating(nothing) as draft:
-                write_table(_summed(nothing), draft / self.name)
+            self.store.create(nothing, **{self.name: _summed(nothing)})
         with self.store.merging(batch, ["warehouse_id", *_FIGURES]) as merge:
             signed = [(F.col(figure) * F.col("sign")).alias(figure) for figure in _FIGURES]
             moved = merge.movements.select("warehouse_id", *signed)

@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -20,6 +22,12 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
