@@ -91,6 +91,8 @@ def safety_factor_search(
 
 
 def _factor_array(factors: Sequence[Decimal]) -> Column:
+    if not factors or any(round(factor, 2) != factor for factor in factors):
+        raise ValueError("give one or more safety factors with at most two decimals")
     return F.lit(list(factors)).cast("array<decimal(4,2)>")
 
 
@@ -113,9 +115,8 @@ def _segments(
     segments = _with_points(steps, factors)
     openings = F.transform("points", lambda point: point + F.col("lot"))
     if slicing.cuts:
-        # One row per slice of a hot stock, and the number of slices is bounded.
-        carried = F.broadcast(_slice_openings(steps.where(slicing.is_split()), factors))
-        segments = segments.join(carried, list(_SEGMENT), "left")
+        hot_steps = steps.where(slicing.is_split())
+        segments = _with_slice_values(segments, _slice_openings(hot_steps, factors))
         openings = F.transform(
             "points", lambda point: F.coalesce(F.col("carried")[point], point + F.col("lot"))
         )
@@ -130,6 +131,11 @@ def _with_points(steps: DataFrame, factors: Sequence[Decimal]) -> DataFrame:
     return steps.withColumn("points", F.when(opens, points).otherwise(F.array()))
 
 
+def _with_slice_values(segments: DataFrame, values: DataFrame) -> DataFrame:
+    """Attach one row per slice of a hot stock. ``MOST_SLICES`` bounds the broadcast."""
+    return segments.join(F.broadcast(materialize(values, "ledger-slices")), list(_SEGMENT), "left")
+
+
 def _in_ledger_order(segments: DataFrame) -> DataFrame:
     """State the order that the tasks rely on. The window has sorted already, so this is free."""
     return segments.sortWithinPartitions(*_SEGMENT, *ORDER_SEQUENCE)
@@ -163,7 +169,7 @@ def _slice_openings(steps: DataFrame, factors: Sequence[Decimal]) -> DataFrame:
     summarize = partial(
         ledger_steps.closing_spans, schema=to_arrow_schema(StructType.fromDDL(span_columns))
     )
-    segments = _with_points(steps, factors).join(F.broadcast(_backlogs(steps)), list(_SEGMENT))
+    segments = _with_slice_values(_with_points(steps, factors), _backlogs(steps))
     return (
         _in_ledger_order(segments)
         .withColumnRenamed(SLICE, "slice_no")

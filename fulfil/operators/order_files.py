@@ -17,7 +17,6 @@ from fulfil.sources.schemas import ORDER_FILE_LINES, ORDERS, REQUIRED_ORDER_COLU
 # A quoted, unquoted or empty field. Possessive quantifiers keep matching linear and off the
 # call stack, however long the line.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
-_NEXT_FIELD = rf"\G({_FIELD}),"
 
 
 def _spelling(field: StructField) -> str | None:
@@ -34,15 +33,40 @@ def _spelling(field: StructField) -> str | None:
 
 def _unquoted(token: Column) -> Column:
     inner = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit('""'), F.lit('"'))
-    return F.when(token.isin("", '""'), None).when(token.startswith('"'), inner).otherwise(token)
+    return F.when(token.startswith('"'), inner).otherwise(token)
+
+
+def _fields(line: Column) -> Column:
+    """The texts of a line's fields; null if its quoting is malformed."""
+    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        well_formed, F.transform(tokens, _unquoted)
+    )
 
 
 def _typed(field: StructField, text: Column) -> Column:
     if (spelling := _spelling(field)) is None:
-        return text
+        return F.when(text != "", text)
     return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(field.dataType))
 
 
+def _reason() -> Column:
+    """What is wrong with a line, from its ``fields`` and typed columns; null if nothing is."""
+
+    def complaint(column: Column, text: Column) -> Column:
+        return F.when(text != "", F.concat(F.lit("invalid "), column)).when(
+            column.isin(*REQUIRED_ORDER_COLUMNS), F.concat(F.lit("missing "), column)
+        )
+
+    null_columns = F.array(*[F.when(F.isnull(column), column) for column in ORDERS.names])
+    return (
+        F.when(F.isnull("fields"), "malformed quoting")
+        .when(F.size("fields") != len(ORDERS), f"not {len(ORDERS)} fields")
+        .otherwise(F.get(F.array_compact(F.zip_with(null_columns, "fields", complaint)), 0))
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``outcome`` (skipped, rejected or accepted) and typed order columns.
 
@@ -51,25 +75,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     texts = {name: F.get("fields", place) for place, name in enumerate(ORDERS.names)}
     skipped = (F.col("line_no") == 1) | text.isNull() | (text == "")
-    # Matching stops at the first malformed field, so the tokens then no longer spell the line.
-    reason = F.coalesce(
-        F.when(F.array_join("tokens", ",") != text, "malformed quoting"),
-        F.when(F.size("fields") != len(ORDERS), f"not {len(ORDERS)} fields"),
-        *[F.when(texts[name].isNull(), f"missing {name}") for name in REQUIRED_ORDER_COLUMNS],
-        *[
-            F.when(texts[field.name].isNotNull() & F.isnull(field.name), f"invalid {field.name}")
-            for field in ORDERS
-            if _spelling(field)
-        ],
-    )
     rejected = F.col("reason").isNotNull()
     outcome = F.when(skipped, "skipped").when(rejected, "rejected").otherwise("accepted")
-    tokens = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD))
     return (
-        lines.withColumn("tokens", tokens)
-        .withColumn("fields", F.transform("tokens", _unquoted))
+        lines.withColumn("fields", _fields(text))
         .withColumns({field.name: _typed(field, texts[field.name]) for field in ORDERS})
-        .withColumn("reason", F.when(~skipped, reason))
+        .withColumn("reason", F.when(~skipped, _reason()))
         .withColumns({"outcome": outcome, "line_text": F.when(rejected, text)})
         .select(*ORDER_FILE_LINES.names, "outcome", "reason", *ORDERS.names)
     )

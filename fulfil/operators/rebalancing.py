@@ -24,16 +24,19 @@ def rebalancing_plan(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
         .drop("inventory_level"),
         "stock-levels",
     )
+    lanes = materialize(_lanes(_surpluses(stocks, warehouses)), "transfer-lanes")
     laid_out = running_totals(
-        stocks.withColumn("descending", -F.col("units")),
-        ["warehouse_id"],
+        stocks.withColumnRenamed("warehouse_id", "from_warehouse")
+        .join(lanes, "from_warehouse", "left_semi")
+        .withColumn("descending", -F.col("units")),
+        ["from_warehouse"],
         ["descending", "product_id"],
         units=F.col("units"),
-    ).withColumnRenamed("warehouse_id", "from_warehouse")
+    )
     stock_end = F.col("running_units")
     overlap = F.least(stock_end, "lane_end") - F.greatest(stock_end - F.col("units"), "lane_start")
     return (
-        laid_out.join(_lanes(_surpluses(stocks, warehouses)), "from_warehouse")
+        laid_out.join(lanes, "from_warehouse")
         .select("product_id", "from_warehouse", "to_warehouse", overlap.alias("units"))
         .where(F.col("units") > 0)
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fulfil.functions.aggregates import row_count
+from fulfil.primitives.joins import is_small
 from fulfil.sources.files import materialize
 
 MEDIAN = {"median": Decimal("0.5")}
@@ -71,11 +72,15 @@ def exact_quantiles(
 def _ranked_within(values: DataFrame, bins: DataFrame, series: Sequence[str]) -> DataFrame:
     """The distinct values of the given bins, ranked within their whole series."""
     in_bin = Window.partitionBy(*series, "below").orderBy("value")
+    bin_key = [*series, "bin"]
+    if is_small(bins):
+        values = values.join(F.broadcast(bins), bin_key, "left_semi")
     return (
-        values.join(bins.drop("rows"), [*series, "bin"])
-        .groupBy(*series, "size", "below", "value")
+        values.groupBy(*bin_key, "value")
         .agg(row_count().alias("rows"))
+        .join(bins.drop("rows"), bin_key)
         .withColumn("below", F.col("below") + F.sum("rows").over(in_bin) - F.col("rows"))
+        .select(*series, "value", *_RANK_COLUMNS)
     )
 
 

@@ -98,24 +98,32 @@ def consecutive_runs(
     With ``distinct``, copies of a row count once.
     """
     slicing = Slicing.of(frame, keys, order_by)
-    in_slice = Window.partitionBy(*keys, SLICE)
-    in_order = in_slice.orderBy(*order_by)
-    opens_run = ~F.col(state).eqNullSafe(F.lag(state).over(in_order))
+    in_slice, position = Window.partitionBy(*keys, SLICE).orderBy(*order_by), F.struct(*order_by)
+    so_far = {name: or_zero(F.sum(name).over(_through(in_slice))) for name in sums}
+    so_far["rows"] = F.row_number().over(in_slice).cast("bigint")
+    surroundings = {
+        "_first": F.first(position).over(_through(in_slice)),
+        "_next_state": F.lead(state).over(in_slice),
+        "next_start": F.lead(position).over(in_slice),
+    }
+    # Only each run's last row is kept. Its totals are what it adds to those of the run before.
     runs = (
         slicing.numbered(frame.distinct() if distinct else frame)
-        .withColumn("run_no", F.sum(opens_run.cast("int")).over(_through(in_order)))
-        .withColumn("start", F.when(opens_run, F.struct(*order_by)))
-        .groupBy(*keys, SLICE, "run_no", state)
-        .agg(
-            F.min("start").alias("start"),
-            row_count().alias("rows"),
-            *[F.sum(name).alias(name) for name in sums],
+        .withColumns(so_far | surroundings)
+        .where(~F.col(state).eqNullSafe(F.col("_next_state")))
+        .select(
+            *keys,
+            SLICE,
+            F.row_number().over(in_slice).cast("bigint").alias("run_no"),
+            state,
+            F.coalesce(F.lag("next_start").over(in_slice), "_first").alias("start"),
+            *[(F.col(name) - or_zero(F.lag(name).over(in_slice))).alias(name) for name in so_far],
+            "next_start",
         )
-        .withColumn("next_start", F.lead("start").over(in_slice.orderBy("run_no")))
     )
     if not slicing.cuts:
         return runs.drop(SLICE)
-    return _joined_across_slices(materialize(runs, "runs"), keys, state, ["rows", *sums])
+    return _joined_across_slices(materialize(runs, "runs"), keys, state, list(so_far))
 
 
 def _joined_across_slices(

@@ -12,7 +12,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.folder = Location(spark, str(data_dir))
-        self._converted: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {}
 
     def location(self, name: str) -> Location:
         for extension in ("parquet", "csv"):
@@ -22,12 +22,13 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """CSV is parsed once, into Parquet, as most jobs read their input several times."""
-        source, schema = self.location(name), schemas.INPUT_TABLES[name]
-        if not source.name.endswith(".csv"):
-            return read_table(source, schema)
-        if name not in self._converted:
-            self._converted[name] = materialize(read_titled_csv(source, schema), name)
-        return self._converted[name]
+        if name not in self._opened:
+            source, schema = self.location(name), schemas.INPUT_TABLES[name]
+            if source.name.endswith(".csv"):
+                self._opened[name] = materialize(read_titled_csv(source, schema), name)
+            else:
+                self._opened[name] = read_table(source, schema)
+        return self._opened[name]
 
     @property
     def orders(self) -> DataFrame:

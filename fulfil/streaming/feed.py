@@ -1,7 +1,7 @@
 """The change feed as a stream, and what all jobs on it share.
 
 Updates may be repeated or arrive any number of days late, and none may be dropped. No job
-therefore sets a watermark; state is kept on disk in RocksDB and holds only keys and a few values.
+therefore sets a watermark; its state holds only the columns it needs, on disk in RocksDB.
 """
 
 from abc import ABC, abstractmethod
@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fulfil.sources.files import read_table, write_table
@@ -39,6 +40,49 @@ def read_feed(source: Location, files_per_batch: int | None = None) -> DataFrame
     return reader.parquet((source.parent / f"{{{source.name}}}").path)
 
 
+def without_repeats(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it; for the update output mode.
+
+    ``dropDuplicates`` on a stream shuffles all copies of a row to one task. An aggregation merges
+    them before the shuffle, and a row is new if only one batch's timestamp has been seen with it.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
+def is_unpublished(snapshots: Snapshots, batch_id: int) -> bool:
+    """Whether a batch still needs its version. After a stop, the last batch may come again."""
+    due = snapshots.next_version()
+    if batch_id not in (due - 1, due):
+        raise ValueError(f"{snapshots.root.path} does not belong to the stream's checkpoint")
+    return batch_id == due
+
+
+class BatchLog:
+    """An append-only table with one published folder per batch."""
+
+    def __init__(self, root: Location):
+        self._batches = Snapshots(root)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        if is_unpublished(self._batches, batch_id):
+            with self._batches.publish() as folder:
+                write_table(rows, folder)
+        else:
+            # Evaluating a batch is what commits its state, so a replay must evaluate it too.
+            rows.write.save(format="noop", mode="append")
+
+    def read(self) -> DataFrame:
+        return self._batches.current().spark.read.parquet(
+            *[folder.path for folder in self._batches.history()]
+        )
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts; settings the user made are kept."""
@@ -106,12 +150,9 @@ class SnapshotJob(FeedJob):
         return read_table(self.snapshots.current() / self.name)
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        due = self.snapshots.next_version()
-        if batch_id not in (due - 1, due):
-            raise ValueError(f"the checkpoint in {self.folder.path} does not match its tables")
         with scratch_folder(self.folder.spark, self.name) as scratch:
-            # Evaluating the batch is what commits its state, so a replay evaluates it as well.
+            # The stateful query runs exactly once per batch, however often its result is used.
             changes = write_table(batch, scratch)
-            if batch_id == due:
+            if is_unpublished(self.snapshots, batch_id):
                 with self.snapshots.publish() as draft:
                     self.advance(changes, self.snapshots.latest(), draft)

@@ -12,10 +12,8 @@ from fulfil.functions.dates import (
 )
 from fulfil.functions.orders import has_status
 from fulfil.sources.files import read_table, write_table
-from fulfil.sources.schemas import ORDER_UPDATES
-from fulfil.sources.snapshots import Snapshots
 from fulfil.sources.storage import Location
-from fulfil.streaming.feed import SnapshotJob
+from fulfil.streaming.feed import BatchLog, SnapshotJob, without_repeats
 
 OVERDUE_AFTER_HOURS = 48
 
@@ -34,14 +32,13 @@ class HourlyActivity(SnapshotJob):
 
     def __init__(self, out: Location):
         super().__init__(out)
-        # One version per batch. A stop can leave it one ahead of the counts, which then catch up.
-        self._overdue = Snapshots(self.folder / "overdue_updates")
+        self._overdue = BatchLog(self.folder / "overdue_updates")
 
     def changes(self, feed: DataFrame) -> DataFrame:
         limit = OVERDUE_AFTER_HOURS * SECONDS_PER_HOUR * MICROS_PER_SECOND
         overdue = micros_between("updated_at", "received_at") > limit
         of_update = F.col("of_update")
-        return (
+        return without_repeats(
             feed.withColumn("of_update", F.explode(F.lit([True, False])))
             .where(of_update | ~overdue)
             .select(
@@ -52,7 +49,6 @@ class HourlyActivity(SnapshotJob):
                 F.when(of_update & ~overdue, F.col("order_status")).alias("order_status"),
                 F.when(overdue, F.struct(*feed.columns)).alias("overdue"),
             )
-            .dropDuplicates([*_HOUR, "update_id", "order_id"])
         )
 
     def advance(self, changes: DataFrame, previous: Location | None, draft: Location) -> None:
@@ -67,11 +63,9 @@ class HourlyActivity(SnapshotJob):
             sums = [total(column).alias(column) for column in counts.drop(*_HOUR).columns]
             counts = counts.unionByName(read_table(previous / self.name)).groupBy(*_HOUR).agg(*sums)
         write_table(counts, draft / self.name)
-        if self._overdue.next_version() == self.snapshots.next_version():
-            with self._overdue.publish() as folder:
-                write_table(changes.where(F.col("overdue").isNotNull()).select("overdue.*"), folder)
+        overdue = changes.where(F.col("overdue").isNotNull()).select("overdue.*")
+        self._overdue.append(overdue, batch_id=self.snapshots.next_version())
 
     def overdue_updates(self) -> DataFrame:
         """The side output: every overdue update, whole and once."""
-        paths = [batch.path for batch in self._overdue.history()]
-        return self.folder.spark.read.schema(ORDER_UPDATES).parquet(*paths)
+        return self._overdue.read()

@@ -5,18 +5,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fulfil.functions import orders as order
 from fulfil.functions.numeric import rounded
-from fulfil.sources.files import read_table
-from fulfil.streaming.feed import FeedJob
+from fulfil.sources.storage import Location
+from fulfil.streaming.feed import BatchLog, FeedJob, without_repeats
 
 
 class OrderIngest(FeedJob):
-    """Appends each update once, with its delivery and profit features.
-
-    The state remembers update ids, and the file sink's own log hides half-written batches.
-    """
+    """Appends each update once, with its delivery and profit features."""
 
     name = "order_update_log"
 
+    def __init__(self, out: Location):
+        super().__init__(out)
+        self._log = BatchLog(self.folder / "batches")
+
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         out_of_order = (order.processing_days() < 0) | (order.transit_days() < 0)
         entries = feed.select(
@@ -30,8 +31,8 @@ class OrderIngest(FeedJob):
             rounded(order.profit(), 2).alias("profit"),
             (~order.holds(out_of_order)).alias("dates_valid"),
         )
-        writer = entries.dropDuplicates(["update_id"]).writeStream
-        return writer.format("parquet").option("path", (self.folder / "table").path)
+        writer = without_repeats(entries).writeStream.outputMode("update")
+        return writer.foreachBatch(self._log.append)
 
     def result(self) -> DataFrame:
-        return read_table(self.folder / "table")
+        return self._log.read()
