@@ -3,7 +3,8 @@
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from difflib import get_close_matches
 from itertools import groupby
 
 from pyspark.errors import AnalysisException
@@ -53,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def command(name: str, run, reads: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, reads: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         added.add_argument("--master", help="Spark master, if not started by spark-submit")
@@ -67,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--strict", action="store_true", help="stop if an order breaks a rule")
 
     query = command("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
+    query.add_argument("name", type=_query_name, help="see the list command")
     query.add_argument("--output", help="folder for the result")
 
     measure = command("measure", _measure)
@@ -87,6 +88,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _query_name(text: str) -> str:
+    if text not in QUERIES:
+        similar = ", ".join(get_close_matches(text, QUERIES)) or "see the list command"
+        raise argparse.ArgumentTypeError(f"no query is named {text!r} ({similar})")
+    return text
+
+
 def _print_catalog() -> None:
     for topic, names in groupby(QUERIES, key=lambda name: QUERIES[name].topic):
         print(topic)

@@ -17,10 +17,17 @@ _LEVEL_HALF_LIFE_DAYS = 10
 _NOISE_HALF_LIFE_DAYS = 28
 _YEAR_DAYS = 52 * 7
 
-# Last year's level is trusted once it rests on this many days, and its move within this range.
+# The model learns from days held at this quantile, so that one flash sale does not become a trend.
+_SPIKE_QUANTILE = 0.995
+
+# Last year's move is used once its starting level rests on this many days, and within this range.
 _SETTLING_DAYS = 28
 _YEARLY_RANGE = (0.5, 2.0)
 
+# The level drifts by about this share over one horizon for no lasting reason. The band allows for
+# it, and a move of last year's that is no larger counts only by half.
+_LEVEL_DRIFT = 0.07
+
 # A weekday's factor is pulled towards 1 as if by this many further, average weeks.
 _WEEKDAY_PRIOR_WEEKS = 12
 
@@ -29,75 +36,91 @@ _NORMAL_975 = 1.96
 
 def daily_demand_forecast(orders: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Two forecasts per warehouse: the last days from those before (``holdout``), and the next."""
-    phase = Window.partitionBy("phase")
-
-    def network(column: str) -> Column:
-        return F.sum(column).over(phase)
-
-    yearly = held_between(ratio(network("then_ahead"), network("then_level")), *_YEARLY_RANGE)
-    trust = ratio("weeks", F.col("weeks") + _WEEKDAY_PRIOR_WEEKS)
-    weekday_factors = [
-        1 + trust * (ratio(network(f"weekday_{day}"), network("any_day")) - 1) for day in range(7)
-    ]
-    scale = F.coalesce("yearly", F.lit(1.0)) * F.coalesce(
-        F.get("weekday_factors", F.weekday("calendar_date")), F.lit(1.0)
-    )
-    forecast, margin = F.col("level") * scale, _NORMAL_975 * F.sqrt("variance") * scale
+    level, day = F.col("level"), F.col("calendar_date")
+    scale = F.col("yearly_factor") * F.get("weekday_factors", F.weekday(day))
+    margin = _NORMAL_975 * F.sqrt(F.col("variance") + (level * _LEVEL_DRIFT) ** 2)
+    figures = {
+        "forecast": level,
+        "lower_bound": at_least(level - margin, 0.0),
+        "upper_bound": level + margin,
+    }
     ahead = F.sequence(F.date_add("last_seen", 1), F.date_add("last_seen", horizon))
     return (
-        _fits(orders, horizon)
-        .withColumns({"yearly": yearly, "weekday_factors": F.array(*weekday_factors)})
+        _with_network_factors(_fits(_history(orders, horizon), horizon))
         .withColumn("calendar_date", F.explode(ahead))
         .select(
             "warehouse_id",
-            "calendar_date",
+            day,
             "phase",
-            F.col("actuals")[F.col("calendar_date")].alias("actual"),
+            F.col("actuals")[day].alias("actual"),
             # Rounded, because the last bits of a floating-point sum depend on the row order.
-            F.round(forecast, 4).alias("forecast"),
-            F.round(at_least(forecast - margin, 0.0), 4).alias("lower_bound"),
-            F.round(forecast + margin, 4).alias("upper_bound"),
+            *[F.round(figure * scale, 4).alias(name) for name, figure in figures.items()],
         )
     )
 
 
-def _fits(orders: DataFrame, horizon: int) -> DataFrame:
-    """One row of statistics per warehouse and phase, from the days that the phase may see."""
-    age, demand = F.col("age"), at_least("demand", 0)
-    seen, last_year = age >= 0, age.between(0, _YEAR_DAYS - 1)
-    age_a_year_ago = age - _YEAR_DAYS
-
-    def smoothed(value: Column, days_old: Column, half_life: int) -> Column:
-        weight = F.when((days_old >= 0) & value.isNotNull(), F.pow(0.5, days_old / half_life))
-        return ratio(F.sum(weight * value), F.sum(weight))
+def _history(orders: DataFrame, horizon: int) -> DataFrame:
+    """Each warehouse's days once per phase, with their ``age`` and their ``usual`` demand.
 
-    def mean_demand(days: Column) -> Column:
-        return F.avg(F.when(days, demand))
-
-    # Half the squared day-to-day change estimates the noise without counting shifts of level.
-    change = demand - F.lag(demand).over(Window.partitionBy("warehouse_id").orderBy("step"))
+    The age counts back from the last day that the phase may see, so hidden days are negative.
+    """
     hidden = F.when(F.col("phase") == "holdout", horizon).otherwise(0)
-    hidden_day = F.when(~seen, F.struct("period", "demand"))
-    then_level = smoothed(demand, age_a_year_ago, _LEVEL_HALF_LIFE_DAYS)
+    seen_demand = F.when(F.col("age") >= 0, at_least("demand", 0))
+    ceiling = F.percentile(seen_demand, _SPIKE_QUANTILE)
+    own_days = Window.partitionBy("warehouse_id", "phase")
+    # Half the squared day-to-day change estimates the noise without counting shifts of level.
+    change = F.col("usual") - F.lag("usual").over(own_days.orderBy("step"))
     return (
         order_series(orders, ["warehouse_id"], DAY, demand=F.sum("demand"))
         .where(F.col("steps") >= 2 * horizon)
-        .withColumn("noise", change**2 / 2)
         .withColumn("phase", F.explode(F.lit(["holdout", "future"])))
         .withColumn("age", F.col("steps") - hidden - 1 - F.col("step"))
-        .groupBy("warehouse_id", "phase")
-        .agg(
-            F.max(F.when(seen, F.col("period"))).alias("last_seen"),
-            smoothed(demand, age, _LEVEL_HALF_LIFE_DAYS).alias("level"),
-            smoothed(F.col("noise"), age, _NOISE_HALF_LIFE_DAYS).alias("variance"),
-            F.when(F.max(age_a_year_ago) >= _SETTLING_DAYS, then_level).alias("then_level"),
-            mean_demand(age_a_year_ago.between(-horizon, -1)).alias("then_ahead"),
-            (F.count_if(last_year) / 7).alias("weeks"),
-            mean_demand(last_year).alias("any_day"),
-            *[
-                mean_demand(last_year & (F.weekday("period") == day)).alias(f"weekday_{day}")
-                for day in range(7)
-            ],
-            F.map_from_entries(F.collect_list(hidden_day)).alias("actuals"),
-        )
+        .withColumn("usual", held_between(seen_demand, 0, ceiling.over(own_days)))
+        .withColumn("noise", change**2 / 2)
+    )
+
+
+def _fits(history: DataFrame, horizon: int) -> DataFrame:
+    """One row of statistics per warehouse and phase."""
+    age, usual = F.col("age"), F.col("usual")
+    last_year, age_a_year_ago = age.between(0, _YEAR_DAYS - 1), age - _YEAR_DAYS
+
+    def smoothed(value: Column, days_old: Column, half_life: int) -> Column:
+        weight = F.when((days_old >= 0) & value.isNotNull(), F.pow(0.5, days_old / half_life))
+        return ratio(F.sum(weight * value), F.sum(weight))
+
+    def mean_of(days: Column) -> Column:
+        return F.avg(F.when(days, usual))
+
+    then_level = smoothed(usual, age_a_year_ago, _LEVEL_HALF_LIFE_DAYS)
+    hidden_days = F.collect_list(F.when(age < 0, F.struct("period", "demand")))
+    return history.groupBy("warehouse_id", "phase").agg(
+        F.max(F.when(age >= 0, F.col("period"))).alias("last_seen"),
+        smoothed(usual, age, _LEVEL_HALF_LIFE_DAYS).alias("level"),
+        smoothed(F.col("noise"), age, _NOISE_HALF_LIFE_DAYS).alias("variance"),
+        F.when(F.max(age_a_year_ago) >= _SETTLING_DAYS, then_level).alias("then_level"),
+        mean_of(age_a_year_ago.between(-horizon, -1)).alias("then_ahead"),
+        (F.count_if(last_year) / 7).alias("weeks"),
+        mean_of(last_year).alias("any_day"),
+        *[mean_of(last_year & (F.weekday("period") == n)).alias(f"weekday_{n}") for n in range(7)],
+        F.map_from_entries(hidden_days).alias("actuals"),
+    )
+
+
+def _with_network_factors(fits: DataFrame) -> DataFrame:
+    """Add ``yearly_factor`` and ``weekday_factors``, which are 1 where nothing can be learned."""
+    network = Window.partitionBy("phase")
+
+    def network_ratio(part: str, base: str) -> Column:
+        return F.coalesce(ratio(F.sum(part).over(network), F.sum(base).over(network)), F.lit(1.0))
+
+    move = held_between(network_ratio("then_ahead", "then_level"), *_YEARLY_RANGE) - 1
+    trust_in_move = F.col("move") ** 2 / (F.col("move") ** 2 + _LEVEL_DRIFT**2)
+    trust_in_weekdays = ratio("weeks", F.col("weeks") + _WEEKDAY_PRIOR_WEEKS)
+    weekday_lifts = [network_ratio(f"weekday_{n}", "any_day") - 1 for n in range(7)]
+    return fits.withColumn("move", move).withColumns(
+        {
+            "yearly_factor": 1 + trust_in_move * F.col("move"),
+            "weekday_factors": F.array(*[1 + trust_in_weekdays * lift for lift in weekday_lifts]),
+        }
     )

@@ -115,7 +115,7 @@ def _segments(
     segments = _with_points(steps, factors)
     openings = F.transform("points", lambda point: point + F.col("lot"))
     if slicing.cuts:
-        hot_steps = steps.where(slicing.is_split())
+        hot_steps = slicing.split_rows(steps)
         segments = _with_slice_values(segments, _slice_openings(hot_steps, factors))
         openings = F.transform(
             "points", lambda point: F.coalesce(F.col("carried")[point], point + F.col("lot"))

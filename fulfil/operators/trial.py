@@ -115,6 +115,8 @@ def air_to_road_trial(orders: DataFrame) -> DataFrame:
             (effect - margin).alias("ci_low"),
             (effect + margin).alias("ci_high"),
             "total_effect",
+            ((effect - margin) * F.col("road_shipments")).alias("total_ci_low"),
+            ((effect + margin) * F.col("road_shipments")).alias("total_ci_high"),
             order.holds(F.abs(effect) > margin).alias("significant"),
         )
     )

@@ -50,6 +50,11 @@ def demand_forecast_reports(
         return reports.forecast_reports(filled, folder)["next_quarter_forecast"]
 
 
+def demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's monthly demand so far and its forecast for next quarter, as one series."""
+    return seasonality.network_outlook(Inputs(spark, data_dir).orders)
+
+
 def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether seasonal indices beat a bare trend on the last three months, series by series."""
     return seasonality.forecast_holdout(Inputs(spark, data_dir).orders)

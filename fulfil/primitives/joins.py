@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fulfil.primitives.slices import Slicing
 
 _SALT = "_salt"
+_COUNTS = "map<string,int>"
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -30,7 +31,7 @@ def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left")
             joined = joined.join(F.broadcast(table), key, how)
         else:
             hot = Slicing.of(rows, [key], ()).cuts_per_group()
-            tasks = {value: cuts + 1 for (value,), cuts in hot.items()}
+            tasks = {value: cuts + 1 for (value,), cuts in hot.most_common()}
             joined = _salted_join(joined, table, key, tasks, how)
     return joined
 
@@ -40,9 +41,12 @@ def _salted_join(
 ) -> DataFrame:
     if not tasks:
         return rows.join(table, key, how)
-    by_key = json.dumps({value: count for value, count in tasks.items() if value is not None})
-    salts = F.when(F.col(key).isNull(), tasks.get(None, 1)).otherwise(
-        F.coalesce(F.from_json(F.lit(by_key), "map<string,int>")[F.col(key)], F.lit(1))
+    hot = {value: count for value, count in tasks.items() if value is not None}
+    # Spark searches a map entry by entry, so a hashed membership test keeps other rows out of it.
+    salts = (
+        F.when(F.isnull(key), tasks.get(None, 1))
+        .when(F.col(key).isin(*hot), F.from_json(F.lit(json.dumps(hot)), _COUNTS)[F.col(key)])
+        .otherwise(1)
     )
     spread = rows.withColumn(_SALT, F.pmod(F.hash("order_id"), salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

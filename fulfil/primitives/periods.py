@@ -50,8 +50,12 @@ def days_spanned(orders: DataFrame) -> Column:
 
 
 def start_of_last_months(orders: DataFrame, months: int) -> Column:
-    """The first day of the last ``months`` calendar months that reach up to the last order."""
-    return orders.agg(F.add_months(month_start(F.max("order_date")), 1 - months)).scalar()
+    """The first day of the last ``months`` calendar months that reach up to the last order.
+
+    It is a literal, so that the scans for training and for testing each skip the other's files.
+    """
+    (start,) = orders.agg(F.add_months(month_start(F.max("order_date")), 1 - months)).first()
+    return F.lit(start).cast("date")
 
 
 def fill_gaps(

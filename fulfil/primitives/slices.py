@@ -22,6 +22,7 @@ SLICE = "_slice"
 
 # Session setting: the fewest rows that are worth a slice of their own.
 MIN_ROWS_SETTING = "spark.fulfil.minSliceRows"
+_DEFAULT_MIN_ROWS = "10000"
 
 # Slices are hashed to shuffle partitions; several per partition even out the collisions.
 _SLICES_PER_PARTITION = 4
@@ -34,7 +35,7 @@ def _even_cuts(frame: DataFrame) -> list[dict[str, Any]]:
     settings, rows = frame.sparkSession.conf, frame.count()
     slices = min(
         int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,
-        rows // int(settings.get(MIN_ROWS_SETTING, "10000")),
+        rows // int(settings.get(MIN_ROWS_SETTING, _DEFAULT_MIN_ROWS)),
         MOST_SLICES,
     )
     if slices < 2:
@@ -87,11 +88,15 @@ class Slicing:
             frame = frame.withColumn(SLICE, reached + F.when(beyond, 2**bit).otherwise(0))
         return frame
 
-    def is_split(self) -> Column:
-        """Whether a row belongs to a group that has cuts."""
+    def split_rows(self, frame: DataFrame) -> DataFrame:
+        """The rows of the groups that have cuts. Keys must be text and not null."""
         groups = [dict(zip(self.keys, group, strict=True)) for group in self.cuts_per_group()]
+        # Each key on its own is a filter that reaches the scan; the combination is checked last.
+        for key in self.keys:
+            frame = frame.where(F.col(key).isin(*sorted({group[key] for group in groups})))
         key_schema = StructType([self.schema[key] for key in self.keys])
-        return F.array_contains(_literal_rows(groups, key_schema), F.struct(*self.keys))
+        split = _literal_rows(groups, key_schema)
+        return frame.where(F.array_contains(split, F.struct(*self.keys)))
 
     def _group(self, cut: dict[str, Any]) -> tuple:
         return tuple(cut.get(key) for key in self.keys)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from fulfil.sources.storage import Location, fresh_folder
 
 # RFC 4180 quoting, with blanks and line breaks inside values left as they are.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "dateFormat": "yyyy-MM-dd",
@@ -24,9 +24,6 @@ _CSV_DIALECT = {
 # A CSV file whose values may span lines cannot be split, so one task reads each.
 _ROWS_PER_CSV_FILE = 1_000_000
 
-# Header titles that differ from the column name by more than case and blanks.
-_TITLE_ALIASES = {"warehouse": "warehouse_id", "supplier": "supplier_id", "distance": "distance_km"}
-
 
 def read_table(source: Location, schema: StructType | None = None) -> DataFrame:
     if schema is None:
@@ -51,7 +48,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 def write_csv(frame: DataFrame, target: Location) -> DataFrame:
     """Write CSV files with headers. Null is an empty field and empty text is ``""``."""
-    writer = frame.write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
+    writer = frame.write.options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
     writer.csv(target.path, lineSep="\n")
     return read_csv(target, frame.schema)
 
@@ -60,27 +57,5 @@ def read_csv(source: Location, schema: StructType) -> DataFrame:
     """Read a data set written by ``write_csv``, value for value."""
     # Spark reads an unquoted empty field as the null marker. Under its default marker, the
     # empty string, quoted empty text would turn null as well.
-    reader = source.spark.read.options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex)
+    reader = source.spark.read.options(**CSV_DIALECT, nullValue=uuid.uuid4().hex)
     return reader.csv(source.path, schema, multiLine=True, lineSep="\n", mode="FAILFAST")
-
-
-def read_titled_csv(source: Location, schema: StructType) -> DataFrame:
-    """Read a CSV extract whose header has titles such as ``Order ID``, in any order.
-
-    Undeclared columns are dropped. A missing column, a malformed value, or files with different
-    headers are an error.
-    """
-    reader = source.spark.read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    titles = {_column_name(title): title for title in reader.csv(source.path).columns}
-    if missing := [name for name in schema.names if name not in titles]:
-        raise ValueError(f"{source.path} lacks the columns {', '.join(missing)}")
-    as_titled = StructType()
-    for name, title in titles.items():
-        as_titled.add(title, schema[name].dataType if name in schema.names else "string")
-    extract = reader.csv(source.path, as_titled, enforceSchema=False)
-    return extract.toDF(*titles).select(*schema.names)
-
-
-def _column_name(title: str) -> str:
-    name = title.strip().lower().replace(" ", "_")
-    return _TITLE_ALIASES.get(name, name)

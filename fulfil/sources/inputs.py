@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fulfil.sources import schemas
-from fulfil.sources.files import materialize, read_table, read_titled_csv
+from fulfil.sources.extracts import read_lines, read_titled_csv
+from fulfil.sources.files import materialize, read_table
 from fulfil.sources.storage import Location
 
 
@@ -38,6 +39,12 @@ class Inputs:
     def updates(self) -> DataFrame:
         return self.table("order_updates")
 
+    @property
+    def order_lines(self) -> DataFrame:
+        """The lines of the files in ``order_files``, or else the table that holds such lines."""
+        files = self.folder / "order_files"
+        return read_lines(files) if files.exists() else self.table("order_file_lines")
+
     @property
     def products(self) -> DataFrame:
         return self.table("dim_products")

@@ -2,15 +2,17 @@
 
 import math
 from datetime import date, timedelta
-from statistics import fmean
+from statistics import fmean, median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fulfil.operators import seasonality
 from fulfil.operators.daily_forecast import daily_demand_forecast
+from fulfil.plans.forecasts import demand_forecast_reports, demand_outlook
 from fulfil.sources.inputs import Inputs
-from tests.builders import frame, order, rows_of
+from tests.builders import frame, input_rows, order, rows_of
 from tests.comparison import assert_same_rows
 
 # A retailer's monthly demand over two years, with the forecast and holdout error known for it.
@@ -49,6 +51,31 @@ def test_the_known_series_gives_the_known_forecast(spark):
     assert rows[0].holdout_mape == pytest.approx(KNOWN_MAPE, abs=0.005)
 
 
+def projected(demands):
+    """The next three months of a series, by least squares in NumPy."""
+    steps = np.arange(len(demands) + 3)
+    line = np.polynomial.Polynomial.fit(steps[:-3], demands, 1)(steps)
+    indices = np.array([np.mean((demands / line[:-3])[month::12]) for month in range(12)])
+    return np.maximum(line * indices[steps % 12] / indices.mean(), 0)[-3:]
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("query", [demand_outlook, demand_forecast_reports])
+def test_the_network_forecast_equals_a_plain_computation(spark, request, folder, query):
+    data_dir = request.getfixturevalue(folder)
+    orders = input_rows(data_dir, "raw_orders")
+    known = [row["demand"] for row in orders if row["demand"] is not None]
+    stand_in = median(known) if query is demand_forecast_reports else 0
+    months = np.array([12 * row["order_date"].year + row["order_date"].month for row in orders])
+    weights = [stand_in if row["demand"] is None else row["demand"] for row in orders]
+    demands = np.bincount(months - months.min(), weights)
+
+    future = sorted(query(spark, data_dir).where("forecast_demand IS NOT NULL").collect())
+    assert [row.forecast_demand for row in future] == list(projected(demands).round())
+    errors = abs(projected(demands[:-3]) / demands[-3:] - 1)
+    assert future[0].holdout_mape == pytest.approx(100 * errors.mean())
+
+
 @pytest.mark.parametrize(
     ("demands", "forecast", "mape"),
     [
@@ -114,6 +141,11 @@ def test_the_daily_holdout_never_sees_its_own_days(spark):
     assert_same_rows(holdout([0] * 28), holdout([9000] * 28))
 
 
+def test_one_flash_sale_does_not_move_the_daily_forecast(spark):
+    forecast = daily_demand_forecast(every(1, spark, [10] * 400 + [90_000] + [10] * 30))
+    assert {row.forecast for row in forecast.collect()} == {10}
+
+
 @pytest.mark.parametrize(("days", "rows"), [(55, 0), (56, 56)])
 def test_the_daily_forecast_needs_eight_weeks(spark, days, rows):
     forecast = daily_demand_forecast(every(1, spark, [None] * days))

@@ -37,7 +37,7 @@ def test_only_hot_groups_are_sliced_and_evenly(skewed):
     assert list(slicing.cuts_per_group()) == [("hot",)]
     assert max(size["count"] for size in sizes) < ROWS / 15
     assert len([size for size in sizes if size.key != "hot"]) == 301
-    assert skewed.where(slicing.is_split()).count() == ROWS / 2
+    assert slicing.split_rows(skewed).count() == ROWS / 2
 
 
 def test_the_most_slices_still_plan_and_number_correctly(spark):

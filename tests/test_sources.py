@@ -1,5 +1,6 @@
 """Files, folders and snapshots."""
 
+import os
 from datetime import date
 from types import SimpleNamespace
 
@@ -49,6 +50,20 @@ def test_csv_files_with_different_column_orders_are_refused(spark, tmp_path):
         Inputs(spark, tmp_path).table("region_access")
 
 
+def test_lines_are_numbered_across_blocks_and_by_arrival(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0})
+    files = {"late.csv": 300, "early.csv": 7}
+    (tmp_path / "order_files").mkdir()
+    for name, count in files.items():
+        file = tmp_path / "order_files" / name
+        file.write_text("".join(f"{name} {number}\r\n" for number in range(1, count + 1)))
+        os.utime(file, (count, count))
+    lines = sorted(Inputs(spark, tmp_path).order_lines.collect())
+    assert [line.line_id for line in lines] == list(range(1, 308))
+    assert [line.line_no for line in lines] == [*range(1, 8), *range(1, 301)]
+    assert all(line.line_text == f"{line.file_name} {line.line_no}" for line in lines)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert shared_folder(spark).contains(Location(spark, file))

@@ -34,6 +34,7 @@ def test_the_effect_is_recovered_although_dear_routes_use_road_more(spark):
     assert cost.significant
     assert -210 < cost.ci_low < -200 < cost.ci_high < -190
     assert cost.total_effect == pytest.approx(cost.effect * cost.road_shipments)
+    assert cost.total_ci_low < -200 * cost.road_shipments < cost.total_ci_high
     assert overall(result, "delivery_days").effect == pytest.approx(3)
     assert overall(result, "within_air_sla").effect == pytest.approx(-1)
     assert not overall(result, "within_own_sla").significant
