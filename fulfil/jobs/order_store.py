@@ -91,7 +91,7 @@ class OrderStore:
     def _layers(self) -> tuple[DataFrame, list[Location]]:
         """The last full table, and the versions published after it."""
         layers = []
-        for snapshot in reversed(self.snapshots.history()):
+        for snapshot in self.snapshots.history():
             if (snapshot / "orders").exists():
                 return read_bucketed(snapshot / "orders", _KEY), layers
             layers.append(snapshot)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from fulfil import policy
 from fulfil.functions.numeric import or_zero
-from fulfil.operators import ledger_steps
+from fulfil.operators import ledger_spans, ledger_steps
 from fulfil.operators.flat_policy import lot_size, planning_inputs, reorder_units
 from fulfil.operators.stock import ORDER_SEQUENCE, STOCK_KEY
 from fulfil.primitives.joins import look_up
@@ -31,9 +31,10 @@ from fulfil.sources.files import materialize
 CANDIDATE_FACTORS = tuple(Decimal("0.25") * step for step in range(41))
 
 _SEGMENT = (*STOCK_KEY, SLICE)
+_TASK_INPUT = (*STOCK_KEY, "lot", "other_use", "quantity", "points", "openings")
 _STOCK_COLUMNS = "product_id string, warehouse_id string"
 
-ship_with_tasks(ledger_steps)
+ship_with_tasks(ledger_spans, ledger_steps)
 
 
 def replay(
@@ -43,7 +44,8 @@ def replay(
     safety_factor: Decimal = policy.SAFETY_FACTOR,
 ) -> DataFrame:
     """Units received before, units issued for, and stock left after every plannable order."""
-    return _segments(orders, products, suppliers, [safety_factor]).mapInArrow(
+    segments = _segments(orders, products, suppliers, [safety_factor])
+    return segments.select("order_id", *_TASK_INPUT).mapInArrow(
         ledger_steps.replay_orders,
         f"order_id string, {_STOCK_COLUMNS}, received bigint, issued bigint, stock_level bigint",
     )
@@ -63,7 +65,7 @@ def safety_factor_search(
     """
     parts = (
         _segments(orders, products, suppliers, factors)
-        .drop("order_id")
+        .select("daily_demand_rate", "lead_days", *_TASK_INPUT)
         .mapInArrow(
             partial(ledger_steps.total_issues, width=len(factors)),
             f"{_STOCK_COLUMNS}, daily_demand_rate decimal(8,2), lead_days int, "
@@ -101,14 +103,15 @@ def _segments(
 ) -> DataFrame:
     """The orders laid out as ``ledger_steps`` expects them."""
     slicing = Slicing.of(orders, STOCK_KEY, ORDER_SEQUENCE)
-    plannable = materialize(planning_inputs(products, suppliers), "planning-inputs")
+    lot = F.ceil(lot_size()).cast("bigint").alias("lot")
+    plannable = materialize(planning_inputs(products, suppliers).select("*", lot), "plannable")
     quantity = F.greatest("order_quantity", F.lit(0)).cast("bigint")
     steps = slicing.numbered(look_up(orders, {"product_id": plannable}, "inner")).select(
         *_SEGMENT,
         *ORDER_SEQUENCE,
         "daily_demand_rate",
         "lead_days",
-        F.ceil(lot_size()).cast("bigint").alias("lot"),
+        "lot",
         F.greatest(F.col("demand") - quantity, F.lit(0)).cast("bigint").alias("other_use"),
         quantity.alias("quantity"),
     )
@@ -120,7 +123,7 @@ def _segments(
         openings = F.transform(
             "points", lambda point: F.coalesce(F.col("carried")[point], point + F.col("lot"))
         )
-    return _in_ledger_order(segments.withColumn("openings", openings).drop("carried"))
+    return _in_ledger_order(segments.withColumn("openings", openings))
 
 
 def _with_points(steps: DataFrame, factors: Sequence[Decimal]) -> DataFrame:
@@ -173,7 +176,7 @@ def _slice_openings(steps: DataFrame, factors: Sequence[Decimal]) -> DataFrame:
     return (
         _in_ledger_order(segments)
         .withColumnRenamed(SLICE, "slice_no")
-        .drop(*ORDER_SEQUENCE)
+        .drop(*ORDER_SEQUENCE, "daily_demand_rate", "lead_days")
         .mapInArrow(summarize, span_columns)
         .groupBy(*STOCK_KEY, "point")
         .applyInArrow(ledger_steps.chain_slices, f"{span_columns}, opening bigint")

@@ -8,13 +8,13 @@ carries the lists ``points`` and ``openings``: the reorder points to try and the
 under each. A segment may continue in the next batch; only its balances are carried over.
 """
 
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+from fulfil.operators.ledger_spans import Span, advance
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -95,77 +95,6 @@ def total_issues(batches: Batches, width: int) -> Batches:
         )
 
 
-class Span(NamedTuple):
-    """Opening balances ``low`` to ``high``, which lead to the balance ``slope * opening + shift``.
-
-    The slope is 1 until an order empties the stock, which makes the opening irrelevant.
-    """
-
-    low: int
-    high: int
-    slope: int
-    shift: int
-
-
-def _divided(spans: Iterable[Span], level: int) -> Iterator[Span]:
-    """The spans, split so that none has balances both below ``level`` and from it upwards."""
-    for span in spans:
-        edge = level - span.shift
-        if span.slope and span.low < edge <= span.high:
-            yield span._replace(high=edge - 1)
-            yield span._replace(low=edge)
-        else:
-            yield span
-
-
-def _restocked(spans: Iterable[Span], use: int, point: int, lot: int) -> list[Span]:
-    return [
-        Span(low, high, slope, shift - use + (lot if slope * low + shift - use < point else 0))
-        for low, high, slope, shift in _divided(spans, point + use)
-    ]
-
-
-def _served(spans: Iterable[Span], quantity: int) -> list[Span]:
-    """The spans after an issue, with neighbours that now behave alike joined again."""
-    result: list[Span] = []
-    for low, high, slope, shift in _divided(_divided(spans, 0), quantity):
-        balance = slope * low + shift
-        if balance >= quantity:
-            shift -= quantity
-        elif balance >= 0:
-            slope = shift = 0
-        if result and result[-1].slope == slope and result[-1].shift == shift:
-            low = result.pop().low
-        result.append(Span(low, high, slope, shift))
-    return result
-
-
-def advance(
-    spans: list[Span], uses: np.ndarray, quantities: np.ndarray, point: int, lot: int
-) -> list[Span]:
-    """Follow all opening balances at once through a sequence of orders.
-
-    A balance between the reorder point and one lot above it stays there while orders are small,
-    and then only the units drawn modulo the lot matter. Such stretches are crossed in one move.
-    """
-    draws = quantities[:-1] + uses[1:]
-    large = np.flatnonzero((quantities[:-1] > point) | (draws > lot)).tolist() + [len(uses) - 1]
-    drawn = [0, *np.cumsum(draws).tolist()]
-    step = 0
-    while step < len(uses):
-        spans = _restocked(spans, int(uses[step]), point, lot)
-        stop = large[bisect_left(large, step)]
-        if stop > step and all(
-            point <= slope * low + shift and slope * high + shift < point + lot
-            for low, high, slope, shift in spans
-        ):
-            spans = _restocked(spans, (drawn[stop] - drawn[step]) % lot, point, lot)
-            step = stop
-        spans = _served(spans, int(quantities[step]))
-        step += 1
-    return spans
-
-
 def closing_spans(batches: Batches, schema: pa.Schema) -> Batches:
     """For every slice and reorder point, the closing balance as a function of the opening one.
 
@@ -198,9 +127,10 @@ def chain_slices(spans: pa.Table) -> pa.Table:
     spans = spans.sort_by("slice_no")
     balance = spans["point"][0].as_py() + spans["lot"][0].as_py()
     kept, openings, passed = [], [], None
-    for row, span in enumerate(spans.select(["slice_no", *Span._fields]).to_pylist()):
-        if span["slice_no"] != passed and span["low"] <= balance <= span["high"]:
+    for row, fields in enumerate(spans.select(["slice_no", *Span._fields]).to_pylist()):
+        slice_no, span = fields.pop("slice_no"), Span(**fields)
+        if slice_no != passed and span.low <= balance <= span.high:
             kept.append(row)
             openings.append(balance)
-            balance, passed = span["slope"] * balance + span["shift"], span["slice_no"]
+            balance, passed = span.balance(balance), slice_no
     return spans.take(kept).append_column("opening", pa.array(openings, pa.int64()))

@@ -25,6 +25,7 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def ship_with_tasks(module: ModuleType) -> None:
-    """Send a self-contained module's code along with the tasks, so executors need no install."""
-    cloudpickle.register_pickle_by_value(module)
+def ship_with_tasks(*modules: ModuleType) -> None:
+    """Send these modules' code along with the tasks that use it, so executors need no install."""
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)

@@ -28,13 +28,12 @@ class Snapshots:
         self._keep = keep
         self._own: deque[FreshFolder] = deque()
 
-    def history(self) -> list[Location]:
-        """The folders of all published versions, oldest first."""
-        return [marker.parent for marker in self.root.glob(f"v*/{_MARKER}")]
+    def history(self) -> Iterator[Location]:
+        """The folders of the published versions, newest first."""
+        return (folder for folder in self.root.glob_backwards("v*") if (folder / _MARKER).exists())
 
     def latest(self) -> Location | None:
-        history = self.history()
-        return history[-1] if history else None
+        return next(self.history(), None)
 
     def current(self) -> Location:
         """The newest version, which must exist."""

@@ -44,15 +44,23 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        system, path = self._resolve()
+        return system.getFileStatus(path).isFile()
+
     def contains(self, other: Location) -> bool:
         """Whether ``other`` is this path or lies below it."""
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
 
     def glob(self, pattern: str) -> list[Location]:
         """The matching paths below this one, sorted."""
+        return list(self.glob_backwards(pattern))[::-1]
+
+    def glob_backwards(self, pattern: str) -> Iterator[Location]:
+        """The matching paths from the last name to the first, fetched only as far as needed."""
         system, path = (self / pattern)._resolve()
-        found = sorted(status.getPath().toString() for status in system.globStatus(path) or ())
-        return [Location(self.spark, match) for match in found]
+        for status in reversed(system.globStatus(path) or ()):
+            yield Location(self.spark, status.getPath().toString())
 
     def signature(self) -> str:
         """Size, file count and modification time: enough to notice that data was replaced."""

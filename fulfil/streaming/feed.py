@@ -1,7 +1,7 @@
 """The change feed as a stream, and what all jobs on it share.
 
-Updates may be repeated or arrive any number of days late, and none may be dropped. No job
-therefore sets a watermark; its state holds only the columns it needs, on disk in RocksDB.
+Updates may be repeated or arrive any number of days late, and none may be dropped, so no job
+sets a watermark. Each keeps only the columns it needs as state, on disk in RocksDB.
 """
 
 from abc import ABC, abstractmethod
@@ -36,8 +36,10 @@ def read_feed(source: Location, files_per_batch: int | None = None) -> DataFrame
     reader = source.spark.readStream.schema(ORDER_UPDATES).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path for a folder; a pattern may match a file as well.
-    return reader.parquet((source.parent / f"{{{source.name}}}").path)
+    if source.is_file():
+        # The file source takes a plain path for a folder, but a pattern may match a single file.
+        source = source.parent / f"{{{source.name}}}"
+    return reader.parquet(source.path)
 
 
 def without_repeats(stream: DataFrame) -> DataFrame:
@@ -78,9 +80,9 @@ class BatchLog:
             rows.write.save(format="noop", mode="append")
 
     def read(self) -> DataFrame:
-        return self._batches.current().spark.read.parquet(
-            *[folder.path for folder in self._batches.history()]
-        )
+        newest = read_table(self._batches.current())
+        paths = [folder.path for folder in self._batches.history()]
+        return newest.sparkSession.read.schema(newest.schema).parquet(*paths)
 
 
 @contextmanager

@@ -38,7 +38,7 @@ class HourlyActivity(SnapshotJob):
         limit = OVERDUE_AFTER_HOURS * SECONDS_PER_HOUR * MICROS_PER_SECOND
         overdue = micros_between("updated_at", "received_at") > limit
         of_update = F.col("of_update")
-        return without_repeats(
+        announcements = (
             feed.withColumn("of_update", F.explode(F.lit([True, False])))
             .where(of_update | ~overdue)
             .select(
@@ -50,6 +50,7 @@ class HourlyActivity(SnapshotJob):
                 F.when(overdue, F.struct(*feed.columns)).alias("overdue"),
             )
         )
+        return without_repeats(announcements)
 
     def advance(self, changes: DataFrame, previous: Location | None, draft: Location) -> None:
         counts = changes.groupBy(*_HOUR).agg(

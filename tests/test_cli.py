@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from fulfil.catalog import QUERIES
@@ -53,3 +55,8 @@ def test_a_stream_catches_up_and_stops(awkward_dir, out, capsys):
 def test_a_missing_input_is_explained_without_a_traceback(tmp_path, capsys):
     assert main(["query", "null_audit", "--input", str(tmp_path)]) == 1
     assert "raw_orders" in capsys.readouterr().err
+
+
+def test_the_documentation_lists_every_query():
+    page = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert all(f"`{name}`" in page and query.summary in page for name, query in QUERIES.items())

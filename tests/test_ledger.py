@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fulfil.operators import ledger, ledger_steps
+from fulfil.operators import ledger, ledger_spans
 from fulfil.plans.replenishment import inventory_ledger_replay, safety_factor_search
 from fulfil.sources.schemas import PRODUCTS, SUPPLIERS
 from tests.builders import (
@@ -123,7 +123,16 @@ AMOUNTS = st.integers(0, 4) | st.integers(0, 50)
 def test_spans_give_the_closing_balance_of_every_opening(steps, point, lot):
     uses, quantities = np.array(steps).T
     openings = range(-70, point + lot + 1)
-    start = [ledger_steps.Span(openings[0], openings[-1], 1, 0)]
-    spans = ledger_steps.advance(start, uses, quantities, point, lot)
-    closings = [s.slope * opening + s.shift for s in spans for opening in range(s.low, s.high + 1)]
+    start = [ledger_spans.Span(openings[0], openings[-1], 1, 0)]
+    spans = ledger_spans.advance(start, uses, quantities, point, lot)
+    closings = [s.balance(opening) for s in spans for opening in range(s.low, s.high + 1)]
     assert closings == [walk(opening, point, lot, steps)[-1][2] for opening in openings]
+
+
+def test_a_large_lot_from_a_same_day_supplier_splits_into_many_exact_spans():
+    uses, quantities = np.random.default_rng(0).integers(0, 12, (2, 5000))
+    steps = list(zip(uses.tolist(), quantities.tolist(), strict=True))
+    spans = ledger_spans.advance([ledger_spans.Span(0, 20_000, 1, 0)], uses, quantities, 0, 20_000)
+    assert len(spans) > 1000
+    for span in spans[::50]:
+        assert span.balance(span.high) == walk(span.high, 0, 20_000, steps)[-1][2]

@@ -99,6 +99,12 @@ def test_a_large_table_is_salted_rather_than_broadcast(skewed, configure, how):
     assert per_task.agg(F.max("count")).first()[0] < ROWS / 6
 
 
+def test_null_may_be_the_only_hot_key(skewed):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit("hot")))
+    table = skewed.select("key").distinct().withColumn("size", F.length("key"))
+    assert_same_rows(look_up(rows, {"key": table}), rows.join(table, "key", "left"))
+
+
 def test_a_small_table_is_broadcast(spark, skewed, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1MB"})
     table = spark.range(9).select(F.col("id").cast("string").alias("key"))

@@ -11,9 +11,10 @@ from fulfil.functions import orders as rules
 from fulfil.operators import risk_models
 from fulfil.plans.deliveries import late_delivery_model
 from fulfil.plans.suppliers import return_model
+from fulfil.policy import SLA_DAYS
 from fulfil.sources.inputs import Inputs
 from fulfil.sources.schemas import SUPPLIERS
-from tests.builders import frame, order, supplier
+from tests.builders import frame, input_rows, order, supplier
 from tests.comparison import assert_same_rows
 
 SCORED_FROM = date(2025, 10, 1)
@@ -72,6 +73,28 @@ def test_scores_ignore_what_happened_to_the_scored_orders(spark, sample_dir):
         assert_same_rows(model(rewritten).drop(outcome), model(inputs.orders).drop(outcome))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_every_recent_delivery_is_scored_whatever_it_lacks(spark, awkward_dir):
+    orders = input_rows(awkward_dir, "raw_orders")
+    months = [12 * row["order_date"].year + row["order_date"].month for row in orders]
+    recent = [
+        row
+        for row, month in zip(orders, months, strict=True)
+        if month > max(months) - 3 and row["order_status"] in ("Delivered", "Returned")
+    ]
+    late = {
+        row["order_id"]: (row["delivery_date"] - row["order_date"]).days > sla
+        for row in recent
+        if row["delivery_date"] and (sla := SLA_DAYS.get(row["transportation_mode"]))
+    }
+    flags = {row["order_id"]: row["return_flag"] for row in recent}
+    returned = {key: flag == "Yes" for key, flag in flags.items() if flag in ("Yes", "No")}
+    for model, outcomes in ((late_delivery_model, late), (return_model, returned)):
+        scores = model(spark, awkward_dir).collect()
+        assert sorted(row[:2] for row in scores) == sorted(outcomes.items())
+        assert all(0 < row[-1] < 1 for row in scores)
+
+
 @pytest.mark.parametrize("training", [[], ["No"] * 3, ["Yes"], ["Yes", "No"]])
 def test_little_or_one_sided_training_data_still_gives_probabilities(spark, training):
     unseen = order(order_date=date(2025, 1, 1), supplier_id=None, category=None)

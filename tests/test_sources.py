@@ -89,15 +89,15 @@ def test_a_stopped_publication_leaves_the_previous_version_current(out):
 
     with snapshots.publish() as second:
         assert not second.exists()
-    assert [version.name for version in snapshots.history()] == [first.name, second.name]
+    assert [version.name for version in snapshots.history()] == [second.name, first.name]
 
 
 def test_a_long_running_writer_removes_only_its_own_old_versions(out):
-    for snapshots, versions in ((Snapshots(out), 1), (Snapshots(out, keep=2), 4)):
+    for snapshots, versions in ((Snapshots(out), 1), (Snapshots(out, keep=2), 12)):
         for _ in range(versions):
             with snapshots.publish():
                 pass
-    assert [int(version.name[1:10]) for version in Snapshots(out).history()] == [0, 3, 4]
+    assert [int(version.name[1:10]) for version in Snapshots(out).history()] == [12, 11, 0]
 
 
 def test_scratch_data_is_removed_even_after_a_failure(spark):

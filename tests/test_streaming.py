@@ -89,6 +89,21 @@ def test_a_batch_replayed_after_a_crash_counts_once(inbox, out, awkward_dir, job
         assert job.overdue_updates().count() == counted
 
 
+def test_a_running_stream_picks_up_new_files_and_keeps_its_state_on_disk(spark, inbox, out):
+    job, first = OrderIngest(out), update(1, hour=1)
+    query = job.start(inbox.deliver(*[first] * 500), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        inbox.deliver(first, update(2, hour=2))
+        query.processAllAvailable()
+        metrics = query.recentProgress[0].stateOperators[0].customMetrics
+    finally:
+        query.stop()
+    assert sorted(row.update_id for row in job.result().collect()) == [1, 2]
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_file_with_an_old_timestamp_is_not_skipped(inbox, out):
     job = OrderIngest(out)
     job.catch_up(inbox.deliver(update(1, hour=1)))
