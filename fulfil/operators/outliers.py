@@ -13,7 +13,7 @@ from fulfil.functions.numeric import ratio, rounded
 from fulfil.functions.orders import holds, label
 from fulfil.policy import OUTLIER_COLUMNS, OUTLIER_REACH
 from fulfil.primitives.joins import look_up
-from fulfil.primitives.quantiles import QUARTILES, exact_quantiles
+from fulfil.primitives.quantiles import QUARTILES, approx_quantiles, exact_quantiles
 from fulfil.sources.files import materialize
 
 # An approximate quartile is off by at most 1 / accuracy of the values in rank.
@@ -28,16 +28,9 @@ def exact_fences(orders: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS) ->
 
 def approx_fences(orders: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS) -> DataFrame:
     """The same from mergeable sketches, in one pass over the orders instead of two."""
-    probabilities = [float(probability) for probability in QUARTILES.values()]
-    sketches = [F.percentile_approx(c, probabilities, _SKETCH_ACCURACY).alias(c) for c in columns]
-    quartiles = F.col("quartiles")
-    return _with_fences(
-        orders.groupBy(label("category"))
-        .agg(*sketches)
-        .unpivot("category", list(columns), "column_name", "quartiles")
-        .where(quartiles.isNotNull())
-        .withColumns({"q1": quartiles[0], "q3": quartiles[1]})
-    )
+    labelled = orders.withColumn("category", label("category"))
+    estimates = approx_quantiles(labelled, columns, QUARTILES, by=["category"])
+    return _with_fences(estimates.withColumns({name: rounded(name, 4) for name in QUARTILES}))
 
 
 def _with_fences(quartiles: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Exact quantiles that neither sort the data nor gather a group in one task.
+"""Quantiles that neither sort the data nor gather a group in one task.
 
-Spark's ``percentile`` holds all distinct values of a group in one aggregation buffer. Here a
-first pass counts values in narrow logarithmic bins, which shows the few bins that hold the
-wanted ranks. Where such a bin holds different values, a second pass counts each of them. Both
-passes combine on the map side and shuffle little more than a histogram.
+Spark's ``percentile`` holds all distinct values of a group in one aggregation buffer. For exact
+quantiles, a first pass instead counts values in narrow logarithmic bins, which shows the few bins
+that hold the wanted ranks. Where such a bin holds different values, a second pass counts each of
+them. Both passes combine on the map side and shuffle little more than a histogram.
 """
 
 from collections.abc import Mapping, Sequence
@@ -25,6 +25,11 @@ SERVICE_PERCENTILES = {**MEDIAN, "p90": Decimal("0.9"), "p99": Decimal("0.99")}
 # Bins are 0.4% wide, so even 38-digit values of both signs fall into fewer than 45,000.
 _BINS_PER_E_FOLD = 256
 
+# A sketch is off by at most 1 / 5,000 of the values in rank and its grid by 1 / 2,000.
+_SKETCH_ACCURACY = 5_000
+_GRID_POINTS = 1_000
+_SKETCHES_PER_GROUP = 256
+
 _RANK_COLUMNS = ("rows", "below", "size")
 
 
@@ -69,6 +74,38 @@ def exact_quantiles(
     return ranked.groupBy(*series).agg(*interpolated(quantiles))
 
 
+def approx_quantiles(
+    frame: DataFrame,
+    columns: Sequence[str],
+    quantiles: Mapping[str, Decimal],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``exact_quantiles`` but in one pass, as doubles within 0.07% of the true rank.
+
+    One task would be too slow to merge the sketches of all input partitions for a group. They
+    are merged in salted parts, each of which then stands for its rows with an even grid of values.
+    """
+    midpoints = ", ".join(f"{(point + 0.5) / _GRID_POINTS}D" for point in range(_GRID_POINTS))
+
+    def summary(column: str) -> Column:
+        number = F.col(column).cast("double")
+        grid = F.percentile_approx(number, F.expr(f"array({midpoints})"), _SKETCH_ACCURACY)
+        return F.struct(F.count(column).alias("rows"), grid.alias("grid")).alias(column)
+
+    def weighted(probability: Decimal) -> Column:
+        return F.percentile("value", float(probability), frequency=F.col("rows"))
+
+    return (
+        frame.withColumn("salt", F.spark_partition_id() % _SKETCHES_PER_GROUP)
+        .groupBy(*by, "salt")
+        .agg(*map(summary, columns))
+        .unpivot(list(by), list(columns), "column_name", "part")
+        .select(*by, "column_name", "part.rows", F.explode("part.grid").alias("value"))
+        .groupBy(*by, "column_name")
+        .agg(*[weighted(probability).alias(name) for name, probability in quantiles.items()])
+    )
+
+
 def _ranked_within(values: DataFrame, bins: DataFrame, series: Sequence[str]) -> DataFrame:
     """The distinct values of the given bins, ranked within their whole series."""
     in_bin = Window.partitionBy(*series, "below").orderBy("value")

@@ -13,8 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fulfil.primitives.slices import MIN_ROWS_SETTING
 from fulfil.sources.schemas import INPUT_TABLES, ORDERS
 
+# Settings that send small data down the paths of large data: many slices and batches, no broadcast.
+AS_IF_HUGE = {
+    MIN_ROWS_SETTING: "10",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+}
+
 FEED_START = datetime(2026, 1, 1, tzinfo=UTC)
 
 AWKWARD_TEXTS = (

@@ -5,10 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fulfil.primitives.slices import MIN_ROWS_SETTING
 from fulfil.session import build_session
 from fulfil.sources.storage import Location
-from tests.builders import awkward_tables, write_inputs
+from tests.builders import AS_IF_HUGE, awkward_tables, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -70,11 +69,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Make small data take the paths of large data: many slices and batches, no broadcasts."""
-    configure(
-        {
-            MIN_ROWS_SETTING: 10,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.execution.arrow.maxRecordsPerBatch": 17,
-        }
-    )
+    configure(AS_IF_HUGE)

@@ -1,45 +1,49 @@
 """Every query that SQL can state gives the same rows and types in Spark and in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
 from fulfil.catalog import QUERIES
-from tests.builders import write_inputs
+from tests.builders import AS_IF_HUGE, write_inputs
 from tests.comparison import assert_same_rows, run_sql
 
-STATED = [name for name, query in QUERIES.items() if query.sql]
+# Session settings for each data folder. The awkward data is also processed far from UTC.
+SCENARIOS = {
+    "sample_dir": {},
+    "awkward_dir": AS_IF_HUGE | {"spark.sql.session.timeZone": "Asia/Kathmandu"},
+    "empty_dir": {},
+}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name):
-    query = QUERIES[name]
-    assert_same_rows(query.run(spark, sample_dir), run_sql(query.sql, sample_dir))
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_far_from_utc(spark, configure, awkward_dir, name):
-    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    query = QUERIES[name]
-    assert_same_rows(query.run(spark, awkward_dir), run_sql(query.sql, awkward_dir))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, run a few at a time since one small query leaves most cores idle."""
 
+    def compute(name, folder, data_dir):
+        session = spark.newSession()
+        for key, value in SCENARIOS[folder].items():
+            session.conf.set(key, value)
+        return QUERIES[name].run(session, data_dir).toArrow()
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "quality_checks",
-        "delivery_time_by_region",
-        "category_mode_mix",
-        "inventory_kpis",
-        "supplier_return_correlation",
-        "logistics_warehouse_reports",
-        "sales_kpi_cube",
-        "full_refresh",
-    ],
-)
-def test_totals_without_any_data(spark, tmp_path, name):
-    query, data_dir = QUERIES[name], write_inputs(tmp_path)
-    assert_same_rows(query.run(spark, data_dir), run_sql(query.sql, data_dir))
+    selected = [test for test in request.session.items if "results" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(compute, *case, request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", SCENARIOS)
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
+def test_query_matches_its_sql(request, results, name, folder):
+    expected = run_sql(QUERIES[name].sql, request.getfixturevalue(folder))
+    assert_same_rows(results[name, folder].result(), expected)
 
 
 @pytest.mark.parametrize(

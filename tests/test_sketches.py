@@ -7,6 +7,7 @@ import pytest
 
 from fulfil.plans.audits import approx_distinct_counts, approx_outlier_fences
 from fulfil.policy import OUTLIER_COLUMNS
+from fulfil.primitives.quantiles import QUARTILES, approx_quantiles
 from tests.builders import input_rows
 
 
@@ -42,6 +43,12 @@ def test_sketched_quartiles_are_within_a_thousandth_in_rank(spark, data):
         assert row.outliers == sum(not row.lower_fence <= v <= row.upper_fence for v in values)
 
 
+def test_parts_of_unequal_size_and_range_are_weighed_by_their_rows(spark):
+    numbers = spark.range(0, 900, numPartitions=9).union(spark.range(900, 100_000, numPartitions=2))
+    found = approx_quantiles(numbers, ["id"], QUARTILES).first()
+    assert (found.q1, found.q3) == pytest.approx((25_000, 75_000), abs=70)
+
+
 def test_sketched_distinct_counts_are_within_four_percent(spark, data):
     data_dir, orders = data
     groups = defaultdict(list)
