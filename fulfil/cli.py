@@ -104,7 +104,8 @@ def _print_catalog() -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Clean the orders, write every report and load the star schema; resumes a stopped run."""
-    inputs, out = Inputs(spark, options.input), Location(spark, options.output)
+    inputs = Inputs(spark, options.input)
+    out = Location(spark, options.output)
     return refresh.full_refresh(inputs, out, options.strict)
 
 
@@ -121,7 +122,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _measure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Evaluate KPI measures under any grouping and filter."""
-    orders, by = Inputs(spark, options.input).orders, [F.expr(text) for text in options.by]
+    orders = Inputs(spark, options.input).orders
+    by = [F.expr(text) for text in options.by]
     result = evaluate(orders, options.measures, by, F.expr(options.where))
     return result.orderBy(*range(1, len(by) + 1)) if by else result
 
@@ -135,7 +137,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the change feed, from where it last stopped."""
-    inputs, job_type = Inputs(spark, options.input), _STREAMS[options.name]
+    inputs = Inputs(spark, options.input)
+    job_type = _STREAMS[options.name]
     master_data = (inputs.products, inputs.suppliers) if job_type is ReorderAlerts else ()
     job = job_type(Location(spark, options.output), *master_data)
     feed = read_feed(inputs.location("order_updates"), options.files_per_batch)

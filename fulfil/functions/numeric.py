@@ -80,7 +80,8 @@ def or_zero(value: Operand) -> Column:
 
 def at_least(value: Operand, floor: Operand) -> Column:
     """Like ``greatest``, but an unknown value stays unknown."""
-    value, floor = operand(value), operand(floor)
+    value = operand(value)
+    floor = operand(floor)
     return F.when(value < floor, floor).otherwise(value)
 
 

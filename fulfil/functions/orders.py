@@ -118,7 +118,8 @@ def fill_rate() -> Column:
 
     The base is the quantity and not ``demand``, which includes other uses of the same stock.
     """
-    issued, quantity = F.col("stock_issued"), F.col("order_quantity")
+    issued = F.col("stock_issued")
+    quantity = F.col("order_quantity")
     short = (quantity > 0) & (issued < quantity)
     known = issued.isNotNull() & quantity.isNotNull()
     return F.when(short, ratio(issued, quantity)).when(known, 1.0)

@@ -36,7 +36,8 @@ _NORMAL_975 = 1.96
 
 def daily_demand_forecast(orders: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Two forecasts per warehouse: the last days from those before (``holdout``), and the next."""
-    level, day = F.col("level"), F.col("calendar_date")
+    level = F.col("level")
+    day = F.col("calendar_date")
     scale = F.col("yearly_factor") * F.get("weekday_factors", F.weekday(day))
     margin = _NORMAL_975 * F.sqrt(F.col("variance") + (level * _LEVEL_DRIFT) ** 2)
     figures = {
@@ -82,8 +83,10 @@ def _history(orders: DataFrame, horizon: int) -> DataFrame:
 
 def _fits(history: DataFrame, horizon: int) -> DataFrame:
     """One row of statistics per warehouse and phase."""
-    age, usual = F.col("age"), F.col("usual")
-    last_year, age_a_year_ago = age.between(0, _YEAR_DAYS - 1), age - _YEAR_DAYS
+    age = F.col("age")
+    usual = F.col("usual")
+    last_year = age.between(0, _YEAR_DAYS - 1)
+    age_a_year_ago = age - _YEAR_DAYS
 
     def smoothed(value: Column, days_old: Column, half_life: int) -> Column:
         weight = F.when((days_old >= 0) & value.isNotNull(), F.pow(0.5, days_old / half_life))

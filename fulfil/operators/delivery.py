@@ -10,7 +10,6 @@ from fulfil.functions.numeric import held_between, percent, ratio, rounded, roun
 from fulfil.functions.orders import label, labels
 from fulfil.operators.features import delivered_orders
 from fulfil.primitives.grouping import breakdown, subtotals
-from fulfil.primitives.quantiles import SERVICE_PERCENTILES, interpolated, with_ranks
 
 
 def on_time_pct(deliveries: str) -> Column:
@@ -109,21 +108,21 @@ def delivery_time_by_region(orders: DataFrame) -> DataFrame:
 
     Delivery times are whole days, so one pass reduces the orders to a short histogram.
     """
-    days = delivered_orders(orders).select(label("region"), order.delivery_days().alias("value"))
-    sets = [("value", "region"), ("value",), ()]
-    histogram = subtotals(days, sets, {"rows": F.count("value")}, always_total=True).withColumn(
-        "rows", F.when(F.col("value").isNotNull(), F.col("rows"))
-    )
-    average = rounded_ratio(F.sum(F.col("value") * F.col("rows")), F.sum("rows"), 2)
+    percentiles = {"median_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
+    deliveries = F.col("deliveries")
+    timed = delivered_orders(orders).select(label("region"), order.delivery_days().alias("days"))
+    sets = [("days", "region"), ("days",), ()]
+    average = rounded_ratio(F.sum(F.col("days") * deliveries), F.sum(deliveries), 2)
     return (
-        with_ranks(histogram, ["region"])
-        .groupBy("region")
-        .agg(average.alias("avg_delivery_days"), *interpolated(SERVICE_PERCENTILES))
-        .select(
+        subtotals(timed, sets, {"deliveries": row_count()}, always_total=True)
+        .withColumn("deliveries", F.when(F.isnull("days"), 0).otherwise(deliveries))
+        .groupBy(
             F.isnull("region").alias("is_total"),
             F.coalesce("region", F.lit("ALL REGIONS")).alias("region"),
-            "avg_delivery_days",
-            *[F.col(name).cast("double").alias(f"{name}_days") for name in SERVICE_PERCENTILES],
+        )
+        .agg(
+            average.alias("avg_delivery_days"),
+            *[F.percentile("days", p, deliveries).alias(name) for name, p in percentiles.items()],
         )
     )
 

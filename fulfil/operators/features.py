@@ -30,7 +30,8 @@ def time_features() -> dict[str, Column]:
 
 def value_features() -> dict[str, Column]:
     """Cost, profit, unit economics, stock service and forecast error."""
-    cost, error = order.total_cost(), order.forecast_error()
+    cost = order.total_cost()
+    error = order.forecast_error()
     return {
         **_financials(),
         "revenue_per_unit": rounded_ratio("selling_price", "order_quantity", 2),

@@ -14,10 +14,12 @@ from fulfil.operators.stock import STOCK_KEY
 from fulfil.policy import SAFETY_FACTOR
 
 # Daily demand is assumed to deviate by this share of its rate, and by half a unit at least.
-DEVIATION_SHARE, LEAST_DEVIATION = Decimal("0.3"), Decimal("0.5")
+DEVIATION_SHARE = Decimal("0.3")
+LEAST_DEVIATION = Decimal("0.5")
 
 # A lot covers this many days of planned demand, and has this many units at least.
-LOT_DAYS, SMALLEST_LOT = 20, 20
+LOT_DAYS = 20
+SMALLEST_LOT = 20
 
 # Rates and safety factors have two decimals, so every term is a whole number of these fractions.
 _FRACTIONS_PER_UNIT = 100_000
@@ -57,7 +59,8 @@ def reorder_units(safety_factor: Operand = SAFETY_FACTOR) -> Column:
 def safety_stock_gap(orders: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """For every stock, the share of the safety stock its demand calls for that the policy holds."""
     per_deviation = F.sqrt("lead_days") * float(SAFETY_FACTOR)
-    held, needed = assumed_deviation() * per_deviation, F.col("deviation") * per_deviation
+    held = assumed_deviation() * per_deviation
+    needed = F.col("deviation") * per_deviation
     return (
         demand_statistics(orders, STOCK_KEY)
         .join(planning_inputs(products, suppliers), "product_id")

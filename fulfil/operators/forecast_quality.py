@@ -14,7 +14,8 @@ from fulfil.sources.files import materialize
 
 def forecast_accuracy(orders: DataFrame) -> DataFrame:
     """Error and bias per category, the hardest to forecast first, marking the extreme biases."""
-    error, bias = order.forecast_error(), F.col("bias")
+    error = order.forecast_error()
+    bias = F.col("bias")
     extreme = F.when((bias > 0) & (bias == F.max(bias).over(whole_report())), "most over").when(
         (bias < 0) & (bias == F.min(bias).over(whole_report())), "most under"
     )

@@ -16,9 +16,10 @@ from fulfil.primitives.joins import look_up
 ROUTE = ("region", "carrier", "transportation_mode")
 
 # Mean shipping cost above which a carrier and mode count as high or medium cost.
-HIGH_COST, MEDIUM_COST = 5000, 500
+HIGH_COST = 5000
+MEDIUM_COST = 500
 
-# A route is too rare to judge unless it carries more than one in this many orders.
+# A route is too rare to rate unless it carries more than one in this many orders.
 RARE_ROUTE_ONE_IN = 300
 
 
@@ -75,7 +76,8 @@ def cost_tree(orders: DataFrame) -> DataFrame:
 
 def cost_tiers(orders: DataFrame, top: int = 10) -> DataFrame:
     """The carrier and mode pairs with the highest spend, tiered by their mean cost."""
-    spend, billed = total("shipping_cost"), F.count("shipping_cost")
+    spend = total("shipping_cost")
+    billed = F.count("shipping_cost")
     tier = (
         F.when(spend > billed * HIGH_COST, "High Cost")
         .when(spend > billed * MEDIUM_COST, "Medium Cost")
@@ -130,7 +132,8 @@ def category_mode_mix(orders: DataFrame) -> DataFrame:
     """Valid orders per mode, and Air's cost premium over Sea and Rail, per category and overall."""
     mode = F.col("transportation_mode")
     modes = {f"{name.lower()}_orders": mode == name for name in ("Air", "Road", "Rail", "Sea")}
-    by_air, by_sea_or_rail = mode == "Air", mode.isin("Sea", "Rail")
+    by_air = mode == "Air"
+    by_sea_or_rail = mode.isin("Sea", "Rail")
     totals = {
         "orders": row_count(),
         **{name: F.count_if(chosen) for name, chosen in modes.items()},
@@ -139,7 +142,8 @@ def category_mode_mix(orders: DataFrame) -> DataFrame:
         "sea_rail_cost": total("shipping_cost", by_sea_or_rail),
         "sea_rail_revenue": total("selling_price", by_sea_or_rail),
     }
-    air, sea_rail = ratio("air_cost", "air_revenue"), ratio("sea_rail_cost", "sea_rail_revenue")
+    air = ratio("air_cost", "air_revenue")
+    sea_rail = ratio("sea_rail_cost", "sea_rail_revenue")
     shipments = valid_orders(orders).withColumn("category", label("category"))
     return subtotals(shipments, rollup("category"), totals, always_total=True).select(
         is_total(),

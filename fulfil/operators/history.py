@@ -15,7 +15,8 @@ UPDATE_SEQUENCE = ("updated_at", "update_id")
 def status_history(updates: DataFrame) -> DataFrame:
     """One row per unbroken spell of an order in one status, with the time spent in it."""
     statuses = updates.select("order_id", *UPDATE_SEQUENCE, label("order_status"))
-    since, until = F.col("start.updated_at"), F.col("next_start.updated_at")
+    since = F.col("start.updated_at")
+    until = F.col("next_start.updated_at")
     spells = consecutive_runs(
         statuses, ["order_id"], UPDATE_SEQUENCE, state="order_status", distinct=True
     )

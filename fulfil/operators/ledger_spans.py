@@ -82,12 +82,14 @@ def advance(
     consumed = [0, *np.cumsum(uses + quantities).tolist()]
     is_large = (quantities[:-1] > point) | (quantities[:-1] + uses[1:] > lot)
     large = [*np.flatnonzero(is_large).tolist(), len(uses) - 1]
-    use, quantity = uses.tolist(), quantities.tolist()
+    use = uses.tolist()
+    quantity = quantities.tolist()
 
     def is_settled(span: Span) -> bool:
         return point <= span.balance(span.low) and span.balance(span.high) < point + lot
 
-    finished, waiting = [], [(spans, 0)]
+    finished = []
+    waiting = [(spans, 0)]
     while waiting:
         group, step = waiting.pop()
         headroom = min(span.balance(span.low) for span in group) - max(point, 0)
@@ -103,6 +105,7 @@ def advance(
             stop = large[bisect_left(large, step)]
             if stop > step and all(map(is_settled, group)):
                 drawn = consumed[stop] + use[stop] - consumed[step] - use[step]
-                group, step = _restocked(group, drawn % lot, point, lot), stop
+                group = _restocked(group, drawn % lot, point, lot)
+                step = stop
             waiting.append((_joined(_served(group, quantity[step])), step + 1))
     return _joined(sorted(finished))

@@ -36,7 +36,9 @@ def replay_orders(batches: Batches) -> Batches:
     for batch in batches:
         settings = zip(*(values.tolist() for values in _settings(batch)), strict=True)
         columns = [_opens_segment(batch), *_numbers(batch, "lot", "other_use", "quantity")]
-        receipts, issues, levels = [], [], []
+        receipts = []
+        issues = []
+        levels = []
         for opens, lot, use, quantity in zip(*(c.tolist() for c in columns), strict=True):
             if opens:
                 point, balance = next(settings)
@@ -71,21 +73,27 @@ def total_issues(batches: Batches, width: int) -> Batches:
             balances = np.vstack([carried_balances, balances])
         lots, uses, quantities = _numbers(batch, "lot", "other_use", "quantity")
         starts = np.flatnonzero(opens)
-        lengths, ordered = np.diff(starts, append=len(batch)), np.add.reduceat(quantities, starts)
+        lengths = np.diff(starts, append=len(batch))
+        ordered = np.add.reduceat(quantities, starts)
 
         by_length = np.argsort(-lengths)
-        starts, points, balances = starts[by_length], points[by_length], balances[by_length]
-        lots, issued = lots[starts, None], np.zeros_like(balances)
+        starts = starts[by_length]
+        points = points[by_length]
+        balances = balances[by_length]
+        lots = lots[starts, None]
+        issued = np.zeros_like(balances)
         still_running = np.searchsorted(-lengths[by_length], -np.arange(lengths.max()))
         for step, running in enumerate(still_running.tolist()):
-            rows, balance = starts[:running, None] + step, balances[:running]
+            rows = starts[:running, None] + step
+            balance = balances[:running]
             balance -= uses[rows]
             balance += lots[:running] * (balance < points[:running])
             served = np.minimum(np.maximum(balance, 0), quantities[rows])
             balance -= served
             issued[:running] += served
 
-        carried_points, carried_balances = points[starts.argmax()], balances[starts.argmax()]
+        carried_points = points[starts.argmax()]
+        carried_balances = balances[starts.argmax()]
         per_point = pa.FixedSizeListArray.from_arrays(issued.ravel(), width)
         yield (
             batch.select(["product_id", "warehouse_id", "daily_demand_rate", "lead_days"])
@@ -115,7 +123,8 @@ def closing_spans(batches: Batches, schema: pa.Schema) -> Batches:
             if opens[start]:
                 yield finished()
                 head = batch.slice(start, 1).to_pylist()[0]
-                base, top = head["backlog"], head["backlog"] + head["lot"]
+                base = head["backlog"]
+                top = head["backlog"] + head["lot"]
                 spans = {p: [Span(base + min(p, 0), top + p, 1, 0)] for p in head["points"]}
             orders = uses[start:end], quantities[start:end]
             spans = {p: advance(spans[p], *orders, p, head["lot"]) for p in spans}
@@ -126,11 +135,15 @@ def chain_slices(spans: pa.Table) -> pa.Table:
     """Keep the span that each slice of one stock and reorder point really opens in."""
     spans = spans.sort_by("slice_no")
     balance = spans["point"][0].as_py() + spans["lot"][0].as_py()
-    kept, openings, passed = [], [], None
+    kept = []
+    openings = []
+    passed = None
     for row, fields in enumerate(spans.select(["slice_no", *Span._fields]).to_pylist()):
-        slice_no, span = fields.pop("slice_no"), Span(**fields)
+        slice_no = fields.pop("slice_no")
+        span = Span(**fields)
         if slice_no != passed and span.low <= balance <= span.high:
             kept.append(row)
             openings.append(balance)
-            balance, passed = span.balance(balance), slice_no
+            balance = span.balance(balance)
+            passed = slice_no
     return spans.take(kept).append_column("opening", pa.array(openings, pa.int64()))

@@ -31,7 +31,8 @@ def abc_classes(orders: DataFrame) -> DataFrame:
         revenue=F.col("revenue"),
     )
     # Shares are compared by cross-multiplying, which is exact also when they meet a limit.
-    running, overall = F.col("running_revenue"), F.col("total_revenue")
+    running = F.col("running_revenue")
+    overall = F.col("total_revenue")
     covered = F.when(overall > 0, running).when(overall < 0, -running)
     within_a, within_b = (covered <= F.abs(overall) * F.lit(limit) for limit in policy.ABC_LIMITS)
     return ranked.select(
@@ -80,7 +81,8 @@ def top_products_per_group(orders: DataFrame, top: int = 5) -> DataFrame:
     """
     group = ["region", "category"]
     by_revenue = [F.desc("revenue"), F.asc("product_id")]
-    heat, final = Window.partitionBy(*group, "heat"), Window.partitionBy(*group)
+    heat = Window.partitionBy(*group, "heat")
+    final = Window.partitionBy(*group)
     group_revenue = F.sum(F.when(F.col("place") == 1, F.col("heat_revenue"))).over(final)
     return (
         valid_orders(orders)

@@ -32,9 +32,11 @@ def _never_arrived() -> Column:
 
 def _implausible_margin() -> Column:
     """Whether the margin, rounded to two places, is out of range; decided without dividing."""
-    price, hundredfold_profit = F.col("selling_price"), order.profit() * 100
+    price = F.col("selling_price")
+    hundredfold_profit = order.profit() * 100
     half = Decimal("0.005")
-    too_low, too_high = PLAUSIBLE_MARGIN_PCT[0] - half, PLAUSIBLE_MARGIN_PCT[1] + half
+    too_low = PLAUSIBLE_MARGIN_PCT[0] - half
+    too_high = PLAUSIBLE_MARGIN_PCT[1] + half
     return (price > 0) & (
         (hundredfold_profit <= price * too_low) | (hundredfold_profit >= price * too_high)
     )

@@ -37,7 +37,8 @@ def demand_statistics(orders: DataFrame, keys: Sequence[str] = ("product_id",))
     Empty days add nothing to the sum or the sum of squares, so they need no rows. Both sums are
     exact, so the variance suffers no cancellation.
     """
-    daily, days = F.col("demand").cast("decimal(17,1)"), F.col("days").cast("bigint")
+    daily = F.col("demand").cast("decimal(17,1)")
+    days = F.col("days").cast("bigint")
     overall = rounded("total_demand", 1)
     variance = ratio(days * F.col("squares") - overall * overall, days * (days - 1))
     return (

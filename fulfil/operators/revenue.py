@@ -14,7 +14,8 @@ from fulfil.primitives.grouping import is_total, pooled_label, rollup, subtotals
 from fulfil.primitives.periods import DAY, MONTH, order_series
 from fulfil.primitives.sequences import running_totals
 
-OCTOBER, NOVEMBER = 10, 11
+OCTOBER = 10
+NOVEMBER = 11
 
 
 def monthly_trends(orders: DataFrame) -> DataFrame:
@@ -201,7 +202,8 @@ def weekend_profile(orders: DataFrame) -> DataFrame:
 
 def _tile(rank: Column, size: Column, tiles: int) -> Column:
     """SQL's ``ntile`` from a row's rank (from 1) and the size of its group."""
-    small, large_tiles = floor_quotient(size, tiles), size % tiles
+    small = floor_quotient(size, tiles)
+    large_tiles = size % tiles
     return 1 + F.when(
         rank <= large_tiles * (small + 1), floor_quotient(rank - 1, small + 1)
     ).otherwise(floor_quotient(rank - 1 - large_tiles, small))

@@ -120,7 +120,9 @@ def score_quality(scores: DataFrame, outcome: str, probability: str) -> DataFram
 
     The probabilities are rounded, which bounds the rows that the ranking window sees.
     """
-    chance, hits, misses = F.col(probability), F.col("hits"), F.col("misses")
+    chance = F.col(probability)
+    hits = F.col("hits")
+    misses = F.col("misses")
     misses_below = F.sum(misses).over(Window.orderBy(chance)) - misses / 2
     log_likelihood = F.sum(hits * F.log(chance) + misses * F.log1p(-chance))
     outranked_per_hit = ratio(F.sum(hits * F.col("misses_below")), F.sum(hits))

@@ -57,11 +57,14 @@ def seasonal_model(
     demand = F.when(F.col("step") < fitted, F.col("demand").cast("double"))
     # Twice the distance from the middle month is a whole number, so the sums are exact and a
     # trend that is zero comes out as zero.
-    offset, spread = 2 * F.col("step") - fitted + 1, fitted * fitted - 1
-    level, tilt = F.sum(demand).over(series), F.sum(offset * demand).over(series)
+    offset = 2 * F.col("step") - fitted + 1
+    spread = fitted * fitted - 1
+    level = F.sum(demand).over(series)
+    tilt = F.sum(offset * demand).over(series)
     line = F.when(fitted >= 2, ratio(level * spread + 3 * tilt * offset, fitted * spread))
 
-    trend, own_index = F.col("trend"), F.col("own_index")
+    trend = F.col("trend")
+    own_index = F.col("own_index")
     to_trend = ratio(demand, F.when(trend >= _LOWEST_USABLE_TREND, trend) if robust else trend)
     mean_index = F.avg(F.when(F.col("step") < MONTHS_PER_YEAR, own_index)).over(series)
     if robust:
@@ -98,7 +101,8 @@ def _is_future() -> Column:
 def forecast_holdout(orders: DataFrame, months: int = policy.HOLDOUT_MONTHS) -> DataFrame:
     """The seasonal model against the bare trend on unseen months: network, categories, regions."""
     demand = scoped_demand(orders, MONTH, ["category", "region"])
-    held_out, trend_only = _is_held_out(months), at_least("trend", 0.0)
+    held_out = _is_held_out(months)
+    trend_only = at_least("trend", 0.0)
     return (
         seasonal_model(demand, _SCOPED, holdout=months)
         .where(held_out & F.col("trend").isNotNull())
@@ -165,7 +169,9 @@ def decompose(weeks: DataFrame, keys: Sequence[str], cycle: int = WEEKS_PER_YEAR
     The trend is a centred moving average, continued at each end by the line through the nearest
     cycle of averages. By convention those lines leave out the very last average.
     """
-    half, step, demand = cycle // 2, F.col("step"), F.col("demand").cast("double")
+    half = cycle // 2
+    step = F.col("step")
+    demand = F.col("demand").cast("double")
     series = Window.partitionBy(*keys)
     in_order = series.orderBy(step)
     ends = F.lag(demand, half).over(in_order) + F.lead(demand, half).over(in_order)
@@ -174,7 +180,8 @@ def decompose(weeks: DataFrame, keys: Sequence[str], cycle: int = WEEKS_PER_YEAR
 
     def line_through(near: Column) -> Column:
         average = F.when(near & (step < last_average), F.col("average"))
-        slope, intercept = F.regr_slope(average, step), F.regr_intercept(average, step)
+        slope = F.regr_slope(average, step)
+        intercept = F.regr_intercept(average, step)
         return intercept.over(series) + slope.over(series) * step
 
     trend = (

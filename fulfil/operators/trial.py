@@ -88,7 +88,8 @@ def air_to_road_trial(orders: DataFrame) -> DataFrame:
         "squared_effects": F.sum((weight * difference) ** 2),
     }
     sets = [("outcome", *grouping) for grouping in rollup("region")]
-    effect, degrees = F.col("effect"), F.col("routes") - 1
+    effect = F.col("effect")
+    degrees = F.col("routes") - 1
     scatter = (
         F.col("squared_effects")
         - 2 * effect * F.col("cross_terms")

@@ -6,8 +6,10 @@ from fulfil.operators import dashboards, products
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.inputs import Inputs
 
-_REVENUE, _PROFIT = sql.total("selling_price"), sql.total(sql.PROFIT)
-_SPEND, _VALID = sql.total("shipping_cost"), sql.count(sql.VALID)
+_REVENUE = sql.total("selling_price")
+_PROFIT = sql.total(sql.PROFIT)
+_SPEND = sql.total("shipping_cost")
+_VALID = sql.count(sql.VALID)
 
 _MEASURES = {
     "total_orders": "count(order_id)",

@@ -20,7 +20,6 @@ from fulfil.sources.files import materialize
 
 MEDIAN = {"median": Decimal("0.5")}
 QUARTILES = {"q1": Decimal("0.25"), "q3": Decimal("0.75")}
-SERVICE_PERCENTILES = {**MEDIAN, "p90": Decimal("0.9"), "p99": Decimal("0.99")}
 
 # Bins are 0.4% wide, so even 38-digit values of both signs fall into fewer than 45,000.
 _BINS_PER_E_FOLD = 256
@@ -55,9 +54,9 @@ def exact_quantiles(
         .groupBy(*series, "bin")
         .agg(row_count().alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
     )
-    ranks = [near(_position(p)) for p in quantiles.values() for near in (F.floor, F.ceil)]
+    ranks = [whole(_position(p)) for p in quantiles.values() for whole in (F.floor, F.ceil)]
     wanted = materialize(
-        with_ranks(histogram, series, "bin").where(reduce(or_, map(_covers, ranks))),
+        _ranked_bins(histogram, series).where(reduce(or_, map(_covers, ranks))),
         "quantile-bins",
     )
     uniform = F.col("low") == F.col("high")
@@ -71,7 +70,7 @@ def exact_quantiles(
         )
         values = _binned(candidates, list(near), by)
         ranked = ranked.unionByName(_ranked_within(values, mixed, series))
-    return ranked.groupBy(*series).agg(*interpolated(quantiles))
+    return ranked.groupBy(*series).agg(*_interpolated(quantiles))
 
 
 def approx_quantiles(
@@ -127,14 +126,14 @@ def _binned(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Data
     return column_values(frame, columns, by).withColumn("bin", F.floor(magnitude))
 
 
-def with_ranks(counts: DataFrame, series: Sequence[str], order_by: str = "value") -> DataFrame:
-    """Add to a histogram of ``rows`` the series' ``size`` and the rows ``below`` each entry."""
+def _ranked_bins(counts: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add to a histogram of ``rows`` the series' ``size`` and the rows ``below`` each bin."""
     window = Window.partitionBy(*series)
-    below = F.sum("rows").over(window.orderBy(order_by)) - F.col("rows")
+    below = F.sum("rows").over(window.orderBy("bin")) - F.col("rows")
     return counts.withColumns({"below": below, "size": F.sum("rows").over(window)})
 
 
-def interpolated(quantiles: Mapping[str, Decimal]) -> list[Column]:
+def _interpolated(quantiles: Mapping[str, Decimal]) -> list[Column]:
     """Aggregates that read the quantiles off a ranked histogram of ``value``."""
     results = []
     for name, probability in quantiles.items():

@@ -31,7 +31,8 @@ def running_totals(
 
     Keys and values must not be null.
     """
-    slicing, group = Slicing.of(frame, keys, order_by), Window.partitionBy(*keys)
+    slicing = Slicing.of(frame, keys, order_by)
+    group = Window.partitionBy(*keys)
 
     def sums(prefix: str, window: WindowSpec, of: Mapping[str, Column]) -> dict[str, Column]:
         return {f"{prefix}_{name}": F.sum(value).over(window) for name, value in of.items()}
@@ -40,7 +41,8 @@ def running_totals(
         running = sums("running", _through(group.orderBy(*order_by)), values)
         return frame.withColumns(running | sums("total", group, values))
 
-    sliced, subtotals = slicing.numbered(frame), {name: F.col(name) for name in values}
+    sliced = slicing.numbered(frame)
+    subtotals = {name: F.col(name) for name in values}
     running = sums("running", _through(Window.partitionBy(*keys, SLICE).orderBy(*order_by)), values)
     totals = sums("total", group, subtotals)
     summaries = (
@@ -60,8 +62,10 @@ def running_totals(
 
 def in_sequence(frame: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add a gapless ``sequence_no`` from 1 and the ``previous`` row's sort columns as a struct."""
-    slicing, position = Slicing.of(frame, (), order_by), F.struct(*order_by)
-    sliced, in_slice = slicing.numbered(frame), Window.partitionBy(SLICE).orderBy(*order_by)
+    slicing = Slicing.of(frame, (), order_by)
+    position = F.struct(*order_by)
+    sliced = slicing.numbered(frame)
+    in_slice = Window.partitionBy(SLICE).orderBy(*order_by)
     numbered = sliced.withColumns(
         {
             "sequence_no": F.row_number().over(in_slice).cast("bigint"),
@@ -98,7 +102,8 @@ def consecutive_runs(
     With ``distinct``, copies of a row count once.
     """
     slicing = Slicing.of(frame, keys, order_by)
-    in_slice, position = Window.partitionBy(*keys, SLICE).orderBy(*order_by), F.struct(*order_by)
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order_by)
+    position = F.struct(*order_by)
     so_far = {name: or_zero(F.sum(name).over(_through(in_slice))) for name in sums}
     so_far["rows"] = F.row_number().over(in_slice).cast("bigint")
     surroundings = {

@@ -32,7 +32,8 @@ _DRAWS_PER_SLICE = 32
 
 def _even_cuts(frame: DataFrame) -> list[dict[str, Any]]:
     """Rows at even distances in the frame's sort order, estimated from a sample of fixed size."""
-    settings, rows = frame.sparkSession.conf, frame.count()
+    settings = frame.sparkSession.conf
+    rows = frame.count()
     slices = min(
         int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,
         rows // int(settings.get(MIN_ROWS_SETTING, _DEFAULT_MIN_ROWS)),
@@ -81,7 +82,8 @@ class Slicing:
         higher-order function it would be interpreted, at several times the cost of the scan.
         """
         cuts = F.sort_array(_literal_rows(self.cuts, self.schema))
-        row, reached = F.struct(*self.schema.names), F.col(SLICE)
+        row = F.struct(*self.schema.names)
+        reached = F.col(SLICE)
         frame = frame.withColumn(SLICE, F.lit(0))
         for bit in reversed(range(len(self.cuts).bit_length())):
             beyond = F.get(cuts, reached + (2**bit - 1)) <= row

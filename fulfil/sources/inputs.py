@@ -24,7 +24,8 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """CSV is parsed once, into Parquet, as most jobs read their input several times."""
         if name not in self._opened:
-            source, schema = self.location(name), schemas.INPUT_TABLES[name]
+            source = self.location(name)
+            schema = schemas.INPUT_TABLES[name]
             if source.name.endswith(".csv"):
                 self._opened[name] = materialize(read_titled_csv(source, schema), name)
             else:

@@ -65,7 +65,8 @@ class Location:
     def signature(self) -> str:
         """Size, file count and modification time: enough to notice that data was replaced."""
         system, path = self._resolve()
-        content, status = system.getContentSummary(path), system.getFileStatus(path)
+        content = system.getContentSummary(path)
+        status = system.getFileStatus(path)
         return f"{content.getLength()}:{content.getFileCount()}:{status.getModificationTime()}"
 
     def touch(self) -> None:

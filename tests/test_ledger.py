@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fulfil.operators import ledger, ledger_spans
 from fulfil.plans.replenishment import inventory_ledger_replay, safety_factor_search
@@ -100,6 +101,15 @@ def test_a_hot_stock_replayed_in_slices(spark, tmp_path, check, rate):
     check(spark, write_inputs(tmp_path, **tables))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_no_task_replays_a_whole_hot_stock(spark, configure, awkward_dir):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    entries = inventory_ledger_replay(spark, awkward_dir).withColumn("task", F.spark_partition_id())
+    hot = entries.where("product_id = 'P1' AND warehouse_id = 'W1'").groupBy("task").count()
+    per_task = [row["count"] for row in hot.collect()]
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_a_ledger_worked_out_by_hand(spark):
     # The reorder point is ceil(1 * 4 + 1.65 * 2 * 0.5) = 6 and the lot 20, so 26 are in stock.
     steps = [(10, 4), (15, 4), (30, 30), (50, 2), (None, 3)]
