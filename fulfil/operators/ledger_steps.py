@@ -58,51 +58,65 @@ def replay_orders(batches: Batches) -> Batches:
 
 
 def total_issues(batches: Batches, width: int) -> Batches:
-    """Units ordered, and units issued under each of ``width`` points, per segment and batch.
-
-    All segments of a batch advance together, one order at a time. Sorted by length, those still
-    running are always the first rows of the arrays.
-    """
-    carried_points = carried_balances = None
+    """Units ordered, and units issued under each of ``width`` points, per segment and batch."""
+    points = balances = np.empty((0, width), np.int64)
     for batch in batches:
         opens = _opens_segment(batch)
-        points, balances = (values.reshape(-1, width) for values in _settings(batch))
-        if not opens[0]:
-            opens[0] = True
-            points = np.vstack([carried_points, points])
-            balances = np.vstack([carried_balances, balances])
-        lots, uses, quantities = _numbers(batch, "lot", "other_use", "quantity")
-        starts = np.flatnonzero(opens)
-        lengths = np.diff(starts, append=len(batch))
-        ordered = np.add.reduceat(quantities, starts)
-
-        by_length = np.argsort(-lengths)
-        starts = starts[by_length]
-        points = points[by_length]
-        balances = balances[by_length]
-        lots = lots[starts, None]
-        issued = np.zeros_like(balances)
-        still_running = np.searchsorted(-lengths[by_length], -np.arange(lengths.max()))
-        for step, running in enumerate(still_running.tolist()):
-            rows = starts[:running, None] + step
-            balance = balances[:running]
-            balance -= uses[rows]
-            balance += lots[:running] * (balance < points[:running])
-            served = np.minimum(np.maximum(balance, 0), quantities[rows])
-            balance -= served
-            issued[:running] += served
-
-        carried_points = points[starts.argmax()]
-        carried_balances = balances[starts.argmax()]
+        continued = slice(0) if opens[0] else slice(-1, None)
+        new_points, openings = (values.reshape(-1, width) for values in _settings(batch))
+        points = np.vstack([points[continued], new_points])
+        balances = np.vstack([balances[continued], openings])
+        starts = np.union1d(0, np.flatnonzero(opens))
+
+        ordered = np.add.reduceat(batch["quantity"].to_numpy(), starts)
+        issued = ordered[:, None] - _shortfalls(batch, starts, points, balances)
         per_point = pa.FixedSizeListArray.from_arrays(issued.ravel(), width)
         yield (
             batch.select(["product_id", "warehouse_id", "daily_demand_rate", "lead_days"])
             .take(starts)
-            .append_column("units_ordered", pa.array(ordered[by_length]))
+            .append_column("units_ordered", pa.array(ordered))
             .append_column("issued", per_point.cast(pa.list_(pa.int64())))
         )
 
 
+def _shortfalls(
+    batch: pa.RecordBatch, starts: np.ndarray, points: np.ndarray, balances: np.ndarray
+) -> np.ndarray:
+    """Unserved units per segment and reorder point; ``balances`` is moved on to the batch's end.
+
+    All segments advance together. One whose balances all lie within a lot above their points
+    serves small orders in full, and so skips to its next large order as ``advance`` does.
+    """
+    lots, uses, quantities = _numbers(batch, "lot", "other_use", "quantity")
+    ends = np.append(starts[1:], len(batch))
+    drawn = np.cumsum(uses + quantities) - quantities
+    lowest_point = np.repeat(points.min(axis=1), ends - starts)
+    is_large = (quantities > lowest_point) | (quantities + np.roll(uses, -1) > lots)
+    large = np.union1d(np.flatnonzero(is_large), ends - 1)
+
+    shortfalls = np.zeros_like(balances)
+    running = np.arange(len(starts))
+    rows = starts
+    while len(running):
+        point = points[running]
+        lot = lots[rows, None]
+        excess = balances[running] - uses[rows, None] - point
+        excess += lot * (excess < 0)
+        settled = ((excess >= 0) & (excess < lot)).all(axis=1)
+        stops = np.where(settled, large[large.searchsorted(rows)], rows)
+        skipped = (excess - (drawn[stops] - drawn[rows])[:, None]) % lot
+        balance = point + np.where(settled[:, None], skipped, excess)
+
+        wanted = quantities[stops, None]
+        served = np.minimum(np.maximum(balance, 0), wanted)
+        balances[running] = balance - served
+        shortfalls[running] += wanted - served
+        unfinished = stops + 1 < ends[running]
+        running = running[unfinished]
+        rows = stops[unfinished] + 1
+    return shortfalls
+
+
 def closing_spans(batches: Batches, schema: pa.Schema) -> Batches:
     """For every slice and reorder point, the closing balance as a function of the opening one.
 
