@@ -1,9 +1,15 @@
 """Each operator, with its production settings, on its whole table in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fulfil.llm import sentence_pieces
+from fulfil.llm import language_model, sentence_pieces
+from fulfil.llm.decontamination import contamination_report
+from fulfil.llm.embedding_duplicates import embedding_components
 from fulfil.llm.html_text import extract_main_text
+from fulfil.llm.license_scan import license_report
+from fulfil.llm.near_duplicates import near_duplicate_classes
+from fulfil.llm.quality import classify_quality
 from fulfil.llm.support.tables import input_table, tokenizer_file
 from fulfil.llm.token_files import read_token_files, write_token_files
 from fulfil.sources.storage import output_folder
@@ -12,6 +18,67 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as good."""
+    return input_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds a benchmark item, as it is or with other parameters."""
+    docs, benchmark = (input_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its perplexity under a model of the trusted ones, and whether it is kept."""
+    return classify_quality(input_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of exact and near copies, and whether it is the one that stays."""
+    return near_duplicate_classes(input_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licenses that it names or grants, and their most restrictive terms."""
+    return license_report(input_table(spark, data_dir, "documents"))
+
+
+EMBEDDING_CLUSTERS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id
+    WHERE if(len(a.vector) = len(b.vector), list_cosine_similarity(a.vector, b.vector), 0) >= 0.93
+), reached(vec_id, origin) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT other, origin FROM reached JOIN links USING (vec_id)
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(origin) AS component_id, min(origin) = vec_id AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its near duplicates under the same label, and the component that they form."""
+    return embedding_components(input_table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Per document, its log probability under an n-gram model of nine tenths of the corpus."""
+    docs, folder = input_table(spark, data_dir, "documents"), output_folder(spark, output_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10 == 0).alias("held_out")
+    language_model.train(docs.where(~held_out), folder)
+    scores = language_model.score(docs, folder)
+    return scores.select("doc_id", held_out, *scores.columns[1:])
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     return extract_main_text(input_table(spark, data_dir, "pages"))

@@ -65,6 +65,6 @@ def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in a stored table."""
+    """The rows, with all their columns, whose ``doc_id`` is neither null nor in a stored table."""
     ids = broadcast_if_few(unwanted.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti").where("doc_id IS NOT NULL")
