@@ -3,26 +3,27 @@
 A forecast is the warehouse's exponentially smoothed level times two factors that single
 warehouses are too noisy for, and that are therefore learned from the whole network: the day of
 the week, and how demand moved across the same dates a year earlier.
+
+Every day enters with its full demand. What varies is its weight, smoothly: with its age, and with
+how far it towers over all days around it, so that one flash sale does not become a trend.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fulfil.functions.numeric import at_least, held_between, ratio
+from fulfil.functions.numeric import at_least, or_zero, ratio
 from fulfil.primitives.periods import DAY, order_series
 
 HORIZON_DAYS = 28
 
+_YEAR_DAYS = 52 * 7
 _LEVEL_HALF_LIFE_DAYS = 10
 _NOISE_HALF_LIFE_DAYS = 28
-_YEAR_DAYS = 52 * 7
+_WEEKDAY_HALF_LIFE_DAYS = _YEAR_DAYS
 
-# The model learns from days held at this quantile, so that one flash sale does not become a trend.
-_SPIKE_QUANTILE = 0.995
-
-# Last year's move is used once its starting level rests on this many days, and within this range.
-_SETTLING_DAYS = 28
-_YEARLY_RANGE = (0.5, 2.0)
+# A day counts by half if it is this many times the busiest other day within four weeks of it.
+_SPIKE_RATIO = 3
+_NEIGHBOUR_DAYS = 28
 
 # The level drifts by about this share over one horizon for no lasting reason. The band allows for
 # it, and a move of last year's that is no larger counts only by half.
@@ -36,7 +37,7 @@ _NORMAL_975 = 1.96
 
 def daily_demand_forecast(orders: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Two forecasts per warehouse: the last days from those before (``holdout``), and the next."""
-    level = F.col("level")
+    level = at_least("level", 0.0)
     day = F.col("calendar_date")
     scale = F.col("yearly_factor") * F.get("weekday_factors", F.weekday(day))
     margin = _NORMAL_975 * F.sqrt(F.col("variance") + (level * _LEVEL_DRIFT) ** 2)
@@ -61,69 +62,96 @@ def daily_demand_forecast(orders: DataFrame, horizon: int = HORIZON_DAYS) -> Dat
 
 
 def _history(orders: DataFrame, horizon: int) -> DataFrame:
-    """Each warehouse's days once per phase, with their ``age`` and their ``usual`` demand.
+    """Each warehouse's days once per phase, with their ``age`` and how ``typical`` they are.
 
     The age counts back from the last day that the phase may see, so hidden days are negative.
     """
     hidden = F.when(F.col("phase") == "holdout", horizon).otherwise(0)
-    seen_demand = F.when(F.col("age") >= 0, at_least("demand", 0))
-    ceiling = F.percentile(seen_demand, _SPIKE_QUANTILE)
-    own_days = Window.partitionBy("warehouse_id", "phase")
-    # Half the squared day-to-day change estimates the noise without counting shifts of level.
-    change = F.col("usual") - F.lag("usual").over(own_days.orderBy("step"))
+    own_days = Window.partitionBy("warehouse_id", "phase").orderBy("step")
+    size = F.abs("seen")
+    busiest_other = F.greatest(
+        F.max(size).over(own_days.rowsBetween(-_NEIGHBOUR_DAYS, -1)),
+        F.max(size).over(own_days.rowsBetween(1, _NEIGHBOUR_DAYS)),
+    )
+    towering = or_zero(ratio(size, busiest_other)) / _SPIKE_RATIO
     return (
         order_series(orders, ["warehouse_id"], DAY, demand=F.sum("demand"))
         .where(F.col("steps") >= 2 * horizon)
         .withColumn("phase", F.explode(F.lit(["holdout", "future"])))
         .withColumn("age", F.col("steps") - hidden - 1 - F.col("step"))
-        .withColumn("usual", held_between(seen_demand, 0, ceiling.over(own_days)))
-        .withColumn("noise", change**2 / 2)
+        .withColumn("seen", F.when(F.col("age") >= 0, F.col("demand")))
+        .withColumn("typical", 1 / (1 + towering**8))
+        .withColumns(
+            {
+                # Half the squared day-to-day change estimates the noise without shifts of level.
+                "noise": (F.col("seen") - F.lag("seen").over(own_days)) ** 2 / 2,
+                "typical_pair": F.col("typical") * F.lag("typical").over(own_days),
+            }
+        )
     )
 
 
 def _fits(history: DataFrame, horizon: int) -> DataFrame:
     """One row of statistics per warehouse and phase."""
-    age = F.col("age")
-    usual = F.col("usual")
-    last_year = age.between(0, _YEAR_DAYS - 1)
+    age, seen, typical = F.col("age"), F.col("seen"), F.col("typical")
     age_a_year_ago = age - _YEAR_DAYS
 
-    def smoothed(value: Column, days_old: Column, half_life: int) -> Column:
-        weight = F.when((days_old >= 0) & value.isNotNull(), F.pow(0.5, days_old / half_life))
-        return ratio(F.sum(weight * value), F.sum(weight))
+    def fading(days_old: Column, half_life: int) -> Column:
+        return F.when(days_old >= 0, F.pow(0.5, days_old / half_life))
 
-    def mean_of(days: Column) -> Column:
-        return F.avg(F.when(days, usual))
+    def mean(value: Column, weight: Column) -> Column:
+        return ratio(F.sum(weight * value), F.sum(weight))
 
-    then_level = smoothed(usual, age_a_year_ago, _LEVEL_HALF_LIFE_DAYS)
+    then = typical * fading(age_a_year_ago, _LEVEL_HALF_LIFE_DAYS)
+    then_ahead = F.when(age_a_year_ago.between(-horizon, -1), typical)
+    noise_weight = F.col("typical_pair") * fading(age, _NOISE_HALF_LIFE_DAYS)
+    long_run = typical * fading(age, _WEEKDAY_HALF_LIFE_DAYS)
+    weekdays = [mean(seen, F.when(F.weekday("period") == n, long_run)) for n in range(7)]
+    # The number of equally busy days that would say as much as the days with demand do.
+    evidence = long_run * F.abs(seen)
+    telling_days = or_zero(ratio(F.sum(evidence) ** 2, F.sum(evidence**2)))
     hidden_days = F.collect_list(F.when(age < 0, F.struct("period", "demand")))
     return history.groupBy("warehouse_id", "phase").agg(
         F.max(F.when(age >= 0, F.col("period"))).alias("last_seen"),
-        smoothed(usual, age, _LEVEL_HALF_LIFE_DAYS).alias("level"),
-        smoothed(F.col("noise"), age, _NOISE_HALF_LIFE_DAYS).alias("variance"),
-        F.when(F.max(age_a_year_ago) >= _SETTLING_DAYS, then_level).alias("then_level"),
-        mean_of(age_a_year_ago.between(-horizon, -1)).alias("then_ahead"),
-        (F.count_if(last_year) / 7).alias("weeks"),
-        mean_of(last_year).alias("any_day"),
-        *[mean_of(last_year & (F.weekday("period") == n)).alias(f"weekday_{n}") for n in range(7)],
+        mean(seen, typical * fading(age, _LEVEL_HALF_LIFE_DAYS)).alias("level"),
+        mean(F.col("noise"), noise_weight).alias("variance"),
+        mean(seen, then).alias("then_level"),
+        mean(seen, then_ahead).alias("then_ahead"),
+        (F.sum(then) * (1 - 0.5 ** (1 / _LEVEL_HALF_LIFE_DAYS))).alias("then_known"),
+        (telling_days / 7).alias("weeks"),
+        mean(seen, long_run).alias("any_day"),
+        *[of_weekday.alias(f"weekday_{n}") for n, of_weekday in enumerate(weekdays)],
         F.map_from_entries(hidden_days).alias("actuals"),
     )
 
 
 def _with_network_factors(fits: DataFrame) -> DataFrame:
-    """Add ``yearly_factor`` and ``weekday_factors``, which are 1 where nothing can be learned."""
+    """Add ``yearly_factor`` and ``weekday_factors``, which are 1 where nothing can be learned.
+
+    Last year's move counts as far as it stands out from drift, as the level it started from rests on
+    a full history, and as the business then was of the present size.
+    """
     network = Window.partitionBy("phase")
 
-    def network_ratio(part: str, base: str) -> Column:
-        return F.coalesce(ratio(F.sum(part).over(network), F.sum(base).over(network)), F.lit(1.0))
+    def network_ratio(part: Column | str, base: Column | str) -> Column:
+        sums = [F.sum(at_least(figure, 0.0)).over(network) for figure in (part, base)]
+        return F.coalesce(ratio(*sums), F.lit(1.0))
 
-    move = held_between(network_ratio("then_ahead", "then_level"), *_YEARLY_RANGE) - 1
-    trust_in_move = F.col("move") ** 2 / (F.col("move") ** 2 + _LEVEL_DRIFT**2)
-    trust_in_weekdays = ratio("weeks", F.col("weeks") + _WEEKDAY_PRIOR_WEEKS)
+    move, growth, weeks = F.col("move"), F.col("growth"), F.col("weeks")
+    beyond_drift = move**2 / (move**2 + _LEVEL_DRIFT**2)
+    same_size = (2 * growth / (1 + growth**2)) ** 2
+    trust_in_move = beyond_drift * or_zero(F.avg("then_known").over(network)) * same_size
+    trust_in_weekdays = weeks / (weeks + _WEEKDAY_PRIOR_WEEKS)
     weekday_lifts = [network_ratio(f"weekday_{n}", "any_day") - 1 for n in range(7)]
-    return fits.withColumn("move", move).withColumns(
+    return fits.withColumns(
+        {
+            "move": network_ratio("then_ahead", "then_level") - 1,
+            "growth": network_ratio("level", "then_level"),
+            "weeks": network_ratio(weeks * F.col("any_day"), "any_day"),
+        }
+    ).withColumns(
         {
-            "yearly_factor": 1 + trust_in_move * F.col("move"),
+            "yearly_factor": 1 + trust_in_move * move,
             "weekday_factors": F.array(*[1 + trust_in_weekdays * lift for lift in weekday_lifts]),
         }
     )

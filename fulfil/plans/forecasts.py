@@ -52,7 +52,7 @@ def demand_forecast_reports(
 
 def demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's monthly demand so far and its forecast for next quarter, as one series."""
-    return seasonality.network_outlook(Inputs(spark, data_dir).orders)
+    return seasonality.network_outlook(impute_only(Inputs(spark, data_dir).orders, ["demand"]))
 
 
 def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

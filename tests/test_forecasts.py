@@ -65,7 +65,7 @@ def test_the_network_forecast_equals_a_plain_computation(spark, request, folder,
     data_dir = request.getfixturevalue(folder)
     orders = input_rows(data_dir, "raw_orders")
     known = [row["demand"] for row in orders if row["demand"] is not None]
-    stand_in = median(known) if query is demand_forecast_reports else 0
+    stand_in = median(known)
     months = np.array([12 * row["order_date"].year + row["order_date"].month for row in orders])
     weights = [stand_in if row["demand"] is None else row["demand"] for row in orders]
     demands = np.bincount(months - months.min(), weights)
@@ -114,9 +114,13 @@ def test_decomposition_needs_two_years(spark):
     assert weeks.select("observed", "trend", "seasonal").collect() == [(1, None, None)] * 103
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
-def test_the_daily_forecast_holds_up_on_unseen_days(spark, request, folder):
-    orders = Inputs(spark, request.getfixturevalue(folder)).orders
+@pytest.mark.parametrize("rush", [None, date(2024, 12, 15), date(2024, 12, 1)], ids=str)
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_the_daily_forecast_holds_up_on_unseen_days(spark, data_root, folder, rush):
+    orders = Inputs(spark, data_root / folder).orders
+    if rush:
+        moved = F.when(F.crc32("order_id") % 3 == 0, rush).otherwise(F.col("order_date"))
+        orders = orders.withColumn("order_date", moved)
     rows = daily_demand_forecast(orders).collect()
     held_out = [row for row in rows if row.phase == "holdout"]
     first = min(row.calendar_date for row in held_out)
@@ -150,3 +154,14 @@ def test_one_flash_sale_does_not_move_the_daily_forecast(spark):
 def test_the_daily_forecast_needs_eight_weeks(spark, days, rows):
     forecast = daily_demand_forecast(every(1, spark, [None] * days))
     assert forecast.select("lower_bound", "forecast", "upper_bound").collect() == [(0, 0, 0)] * rows
+
+
+def test_a_new_warehouse_gets_a_forecast_and_a_band(spark):
+    old = every(1, spark, [10] * 730)
+    (last,) = old.agg(F.max("order_date")).first()
+    new = [order(warehouse_id="W2", order_date=last - timedelta(n), demand=500) for n in range(3)]
+    forecast = daily_demand_forecast(old.union(frame(spark, new)))
+    rows = forecast.where("warehouse_id = 'W2' AND phase = 'future'").collect()
+    # The last three days carry 1 - 0.5 ** 0.3 of the level's weight.
+    assert fmean(row.forecast for row in rows) == pytest.approx(500 * (1 - 0.5**0.3), rel=0.02)
+    assert all(0 < row.forecast < row.upper_bound - 30 for row in rows)
