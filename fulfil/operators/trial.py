@@ -1,123 +1,168 @@
-"""Evaluation of a trial that moves shipments from Air to Road.
+"""Evaluation of a randomized trial that moves routes from Air to Road.
 
-A route is a warehouse, a category and a band of distance. On each route the Road shipments are
-the trial arm and the Air shipments the control, so differences between routes cannot pass for an
-effect of the mode. The estimate is causal where the mode was drawn at random within a route; on
-ordinary history it is a matched comparison.
+Each route is compared with its own past, and the treatment routes with the control routes of the same
+wave, so neither lasting differences between routes nor changes through the year pass for an effect.
+Routes are analysed in the arm that the lot gave them, whatever mode their shipments took. Dividing by
+the shipments that the trial really moved gives the effect on those. Routes were drawn as wholes, so
+uncertainty comes from the spread between routes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fulfil import policy
 from fulfil.functions import orders as order
-from fulfil.functions.aggregates import mean
+from fulfil.functions.aggregates import total
 from fulfil.functions.numeric import at_least, ratio
-from fulfil.operators.features import valid_orders
-from fulfil.primitives.grouping import is_total, pooled_label, rollup, subtotals
+from fulfil.primitives.grouping import is_total, rollup, subtotals
 
-DISTANCE_BAND_KM = 300
+_ARMS = ("treatment", "control")
 _NORMAL_975 = 1.959964
 
 
-def _outcomes() -> dict[str, Column]:
-    """What is measured per shipment. Air's promise is the one a moved customer still expects."""
-    days = F.when(order.is_delivered(), order.delivery_days())
+def _outcomes() -> dict[str, tuple[Column, Column]]:
+    """Each outcome's value for a shipment, null if unknown, and the amount that it is measured per.
+
+    Air's promise is the one that a moved customer still expects.
+    """
+    mode, one = F.col("transportation_mode"), F.lit(1)
+    days = F.when(order.delivery_days() >= 0, order.delivery_days())
+    priced = (F.col("shipping_cost") > 0) & (F.col("weight_kg") > 0)
     return {
-        "shipping_cost": F.col("shipping_cost"),
-        "delivery_days": days,
-        "within_air_sla": (days <= policy.SLA_DAYS["Air"]).cast("int"),
-        "within_own_sla": (days <= order.sla_days()).cast("int"),
+        "by_road": (F.when(mode.isin(*policy.SLA_DAYS), (mode == "Road").cast("int")), one),
+        "shipping_cost": (F.when(priced, F.col("shipping_cost")), F.col("weight_kg")),
+        "delivery_days": (days, one),
+        "within_air_sla": ((days <= policy.SLA_DAYS["Air"]).cast("int"), one),
+        "within_own_sla": ((days <= order.sla_days()).cast("int"), one),
     }
 
 
 def _student_975(degrees: Column) -> Column:
-    """Student's 97.5% quantile: exact for one and two degrees of freedom, then by series."""
+    """Student's 97.5% quantile: from a table below three degrees of freedom, then by series."""
     z = _NORMAL_975
     first = (z**3 + z) / 4
     second = (5 * z**5 + 16 * z**3 + 3 * z) / 96
     third = (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384
     series = z + (first + (second + third / degrees) / degrees) / degrees
-    return F.when(degrees == 1, 12.706).when(degrees == 2, 4.303).when(degrees > 2, series)
-
+    return F.when(degrees < 2, 12.706).when(degrees < 3, 4.303).otherwise(series)
 
-def route_arms(orders: DataFrame) -> DataFrame:
-    """Per route and outcome, the number of shipments and their mean in each arm."""
-    arms = {mode.lower(): F.col("transportation_mode") == mode for mode in ("Air", "Road")}
 
-    def comparison(name: str, outcome: Column) -> Column:
-        fields = [F.lit(name).alias("outcome")]
-        for arm, in_arm in arms.items():
-            value = F.when(in_arm, outcome)
-            fields += [F.count(value).alias(f"{arm}_shipments"), mean(value).alias(f"{arm}_mean")]
-        return F.struct(*fields)
+def route_changes(routes: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per route and outcome: what was ``observed`` in the trial, and ``expected`` from before it.
 
-    route = ["region", "warehouse_id", "category", "distance_band"]
+    Repeated shipments count once, and case and blanks in arms and modes are forgiven. ``expected`` is
+    null for a route without earlier shipments.
+    """
+    outcomes, day = _outcomes(), F.col("order_date")
+    sums = []
+    for name, (value, amount) in outcomes.items():
+        figures = F.sum(value), F.sum(F.when(value.isNotNull(), amount)), F.count(value)
+        named = zip(figures, ("value", "amount", "shipments"), strict=True)
+        sums.append(F.struct(*[x.cast("double").alias(field) for x, field in named]).alias(name))
+    days = (
+        shipments.drop("distance_km")
+        .distinct()
+        .withColumn("transportation_mode", F.initcap(F.trim("transportation_mode")))
+        .groupBy("route_id", day)
+        .agg(*sums)
+    )
+    assigned = routes.withColumn("arm", F.lower(F.trim("arm"))).where(F.col("arm").isin(*_ARMS))
+    before = day < F.col("start_date")
+    during = ~before & ~order.holds(day > F.col("end_date"))
+    usual_rate = ratio(total("sums.value", before), total("sums.amount", before))
     return (
-        valid_orders(orders)
-        .where(F.col("transportation_mode").isin("Air", "Road"))
-        .withColumn("region", order.label("region"))
-        .withColumn("distance_band", F.floor(ratio("distance_km", DISTANCE_BAND_KM)))
-        .groupBy(*route)
-        .agg(F.array(*[comparison(*entry) for entry in _outcomes().items()]).alias("outcomes"))
-        .select(*route, F.inline("outcomes"))
+        days.join(assigned, "route_id")
+        .unpivot(["route_id", "arm", "start_date", "end_date", day], [*outcomes], "outcome", "sums")
+        .groupBy("route_id", "arm", F.col("start_date").alias("wave"), "outcome")
+        .agg(
+            total("sums.shipments", during).cast("bigint").alias("shipments"),
+            total("sums.value", during).alias("observed"),
+            (total("sums.amount", during) * usual_rate).alias("expected"),
+        )
+        .where(F.col("shipments") > 0)
     )
 
 
-def air_to_road_trial(orders: DataFrame) -> DataFrame:
-    """Road minus Air for each outcome, per region and overall, with a 95% interval.
+def _wave_effects(changes: DataFrame) -> DataFrame:
+    """Per wave and outcome, both arms' change as a ratio of sums over routes, with its variance.
 
-    Routes weigh by their Road shipments, so ``total_effect`` of ``shipping_cost`` is the spend
-    actually avoided when negative. Shipments of a route share their circumstances, so the error
-    is estimated from the spread between routes. Routes with only one arm cannot be compared;
-    their shipments are counted in ``unmatched_shipments``.
+    Cost changes in proportion to the expected bill, everything else per shipment.
     """
-    difference = F.col("road_mean") - F.col("air_mean")
+    compared = F.col("expected").isNotNull()
+    is_cost = F.col("outcome") == "shipping_cost"
+    base = F.when(is_cost, F.col("expected")).when(compared, F.col("shipments"))
+    surplus = F.col("observed") - F.col("expected")
+    routes, change = F.count(base), ratio(F.sum(surplus), F.sum(base))
+    scatter = F.sum(surplus**2) - 2 * change * F.sum(surplus * base) + change**2 * F.sum(base**2)
+    # With one route much larger than the rest, there are in effect fewer of them.
+    equal_routes = ratio(F.sum(base) ** 2, F.sum(base**2))
+    degrees = F.when(routes > 1, equal_routes - 1)
+    variance = ratio(at_least(scatter, 0.0), F.sum(base) ** 2) * ratio(equal_routes, degrees)
+    figures = F.struct(
+        routes.alias("routes"),
+        total("shipments", compared).alias("shipments"),
+        total("shipments").alias("all_shipments"),
+        total("observed", compared).alias("observed"),
+        F.sum(base).alias("base"),
+        change.alias("change"),
+        variance.alias("variance"),
+        ratio(variance**2, degrees).alias("doubt"),
+    )
+    arms = changes.groupBy("outcome", "wave", "arm").agg(figures.alias("figures"))
+    return arms.groupBy("outcome", "wave").pivot("arm", list(_ARMS)).agg(F.first("figures"))
+
+
+def air_to_road_trial(routes: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The trial's effect on each outcome of the treatment routes, per wave and overall.
+
+    ``total_effect`` is what was ``observed`` less what would have been without the trial, with a 95%
+    interval; for ``by_road`` it is the number of ``moved_shipments``. Only if shipments moved beyond
+    doubt is there an ``effect_per_moved_shipment`` and, for cost, a ``realised_saving``. Shipments of
+    routes without a past, or of waves without control routes, are ``uncompared_shipments``.
+    """
+    treated, control = map(F.col, _ARMS)
+    difference = treated["change"] - control["change"]
     matched = difference.isNotNull()
-    weight = F.when(matched, F.col("road_shipments").cast("double"))
-    shipments = F.col("air_shipments") + F.col("road_shipments")
+    variance = treated["base"] ** 2 * (treated["variance"] + control["variance"])
     totals = {
-        "routes": F.count_if(matched),
-        "air_shipments": F.sum(F.when(matched, F.col("air_shipments")).otherwise(0)),
-        "road_shipments": F.sum(F.when(matched, F.col("road_shipments")).otherwise(0)),
-        "unmatched_shipments": F.sum(F.when(matched, 0).otherwise(shipments)),
-        "air_sum": F.sum(weight * F.col("air_mean")),
-        "total_effect": F.sum(weight * difference),
-        "squared_weights": F.sum(weight**2),
-        "cross_terms": F.sum(weight**2 * difference),
-        "squared_effects": F.sum((weight * difference) ** 2),
+        "treatment_routes": total(treated["routes"], matched),
+        "control_routes": total(control["routes"], matched),
+        "shipments": total(treated["shipments"], matched),
+        "all_shipments": total(treated["all_shipments"]),
+        "observed": total(treated["observed"], matched),
+        "total_effect": F.sum(treated["base"] * difference),
+        "variance": F.sum(variance),
+        "doubt": F.sum(treated["base"] ** 4 * (treated["doubt"] + control["doubt"])),
+        "single_routes": F.count_if(matched & variance.isNull()),
     }
-    sets = [("outcome", *grouping) for grouping in rollup("region")]
-    effect = F.col("effect")
-    degrees = F.col("routes") - 1
-    scatter = (
-        F.col("squared_effects")
-        - 2 * effect * F.col("cross_terms")
-        + effect**2 * F.col("squared_weights")
-    )
-    std_error = ratio(F.sqrt(at_least(scatter, 0.0) * ratio("routes", degrees)), "road_shipments")
-    margin = _student_975(degrees) * F.col("std_error")
+    sets = [("outcome", *grouping) for grouping in rollup("wave")]
+    effect, error, margin = F.col("total_effect"), F.col("std_error"), F.col("margin")
+    degrees = ratio(F.col("variance") ** 2, "doubt")
+    of_mode, wave = F.col("outcome") == "by_road", Window.partitionBy("wave")
+    moved = F.max(F.when(of_mode, effect)).over(wave)
+    did_move = order.holds(F.max(F.when(of_mode, effect > margin)).over(wave))
+    saving = F.when(did_move, -effect).otherwise(0.0)
     return (
-        subtotals(route_arms(orders), sets, totals)
-        .withColumn("effect", ratio("total_effect", "road_shipments"))
-        .withColumn("std_error", std_error)
+        subtotals(_wave_effects(route_changes(routes, shipments)), sets, totals)
+        .withColumn("std_error", F.when(F.col("single_routes") == 0, F.sqrt("variance")))
+        .withColumn("margin", F.when(error == 0, 0.0).otherwise(_student_975(degrees) * error))
         .select(
             is_total(),
-            pooled_label("region"),
+            F.col("wave").alias("wave_start"),
             "outcome",
-            "routes",
-            "air_shipments",
-            "road_shipments",
-            "unmatched_shipments",
-            ratio("air_sum", "road_shipments").alias("air_mean"),
-            (ratio("air_sum", "road_shipments") + effect).alias("road_mean"),
+            "treatment_routes",
+            "control_routes",
+            "shipments",
+            (F.col("all_shipments") - F.col("shipments")).alias("uncompared_shipments"),
+            "observed",
             effect,
-            "std_error",
+            error,
             (effect - margin).alias("ci_low"),
             (effect + margin).alias("ci_high"),
-            "total_effect",
-            ((effect - margin) * F.col("road_shipments")).alias("total_ci_low"),
-            ((effect + margin) * F.col("road_shipments")).alias("total_ci_high"),
             order.holds(F.abs(effect) > margin).alias("significant"),
+            moved.alias("moved_shipments"),
+            F.when(did_move, ratio(effect, moved)).alias("effect_per_moved_shipment"),
+            F.when(F.col("outcome") == "shipping_cost", saving).alias("realised_saving"),
         )
     )

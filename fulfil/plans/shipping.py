@@ -169,5 +169,6 @@ FROM flown WHERE saving IS NOT NULL AND can_wait IS NOT NULL GROUP BY 1, 2
 
 
 def air_to_road_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The effect of Road instead of Air on cost and punctuality, route by route, with intervals."""
-    return trial.air_to_road_trial(Inputs(spark, data_dir).orders)
+    """What moving trial routes from Air to Road saved and did to punctuality, with intervals."""
+    inputs = Inputs(spark, data_dir)
+    return trial.air_to_road_trial(inputs.table("trial_routes"), inputs.table("trial_shipments"))

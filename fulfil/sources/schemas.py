@@ -121,6 +121,30 @@ CARRIERS = StructType(_columns(carrier=_TEXT, reliability_modifier=DecimalType(4
 
 REGION_ACCESS = StructType(_columns(user_name=_TEXT, region=_TEXT))
 
+TRIAL_ROUTES = StructType(
+    _columns(
+        route_id=LongType(),
+        warehouse_id=_TEXT,
+        destination=_TEXT,
+        arm=_TEXT,
+        start_date=_DATE,
+        end_date=_DATE,
+    )
+)
+
+TRIAL_SHIPMENTS = StructType(
+    _columns(
+        shipment_id=LongType(),
+        route_id=LongType(),
+        order_date=_DATE,
+        delivery_date=_DATE,
+        transportation_mode=_TEXT,
+        weight_kg=DecimalType(10, 2),
+        distance_km=_TENTHS,
+        shipping_cost=_MONEY,
+    )
+)
+
 FACT_ORDERS = StructType(
     [
         StructField(field.name, with_room_for_median(field.dataType))
@@ -154,6 +178,8 @@ INPUT_TABLES = {
     "dim_suppliers": SUPPLIERS,
     "dim_carriers": CARRIERS,
     "region_access": REGION_ACCESS,
+    "trial_routes": TRIAL_ROUTES,
+    "trial_shipments": TRIAL_SHIPMENTS,
 }
 
 DIMENSION_KEYS = {

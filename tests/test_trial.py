@@ -1,67 +1,89 @@
-"""The trial evaluation on made-up trials whose true effect is known."""
+"""The trial evaluation on made-up shipments whose true effect is known."""
 
 import random
-from datetime import date
-from statistics import fmean, stdev
+from datetime import date, timedelta
 
 import pytest
 
 from fulfil.operators.trial import air_to_road_trial
-from fulfil.plans import shipping
-from fulfil.sources.inputs import Inputs
-from tests.builders import frame, order
-
-
-def overall(result, outcome="shipping_cost"):
-    return result.where(f"is_total AND outcome = '{outcome}'").first()
-
-
-def shipment(route, mode, cost, **values):
-    return order(warehouse_id=f"W{route}", transportation_mode=mode, shipping_cost=cost, **values)
-
-
-def test_the_effect_is_recovered_although_dear_routes_use_road_more(spark):
-    rng, shipments = random.Random(3), []
-    for route in range(60):
-        for _ in range(40):
-            by_road = rng.random() < 0.2 + route / 100
-            cost = 500 + 100 * route - 200 * by_road + rng.randrange(-90, 91)
-            mode, arrival = ("Road", date(2024, 3, 9)) if by_road else ("Air", date(2024, 3, 6))
-            shipments.append(shipment(route, mode, cost, delivery_date=arrival))
-    result = air_to_road_trial(frame(spark, shipments))
-
-    cost = overall(result)
-    assert cost.significant
-    assert -210 < cost.ci_low < -200 < cost.ci_high < -190
-    assert cost.total_effect == pytest.approx(cost.effect * cost.road_shipments)
-    assert cost.total_ci_low < -200 * cost.road_shipments < cost.total_ci_high
-    assert overall(result, "delivery_days").effect == pytest.approx(3)
-    assert overall(result, "within_air_sla").effect == pytest.approx(-1)
-    assert not overall(result, "within_own_sla").significant
-
-
-def test_equal_routes_give_the_paired_t_interval(spark):
-    differences = [-30, 10, -55, -5, -20, 12]
-    shipments = [shipment(route, "Air", 100) for route in range(7)]
-    shipments += [shipment(route, "Road", 100 + gap) for route, gap in enumerate(differences)]
-    cost = overall(air_to_road_trial(frame(spark, shipments)))
-    assert (cost.routes, cost.unmatched_shipments) == (6, 1)
-    assert cost.effect == pytest.approx(fmean(differences))
-    assert cost.std_error == pytest.approx(stdev(differences) / 6**0.5)
-    assert cost.ci_high - cost.effect == pytest.approx(2.571 * cost.std_error, rel=0.002)
-
-
-def test_one_route_has_an_effect_but_no_interval(spark):
-    shipments = [shipment(1, "Air", 100), shipment(1, "Road", 40)]
-    cost = overall(air_to_road_trial(frame(spark, shipments)))
-    assert (cost.effect, cost.ci_low, cost.significant) == (-60, None, False)
-
-
-def test_every_billed_air_and_road_shipment_is_accounted_for(spark, sample_dir):
-    cost = overall(shipping.air_to_road_trial(spark, sample_dir))
-    billed = Inputs(spark, sample_dir).orders.where(
-        "transportation_mode IN ('Air', 'Road') AND shipping_cost IS NOT NULL "
-        "AND order_status IS DISTINCT FROM 'Cancelled'"
-    )
-    assert cost.air_shipments + cost.road_shipments + cost.unmatched_shipments == billed.count()
-    assert cost.ci_high < 0
+from fulfil.sources.schemas import TRIAL_ROUTES, TRIAL_SHIPMENTS
+from tests.builders import frame
+
+NEW_YEAR = date(2025, 1, 1)
+
+
+def route(route_id, arm, start, end=None):
+    dates = {"start_date": NEW_YEAR + timedelta(start), "end_date": end and NEW_YEAR + timedelta(end)}
+    return {"route_id": route_id, "warehouse_id": "W1", "destination": "D", "arm": arm, **dates}
+
+
+def shipment(shipment_id, route_id, day, mode, weight, cost):
+    return {
+        "shipment_id": shipment_id,
+        "route_id": route_id,
+        "order_date": NEW_YEAR + timedelta(day),
+        "delivery_date": NEW_YEAR + timedelta(day + (2 if mode == "Air" else 5)),
+        "transportation_mode": mode,
+        "weight_kg": weight,
+        "distance_km": 500,
+        "shipping_cost": round(cost, 2),
+    }
+
+
+def overall(spark, routes, shipments):
+    tables = frame(spark, routes, TRIAL_ROUTES), frame(spark, shipments, TRIAL_SHIPMENTS)
+    return {row.outcome: row for row in air_to_road_trial(*tables).where("is_total").collect()}
+
+
+def year_of_shipments(compliance):
+    """Loads double and prices rise through the year, and a tenth goes by Road anyway."""
+    rng = random.Random(4)
+    routes, shipments, saved, moved = [], [], 0, 0
+    for route_id in range(120):
+        treated, start, rate = route_id % 2, (120, 200, 260)[route_id % 3], rng.uniform(2, 9)
+        routes.append(route(route_id, ("control", "treatment")[treated], start))
+        for day in rng.choices(range(365), k=rng.randint(60, 200)):
+            weight = round(rng.uniform(1, 30) * (1 + day / 365), 2)
+            by_air = rate * weight * (1 + day / 900) * rng.uniform(0.9, 1.1)
+            anyway = rng.random() < 0.1
+            told = treated and day >= start and not anyway and rng.random() < compliance
+            mode, cost = ("Road", 0.3 * by_air) if anyway or told else ("Air", by_air)
+            shipments.append(shipment(len(shipments), route_id, day, mode, weight, cost))
+            saved, moved = saved + told * 0.7 * by_air, moved + told
+    return routes, shipments, saved, moved
+
+
+def test_a_planted_move_is_recovered_within_its_interval(spark):
+    routes, shipments, saved, moved = year_of_shipments(compliance=0.7)
+    found = overall(spark, routes, shipments)
+    truth = {"shipping_cost": -saved, "by_road": moved, "delivery_days": 3 * moved}
+    for outcome, effect in (truth | {"within_air_sla": -moved}).items():
+        assert found[outcome].ci_low < effect < found[outcome].ci_high
+        assert found[outcome].ci_high - found[outcome].ci_low < 0.25 * abs(effect)
+    assert found["shipping_cost"].realised_saving == pytest.approx(saved, rel=0.1)
+    assert found["delivery_days"].effect_per_moved_shipment == pytest.approx(3)
+    assert found["within_own_sla"].total_effect == 0
+
+
+def test_history_without_a_move_claims_no_saving(spark):
+    found = overall(spark, *year_of_shipments(compliance=0)[:2])
+    assert found["shipping_cost"].realised_saving == 0
+    assert not any(row.significant or row.effect_per_moved_shipment for row in found.values())
+
+
+def test_a_trial_worked_out_by_hand(spark):
+    # Control rates rise by a tenth, so the 20 kg of routes 1 and 2 would each have cost 220.
+    arms = ["treatment", "Treatment", "control", "control ", "reserve", None, "treatment"]
+    routes = [route(number, arm, start=10, end=20) for number, arm in enumerate(arms, 1)]
+    before = [shipment(number, number, 5, "Air", 10, 100) for number in range(1, 7)]
+    costs = [("Road", 50), ("road", 70), ("Air", 220), ("Air", 220), *[("Road", 1)] * 4]
+    during = [shipment(10 + n, n, 20, mode, 20, cost) for n, (mode, cost) in enumerate(costs, 1)]
+    after = shipment(99, 1, 21, "Road", 20, 9000)
+    cost = overall(spark, routes, [*before, *during, during[0], after])["shipping_cost"]
+    assert (cost.treatment_routes, cost.control_routes) == (2, 2)
+    assert (cost.shipments, cost.uncompared_shipments, cost.moved_shipments) == (2, 1, 2)
+    assert (cost.observed, cost.realised_saving, cost.std_error) == pytest.approx((120, 320, 20))
+
+
+def test_no_shipments_give_no_rows(spark):
+    assert overall(spark, [route(1, "treatment", 10)], []) == {}
