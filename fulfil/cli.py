@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 from difflib import get_close_matches
@@ -12,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulfil.catalog import QUERIES
-from fulfil.jobs import refresh, star_schema
+from fulfil.jobs import query_library, refresh, star_schema
+from fulfil.operators.dashboards import EVERYTHING, Slicers
+from fulfil.operators.enrichment import with_master_data
 from fulfil.operators.measures import evaluate
 from fulfil.operators.quality import QualityError
 from fulfil.session import build_session
 from fulfil.sources.files import write_csv
 from fulfil.sources.inputs import Inputs
-from fulfil.sources.snapshots import Snapshots
+from fulfil.sources.schemas import DIMENSION_KEYS
+from fulfil.sources.snapshots import publishing
 from fulfil.sources.storage import Location
 from fulfil.streaming.feed import read_feed
 from fulfil.streaming.hourly_activity import HourlyActivity
@@ -67,13 +71,22 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--output", required=True, help="folder for all tables and reports")
     full.add_argument("--strict", action="store_true", help="stop if an order breaks a rule")
 
-    query = command("query", _query)
+    def input_or_model(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        source = added.add_mutually_exclusive_group(required=True)
+        source.add_argument("--input", help="folder of the input tables")
+        source.add_argument("--model", help="output folder of a refresh, to read its star schema")
+        return added
+
+    query = input_or_model(command("query", _query, reads=False))
     query.add_argument("name", type=_query_name, help="see the list command")
     query.add_argument("--output", help="folder for the result")
+    query.add_argument("--files", help="folder of order files, for ingest_order_files")
+    for slicer in ("quarter", "region", "category"):
+        query.add_argument(f"--{slicer}", nargs="+", default=(), help="a dashboard slicer's values")
 
-    measure = command("measure", _measure)
+    measure = input_or_model(command("measure", _measure, reads=False))
     measure.add_argument("measures", nargs="+", metavar="MEASURE")
-    measure.add_argument("--by", nargs="+", default=[], help="columns or SQL expressions")
+    measure.add_argument("--by", nargs="+", default=[], help="such as region or product.brand")
     measure.add_argument("--where", default="true", help="SQL condition on the orders")
 
     sql = command("sql", _sql, reads=False)
@@ -111,18 +124,38 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one named query or job."""
-    query = QUERIES[options.name]
+    query, slicers = QUERIES[options.name], Slicers(options.quarter, options.region, options.category)
+    given = {"files_dir": options.files, "slicers": slicers != EVERYTHING and slicers}
+    arguments = {name: value for name, value in given.items() if value}
+    if refused := [name for name in arguments if not query.accepts(name)]:
+        raise ValueError(f"{options.name} takes no {' and no '.join(refused)}")
+    if query.accepts("model_dir"):
+        arguments["model_dir"] = options.model
     if query.accepts("output_dir"):
-        return query.run(spark, options.input, options.output)
-    result = query.run(spark, options.input)
-    if options.output:
-        return write_csv(result, Location(spark, options.output) / options.name)
-    return result
+        arguments["output_dir"] = options.output
+
+    def result() -> DataFrame:
+        if options.model and "model_dir" not in arguments:
+            return query_library.answer(_star(spark, options), options.name)
+        return query.run(spark, options.input, **arguments)
+
+    if options.output and "output_dir" not in arguments:
+        with publishing(spark, options.output, options.name) as folder:
+            return write_csv(result(), folder)
+    return result()
+
+
+def _star(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
+    return star_schema.open_current(Location(spark, options.model))
 
 
 def _measure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Evaluate KPI measures under any grouping and filter."""
-    orders = Inputs(spark, options.input).orders
+    """Evaluate KPI measures under any grouping and filter, also on master-data columns."""
+    table = _star(spark, options).get if options.model else Inputs(spark, options.input).table
+    mentioned = re.findall(r"(\w+)\.", " ".join([*options.by, options.where]))
+    needed = [name for name, key in DIMENSION_KEYS.items() if key.removesuffix("_id") in mentioned]
+    orders = table("fact_orders" if options.model else "raw_orders")
+    orders = with_master_data(orders, {name: table(name) for name in needed})
     by = [F.expr(text) for text in options.by]
     result = evaluate(orders, options.measures, by, F.expr(options.where))
     return result.orderBy(*range(1, len(by) + 1)) if by else result
@@ -130,8 +163,7 @@ def _measure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run Spark SQL on the loaded star schema and its views."""
-    loaded = Snapshots(Location(spark, options.model) / "star_schema").current()
-    star_schema.register_views(star_schema.open_star(loaded))
+    star_schema.register_views(_star(spark, options))
     return spark.sql(options.statement)
 
 

@@ -1,13 +1,15 @@
 """The dashboard's data model as CSV data sets."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fulfil.functions.aggregates import row_count, total
-from fulfil.jobs.outputs import Outputs, together
+from fulfil.jobs.outputs import together
 from fulfil.operators.enrichment import date_dimension
 from fulfil.operators.quality import QualityError
 from fulfil.sources.files import write_csv
@@ -24,39 +26,43 @@ CONTROL_COLUMNS = {
 }
 
 
-def export(star: Mapping[str, DataFrame], folder: Location) -> Outputs:
-    """Export the five tables and a calendar, and prove that each reads back."""
+class DataSet(NamedTuple):
+    """An exported table as read back, with its control totals."""
+
+    rows: DataFrame
+    row_count: int
+    text_chars: int
+
+
+def export(star: Mapping[str, DataFrame], folder: Location) -> dict[str, DataSet]:
+    """Export the five tables and a calendar, and prove that each reads back.
+
+    Each table is computed once and its files are parsed once.
+    """
     model = {**star, "dim_date": date_dimension(star["fact_orders"])}
     copies = {name: partial(_verified_copy, table, folder / name) for name, table in model.items()}
     return together(folder.spark, copies)
 
 
-def export_summary(exported: Mapping[str, DataFrame]) -> DataFrame:
+def export_summary(spark: SparkSession, exported: Mapping[str, DataSet]) -> DataFrame:
     """The control totals of each data set: its rows and the characters of one text column."""
-    summaries = [
-        data_set.agg(
-            F.lit(name).alias("data_set"),
-            row_count().alias("row_count"),
-            total(F.length(CONTROL_COLUMNS[name])).alias("text_chars"),
-        )
-        for name, data_set in exported.items()
-    ]
-    return reduce(DataFrame.unionByName, summaries)
-
-
-def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Compare two tables by row count and the sum of 64-bit row hashes, without a shuffle."""
+    totals = [(name, found.row_count, found.text_chars) for name, found in exported.items()]
+    names = ["data_set", "row_count", "text_chars"]
+    return spark.createDataFrame(pa.table(list(zip(*totals, strict=True)), names))
+
+
+def fingerprint(table: DataFrame) -> list[Column]:
+    """Aggregates that tell tables apart without a shuffle: their rows and the sum of row hashes."""
     # A hash skips nulls, so their positions are hashed as well.
-    row_hash = F.xxhash64(*left.columns, *map(F.isnull, left.columns)).cast("decimal(20,0)")
-    signed = [
-        side.select(F.lit(sign).alias("rows"), (row_hash * sign).alias("hashes"))
-        for side, sign in ((left, 1), (right, -1))
-    ]
-    return not any(signed[0].union(signed[1]).agg(total("rows"), total("hashes")).first())
+    row_hash = F.xxhash64(*table.columns, *map(F.isnull, table.columns)).cast("decimal(20,0)")
+    return [row_count().alias("rows"), total(row_hash).alias("hashes")]
 
 
-def _verified_copy(table: DataFrame, target: Location) -> DataFrame:
-    copy = write_csv(table, target)
-    if not same_rows(table, copy):
+def _verified_copy(table: DataFrame, target: Location) -> DataSet:
+    written = Observation()
+    copy = write_csv(table.observe(written, *fingerprint(table)), target)
+    chars = total(F.length(CONTROL_COLUMNS[target.name])).alias("chars")
+    found = copy.agg(*fingerprint(copy), chars).first()
+    if any(found[name] != value for name, value in written.get.items()):
         raise QualityError(f"{target.path} does not read back as it was exported")
-    return copy
+    return DataSet(copy, found.rows, found.chars)

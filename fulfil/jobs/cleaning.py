@@ -1,6 +1,6 @@
 """From order files and the raw extract to tables that are fit for analysis."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fulfil.jobs.outputs import Outputs, together, write_reports, write_tables
@@ -38,24 +38,37 @@ def clean_orders(orders: DataFrame, folder: Location, strict: bool = False) -> O
 
     No row is dropped: orders that break a rule are copied to quarantine. In ``strict`` mode any
     such order stops the job after the findings are written and before the cleaned table is.
+
+    The orders are read five times at most: twice for the medians, twice for the fences and once for
+    the write, which counts the nulls on its way. Strict mode must look at them once more.
     """
-    fills = repairs.fill_values(orders)
-    filled = repairs.impute(orders, fills)
-    was_filled = F.when(F.col("column_name").isin(*fills), F.col("null_count")).otherwise(0)
-    nulls = quality.null_audit(orders).withColumn("filled", was_filled)
+    spark, fills = folder.spark, repairs.fill_values(orders)
+    filled = repairs.impute(orders, fills, _nulls=quality.null_marks(orders.columns))
+
+    def report_nulls(audit: DataFrame) -> Outputs:
+        was_filled = F.when(F.col("column_name").isin(*fills), F.col("null_count")).otherwise(0)
+        return write_reports(folder, null_audit=audit.withColumn("filled", was_filled))
+
+    rules = check_rules(filled.drop("_nulls"), folder) if strict else {}
+    if rules and (broken := rules["quality_checks"].where(~F.col("passed")).collect()):
+        report_nulls(quality.null_audit(orders))
+        counts = ", ".join(f"{row.rule} ({row.violations})" for row in broken)
+        raise quality.QualityError(f"orders break quality rules: {counts}; see {folder.path}")
+
+    nulls = Observation()
+    flagged = outliers.flag_outliers(filled, outliers.exact_fences(filled))
+    counted = flagged.observe(nulls, *quality.null_tallies("_nulls", orders.columns))
+    cleaned = write_table(with_features(counted.drop("_nulls")), folder / "clean_orders")
+    tallies = dict.fromkeys(["rows", "never_arrived", *orders.columns], 0)
+    if not cleaned.isEmpty():
+        tallies = nulls.get
+    tallies = spark.sql("SELECT " + ", ".join(f"{n}L AS `{name}`" for name, n in tallies.items()))
     findings = together(
-        folder.spark,
+        spark,
         {
-            "nulls": lambda: write_reports(folder, null_audit=nulls),
-            "rules": lambda: check_rules(filled, folder),
-            "fences": lambda: outliers.exact_fences(filled),
+            "rules": lambda: rules or check_rules(cleaned.select(*orders.columns), folder),
+            "nulls": lambda: report_nulls(quality.audit_of(tallies)),
+            "rates": lambda: write_reports(folder, outlier_rates=outliers.outlier_rates(cleaned)),
         },
     )
-    if strict and (broken := findings["rules"]["quality_checks"].where(~F.col("passed")).collect()):
-        counts = ", ".join(f"{row.rule} ({row.violations})" for row in broken)
-        raise quality.QualityError(f"orders break quality rules: {counts}; see {folder.path}")
-
-    flagged = outliers.flag_outliers(filled, findings["fences"])
-    tables = write_tables(folder, clean_orders=with_features(flagged))
-    rates = write_reports(folder, outlier_rates=outliers.outlier_rates(tables["clean_orders"]))
-    return tables | rates | findings["nulls"] | findings["rules"]
+    return {"clean_orders": cleaned} | findings["rates"] | findings["nulls"] | findings["rules"]

@@ -60,8 +60,9 @@ def headline_figures(fact: DataFrame) -> DataFrame:
 
 
 def _cleaning(inputs: Inputs, strict: bool, folder: Location) -> Outputs:
-    outputs = cleaning.clean_orders(inputs.orders, folder, strict)
-    _reconcile("cleaned orders", outputs["clean_orders"].count(), inputs.orders.count())
+    orders = inputs.staged("raw_orders")
+    outputs = cleaning.clean_orders(orders, folder, strict)
+    _reconcile("cleaned orders", outputs["clean_orders"].count(), orders.count())
     return outputs
 
 

@@ -1,9 +1,19 @@
 """The analytics jobs, each of which writes its reports into a new folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from fulfil.jobs.outputs import Outputs, write_reports, write_tables
-from fulfil.operators import delivery, freight, replenishment, revenue, seasonality
+from fulfil.operators import (
+    dashboards,
+    delivery,
+    freight,
+    procurement,
+    replenishment,
+    revenue,
+    seasonality,
+)
 from fulfil.operators.forecast_quality import forecast_accuracy
 from fulfil.operators.risk_models import score_quality
 from fulfil.operators.warehouses import warehouse_performance
@@ -63,6 +73,33 @@ def forecast_reports(cleaned: DataFrame, folder: Location) -> Outputs:
     return reports | write_reports(folder, next_quarter_forecast=forecast)
 
 
+def procurement_reports(lines: DataFrame, folder: Location) -> Outputs:
+    """The purchase plan, and the orders to send with their lines, A-class products first."""
+    tables = write_tables(folder, purchase_plan=lines)
+    wanted, order = tables["purchase_plan"].where("units > 0"), procurement.PURCHASE_ORDER
+    return tables | write_reports(
+        folder,
+        purchase_orders=procurement.purchase_orders(wanted).orderBy("priority", *order),
+        purchase_order_lines=wanted.orderBy(*order, "abc_class", "product_id"),
+    )
+
+
+def dashboard_reports(
+    cleaned: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    folder: Location,
+    slicers: dashboards.Slicers = dashboards.EVERYTHING,
+) -> Outputs:
+    """The card measures of every slicer setting, and the cards and charts of one selection."""
+    cells = dashboards.slicer_cells(cleaned, dimensions)
+    return write_reports(
+        folder,
+        dashboard_slices=dashboards.all_slices(cells, dimensions),
+        kpi_cards=dashboards.cards_of(cells, dimensions, slicers),
+        chart_series=dashboards.chart_series(cleaned, slicers),
+    )
+
+
 def model_reports(scores: DataFrame, outcome: str, probability: str, folder: Location) -> Outputs:
     """A risk model's scores, and how well they rank and fit the outcomes."""
     tables = write_tables(folder, scores=scores)

@@ -1,7 +1,9 @@
 """The tables behind the dashboard's cards, charts and slicers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from fulfil.functions.aggregates import mean, total
 from fulfil.functions.dates import month_start, year_quarter
 from fulfil.functions.numeric import ratio_or_zero, rounded, settled
 from fulfil.functions.orders import holds, label
-from fulfil.operators.measures import evaluate, evaluate_subtotals
-from fulfil.operators.stock import latest_inventory
-from fulfil.primitives.grouping import cube, is_total, pooled_label, rollup
+from fulfil.operators.measures import evaluate, evaluate_by_attribute, evaluate_subtotals, expand
+from fulfil.operators.stock import ORDER_SEQUENCE, STOCK_KEY
+from fulfil.primitives.grouping import cube, is_total, pooled_label, rollup, subtotals
+from fulfil.sources.files import materialize_summary
 
 ALL_REGIONS_GRANT = "*"
 
@@ -26,6 +29,48 @@ PAGE_CARDS = {
     "Forecast": ("forecast_accuracy_pct", "mape", "forecast_bias"),
     "Supplier": ("return_rate",),
 }
+_CARD_MEASURES = tuple(dict.fromkeys(name for names in PAGE_CARDS.values() for name in names))
+
+# The cards that come from the current stock and from the supplier master data.
+_FURTHER_CARDS = {
+    "Inventory": ("inventory_value", "summed_readings_value"),
+    "Warehouse": ("warehouse_utilization",),
+    "Supplier": ("avg_supplier_lead_time", "avg_supplier_defect_rate"),
+}
+
+# The master-data attributes that the dashboard groups by: title, table and column.
+ATTRIBUTES = {
+    "brand": ("dim_products", "brand"),
+    "catalogue_category": ("dim_products", "category"),
+    "hub_city": ("dim_warehouses", "hub_city"),
+    "warehouse_region": ("dim_warehouses", "region"),
+    "supplier_name": ("dim_suppliers", "supplier_name"),
+    "customer_region": ("dim_customers", "customer_region"),
+    "customer_city": ("dim_customers", "customer_city"),
+}
+
+
+class Slicers(NamedTuple):
+    """The values chosen in each slicer, such as ``["2024-Q1"]``. Choosing none means all."""
+
+    year_quarter: Sequence[str] = ()
+    region: Sequence[str] = ()
+    category: Sequence[str] = ()
+
+    def admit(self, *fields: str) -> Column:
+        """The condition on the given slicers' columns, by default on all three."""
+        chosen = {field: getattr(self, field) for field in fields or self._fields}
+        tests = [F.col(field).isin(*values) for field, values in chosen.items() if values]
+        return reduce(and_, tests, F.lit(True))
+
+
+EVERYTHING = Slicers()
+SLICERS = Slicers._fields
+
+
+def _with_slicers(orders: DataFrame) -> DataFrame:
+    labelled = {name: label(name) for name in ("region", "category")}
+    return orders.withColumns({"year_quarter": year_quarter("order_date"), **labelled})
 
 
 def _in_cents(frame: DataFrame, *columns: str) -> DataFrame:
@@ -34,11 +79,6 @@ def _in_cents(frame: DataFrame, *columns: str) -> DataFrame:
 
 def sales_kpi_cube(orders: DataFrame) -> DataFrame:
     """Executive and cost measures for every setting of the quarter, region and category slicers."""
-    slicers = {
-        "year_quarter": year_quarter("order_date"),
-        "region": label("region"),
-        "category": label("category"),
-    }
     money = ["total_revenue", "total_profit", "logistics_cost", "warehouse_cost"]
     measures = [
         "total_orders",
@@ -50,8 +90,8 @@ def sales_kpi_cube(orders: DataFrame) -> DataFrame:
         "logistics_cost_share",
         "logistics_cost_per_order",
     ]
-    cells = evaluate_subtotals(orders.withColumns(slicers), measures, cube(*slicers))
-    return _in_cents(cells, *money).select("pooled", *map(pooled_label, slicers), *measures)
+    cells = evaluate_subtotals(_with_slicers(orders), measures, cube(*SLICERS))
+    return _in_cents(cells, *money).select("pooled", *map(pooled_label, SLICERS), *measures)
 
 
 def delivery_kpis(orders: DataFrame) -> DataFrame:
@@ -83,12 +123,10 @@ def inventory_kpis(orders: DataFrame) -> DataFrame:
     )
 
 
-def chart_series(orders: DataFrame) -> DataFrame:
+def chart_series(orders: DataFrame, slicers: Slicers = EVERYTHING) -> DataFrame:
     """The points of the line, bar, map and scatter charts: one row per ``axis`` and ``value``."""
-    axes = {
-        "month": month_start("order_date"),
-        **{name: label(name) for name in ("category", "region", "carrier", "transportation_mode")},
-    }
+    names = "category", "region", "carrier", "transportation_mode", "warehouse_id", "supplier_id"
+    axes = {"month": month_start("order_date"), **{name: label(name) for name in names}}
     money = ["total_revenue", "total_profit", "logistics_cost"]
     measures = [
         "total_orders",
@@ -100,8 +138,12 @@ def chart_series(orders: DataFrame) -> DataFrame:
         "avg_demand",
         "avg_forecast_demand",
         "forecast_accuracy_pct",
+        "fill_rate",
+        "perfect_order_rate",
+        "return_rate",
     ]
-    points = evaluate_subtotals(orders.withColumns(axes), measures, [[axis] for axis in axes])
+    selected = _with_slicers(orders).where(slicers.admit()).withColumns(axes)
+    points = evaluate_subtotals(selected, measures, [[axis] for axis in axes])
     return _in_cents(points, *money).select(
         F.coalesce(*[F.when(F.col(axis).isNotNull(), axis) for axis in axes]).alias("axis"),
         F.coalesce(*[F.col(axis).cast("string") for axis in axes]).alias("value"),
@@ -109,56 +151,106 @@ def chart_series(orders: DataFrame) -> DataFrame:
     )
 
 
-def stock_measures(orders: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Value and capacity use of the current stock, beside the sum of all readings' values.
+def measures_by_attribute(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The main measures by each of the ``ATTRIBUTES``, which orders do not carry themselves."""
+    scales = {"total_revenue": 3, "logistics_cost": 3, "total_profit": 2}
+    rates = ["on_time_rate", "perfect_order_rate", "fill_rate", "return_rate", "mape"]
+    measures = ["total_orders", *scales, "profit_margin", "avg_order_value", *rates]
+    figures = evaluate_by_attribute(orders, dimensions, measures, ATTRIBUTES)
+    return figures.withColumns({name: rounded(name, scale) for name, scale in scales.items()})
+
 
-    The latter counts the same stock once per order and shows how far a plain sum would mislead.
+def _stock_cells(orders: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """A stock's current reading belongs to the cell of its last order.
+
+    ``summed_readings_value`` counts a stock once per order, to show how far a plain sum would mislead.
     """
-    held = latest_inventory(orders, products).agg(
-        total("inventory_level").alias("units"),
-        total("inventory_value").alias("inventory_value"),
-        total("summed_readings_value").alias("summed_readings_value"),
+    readings = orders.groupBy(*STOCK_KEY, *SLICERS).agg(
+        F.max(F.struct(*ORDER_SEQUENCE, "inventory_level")).alias("last"),
+        F.sum("inventory_level").alias("all_readings"),
     )
-    capacity = warehouses.agg(F.sum("capacity_units")).scalar()
-    return held.withColumn("warehouse_utilization", ratio_or_zero("units", capacity)).drop("units")
+    is_current = F.row_number().over(Window.partitionBy(*STOCK_KEY).orderBy(F.desc("last"))) == 1
+    level, cost = F.col("level"), F.col("base_procurement_cost")
+    return (
+        readings.withColumn("level", F.when(is_current, F.col("last.inventory_level")))
+        .join(products.select("product_id", cost), "product_id", "left")
+        .groupBy("warehouse_id", *SLICERS)
+        .agg(
+            total(level).alias("stored_units"),
+            total(level * cost).alias("inventory_value"),
+            total(F.col("all_readings") * cost).alias("summed_readings_value"),
+        )
+        .join(warehouses.select("warehouse_id", F.lit(True).alias("listed")), "warehouse_id", "left")
+        .withColumn("stored_units", F.when(F.col("listed"), F.col("stored_units")))
+        .drop("warehouse_id", "listed")
+    )
+
+
+def _cell_sums(cells: DataFrame) -> dict[str, Column]:
+    return {name: total(name) for name in cells.drop(*SLICERS).columns}
+
+
+def slicer_cells(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The sums behind all cards per quarter, region and category. Any selection adds them up."""
+    orders, (totals, _) = _with_slicers(orders), expand(_CARD_MEASURES)
+    sold = orders.groupBy(*SLICERS).agg(*[value.alias(name) for name, value in totals.items()])
+    held = _stock_cells(orders, dimensions["dim_products"], dimensions["dim_warehouses"])
+    parts = sold.unionByName(held, allowMissingColumns=True)
+    cells = parts.groupBy(*SLICERS).agg(*[x.alias(name) for name, x in _cell_sums(parts).items()])
+    return materialize_summary(cells, "slicer-cells")
+
+
+def _card_figures(capacity: Column, suppliers: DataFrame) -> list[Column]:
+    """All card measures from summed cells. No slicer reaches the supplier master data."""
+    return [
+        *expand(_CARD_MEASURES)[1],
+        *[rounded(value, 4).alias(value) for value in _FURTHER_CARDS["Inventory"]],
+        ratio_or_zero("stored_units", capacity).alias("warehouse_utilization"),
+        suppliers.agg(mean("avg_lead_time_days")).scalar().alias("avg_supplier_lead_time"),
+        suppliers.agg(mean("defect_rate")).scalar().alias("avg_supplier_defect_rate"),
+    ]
 
 
-def supplier_measures(suppliers: DataFrame) -> DataFrame:
-    """Documented lead time and defect rate, every supplier weighing the same."""
-    return suppliers.agg(
-        mean("avg_lead_time_days").alias("avg_supplier_lead_time"),
-        mean("defect_rate").alias("avg_supplier_defect_rate"),
+def all_slices(cells: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Every card measure for every setting of the three slicers that has orders.
+
+    Utilization is the stock at listed warehouses over the capacity of the region's warehouses.
+    """
+    capacities = dimensions["dim_warehouses"].rollup("region").agg(F.sum("capacity_units"))
+    capacities = capacities.toDF("capacity_region", "capacity")
+    figures = _card_figures(F.col("capacity"), dimensions["dim_suppliers"])
+    return (
+        subtotals(cells, cube(*SLICERS), _cell_sums(cells))
+        .join(capacities, F.col("region").eqNullSafe(F.col("capacity_region")), "left")
+        .select("pooled", *map(pooled_label, SLICERS), *figures)
     )
 
 
-def kpi_cards(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """The headline cards of all six pages, one row per ``page`` and ``measure``."""
+def cards_of(cells: DataFrame, dimensions: Mapping[str, DataFrame], slicers: Slicers) -> DataFrame:
+    """The cards of all six pages under one selection, a row per ``page`` and ``measure``."""
 
     def card(page: str, measure: str) -> Column:
         value = F.col(measure).cast("double").alias("value")
         return F.struct(F.lit(page).alias("page"), F.lit(measure).alias("measure"), value)
 
-    def cards(figures: DataFrame, pages: Mapping[str, tuple[str, ...]]) -> DataFrame:
-        shown = [card(page, measure) for page, measures in pages.items() for measure in measures]
-        return figures.select(F.inline(F.array(*shown)))
-
-    from_orders = evaluate(orders, list(dict.fromkeys(m for p in PAGE_CARDS.values() for m in p)))
-    stock = stock_measures(orders, dimensions["dim_products"], dimensions["dim_warehouses"])
-    stock_cards = {
-        "Inventory": ("inventory_value", "summed_readings_value"),
-        "Warehouse": ("warehouse_utilization",),
-    }
-    suppliers = supplier_measures(dimensions["dim_suppliers"])
-    return reduce(
-        DataFrame.unionByName,
-        [
-            cards(from_orders, PAGE_CARDS),
-            cards(stock, stock_cards),
-            cards(suppliers, {"Supplier": tuple(suppliers.columns)}),
-        ],
+    in_region = dimensions["dim_warehouses"].where(slicers.admit("region"))
+    capacity = in_region.agg(F.sum("capacity_units")).scalar()
+    pages = [*PAGE_CARDS.items(), *_FURTHER_CARDS.items()]
+    return (
+        cells.where(slicers.admit())
+        .agg(*[value.alias(name) for name, value in _cell_sums(cells).items()])
+        .select(*_card_figures(capacity, dimensions["dim_suppliers"]))
+        .select(F.inline(F.array(*[card(page, name) for page, names in pages for name in names])))
     )
 
 
+def kpi_cards(
+    orders: DataFrame, dimensions: Mapping[str, DataFrame], slicers: Slicers = EVERYTHING
+) -> DataFrame:
+    """The headline cards of all six pages. For several selections, reuse the ``slicer_cells``."""
+    return cards_of(slicer_cells(orders, dimensions), dimensions, slicers)
+
+
 def _effective_grants(access: DataFrame) -> DataFrame:
     """Each user's distinct grants as ``scope``; a grant of all regions absorbs the others."""
     is_wildcard = F.col("scope") == ALL_REGIONS_GRANT

@@ -10,11 +10,25 @@ from fulfil.functions.dates import year_month, year_quarter
 from fulfil.functions.numeric import rounded
 from fulfil.primitives.joins import look_up
 from fulfil.primitives.sequences import in_sequence
-from fulfil.sources.schemas import FACT_ORDERS
+from fulfil.sources.schemas import DIMENSION_KEYS, FACT_ORDERS
 
 _ORDER_NUMBER_DIGITS = 7
 
 
+def with_master_data(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The orders with their row of each given master table as a struct, null if it is unlisted.
+
+    Measures can then be grouped and filtered by ``product.brand``, ``warehouse.region``,
+    ``supplier.defect_rate``, ``customer.customer_city`` and so on.
+    """
+    rows = {
+        key: dimensions[name].select(key, F.struct("*").alias(key.removesuffix("_id")))
+        for name, key in DIMENSION_KEYS.items()
+        if name in dimensions
+    }
+    return look_up(orders, rows)
+
+
 def enrich_orders(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Every order with the attributes of its product, warehouse, supplier and customer."""
     attributes = {

@@ -99,16 +99,18 @@ def cost_tiers(orders: DataFrame, top: int = 10) -> DataFrame:
 
 def costliest_routes(orders: DataFrame, top: int = 10) -> DataFrame:
     """The regularly used routes with the highest mean shipping cost."""
-    all_orders = orders.agg(row_count()).scalar()
+    valid = order.is_valid()
+    all_orders = F.sum(row_count()).over(whole_report())
     return (
-        valid_orders(orders)
-        .groupBy(*labels(*ROUTE))
+        orders.groupBy(*labels(*ROUTE))
         .agg(
-            row_count().alias("shipments"),
-            rounded_mean("distance_km", 0).alias("avg_distance_km"),
-            rounded_mean("shipping_cost", 0).alias("avg_shipping_cost"),
+            F.count_if(valid).alias("shipments"),
+            rounded_mean(F.when(valid, F.col("distance_km")), 0).alias("avg_distance_km"),
+            rounded_mean(F.when(valid, F.col("shipping_cost")), 0).alias("avg_shipping_cost"),
+            (F.count_if(valid) * RARE_ROUTE_ONE_IN > all_orders).alias("regular"),
         )
-        .where(F.col("shipments") * RARE_ROUTE_ONE_IN > all_orders)
+        .where("regular")
+        .drop("regular")
         .orderBy(F.desc_nulls_last("avg_shipping_cost"), *ROUTE)
         .limit(top)
     )

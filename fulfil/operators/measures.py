@@ -4,7 +4,8 @@ Every measure reduces to sums and counts. Any selection of them therefore takes
 subtotals are rolled up from the finest grain rather than recomputed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from operator import sub
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from fulfil.functions import orders as order
 from fulfil.functions.aggregates import row_count, total
-from fulfil.functions.numeric import ratio, ratio_or_zero
+from fulfil.functions.numeric import mapped, ratio, ratio_or_zero
+from fulfil.policy import UNKNOWN
 from fulfil.primitives.grouping import GroupingSets, subtotals
+from fulfil.sources.schemas import DIMENSION_KEYS
 
 # Additive aggregates over orders.
 TOTALS: dict[str, Callable[[], Column]] = {
@@ -72,7 +75,7 @@ def evaluate(
     where: Column | None = None,
 ) -> DataFrame:
     """The measures per group of ``by``, over the orders that pass the slicer ``where``."""
-    totals, results = _expand(measures)
+    totals, results = expand(measures)
     selected = orders if where is None else orders.where(where)
     grouped = selected.groupBy(*by).agg(*[value.alias(name) for name, value in totals.items()])
     return grouped.select(*grouped.columns[: len(by)], *results)
@@ -82,12 +85,62 @@ def evaluate_subtotals(
     orders: DataFrame, measures: Sequence[str], sets: GroupingSets, always_total: bool = False
 ) -> DataFrame:
     """The measures for several grouping sets, laid out as by ``subtotals``."""
-    totals, results = _expand(measures)
+    totals, results = expand(measures)
     grouped = subtotals(orders, sets, totals, always_total)
     return grouped.select(*[name for name in grouped.columns if name not in totals], *results)
 
 
-def _expand(measures: Sequence[str]) -> tuple[dict[str, Column], list[Column]]:
+def evaluate_by_attribute(
+    orders: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    measures: Sequence[str],
+    attributes: Mapping[str, tuple[str, str]],
+    where: Column | None = None,
+) -> DataFrame:
+    """The measures per ``attribute``, ``listed`` and ``value`` of master-data columns.
+
+    ``attributes`` maps each title to a master table and its column. Orders are summed per id in one
+    scan, and only those sums meet the master data. Unlisted ids form one row per attribute.
+    """
+    totals, results = expand(measures)
+    tables = list(dict.fromkeys(table for table, _ in attributes.values()))
+    keys = [DIMENSION_KEYS[table] for table in tables]
+
+    def values(table: str, known: bool) -> Column:
+        entries = [
+            F.struct(
+                F.lit(title).alias("attribute"),
+                F.lit(known).alias("listed"),
+                (F.col(column).cast("string") if known else F.lit(UNKNOWN)).alias("value"),
+            )
+            for title, (source, column) in attributes.items()
+            if source == table
+        ]
+        return F.array(*entries)
+
+    selected = orders if where is None else orders.where(where)
+    grouped_by = [F.when(F.grouping(key) == 0, table) for table, key in zip(tables, keys)]
+    per_id = selected.groupingSets([[key] for key in keys], *keys).agg(
+        F.coalesce(*grouped_by).alias("master"),
+        F.coalesce(*keys).alias("id"),
+        *[value.alias(name) for name, value in totals.items()],
+    )
+    listed = [
+        dimensions[table].select(F.lit(table), key, values(table, True))
+        for table, key in zip(tables, keys)
+    ]
+    listed = reduce(DataFrame.union, listed).toDF("master", "id", "values")
+    unlisted = mapped("master", {table: values(table, False) for table in tables})
+    return (
+        per_id.join(listed, ["master", "id"], "left")
+        .select(F.inline(F.coalesce("values", unlisted)), *totals)
+        .groupBy("attribute", "listed", "value")
+        .agg(*[F.sum(name).alias(name) for name in totals])
+        .select("attribute", "listed", "value", *results)
+    )
+
+
+def expand(measures: Sequence[str]) -> tuple[dict[str, Column], list[Column]]:
     """The additive aggregates that the measures need, and the measures in terms of them."""
     totals: dict[str, Column] = {}
 

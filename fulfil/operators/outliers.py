@@ -14,10 +14,7 @@ from fulfil.functions.orders import holds, label
 from fulfil.policy import OUTLIER_COLUMNS, OUTLIER_REACH
 from fulfil.primitives.joins import look_up
 from fulfil.primitives.quantiles import QUARTILES, approx_quantiles, exact_quantiles
-from fulfil.sources.files import materialize
-
-# An approximate quartile is off by at most 1 / accuracy of the values in rank.
-_SKETCH_ACCURACY = 5_000
+from fulfil.sources.files import materialize_summary
 
 
 def exact_fences(orders: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS) -> DataFrame:
@@ -34,7 +31,7 @@ def approx_fences(orders: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS) -
 
 
 def _with_fences(quartiles: DataFrame) -> DataFrame:
-    """Stored, so that every use sees the same estimates and the true size of the table."""
+    """Computed once, so that every use sees the same estimates and the true size of the table."""
     reach = (F.col("q3") - F.col("q1")) * F.lit(OUTLIER_REACH)
     fences = quartiles.select(
         "category",
@@ -44,7 +41,7 @@ def _with_fences(quartiles: DataFrame) -> DataFrame:
         (F.col("q1") - reach).alias("lower_fence"),
         (F.col("q3") + reach).alias("upper_fence"),
     )
-    return materialize(fences, "outlier-fences")
+    return materialize_summary(fences, "outlier-fences")
 
 
 def flag_outliers(

@@ -1,5 +1,7 @@
 """Product rankings and the drill-through page."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,15 +23,15 @@ def product_revenue(orders: DataFrame) -> DataFrame:
     return valid_orders(orders).groupBy("product_id").agg(total("selling_price").alias("revenue"))
 
 
+def with_running_revenue(revenue: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``running_revenue``, from the best-selling product down, and ``total_revenue``."""
+    best_first = revenue.withColumn("descending", -F.col("revenue"))
+    return running_totals(best_first, by, ["descending", "product_id"], revenue=F.col("revenue"))
+
+
 def abc_classes(orders: DataFrame) -> DataFrame:
     """Pareto classes by running revenue share; the product that crosses a limit falls below it."""
-    revenue = materialize(product_revenue(orders), "product-revenue")
-    ranked = running_totals(
-        revenue.withColumn("descending", -F.col("revenue")),
-        (),
-        ["descending", "product_id"],
-        revenue=F.col("revenue"),
-    )
+    ranked = with_running_revenue(materialize(product_revenue(orders), "product-revenue"))
     # Shares are compared by cross-multiplying, which is exact also when they meet a limit.
     running = F.col("running_revenue")
     overall = F.col("total_revenue")

@@ -1,6 +1,6 @@
 """Data quality: missing values, plausibility rules, keys and duplicates."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
 from operator import or_
@@ -52,14 +52,29 @@ RULES = {
 }
 
 
+def null_marks(columns: Sequence[str]) -> Column:
+    """One number per order with a bit for each null column, which can outlast the filling."""
+    bits = (f"CAST(`{column}` IS NULL AS BIGINT) * {2**n}" for n, column in enumerate(columns))
+    return F.expr(" + ".join(bits))
+
+
+def null_tallies(marks: str, columns: Sequence[str]) -> list[Column]:
+    """The aggregates behind a null audit, from the column that holds ``null_marks``."""
+    no_delivery = F.col("delivery_date").isNull() & _never_arrived()
+    known = [f"count_if(getbit({marks}, {n}) = 0) AS `{column}`" for n, column in enumerate(columns)]
+    counts = row_count().alias("rows"), F.count_if(no_delivery).alias("never_arrived")
+    return [*counts, *map(F.expr, known)]
+
+
 def null_audit(orders: DataFrame) -> DataFrame:
     """Nulls per incomplete column. An order that never arrived rightly has no delivery date."""
-    no_delivery = F.col("delivery_date").isNull() & _never_arrived()
-    known = orders.agg(
-        row_count().alias("rows"),
-        F.count_if(no_delivery).alias("never_arrived"),
-        *[F.count(column).alias(column) for column in orders.columns],
-    ).unpivot(["rows", "never_arrived"], orders.columns, "column_name", "known")
+    marked = orders.withColumn("_nulls", null_marks(orders.columns))
+    return audit_of(marked.agg(*null_tallies("_nulls", orders.columns)))
+
+
+def audit_of(tallies: DataFrame) -> DataFrame:
+    """The null audit from the one row of ``null_tallies``."""
+    known = tallies.unpivot(["rows", "never_arrived"], None, "column_name", "known")
     nulls = F.col("rows") - F.col("known")
     structural = F.when(F.col("column_name") == "delivery_date", known.never_arrived).otherwise(0)
     return known.where(nulls > 0).select(

@@ -39,8 +39,11 @@ def fill_values(orders: DataFrame) -> Fills:
     return fills
 
 
-def impute(orders: DataFrame, fills: Fills | None = None) -> DataFrame:
-    """Fill nulls. Number columns gain a decimal place, as a median may lie between two values."""
+def impute(orders: DataFrame, fills: Fills | None = None, **added: Column) -> DataFrame:
+    """Fill nulls. Number columns gain a decimal place, as a median may lie between two values.
+
+    ``added`` columns are computed from the values as they were.
+    """
     fills = fill_values(orders) if fills is None else fills
 
     def filled(column: str) -> Column:
@@ -48,7 +51,7 @@ def impute(orders: DataFrame, fills: Fills | None = None) -> DataFrame:
         value = F.col(column).cast(data_type)
         return F.coalesce(value, F.lit(fills[column]).cast(data_type)) if column in fills else value
 
-    return orders.withColumns({column: filled(column) for column in orders.columns})
+    return orders.withColumns({column: filled(column) for column in orders.columns} | added)
 
 
 def impute_only(orders: DataFrame, numbers: Collection[str]) -> DataFrame:

@@ -143,7 +143,7 @@ def inventory_report(
 ) -> DataFrame:
     """ABC class, order policy and reorder flag of every product with valid orders.
 
-    The flag looks at the warehouse that ordered last; ``network_reorder_alerts`` sums them all.
+    The flag looks at the warehouse that ordered last; ``shortages`` sums them all.
     """
     classes = abc_classes(orders)
     policy = eoq_policy(orders, products, suppliers, assumptions)
@@ -199,13 +199,16 @@ def demand_profile(policy: DataFrame) -> DataFrame:
     )
 
 
-def network_reorder_alerts(
+def shortages(
     orders: DataFrame,
     products: DataFrame,
     suppliers: DataFrame,
     assumptions: OrderingAssumptions = STANDARD_ORDERING,
 ) -> DataFrame:
-    """Products whose stock over all warehouses is below the reorder point of their whole demand."""
+    """Products whose stock over all warehouses is below the reorder point of their whole demand.
+
+    Each comes with its ``eoq``, the lot in which it would be bought.
+    """
     points = eoq_policy(orders, products, suppliers, assumptions)
     return (
         last_known_levels(orders)
@@ -214,7 +217,7 @@ def network_reorder_alerts(
             row_count().alias("warehouses"),
             rounded(F.sum("inventory_level"), 1).alias("network_stock"),
         )
-        .join(points.select("product_id", "reorder_point"), "product_id")
+        .join(points.select("product_id", "eoq", "reorder_point"), "product_id")
         .withColumn("shortfall", rounded(F.col("reorder_point") - F.col("network_stock"), 1))
         .where(F.col("shortfall") > 0)
     )

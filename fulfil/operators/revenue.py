@@ -95,12 +95,15 @@ def revenue_to_date(orders: DataFrame) -> DataFrame:
     )
 
 
-def category_profit(orders: DataFrame) -> DataFrame:
-    """Each category's valid orders, profit and margin: the orders' mean, and weighted by price."""
+def category_profit(orders: DataFrame, margin: Column | None = None) -> DataFrame:
+    """Each category's valid orders, profit and margin: the orders' mean, and weighted by price.
+
+    ``margin`` may give each order's margin where a table stores it.
+    """
     profit = order.profit()
     return (
         valid_orders(orders)
-        .withColumn("margin", order.margin_pct())
+        .withColumn("margin", order.margin_pct() if margin is None else margin)
         .groupBy(label("category"))
         .agg(
             row_count().alias("orders"),

@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fulfil.jobs import reports
 from fulfil.operators import dashboards, products
+from fulfil.operators.dashboards import EVERYTHING, Slicers
+from fulfil.operators.repairs import impute
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.inputs import Inputs
+from fulfil.sources.schemas import DIMENSION_KEYS
+from fulfil.sources.snapshots import publishing
 
 _REVENUE = sql.total("selling_price")
 _PROFIT = sql.total(sql.PROFIT)
@@ -51,10 +56,79 @@ def _measures_sql(*names: str) -> str:
     return ", ".join(f"{_MEASURES[name]} AS {name}" for name in names)
 
 
-def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_slices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, slicers: Slicers = EVERYTHING
+) -> DataFrame:
+    """Run the dashboard job on the filled orders, and show the main cards of every slicer setting."""
+    inputs = Inputs(spark, data_dir)
+    with publishing(spark, output_dir, "dashboard") as folder:
+        filled = impute(inputs.staged("raw_orders"))
+        outputs = reports.dashboard_reports(filled, inputs.dimensions, folder, slicers)
+    shown = outputs["dashboard_slices"].withColumnRenamed("warehouse_utilization", "utilization")
+    return shown.select("pooled", *dashboards.SLICERS, *_SLICED, "inventory_value", "utilization")
+
+
+_SLICED = (
+    "total_orders",
+    "late_deliveries",
+    "on_time_rate",
+    "perfect_order_rate",
+    "fill_rate",
+    "stockout_rate",
+    "backorders",
+    "return_rate",
+    "mape",
+    "forecast_bias",
+    "avg_processing_days",
+)
+
+DASHBOARD_SLICES_SQL = f"""
+WITH filled AS (
+    SELECT *, year(order_date) || '-Q' || quarter(order_date) AS quarter,
+           CASE row_number() OVER (PARTITION BY product_id, warehouse_id {sql.NEWEST_FIRST})
+               WHEN 1 THEN inventory_level END AS level,
+           warehouse_id IN (SELECT warehouse_id FROM dim_warehouses) AS listed
+    FROM {sql.FILLED_ORDERS}
+    LEFT JOIN (SELECT product_id, base_procurement_cost FROM dim_products) USING (product_id)
+), slices AS (
+    SELECT grouping(quarter, region, category)::INT AS pooled,
+           coalesce(quarter, 'ALL') AS year_quarter, coalesce(region, 'ALL') AS region,
+           coalesce(category, 'ALL') AS category, {_measures_sql(*_SLICED)},
+           {sql.decimal(sql.total("level * base_procurement_cost"), 4)} AS inventory_value,
+           {sql.total("level", "listed")} AS units
+    FROM filled GROUP BY CUBE (quarter, region, category) HAVING count(*) > 0
+)
+SELECT * EXCLUDE (units, capacity), {sql.ratio_or_zero("units", "capacity")} AS utilization
+FROM (SELECT *, (SELECT sum(capacity_units) FROM dim_warehouses w
+                 WHERE pooled & 2 = 2 OR w.region = slices.region) AS capacity FROM slices)
+"""
+
+
+def measures_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main measures of the filled orders by brand, hub, supplier, customer city and the like."""
+    inputs = Inputs(spark, data_dir)
+    return dashboards.measures_by_attribute(impute(inputs.orders), inputs.dimensions)
+
+
+MEASURES_BY_ATTRIBUTE_SQL = f"WITH filled AS MATERIALIZED {sql.FILLED_ORDERS}" + "UNION ALL".join(
+    f"""
+SELECT '{title}' AS attribute, value IS NOT NULL AS listed, {sql.named("value")},
+       count(*) AS total_orders, {sql.decimal(_REVENUE, 3)} AS total_revenue,
+       {sql.decimal(_SPEND, 3)} AS logistics_cost,
+       {_measures_sql("total_profit", "profit_margin", "avg_order_value", "on_time_rate")},
+       {_measures_sql("perfect_order_rate", "fill_rate", "return_rate", "mape")}
+FROM filled LEFT JOIN (SELECT {DIMENSION_KEYS[table]}, {column} AS value FROM {table})
+    USING ({DIMENSION_KEYS[table]})
+GROUP BY 2, 3
+"""
+    for title, (table, column) in dashboards.ATTRIBUTES.items()
+)
+
+
+def kpi_cards(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
     """The headline figure of every card on the six dashboard pages."""
     inputs = Inputs(spark, data_dir)
-    return dashboards.kpi_cards(inputs.orders, inputs.dimensions)
+    return dashboards.kpi_cards(inputs.orders, inputs.dimensions, slicers)
 
 
 KPI_CARDS_SQL = f"""
@@ -67,7 +141,7 @@ FROM raw_orders JOIN dim_products USING (product_id)
 UNION ALL
 SELECT 'Warehouse', 'warehouse_utilization',
        {sql.ratio_or_zero("sum(inventory_level)", "SELECT sum(capacity_units) FROM dim_warehouses")}
-FROM {sql.LAST_ORDERS}
+FROM {sql.LAST_ORDERS} SEMI JOIN dim_warehouses USING (warehouse_id)
 UNION ALL SELECT 'Supplier', 'avg_supplier_lead_time', avg(avg_lead_time_days) FROM dim_suppliers
 UNION ALL SELECT 'Supplier', 'avg_supplier_defect_rate', avg(defect_rate) FROM dim_suppliers
 """ + "".join(
@@ -77,18 +151,21 @@ UNION ALL SELECT 'Supplier', 'avg_supplier_defect_rate', avg(defect_rate) FROM d
 )
 
 
-def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of the dashboard's charts by month, category, region, carrier and mode."""
-    return dashboards.chart_series(Inputs(spark, data_dir).orders)
+def chart_series(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
+    """The charts' points by month, category, region, carrier, mode, warehouse and supplier."""
+    return dashboards.chart_series(Inputs(spark, data_dir).orders, slicers)
 
 
 CHART_SERIES_SQL = f"""
 SELECT axis, {sql.named("value")},
        {_measures_sql("total_orders", "total_revenue", "total_profit", "logistics_cost")},
        {_measures_sql("total_demand", "logistics_cost_per_order", "late_deliveries")},
-       {_measures_sql("on_time_rate", "avg_demand", "avg_forecast_demand", "forecast_accuracy_pct")}
-FROM (SELECT *, unnest(['month', 'category', 'region', 'carrier', 'transportation_mode']) AS axis,
-             unnest([{sql.MONTH}::VARCHAR, category, region, carrier, transportation_mode]) AS value
+       {_measures_sql("on_time_rate", "avg_demand", "avg_forecast_demand", "forecast_accuracy_pct")},
+       {_measures_sql("fill_rate", "perfect_order_rate", "return_rate")}
+FROM (SELECT *, unnest(['month', 'category', 'region', 'carrier', 'transportation_mode',
+                        'warehouse_id', 'supplier_id']) AS axis,
+             unnest([{sql.MONTH}::VARCHAR, category, region, carrier, transportation_mode,
+                     warehouse_id, supplier_id]) AS value
       FROM raw_orders)
 GROUP BY 1, 2
 """

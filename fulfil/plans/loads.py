@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fulfil.jobs import bi_export, refresh, star_schema
+from fulfil.jobs import bi_export, query_library, refresh, star_schema
+from fulfil.jobs.outputs import Outputs
 from fulfil.operators import enrichment
 from fulfil.operators.features import with_features
 from fulfil.operators.repairs import impute
@@ -10,7 +11,7 @@ from fulfil.plans import sql_terms as sql
 from fulfil.sources.files import write_table
 from fulfil.sources.inputs import Inputs
 from fulfil.sources.snapshots import publishing
-from fulfil.sources.storage import output_folder
+from fulfil.sources.storage import Location, output_folder
 
 
 def date_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,14 +36,18 @@ FROM days
 """
 
 
+def _load(spark: SparkSession, data_dir: str, output_dir: str | None) -> Outputs:
+    inputs = Inputs(spark, data_dir)
+    with publishing(spark, output_dir, "star_schema") as folder:
+        cleaned = with_features(impute(inputs.staged("raw_orders")))
+        return star_schema.load(cleaned, inputs.dimensions, folder)
+
+
 def load_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the star schema, register its SQL views, and summarize the loaded tables."""
-    inputs = Inputs(spark, data_dir)
-    cleaned = with_features(impute(inputs.orders))
-    with publishing(spark, output_dir, "star_schema") as folder:
-        star = star_schema.load(cleaned, inputs.dimensions, folder)
+    star = _load(spark, data_dir, output_dir)
     star_schema.register_views(star)
     return star_schema.load_summary(star)
 
@@ -69,13 +74,28 @@ UNION ALL SELECT 'dim_customers', count(*), 0, NULL, NULL, NULL FROM dim_custome
 """
 
 
+def star_query_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Answer the fifteen business questions from the star schema, and list all their figures.
+
+    The star is loaded first, unless ``model_dir`` names the output folder of a load or a refresh.
+    """
+    if model_dir:
+        star = star_schema.open_current(Location(spark, str(model_dir)))
+    else:
+        star = _load(spark, data_dir, output_dir)
+    with publishing(spark, output_dir, "business_questions") as folder:
+        return query_library.numeric_cells(query_library.write_answers(star, folder))
+
+
 def export_bi_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export fact, dimensions and calendar as verified CSV, and give their control totals."""
     inputs = Inputs(spark, data_dir)
-    fact = enrichment.fact_orders(with_features(impute(inputs.orders)))
-    star = {"fact_orders": fact, **inputs.dimensions}
     with publishing(spark, output_dir, "bi_model") as folder:
-        return bi_export.export_summary(bi_export.export(star, folder))
+        fact = enrichment.fact_orders(with_features(impute(inputs.staged("raw_orders"))))
+        exported = bi_export.export({"fact_orders": fact, **inputs.dimensions}, folder)
+    return bi_export.export_summary(spark, exported)
 
 
 EXPORT_BI_MODEL_SQL = f"""

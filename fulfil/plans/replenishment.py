@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fulfil.jobs import reports
-from fulfil.operators import flat_policy, ledger, replenishment
+from fulfil.operators import flat_policy, ledger, procurement, replenishment
 from fulfil.operators.repairs import impute_only
 from fulfil.plans import sql_terms as sql
+from fulfil.plans.suppliers import SUPPLIER_SCORECARD_SQL
 from fulfil.sources.files import materialize
 from fulfil.sources.inputs import Inputs
 from fulfil.sources.snapshots import publishing
@@ -134,7 +135,7 @@ LEFT JOIN {_policy_sql("raw_orders")} USING (product_id) GROUP BY 1
 def network_reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that the whole network is running short of."""
     inputs = Inputs(spark, data_dir)
-    return replenishment.network_reorder_alerts(inputs.orders, inputs.products, inputs.suppliers)
+    return replenishment.shortages(inputs.orders, inputs.products, inputs.suppliers).drop("eoq")
 
 
 NETWORK_REORDER_ALERTS_SQL = f"""
@@ -145,6 +146,68 @@ GROUP BY product_id, reorder_point HAVING network_stock < reorder_point
 """
 
 
+def purchase_order_plan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write purchase orders for all products running short, and show each warehouse's share."""
+    inputs = Inputs(spark, data_dir)
+    with publishing(spark, output_dir, "procurement") as folder:
+        orders = inputs.staged("raw_orders")
+        lines = procurement.purchase_lines(orders, inputs.products, inputs.suppliers)
+        return reports.procurement_reports(lines, folder)["purchase_plan"]
+
+
+PURCHASE_ORDER_PLAN_SQL = f"""
+WITH bought AS (
+    SELECT product_id, coalesce(nullif(eoq, 0), 1) AS lot,
+           (ceil(shortfall / lot) * lot)::BIGINT AS product_units
+    FROM ({NETWORK_REORDER_ALERTS_SQL}) JOIN {_policy_sql("raw_orders")} USING (product_id)
+), shares AS (
+    SELECT product_id, warehouse_id, sum(demand) AS own,
+           sum(own) OVER (PARTITION BY product_id ORDER BY warehouse_id) AS running,
+           sum(own) OVER (PARTITION BY product_id) AS overall
+    FROM raw_orders GROUP BY 1, 2 HAVING own > 0
+)
+SELECT product_id, warehouse_id, supplier_id, coalesce(abc_class, 'C') AS abc_class,
+       own::BIGINT AS warehouse_demand, product_units,
+       (product_units * running // overall - product_units * (running - own) // overall)::BIGINT
+           AS units,
+       (units * base_procurement_cost)::DECIMAL(28, 2) AS purchase_cost,
+       avg_lead_time_days AS lead_time_days,
+       return_group IS NOT DISTINCT FROM 'worst' AS quality_review
+FROM bought JOIN shares USING (product_id) JOIN dim_products USING (product_id)
+JOIN ({SUPPLIER_SCORECARD_SQL}) USING (supplier_id)
+LEFT JOIN {_classes_sql("raw_orders")} USING (product_id)
+"""
+
+
+def delisting_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that were class C in every quarter, with their profit and tied-up capital."""
+    inputs = Inputs(spark, data_dir)
+    return procurement.delisting_candidates(inputs.orders, inputs.products)
+
+
+DELISTING_CANDIDATES_SQL = f"""
+WITH sales AS (
+    SELECT *, date_trunc('quarter', order_date) AS quarter FROM raw_orders WHERE {sql.VALID}
+), leaders AS (
+    SELECT product_id
+    FROM (SELECT quarter, product_id, {sql.total("selling_price")} AS earned FROM sales GROUP BY 1, 2)
+    QUALIFY sum(earned) OVER (PARTITION BY quarter) > 0
+        AND sum(earned) OVER (PARTITION BY quarter ORDER BY earned DESC, product_id)
+            <= 0.9 * sum(earned) OVER (PARTITION BY quarter)
+), stock AS (SELECT product_id, sum(inventory_level) AS held FROM {sql.LAST_READINGS} GROUP BY 1)
+SELECT product_id, p.category, count(DISTINCT quarter) AS quarters_sold,
+       max(order_date) AS last_sale_date, {sql.decimal(sql.total("selling_price"), 2)} AS revenue,
+       {sql.decimal(sql.total(sql.PROFIT), 2)} AS profit,
+       {sql.decimal("coalesce(held, 0)", 1)} AS stock_units,
+       {sql.decimal("stock_units * base_procurement_cost", 3)} AS stock_value,
+       {sql.decimal("0.2 * stock_value", 4)} AS annual_holding_cost
+FROM dim_products p LEFT JOIN stock USING (product_id) LEFT JOIN sales USING (product_id)
+WHERE product_id NOT IN (FROM leaders) GROUP BY 1, 2, held, base_procurement_cost
+"""
+
+
 def safety_stock_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the flat safety stock covers what each stock's real demand calls for."""
     inputs = Inputs(spark, data_dir)

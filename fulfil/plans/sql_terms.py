@@ -24,7 +24,7 @@ FILL_RATE = (
     "CASE WHEN stock_issued IS NULL OR order_quantity IS NULL THEN NULL "
     "WHEN order_quantity <= 0 THEN 1 ELSE least(stock_issued::DOUBLE / order_quantity, 1) END"
 )
-ERROR = "(forecast_demand::BIGINT - demand)"
+ERROR = "(forecast_demand + 0::BIGINT - demand)"
 MONTH = "date_trunc('month', order_date)::DATE"
 NEWEST_FIRST = "ORDER BY order_date DESC, order_id DESC"
 

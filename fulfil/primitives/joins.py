@@ -21,18 +21,19 @@ def is_small(frame: DataFrame) -> bool:
 def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
     """Join each table, by the text key it is listed under, to rows that carry an ``order_id``.
 
-    A table is broadcast only if it is measured to be small. Otherwise the rows of each hot key,
+    A table is broadcast only if Spark estimates it to be small. Otherwise the rows of each hot key,
     null included, are salted over as many tasks as their share calls for, and only that key's
-    table row is copied to them. ``how`` is ``left`` or ``inner``.
+    table row is copied to them. One sample serves all keys. ``how`` is ``left`` or ``inner``.
     """
+    slicings = Slicing.of_each(rows, [key for key, table in tables.items() if not is_small(table)])
     joined = rows
     for key, table in tables.items():
-        if is_small(table):
-            joined = joined.join(F.broadcast(table), key, how)
-        else:
-            hot = Slicing.of(rows, [key], ()).cuts_per_group()
+        if key in slicings:
+            hot = slicings[key].cuts_per_group()
             tasks = {value: cuts + 1 for (value,), cuts in hot.most_common()}
             joined = _salted_join(joined, table, key, tasks, how)
+        else:
+            joined = joined.join(F.broadcast(table), key, how)
     return joined
 
 

@@ -3,7 +3,8 @@
 Spark's ``percentile`` holds all distinct values of a group in one aggregation buffer. For exact
 quantiles, a first pass instead counts values in narrow logarithmic bins, which shows the few bins
 that hold the wanted ranks. Where such a bin holds different values, a second pass counts each of
-them. Both passes combine on the map side and shuffle little more than a histogram.
+them. Both passes combine on the map side and shuffle little more than a histogram. A bin that may
+hold very many different values is ranked in slices.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 
 from fulfil.functions.aggregates import row_count
 from fulfil.primitives.joins import is_small
-from fulfil.sources.files import materialize
+from fulfil.primitives.sequences import running_totals
+from fulfil.primitives.slices import min_slice_rows
+from fulfil.sources.files import materialize, materialize_summary
 
 MEDIAN = {"median": Decimal("0.5")}
 QUARTILES = {"q1": Decimal("0.25"), "q3": Decimal("0.75")}
@@ -55,7 +58,7 @@ def exact_quantiles(
         .agg(row_count().alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
     )
     ranks = [whole(_position(p)) for p in quantiles.values() for whole in (F.floor, F.ceil)]
-    wanted = materialize(
+    wanted = materialize_summary(
         _ranked_bins(histogram, series).where(reduce(or_, map(_covers, ranks))),
         "quantile-bins",
     )
@@ -63,13 +66,15 @@ def exact_quantiles(
     ranked = wanted.where(uniform).select(*series, F.col("low").alias("value"), *_RANK_COLUMNS)
     mixed = wanted.where(~uniform)
     # One row per column: the range of values that the second pass has to look at, if any.
-    if ranges := mixed.groupBy("column_name").agg(F.min("low"), F.max("high")).collect():
-        near = {name: F.col(name).between(low, high) for name, low, high in ranges}
+    extent = F.min("low").alias("low"), F.max("high").alias("high"), F.max("rows").alias("rows")
+    if ranges := mixed.groupBy("column_name").agg(*extent).collect():
+        near = {r.column_name: F.col(r.column_name).between(r.low, r.high) for r in ranges}
         candidates = frame.where(reduce(or_, near.values())).withColumns(
             {name: F.when(in_range, F.col(name)) for name, in_range in near.items()}
         )
         values = _binned(candidates, list(near), by)
-        ranked = ranked.unionByName(_ranked_within(values, mixed, series))
+        crowded = max(r.rows for r in ranges) >= 2 * min_slice_rows(frame.sparkSession)
+        ranked = ranked.unionByName(_ranked_within(values, mixed, series, crowded))
     return ranked.groupBy(*series).agg(*_interpolated(quantiles))
 
 
@@ -105,19 +110,24 @@ def approx_quantiles(
     )
 
 
-def _ranked_within(values: DataFrame, bins: DataFrame, series: Sequence[str]) -> DataFrame:
+def _ranked_within(
+    values: DataFrame, bins: DataFrame, series: Sequence[str], crowded: bool
+) -> DataFrame:
     """The distinct values of the given bins, ranked within their whole series."""
-    in_bin = Window.partitionBy(*series, "below").orderBy("value")
     bin_key = [*series, "bin"]
     if is_small(bins):
-        values = values.join(F.broadcast(bins), bin_key, "left_semi")
-    return (
-        values.groupBy(*bin_key, "value")
-        .agg(row_count().alias("rows"))
-        .join(bins.drop("rows"), bin_key)
-        .withColumn("below", F.col("below") + F.sum("rows").over(in_bin) - F.col("rows"))
-        .select(*series, "value", *_RANK_COLUMNS)
-    )
+        bins = F.broadcast(bins)
+        values = values.join(bins, bin_key, "left_semi")
+    counted = values.groupBy(*bin_key, "value").agg(row_count().alias("rows"))
+    counted = counted.join(bins.drop("rows"), bin_key)
+    if crowded:
+        counted = materialize(counted, "quantile-values")
+        counted = running_totals(counted, bin_key, ["value"], rows=F.col("rows"))
+    else:
+        in_bin = Window.partitionBy(*bin_key).orderBy("value")
+        counted = counted.withColumn("running_rows", F.sum("rows").over(in_bin))
+    below = F.col("below") + F.col("running_rows") - F.col("rows")
+    return counted.withColumn("below", below).select(*series, "value", *_RANK_COLUMNS)
 
 
 def _binned(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

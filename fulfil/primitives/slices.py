@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -30,22 +30,30 @@ MOST_SLICES = 16_384
 _DRAWS_PER_SLICE = 32
 
 
-def _even_cuts(frame: DataFrame) -> list[dict[str, Any]]:
-    """Rows at even distances in the frame's sort order, estimated from a sample of fixed size."""
+def min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_ROWS_SETTING, _DEFAULT_MIN_ROWS))
+
+
+def _even_cuts(frame: DataFrame, orders: Sequence[Sequence[str]]) -> list[list[dict[str, Any]]]:
+    """Rows at even distances in each of some sort orders, estimated from one sample of fixed size."""
     settings = frame.sparkSession.conf
     rows = frame.count()
     slices = min(
         int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,
-        rows // int(settings.get(MIN_ROWS_SETTING, _DEFAULT_MIN_ROWS)),
+        rows // min_slice_rows(frame.sparkSession),
         MOST_SLICES,
     )
     if slices < 2:
-        return []
+        return [[] for _ in orders]
+
+    def cuts(draws: str) -> Column:
+        stride = F.ceil(F.size(draws) / slices)
+        return F.to_json(F.filter(draws, lambda _, place: (place > 0) & (place % stride == 0)))
+
     sample = frame.sample(min(1.0, slices * _DRAWS_PER_SLICE / rows), seed=0)
-    draws = sample.agg(F.sort_array(F.collect_list(F.struct(*frame.columns))).alias("draws"))
-    stride = F.ceil(F.size("draws") / slices)
-    cuts = F.filter("draws", lambda _, place: (place > 0) & (place % stride == 0))
-    return json.loads(draws.select(F.to_json(cuts)).first()[0])
+    draws = sample.agg(*[F.sort_array(F.collect_list(F.struct(*order))) for order in orders])
+    draws = draws.toDF(*[f"draws_{number}" for number in range(len(orders))])
+    return [json.loads(found) for found in draws.select(*map(cuts, draws.columns)).first()]
 
 
 def _literal_rows(rows: Sequence[dict[str, Any]], schema: StructType) -> Column:
@@ -67,9 +75,21 @@ class Slicing:
         A group is hot if it spans a full slice. Without keys the frame is one such group.
         """
         columns = frame.select(*keys, *order_by)
-        even = cls(columns.schema, tuple(keys), tuple(_even_cuts(columns)))
-        per_group = even.cuts_per_group()
-        return replace(even, cuts=tuple(c for c in even.cuts if per_group[even._group(c)] > 1))
+        (cuts,) = _even_cuts(columns, [columns.columns])
+        return cls(columns.schema, tuple(keys), tuple(cuts))._in_hot_groups()
+
+    @classmethod
+    def of_each(cls, frame: DataFrame, keys: Sequence[str]) -> dict[str, Slicing]:
+        """The hot groups of each key column on its own."""
+        found = _even_cuts(frame.select(*keys), [[key] for key in keys]) if keys else []
+        return {
+            key: cls(frame.select(key).schema, (key,), tuple(cuts))._in_hot_groups()
+            for key, cuts in zip(keys, found, strict=True)
+        }
+
+    def _in_hot_groups(self) -> Slicing:
+        per_group = self.cuts_per_group()
+        return replace(self, cuts=tuple(c for c in self.cuts if per_group[self._group(c)] > 1))
 
     def cuts_per_group(self) -> Counter:
         """How many cuts fall into each split group, by the group's key values."""

@@ -17,13 +17,27 @@ def _column_name(title: str) -> str:
     return _TITLE_ALIASES.get(name, name)
 
 
+def _must_read_files_whole(source: Location) -> bool:
+    """Whether a quoted value may span lines. For large data a parallel scan finds out."""
+    spark = source.spark
+    if source.size() <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        return True
+    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(source.path, recursiveFileLookup=True).where(open_quote).isEmpty()
+
+
 def read_titled_csv(source: Location, schema: StructType) -> DataFrame:
     """Read a CSV extract whose header has titles such as ``Order ID``, in any order.
 
     Undeclared columns are dropped. A missing column, a malformed value, or files with different
-    headers are an error.
+    headers are an error. A large file is split among tasks unless a value in it spans lines.
     """
-    reader = source.spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
+    reader = source.spark.read.options(
+        **CSV_DIALECT,
+        multiLine=_must_read_files_whole(source),
+        recursiveFileLookup=True,
+        mode="FAILFAST",
+    )
     titles = {_column_name(title): title for title in reader.csv(source.path).columns}
     if missing := [name for name in schema.names if name not in titles]:
         raise ValueError(f"{source.path} lacks the columns {', '.join(missing)}")
@@ -35,16 +49,23 @@ def read_titled_csv(source: Location, schema: StructType) -> DataFrame:
 
 
 def read_lines(source: Location) -> DataFrame:
-    """The lines of a folder's text files, numbered within each file and in order of arrival.
+    """The lines of all text files below a folder, numbered within each file and by arrival.
 
-    Tasks read files block by block, so a line's number is its place in its block plus the lines
+    ``file_name`` is the path within the folder, and orders files that arrived at the same time. Names
+    that begin with a dot or an underscore mark files still being written. A folder without files is an
+    error. Tasks read files block by block, so a line's number is its place in its block plus the lines
     of the blocks before. Only the one row per block is sorted.
     """
+    text = source.spark.read.text(source.path, recursiveFileLookup=True)
+    if text.isEmpty():
+        raise FileNotFoundError(f"there are no order files below {source.path}")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = (source.parent if source.is_file() else source).uri.rstrip("/") + "/"
     block = ["arrived", "file_name", "block_start"]
     lines = materialize(
-        source.spark.read.text(source.path).select(
+        text.select(
             F.col("_metadata.file_modification_time").alias("arrived"),
-            F.col("_metadata.file_name").alias("file_name"),
+            F.substr(path, F.lit(len(folder) + 1)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from fulfil.sources.storage import Location, fresh_folder
+from fulfil.sources.storage import Location, intermediate_folder
 
 # RFC 4180 quoting, with blanks and line breaks inside values left as they are.
 CSV_DIALECT = {
@@ -24,6 +24,8 @@ CSV_DIALECT = {
 # A CSV file whose values may span lines cannot be split, so one task reads each.
 _ROWS_PER_CSV_FILE = 1_000_000
 
+_MOST_ROWS_IN_A_PLAN = 10_000
+
 
 def read_table(source: Location, schema: StructType | None = None) -> DataFrame:
     if schema is None:
@@ -43,7 +45,15 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a cache the table survives lost executors, and Spark knows its true size.
     """
-    return write_table(frame, fresh_folder(frame.sparkSession, purpose))
+    return write_table(frame, intermediate_folder(frame.sparkSession, purpose))
+
+
+def materialize_summary(frame: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` for what is usually a few short rows, which then become part of the plan."""
+    head = frame.limit(_MOST_ROWS_IN_A_PLAN + 1).toArrow()
+    if head.num_rows > _MOST_ROWS_IN_A_PLAN:
+        return materialize(frame, purpose)
+    return frame.sparkSession.createDataFrame(head, frame.schema)
 
 
 def write_csv(frame: DataFrame, target: Location) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fulfil.sources import schemas
-from fulfil.sources.extracts import read_lines, read_titled_csv
+from fulfil.sources.extracts import read_titled_csv
 from fulfil.sources.files import materialize, read_table
 from fulfil.sources.storage import Location
 
@@ -22,16 +22,17 @@ class Inputs:
         raise FileNotFoundError(f"{self.folder.path} has neither {name}.parquet nor {name}.csv")
 
     def table(self, name: str) -> DataFrame:
-        """CSV is parsed once, into Parquet, as most jobs read their input several times."""
         if name not in self._opened:
             source = self.location(name)
-            schema = schemas.INPUT_TABLES[name]
-            if source.name.endswith(".csv"):
-                self._opened[name] = materialize(read_titled_csv(source, schema), name)
-            else:
-                self._opened[name] = read_table(source, schema)
+            read = read_titled_csv if source.name.endswith(".csv") else read_table
+            self._opened[name] = read(source, schemas.INPUT_TABLES[name])
         return self._opened[name]
 
+    def staged(self, name: str) -> DataFrame:
+        """The table for a job that reads it many times: CSV is parsed once, into Parquet."""
+        table = self.table(name)
+        return materialize(table, name) if self.location(name).name.endswith(".csv") else table
+
     @property
     def orders(self) -> DataFrame:
         return self.table("raw_orders")
@@ -40,12 +41,6 @@ class Inputs:
     def updates(self) -> DataFrame:
         return self.table("order_updates")
 
-    @property
-    def order_lines(self) -> DataFrame:
-        """The lines of the files in ``order_files``, or else the table that holds such lines."""
-        files = self.folder / "order_files"
-        return read_lines(files) if files.exists() else self.table("order_file_lines")
-
     @property
     def products(self) -> DataFrame:
         return self.table("dim_products")

@@ -11,7 +11,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-from fulfil.sources.storage import FreshFolder, Location, output_folder
+from fulfil.sources.storage import FreshFolder, Location, job_scope, output_folder
 
 _MARKER = "_PUBLISHED"
 
@@ -47,9 +47,13 @@ class Snapshots:
 
     @contextmanager
     def publish(self) -> Iterator[Location]:
-        """Give an empty folder, which becomes the next version if the block succeeds."""
+        """Give an empty folder, which becomes the next version if the block succeeds.
+
+        Intermediate tables made within the block go with it, so use only what it wrote afterwards.
+        """
         draft = self.root.fresh(f"v{self.next_version():09d}")
-        yield draft
+        with job_scope(self.root.spark):
+            yield draft
         (draft / _MARKER).touch()
         if self._keep:
             self._own.append(draft)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import SparkSession
 
+# A Spark local property, so that a job's threads inherit it.
+_JOB_SCRATCH = "fulfil.jobScratch"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -62,6 +68,11 @@ class Location:
         for status in reversed(system.globStatus(path) or ()):
             yield Location(self.spark, status.getPath().toString())
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def signature(self) -> str:
         """Size, file count and modification time: enough to notice that data was replaced."""
         system, path = self._resolve()
@@ -97,19 +108,26 @@ class FreshFolder(Location):
         system.delete(path, True)
 
 
+@cache
+def _folder_of_local_sessions() -> str:
+    path = tempfile.mkdtemp(prefix="fulfil-")
+    atexit.register(shutil.rmtree, path, ignore_errors=True)
+    return f"file:{path}"
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder all executors can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
-    Only a local session, whose tasks share one disk, falls back to a temporary folder.
+    Only a local session, whose tasks share one disk, falls back to a temporary folder, which goes
+    when the program ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Location(spark, configured)
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fulfil-"))
-    return Location(spark, context.getCheckpointDir())
+    return Location(spark, _folder_of_local_sessions())
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> FreshFolder:
@@ -127,6 +145,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
         folder.remove()
 
 
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that are made within the block when it ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_JOB_SCRATCH)
+    with scratch_folder(spark, "job") as scratch:
+        context.setLocalProperty(_JOB_SCRATCH, scratch.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_JOB_SCRATCH, outer)
+
+
+def intermediate_folder(spark: SparkSession, purpose: str) -> FreshFolder:
+    """A new path that lasts to the end of the enclosing ``job_scope``, or else stays."""
+    scope = spark.sparkContext.getLocalProperty(_JOB_SCRATCH)
+    return Location(spark, scope).fresh(purpose) if scope else fresh_folder(spark, purpose)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     """The folder the caller chose for a job's output, or else a fresh one."""
     return Location(spark, str(output_dir)) if output_dir else fresh_folder(spark, "output")

@@ -2,26 +2,34 @@
 
 import csv
 import json
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
+from statistics import fmean, quantiles, stdev
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from fulfil.catalog import QUERIES
 from fulfil.jobs import bi_export, cleaning, refresh, reports, star_schema
+from fulfil.jobs.query_library import QUESTIONS, numeric_cells
 from fulfil.jobs.run_log import RunLog
 from fulfil.operators import delivery, freight, revenue
 from fulfil.operators.quality import QualityError
-from fulfil.plans.loads import load_star_schema
-from fulfil.plans.preparation import clean_orders
+from fulfil.plans.loads import load_star_schema, star_query_reports
+from fulfil.plans.preparation import clean_orders, impute_missing_values, normalize_order_status
 from fulfil.plans.sales import monthly_trends
-from fulfil.sources.files import read_csv, read_table
+from fulfil.sources.files import read_csv, read_table, write_csv
 from fulfil.sources.inputs import Inputs
-from fulfil.sources.schemas import FACT_ORDERS
+from fulfil.sources.schemas import FACT_ORDERS, ORDERS
 from fulfil.sources.snapshots import Snapshots
 from fulfil.sources.storage import Location
-from tests.builders import order, product, write_inputs
-from tests.comparison import assert_same_rows, plan_of
+from tests.builders import order, product, rows_of, write_inputs
+from tests.comparison import assert_same_rows, plan_of, run_sql
+
+DERIVED = set(FACT_ORDERS.names) - set(ORDERS.names)
 
 
 def csv_rows(folder: Location) -> list[dict]:
@@ -89,6 +97,7 @@ def test_the_cleaned_table_has_every_column_and_its_findings(refreshed):
         ("logistics", delivery.delivery_performance),
         ("logistics", freight.logistics_cost_summary),
         ("forecasting", revenue.monthly_trends),
+        ("forecasting", revenue.regional_trends),
     ],
 )
 def test_reports_hold_the_figures_of_the_cleaned_orders(refreshed, stage, report):
@@ -189,7 +198,7 @@ def test_the_export_reads_back_row_for_row(refreshed, out):
     star = star_schema.open_star(current(refreshed[0], "star_schema"))
     exported = bi_export.export(star, out)
     for name, table in star.items():
-        assert_same_rows(exported[name], table)
+        assert_same_rows(exported[name].rows, table)
 
 
 def test_a_rerun_takes_the_place_of_the_earlier_report(spark, tmp_path, out):
@@ -200,11 +209,109 @@ def test_a_rerun_takes_the_place_of_the_earlier_report(spark, tmp_path, out):
 
 
 def test_verification_notices_a_moved_null_and_swapped_copies(spark):
-    def rows(*values):
-        return spark.createDataFrame(values, "a string, b string")
+    def of(*values):
+        rows = spark.createDataFrame(values, "a string, b string")
+        return rows.agg(*bi_export.fingerprint(rows)).first()
 
     x, y = ("x", None), (None, "x")
-    assert bi_export.same_rows(rows(x, y), rows(y, x))
-    assert not bi_export.same_rows(rows(x), rows(y))
-    assert not bi_export.same_rows(rows(x), rows(("x", "")))
-    assert not bi_export.same_rows(rows(x, x), rows(y, y))
+    assert of(x, y) == of(y, x)
+    assert of(x) != of(y)
+    assert of(x) != of(("x", ""))
+    assert of(x, x) != of(y, y)
+
+
+def test_an_export_that_reads_back_differently_is_refused(refreshed, out, monkeypatch):
+    monkeypatch.setattr(bi_export, "write_csv", lambda *given: write_csv(*given).replace("W1", "W"))
+    with pytest.raises(QualityError, match="does not read back"):
+        bi_export.export(star_schema.open_current(refreshed[0]), out)
+
+
+def test_each_month_of_the_fact_is_one_file(refreshed):
+    months = (current(refreshed[0], "star_schema") / "fact_orders").glob("*/order_month=*")
+    assert {len(month.glob("*.parquet")) for month in months} == {1}
+
+
+def test_the_inventory_summaries_follow_from_the_product_list(refreshed):
+    out = current(refreshed[0], "inventory")
+    products = csv_rows(out / "inventory_report")
+    classes = {row["abc_class"]: row for row in csv_rows(out / "abc_classes")}
+    assert {name: int(row["products"]) for name, row in classes.items()} == Counter(
+        row["abc_class"] for row in products
+    )
+    for name, row in classes.items():
+        earned = sum(float(p["revenue"]) for p in products if p["abc_class"] == name)
+        assert float(row["revenue"]) == pytest.approx(earned, abs=0.0051)
+
+    (share,) = csv_rows(out / "reorder_share")
+    due = sum(row["reorder_needed"] == "true" for row in products)
+    assert int(share["products_to_reorder"]) == due > 0
+    assert float(share["reorder_share"]) == due / len(products)
+
+    profile = csv_rows(out / "demand_profile")
+    assert len(profile) == 3
+    for name, *figures in map(dict.values, profile):
+        values = [float(row[name]) for row in products if row[name]]
+        spread = [min(values), *quantiles(values, method="inclusive"), max(values)]
+        expected = [len(values), fmean(values), stdev(values), *spread]
+        assert list(map(float, figures)) == pytest.approx(expected)
+
+
+def test_the_weekly_report_splits_the_cleaned_demand(refreshed):
+    out, _ = refreshed
+    demand = Counter()
+    for row in read_table(current(out, "cleaning") / "clean_orders").collect():
+        demand[str(row.order_date + timedelta(6 - row.order_date.weekday()))] += float(row.demand)
+    weeks = csv_rows(current(out, "forecasting") / "weekly_decomposition")
+    assert Counter({week["week_end"]: float(week["observed"]) for week in weeks}) == demand
+    for week in weeks:
+        parts = sum(float(week[part]) for part in ("trend", "seasonal", "residual"))
+        assert parts == pytest.approx(float(week["observed"]), abs=1e-6)
+
+
+def test_the_filled_table_is_written(spark, tmp_path, out):
+    rows = [order(demand=1), order(demand=4), order(demand=None, carrier=None, ship_date=None)]
+    impute_missing_values(spark, write_inputs(tmp_path / "in", raw_orders=rows), out.path)
+    filled = rows_of(read_table(current(out, "filled_orders")), "order_id")
+    assert filled == [*rows[:2], rows[2] | {"demand": 2.5, "carrier": "Unknown"}]
+
+
+def test_the_repaired_table_is_written(spark, tmp_path, out):
+    rows = [order(), order(delivery_date=date(2026, 1, 2), late_delivery_flag="Yes")]
+    normalize_order_status(spark, write_inputs(tmp_path / "in", raw_orders=rows), out.path)
+    underway = dict.fromkeys(["order_status", "delivery_status"], "In Transit")
+    repaired = rows[1] | underway | {"delivery_date": None, "late_delivery_flag": "No"}
+    assert rows_of(read_table(current(out, "repaired_orders")), "order_id") == [rows[0], repaired]
+
+
+def test_without_any_known_cost_the_margin_is_zero_unless_the_price_is_positive(spark, tmp_path):
+    rows = [order(selling_price=price, warehouse_cost=None) for price in (-5, 0, 5)]
+    cleaned = rows_of(clean_orders(spark, write_inputs(tmp_path, raw_orders=rows)), "order_id")
+    assert [row["profit_margin_pct"] for row in cleaned] == [0, 0, None]
+
+
+def test_the_business_questions_are_answered_from_the_stored_fact(spark, refreshed, out, tmp_path):
+    star = star_schema.open_current(refreshed[0])
+    filled_dir = Path(write_inputs(tmp_path / "filled"))
+    for name, rows in (star | {"raw_orders": star["fact_orders"].drop(*DERIVED)}).items():
+        pq.write_table(rows.toArrow(), filled_dir / f"{name}.parquet")
+
+    cells = star_query_reports(spark, "not read", out.path, model_dir=refreshed[0].path).collect()
+
+    expected = {}
+    for name, question in QUESTIONS.items():
+        answer = run_sql(QUERIES[name].sql, filled_dir)
+        written = csv_rows(current(out, "business_questions") / name)
+        assert (list(written[0]), len(written)) == (answer.column_names, answer.num_rows)
+        numbers = [f.name for f in answer.schema if f.type not in (pa.string(), pa.bool_())]
+        for row in answer.to_pylist():
+            parts = [json.dumps(row[k]) if k == "is_total" else row[k] for k in question.key]
+            expected |= {(name, "|".join(parts), n): row[n] and float(row[n]) for n in numbers}
+    found = {cell[:3]: cell.value and float(cell.value) for cell in cells}
+    assert len(cells) == len(found)
+    assert found == pytest.approx(expected, abs=5.1e-5, rel=0)
+
+
+def test_separators_inside_a_key_are_escaped(spark):
+    answer = spark.createDataFrame([("a|b", "c\\", 1)], "region string, carrier string, n int")
+    (cell,) = numeric_cells({"late_rate_by_region_carrier": answer}).collect()
+    assert cell.row_key == r"a\|b|c\\"

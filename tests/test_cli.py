@@ -6,6 +6,7 @@ import pytest
 
 from fulfil.catalog import QUERIES
 from fulfil.cli import main
+from fulfil.sources.snapshots import Snapshots
 from tests.builders import order, product, supplier, warehouse, write_inputs
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -34,11 +35,23 @@ def test_sql_runs_on_the_result_of_a_refresh(shop, out, capsys):
     statement = "SELECT min(margin_tier) FROM order_margin_tiers"
     assert main(["sql", statement, "--model", out.path]) == 0
     assert "High Margin" in capsys.readouterr().out
+    assert main(["query", "warehouse_revenue_profit", "--model", out.path]) == 0
+    assert "Northport" in capsys.readouterr().out
+    assert main(["measure", "total_revenue", "--by", "product.brand", "--model", out.path]) == 0
+    assert "Acme|      350.000" in capsys.readouterr().out
 
 
-def test_a_query_result_is_saved_on_request(shop, out):
-    assert main(["query", "carrier_cost_share", "--input", shop, "--output", out.path]) == 0
-    assert (out / "carrier_cost_share").glob("*.csv")
+def test_a_query_result_is_saved_on_request_and_replaced_by_a_rerun(shop, out):
+    for _ in range(2):
+        assert main(["query", "carrier_cost_share", "--input", shop, "--output", out.path]) == 0
+    assert Snapshots(out / "carrier_cost_share").current().glob("*.csv")
+
+
+def test_slicers_reach_the_queries_that_have_them(shop, capsys):
+    assert main(["query", "kpi_cards", "--input", shop, "--region", "South"]) == 0
+    assert "total_revenue|250.0" in capsys.readouterr().out.replace(" ", "")
+    assert main(["query", "null_audit", "--input", shop, "--region", "South"]) == 1
+    assert "takes no slicers" in capsys.readouterr().err
 
 
 def test_measures_follow_the_filter(shop, capsys):

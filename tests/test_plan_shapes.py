@@ -35,7 +35,8 @@ def test_no_nested_loops_and_no_python_outside_the_ledger(plan, name):
         "top_products_per_group",
         "secured_region_kpis",
         "orphan_keys",
-        "air_to_road_trial",
+        "costliest_routes",
+        "measures_by_attribute",
     ],
 )
 def test_reports_with_several_groupings_scan_the_orders_once(plan, name):
@@ -64,3 +65,7 @@ def test_filters_and_column_choices_reach_the_scan(plan):
 @pytest.mark.parametrize("name", ["inventory_ledger_replay", "stockout_episodes"])
 def test_without_a_hot_stock_sequences_take_one_shuffle(plan, name):
     assert plan(name).count(") Exchange") == 1
+
+
+def test_the_trial_scans_its_shipments_once(plan):
+    assert len(re.findall(r"Location:.*trial_shipments", plan("air_to_road_trial"))) == 1

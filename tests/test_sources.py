@@ -7,13 +7,17 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from fulfil.jobs.outputs import together
+from fulfil.plans.preparation import ingest_order_files
 from fulfil.sources import schemas
-from fulfil.sources.files import materialize, write_csv, write_table
+from fulfil.sources.extracts import read_lines
+from fulfil.sources.files import materialize, materialize_summary, write_csv, write_table
 from fulfil.sources.inputs import Inputs
 from fulfil.sources.snapshots import Snapshots
 from fulfil.sources.storage import Location, scratch_folder, shared_folder
-from tests.builders import AWKWARD_TEXTS, frame, supplier, update
+from tests.builders import AWKWARD_TEXTS, frame, order, supplier, update, write_inputs
 from tests.comparison import assert_same_rows
 
 
@@ -47,7 +51,7 @@ def test_csv_files_with_different_column_orders_are_refused(spark, tmp_path):
     (folder / "a.csv").write_text("User Name,Region\nsomeone,North\n")
     (folder / "b.csv").write_text("Region,User Name\nSouth,someone\n")
     with pytest.raises(Py4JJavaError, match="header"):
-        Inputs(spark, tmp_path).table("region_access")
+        Inputs(spark, tmp_path).table("region_access").collect()
 
 
 def test_lines_are_numbered_across_blocks_and_by_arrival(spark, configure, tmp_path):
@@ -58,12 +62,68 @@ def test_lines_are_numbered_across_blocks_and_by_arrival(spark, configure, tmp_p
         file = tmp_path / "order_files" / name
         file.write_text("".join(f"{name} {number}\r\n" for number in range(1, count + 1)))
         os.utime(file, (count, count))
-    lines = sorted(Inputs(spark, tmp_path).order_lines.collect())
+    lines = sorted(read_lines(Location(spark, str(tmp_path / "order_files"))).collect())
     assert [line.line_id for line in lines] == list(range(1, 308))
     assert [line.line_no for line in lines] == [*range(1, 8), *range(1, 301)]
     assert all(line.line_text == f"{line.file_name} {line.line_no}" for line in lines)
 
 
+def order_line(order_id):
+    return ",".join(map(str, order(order_id=order_id).values()))
+
+
+def test_the_table_of_lines_is_read_whatever_folders_lie_beside_it(spark, tmp_path):
+    line = {"line_id": 2, "file_name": "a.csv", "line_no": 2, "line_text": order_line("A")}
+    data_dir = write_inputs(tmp_path, order_file_lines=[line])
+    (tmp_path / "order_files").mkdir()
+    assert [row.order_id for row in ingest_order_files(spark, data_dir).collect()] == ["A"]
+    with pytest.raises(FileNotFoundError, match="no order files"):
+        ingest_order_files(spark, data_dir, files_dir=tmp_path / "order_files")
+
+
+def test_files_of_equal_name_and_time_in_subfolders_stay_apart(spark, tmp_path):
+    names = ["a 100% + plain/orders.csv", "day=1/orders.csv", "day=2/orders.csv", "orders.csv"]
+    folder = tmp_path / "second channel"
+    for number, name in enumerate(names):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(f"Order ID\n{order_line(f'O{number}')}\n")
+        os.utime(folder / name, (1000, 1000))
+    lines = sorted(read_lines(Location(spark, str(folder))).collect())
+    assert [line[1:3] for line in lines] == [(name, n) for name in names for n in (1, 2)]
+    loaded = ingest_order_files(spark, tmp_path, files_dir=folder).select("order_id", "line_id")
+    assert sorted(loaded.collect()) == [("O0", 2), ("O1", 4), ("O2", 6), ("O3", 8)]
+
+
+@pytest.mark.parametrize(("name", "is_split"), [('"a, ""b"""', True), ('"two\nlines"', False)])
+def test_a_large_csv_file_is_read_in_place_and_split_if_safe(
+    spark, configure, tmp_path, name, is_split
+):
+    configure({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0})
+    file = tmp_path / "region_access.csv"
+    file.write_text("User Name,Region\n" + f"{name},North\n" * 200)
+    access = Inputs(spark, tmp_path).table("region_access")
+    assert access.inputFiles() == [file.as_uri()]
+    assert (access.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    assert access.groupBy(*access.columns).count().drop("user_name").collect() == [("North", 200)]
+
+
+def test_a_publishing_job_takes_its_intermediate_tables_with_it(spark, out):
+    def intermediate():
+        return Location(spark, materialize(spark.range(3), "numbers").inputFiles()[0])
+
+    with Snapshots(out).publish():
+        made = [intermediate(), together(spark, {"in a thread": intermediate})["in a thread"]]
+        assert all(file.exists() for file in made)
+    assert not any(file.exists() for file in made)
+    assert intermediate().exists()
+
+
+@pytest.mark.parametrize(("rows", "is_stored"), [(0, False), (10_000, False), (10_001, True)])
+def test_a_summary_is_kept_whole_whatever_its_size(spark, rows, is_stored):
+    summary = materialize_summary(spark.range(rows), "numbers")
+    assert (summary.count(), bool(summary.inputFiles())) == (rows, is_stored)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert shared_folder(spark).contains(Location(spark, file))
