@@ -5,17 +5,16 @@ sets a watermark. Each keeps only the columns it needs as state, on disk in Rock
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from fulfil.sources.files import read_table, write_table
 from fulfil.sources.schemas import ORDER_UPDATES
-from fulfil.sources.snapshots import Snapshots
-from fulfil.sources.storage import Location, scratch_folder
+from fulfil.sources.storage import Location, job_scope
+from fulfil.streaming.layers import Appended, LayeredTables
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,9 +25,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Superseded versions stay for this many batches, so that queries which are reading them can finish.
-_VERSIONS_FOR_READERS = 20
-
 
 def read_feed(source: Location, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear in a folder, or a single file."""
@@ -42,47 +38,13 @@ def read_feed(source: Location, files_per_batch: int | None = None) -> DataFrame
     return reader.parquet(source.path)
 
 
-def without_repeats(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it; for the update output mode.
+def without_repeats(stream: DataFrame, *ids: str) -> DataFrame:
+    """The first row with each combination of ``ids``. Nothing but the ids is kept as state.
 
-    ``dropDuplicates`` on a stream shuffles all copies of a row to one task. An aggregation merges
-    them before the shuffle, and a row is new if only one batch's timestamp has been seen with it.
+    Copies are first dropped per input partition, so that no task receives all copies of a row.
     """
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
-def is_unpublished(snapshots: Snapshots, batch_id: int) -> bool:
-    """Whether a batch still needs its version. After a stop, the last batch may come again."""
-    due = snapshots.next_version()
-    if batch_id not in (due - 1, due):
-        raise ValueError(f"{snapshots.root.path} does not belong to the stream's checkpoint")
-    return batch_id == due
-
-
-class BatchLog:
-    """An append-only table with one published folder per batch."""
-
-    def __init__(self, root: Location):
-        self._batches = Snapshots(root)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        if is_unpublished(self._batches, batch_id):
-            with self._batches.publish() as folder:
-                write_table(rows, folder)
-        else:
-            # Evaluating a batch is what commits its state, so a replay must evaluate it too.
-            rows.write.save(format="noop", mode="append")
-
-    def read(self) -> DataFrame:
-        newest = read_table(self._batches.current())
-        paths = [folder.path for folder in self._batches.history()]
-        return newest.sparkSession.read.schema(newest.schema).parquet(*paths)
+    per_partition = stream.withColumn("_part", F.spark_partition_id()).dropDuplicates([*ids, "_part"])
+    return per_partition.drop("_part").dropDuplicates(list(ids))
 
 
 @contextmanager
@@ -99,62 +61,51 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 class FeedJob(ABC):
-    """A streaming job whose checkpoint and tables lie in the folder ``<out>/<name>``."""
+    """A streaming job whose checkpoint and tables lie in the folder ``<out>/<name>``.
+
+    Each batch adds what it changed to the tables, which record its number. A batch that is replayed
+    after a stop is therefore added once.
+    """
 
     name: str
+    layout: Mapping[str, Appended]
 
     def __init__(self, out: Location):
         self.folder = out / self.name
+        self.tables = LayeredTables(self.folder, self.layout)
 
     @abstractmethod
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        """The job's query and sink."""
+    def changes(self, feed: DataFrame) -> DataFrame:
+        """The streaming query, which emits what a batch touched."""
 
     @abstractmethod
+    def advance(self, changes: DataFrame, batch: int) -> None:
+        """Add to the tables, with the fact ``batch``. ``changes`` must be evaluated just once."""
+
     def result(self) -> DataFrame:
         """The job's table as it is stored now."""
+        return self.tables.read(self.name)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint; poll at ``interval``, or else stop when up to date."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(feed).trigger(**trigger)
+        writer = self.changes(feed).writeStream.outputMode("update").foreachBatch(self._publish)
+        checkpoint = (self.folder / "checkpoint").path
         with _state_on_disk(feed.sparkSession):
-            return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the stored table."""
         self.start(feed).awaitTermination()
         return self.result()
 
-
-class SnapshotJob(FeedJob):
-    """A job that turns what changed in a batch into the next version of its tables.
-
-    The version is the batch number, so a batch that is replayed after a stop is published once.
-    """
-
-    def __init__(self, out: Location):
-        super().__init__(out)
-        self.snapshots = Snapshots(self.folder / "versions", keep=_VERSIONS_FOR_READERS)
-
-    @abstractmethod
-    def changes(self, feed: DataFrame) -> DataFrame:
-        """The stateful query, which emits the keys that a batch touched."""
-
-    @abstractmethod
-    def advance(self, changes: DataFrame, previous: Location | None, draft: Location) -> None:
-        """Write the next version, which must hold a table of the job's name, into ``draft``."""
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return self.changes(feed).writeStream.outputMode("update").foreachBatch(self._publish)
-
-    def result(self) -> DataFrame:
-        return read_table(self.snapshots.current() / self.name)
-
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_folder(self.folder.spark, self.name) as scratch:
-            # The stateful query runs exactly once per batch, however often its result is used.
-            changes = write_table(batch, scratch)
-            if is_unpublished(self.snapshots, batch_id):
-                with self.snapshots.publish() as draft:
-                    self.advance(changes, self.snapshots.latest(), draft)
+    def _publish(self, changes: DataFrame, batch: int) -> None:
+        published = self.tables.fact("batch", -1)
+        if batch == published:
+            # Evaluating a batch is what commits its state, so a replay must evaluate it too.
+            changes.write.save(format="noop", mode="append")
+        elif batch == published + 1:
+            with job_scope(self.folder.spark):
+                self.advance(changes, batch)
+        else:
+            raise ValueError(f"{self.folder.path} does not belong to the stream's checkpoint")

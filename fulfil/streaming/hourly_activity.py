@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fulfil.functions.aggregates import total
 from fulfil.functions.dates import (
     MICROS_PER_SECOND,
     SECONDS_PER_HOUR,
@@ -11,16 +10,16 @@ from fulfil.functions.dates import (
     micros_between,
 )
 from fulfil.functions.orders import has_status
-from fulfil.sources.files import read_table, write_table
-from fulfil.sources.storage import Location
-from fulfil.streaming.feed import BatchLog, SnapshotJob, without_repeats
+from fulfil.sources.files import materialize
+from fulfil.streaming.feed import FeedJob, without_repeats
+from fulfil.streaming.layers import Appended, Summed
 
 OVERDUE_AFTER_HOURS = 48
 
 _HOUR = ("warehouse_id", "hour_start")
 
 
-class HourlyActivity(SnapshotJob):
+class HourlyActivity(FeedJob):
     """Counts timely updates and their orders; overdue updates are counted and stored apart.
 
     Lateness is judged by the update's own two timestamps, not by a watermark, so it does not
@@ -29,10 +28,7 @@ class HourlyActivity(SnapshotJob):
     """
 
     name = "hourly_activity"
-
-    def __init__(self, out: Location):
-        super().__init__(out)
-        self._overdue = BatchLog(self.folder / "overdue_updates")
+    layout = {name: Summed(_HOUR), "overdue_updates": Appended(("update_id",))}
 
     def changes(self, feed: DataFrame) -> DataFrame:
         limit = OVERDUE_AFTER_HOURS * SECONDS_PER_HOUR * MICROS_PER_SECOND
@@ -50,9 +46,10 @@ class HourlyActivity(SnapshotJob):
                 F.when(overdue, F.struct(*feed.columns)).alias("overdue"),
             )
         )
-        return without_repeats(announcements)
+        return without_repeats(announcements, *_HOUR, "update_id", "order_id")
 
-    def advance(self, changes: DataFrame, previous: Location | None, draft: Location) -> None:
+    def advance(self, changes: DataFrame, batch: int) -> None:
+        changes = materialize(changes, "announcements")
         counts = changes.groupBy(*_HOUR).agg(
             (F.count("update_id") - F.count("overdue")).alias("updates"),
             F.count("order_id").alias("orders"),
@@ -60,13 +57,9 @@ class HourlyActivity(SnapshotJob):
             F.count_if(has_status("Cancelled")).alias("cancellations"),
             F.count("overdue").alias("overdue_updates"),
         )
-        if previous:
-            sums = [total(column).alias(column) for column in counts.drop(*_HOUR).columns]
-            counts = counts.unionByName(read_table(previous / self.name)).groupBy(*_HOUR).agg(*sums)
-        write_table(counts, draft / self.name)
         overdue = changes.where(F.col("overdue").isNotNull()).select("overdue.*")
-        self._overdue.append(overdue, batch_id=self.snapshots.next_version())
+        self.tables.add({self.name: counts, "overdue_updates": overdue}, batch=batch)
 
     def overdue_updates(self) -> DataFrame:
         """The side output: every overdue update, whole and once."""
-        return self._overdue.read()
+        return self.tables.read("overdue_updates")

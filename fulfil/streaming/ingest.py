@@ -1,24 +1,20 @@
 """The append-only log of order updates."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from fulfil.functions import orders as order
 from fulfil.functions.numeric import rounded
-from fulfil.sources.storage import Location
-from fulfil.streaming.feed import BatchLog, FeedJob, without_repeats
+from fulfil.streaming.feed import FeedJob, without_repeats
+from fulfil.streaming.layers import Appended
 
 
 class OrderIngest(FeedJob):
     """Appends each update once, with its delivery and profit features."""
 
     name = "order_update_log"
+    layout = {name: Appended(("update_id",))}
 
-    def __init__(self, out: Location):
-        super().__init__(out)
-        self._log = BatchLog(self.folder / "batches")
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
+    def changes(self, feed: DataFrame) -> DataFrame:
         out_of_order = (order.processing_days() < 0) | (order.transit_days() < 0)
         entries = feed.select(
             "update_id",
@@ -31,8 +27,7 @@ class OrderIngest(FeedJob):
             rounded(order.profit(), 2).alias("profit"),
             (~order.holds(out_of_order)).alias("dates_valid"),
         )
-        writer = without_repeats(entries).writeStream.outputMode("update")
-        return writer.foreachBatch(self._log.append)
+        return without_repeats(entries, "update_id")
 
-    def result(self) -> DataFrame:
-        return self._log.read()
+    def advance(self, changes: DataFrame, batch: int) -> None:
+        self.tables.add({self.name: changes}, batch=batch)

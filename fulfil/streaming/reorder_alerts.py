@@ -2,21 +2,29 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from fulfil.functions.orders import is_stockout
+from fulfil.functions.orders import holds, is_stockout
 from fulfil.operators.flat_policy import planning_inputs, reorder_units
 from fulfil.operators.history import UPDATE_SEQUENCE
 from fulfil.operators.stock import ORDER_SEQUENCE, STOCK_KEY
 from fulfil.primitives.versions import newest
-from fulfil.sources.files import read_table, write_table
+from fulfil.sources.files import materialize
 from fulfil.sources.storage import Location
-from fulfil.streaming.feed import SnapshotJob
+from fulfil.streaming.feed import FeedJob
+from fulfil.streaming.layers import REMOVED, Latest
 
+_READING = (*STOCK_KEY, "update_id", "order_date", "inventory_level")
 
-class ReorderAlerts(SnapshotJob):
-    """Keeps each stock's latest reading as state, and judges anew the stocks a batch touches."""
+
+class ReorderAlerts(FeedJob):
+    """Keeps each stock's latest reading, and judges anew the stocks that a batch touches.
+
+    When the job starts with other reorder points than before, it judges all stocks anew.
+    """
 
     name = "reorder_alerts"
+    layout = {name: Latest(STOCK_KEY), "readings": Latest(STOCK_KEY)}
 
     def __init__(self, out: Location, products: DataFrame, suppliers: DataFrame):
         super().__init__(out)
@@ -29,20 +37,23 @@ class ReorderAlerts(SnapshotJob):
         readings = feed.where(F.col("inventory_level").isNotNull())
         return newest(readings.select(*STOCK_KEY, *recency, "inventory_level"), STOCK_KEY, recency)
 
-    def advance(self, changes: DataFrame, previous: Location | None, draft: Location) -> None:
-        alerts = (
-            changes.join(self.reorder_points, "product_id")
-            .where(F.col("inventory_level") < F.col("reorder_point"))
-            .select(
-                *STOCK_KEY,
-                "update_id",
-                "order_date",
-                "inventory_level",
-                "reorder_point",
-                is_stockout().alias("out_of_stock"),
-            )
+    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        hashes = F.xxhash64(*self.reorder_points.columns).cast("decimal(20,0)")
+        self._fingerprint = str(self.reorder_points.agg(F.sum(hashes)).first()[0])
+        if self.tables.fact("reorder_points", self._fingerprint) != self._fingerprint:
+            verdicts = self._verdicts(self.tables.read("readings"))
+            self.tables.add({self.name: verdicts}, reorder_points=self._fingerprint)
+        return super().start(feed, interval)
+
+    def advance(self, changes: DataFrame, batch: int) -> None:
+        readings = materialize(changes.select(*_READING), "readings")
+        additions = {"readings": readings, self.name: self._verdicts(readings)}
+        self.tables.add(additions, batch=batch, reorder_points=self._fingerprint)
+
+    def _verdicts(self, readings: DataFrame) -> DataFrame:
+        return readings.join(self.reorder_points, "product_id", "left").select(
+            *_READING,
+            "reorder_point",
+            is_stockout().alias("out_of_stock"),
+            (~holds(F.col("inventory_level") < F.col("reorder_point"))).alias(REMOVED),
         )
-        if previous:
-            standing = read_table(previous / self.name).join(changes, list(STOCK_KEY), "left_anti")
-            alerts = alerts.unionByName(standing)
-        write_table(alerts, draft / self.name)

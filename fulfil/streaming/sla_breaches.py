@@ -1,26 +1,27 @@
 """Orders that pass their SLA deadline with no delivery or cancellation reported."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulfil.functions import orders as order
 from fulfil.functions.dates import midnight_utc
-from fulfil.jobs.outputs import write_tables
 from fulfil.operators.history import UPDATE_SEQUENCE
-from fulfil.sources.files import read_table, write_table
-from fulfil.sources.storage import Location
-from fulfil.streaming.feed import SnapshotJob
+from fulfil.sources.files import materialize
+from fulfil.streaming.feed import FeedJob
+from fulfil.streaming.layers import REMOVED, Latest
 
 
-class SlaBreaches(SnapshotJob):
+class SlaBreaches(FeedJob):
     """Watches every order that the feed first shows as open.
 
-    Time is the latest ``updated_at`` seen, so a replay gives the same answer. Open orders wait in
-    a ``pending`` table that each batch holds against this clock: an order can breach without any
-    further update. A late update about an earlier closing withdraws the breach.
+    The stored table holds the orders that were not closed before their deadline, and a clock: the
+    latest ``updated_at`` seen, so that a replay gives the same answer. An order is in breach once that
+    clock has passed its deadline, which needs neither a further update nor a write. A late update
+    about an earlier closing withdraws the breach.
     """
 
     name = "sla_breaches"
+    layout = {name: Latest(("order_id",))}
 
     def changes(self, feed: DataFrame) -> DataFrame:
         closing = order.is_delivered() | order.is_cancelled()
@@ -32,17 +33,15 @@ class SlaBreaches(SnapshotJob):
             F.max("updated_at").alias("now"),
         )
 
-    def advance(self, changes: DataFrame, previous: Location | None, draft: Location) -> None:
-        times = changes.select("now")
+    def advance(self, changes: DataFrame, batch: int) -> None:
+        changes = materialize(changes, "watched-orders")
+        (clock,) = changes.agg(F.unix_micros(F.greatest(F.max("now"), self._clock()))).first()
         watched = changes.select("order_id", "first.warehouse_id", "first.deadline", "closed_at")
-        if previous:
-            times = times.union(read_table(previous / "clock"))
-            earlier = read_table(previous / self.name).union(read_table(previous / "pending"))
-            watched = watched.unionByName(earlier.join(changes, "order_id", "left_anti"))
-        clock = write_table(times.agg(F.max("now").alias("now")), draft / "clock")
-        breached = F.col("deadline") <= F.coalesce("closed_at", clock.scalar())
-        write_tables(
-            draft,
-            **{self.name: watched.where(breached)},
-            pending=watched.where(~breached & F.col("closed_at").isNull()),
-        )
+        in_time = F.isnull("deadline") | order.holds(F.col("closed_at") < F.col("deadline"))
+        self.tables.add({self.name: watched.withColumn(REMOVED, in_time)}, batch=batch, clock=clock)
+
+    def result(self) -> DataFrame:
+        return super().result().where(F.col("deadline") <= self._clock())
+
+    def _clock(self) -> Column:
+        return F.timestamp_micros(F.lit(self.tables.fact("clock")).cast("bigint"))

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fulfil.functions import orders as order
 from fulfil.functions.aggregates import total
 from fulfil.functions.numeric import rounded
-from fulfil.jobs.order_store import OrderStore
 from fulfil.operators.history import UPDATE_SEQUENCE
-from fulfil.sources.files import write_table
-from fulfil.sources.storage import Location
+from fulfil.primitives.versions import newest
+from fulfil.sources.files import materialize
 from fulfil.streaming.feed import FeedJob
+from fulfil.streaming.layers import Latest, Summed
 
 _FIGURES = (
     "orders",
@@ -26,18 +25,15 @@ _FIGURES = (
 class WarehouseKpis(FeedJob):
     """Adds each changed order's new contribution to the figures and takes back its old one.
 
-    A streaming aggregate cannot tell what a row replaced, so the contributions are kept in an
-    ``OrderStore``. A replayed batch holds nothing newer than the store and changes nothing.
+    A streaming aggregate cannot tell what a row replaced, so the contributions are kept in a table,
+    in which a batch looks up its own orders.
     """
 
     name = "warehouse_kpis"
+    layout = {name: Summed(("warehouse_id",)), "contributions": Latest(("order_id",))}
 
-    def __init__(self, out: Location):
-        super().__init__(out)
-        self.store = OrderStore(self.folder / "versions")
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        contributions = feed.select(
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return feed.select(
             "order_id",
             *UPDATE_SEQUENCE,
             "warehouse_id",
@@ -48,25 +44,21 @@ class WarehouseKpis(FeedJob):
             order.is_late().cast("int").alias("late_deliveries"),
             F.when(order.is_valid(), F.col("selling_price")).alias("revenue"),
         )
-        return contributions.writeStream.foreachBatch(self._merge)
 
-    def result(self) -> DataFrame:
-        return self.store.report(self.name)
+    def advance(self, changes: DataFrame, batch: int) -> None:
+        new = materialize(_latest(changes), "new-contributions")
+        moved = new.withColumn("sign", F.lit(1))
+        if batch:
+            old = materialize(self.tables.read("contributions", among=new), "old-contributions")
+            new = _latest(new.unionByName(old))
+            moved = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+        signed = [total(F.col(figure) * F.col("sign")).alias(figure) for figure in _FIGURES]
+        sums = moved.groupBy("warehouse_id").agg(*signed).withColumn("revenue", rounded("revenue", 2))
+        self.tables.add({"contributions": new, self.name: sums}, batch=batch)
 
-    def _merge(self, batch: DataFrame, _batch_id: int) -> None:
-        if not self.store.exists():
-            nothing = batch.drop(*UPDATE_SEQUENCE).where(F.lit(False))
-            self.store.create(nothing, **{self.name: _summed(nothing)})
-        with self.store.merging(batch, ["warehouse_id", *_FIGURES]) as merge:
-            signed = [(F.col(figure) * F.col("sign")).alias(figure) for figure in _FIGURES]
-            moved = merge.movements.select("warehouse_id", *signed)
-            write_table(_summed(self.result().unionByName(moved)), merge.draft / self.name)
+    def result(self) -> DataFrame:
+        return super().result().where(F.col("orders") > 0)
 
 
-def _summed(contributions: DataFrame) -> DataFrame:
-    return (
-        contributions.groupBy("warehouse_id")
-        .agg(*[total(figure).alias(figure) for figure in _FIGURES])
-        .where(F.col("orders") > 0)
-        .withColumn("revenue", rounded("revenue", 2))
-    )
+def _latest(contributions: DataFrame) -> DataFrame:
+    return newest(contributions, ["order_id"], UPDATE_SEQUENCE)

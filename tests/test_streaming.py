@@ -13,9 +13,11 @@ from fulfil.plans import change_feed
 from fulfil.sources.inputs import Inputs
 from fulfil.sources.schemas import ORDER_UPDATES, PRODUCTS, SUPPLIERS
 from fulfil.sources.storage import Location
+from fulfil.streaming import layers
 from fulfil.streaming.feed import read_feed
 from fulfil.streaming.hourly_activity import HourlyActivity
 from fulfil.streaming.ingest import OrderIngest
+from fulfil.streaming.layers import REMOVED, Latest, LayeredTables
 from fulfil.streaming.reorder_alerts import ReorderAlerts
 from fulfil.streaming.sla_breaches import SlaBreaches
 from fulfil.streaming.warehouse_kpis import WarehouseKpis
@@ -149,3 +151,42 @@ def test_a_silent_order_breaches_and_a_late_update_withdraws_the_breach(inbox, o
     assert breaches_after(update(2, hour=95.9)) == []
     assert breaches_after(update(3, hour=96)) == ["A"]
     assert breaches_after(update(4, hour=70, **flown)) == []
+
+
+def test_changed_master_data_rejudges_untouched_stocks(spark, inbox, out):
+    feed = inbox.deliver(update(1, hour=0, inventory_level=20))
+
+    def points_with(lead_days):
+        suppliers = frame(spark, [supplier(avg_lead_time_days=lead_days)], SUPPLIERS)
+        job = ReorderAlerts(out, frame(spark, [product()], PRODUCTS), suppliers)
+        return [row.reorder_point for row in job.catch_up(feed).collect()]
+
+    assert [points_with(days) for days in (4, 25, 4)] == [[], [30], []]
+
+
+@pytest.mark.parametrize("job_type", STATEMENTS)
+def test_a_one_row_batch_after_a_long_history_writes_a_few_rows(inbox, out, awkward_dir, job_type):
+    def change(number):
+        state = {"order_status": "In Transit", "inventory_level": 0}
+        return update(number, hour=number, warehouse_id=f"W{number}", **state)
+
+    job = job_of(job_type, out, awkward_dir)
+    assert job.catch_up(inbox.deliver(*map(change, range(3000)))).count() == 3000
+    before = set(Path(out.path).rglob("*.parquet"))
+    assert job.catch_up(inbox.deliver(change(3000))).count() == 3001
+    written = set(Path(out.path).rglob("*.parquet")) - before
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in written) <= 2
+
+
+def test_layers_are_merged_and_superseded_ones_removed(spark, out, monkeypatch):
+    monkeypatch.setattr(layers, "_VERSIONS_FOR_READERS", 1)
+    tables, expected = LayeredTables(out, {"levels": Latest(("key",))}), {}
+    for number in range(12):
+        key, removed = number % 7, number % 5 == 4
+        row = spark.sql(f"SELECT {key} AS key, {number} AS value, {removed} AS {REMOVED}")
+        tables.add({"levels": row})
+        expected = {k: value for k, value in expected.items() if k != key}
+        expected |= {} if removed else {key: number}
+    assert dict(tables.read("levels").collect()) == expected
+    assert len((out / "layers").glob("*")) <= 3
+    assert len((out / "versions").glob("*")) == 1
