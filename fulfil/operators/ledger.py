@@ -25,7 +25,8 @@ from fulfil.operators.stock import ORDER_SEQUENCE, STOCK_KEY
 from fulfil.primitives.joins import look_up
 from fulfil.primitives.slices import SLICE, Slicing
 from fulfil.session import ship_with_tasks
-from fulfil.sources.files import materialize
+from fulfil.sources.files import materialize, write_table
+from fulfil.sources.storage import scratch_folder
 
 # The safety factors tried by the search: 0 to 10 in quarters.
 CANDIDATE_FACTORS = tuple(Decimal("0.25") * step for step in range(41))
@@ -118,8 +119,9 @@ def _segments(
     segments = _with_points(steps, factors)
     openings = F.transform("points", lambda point: point + F.col("lot"))
     if slicing.cuts:
-        hot_steps = slicing.split_rows(steps)
-        segments = _with_slice_values(segments, _slice_openings(hot_steps, factors))
+        with scratch_folder(orders.sparkSession, "hot-stocks") as scratch:
+            hot_steps = write_table(slicing.split_rows(steps), scratch)
+            segments = _with_slice_values(segments, _slice_openings(hot_steps, factors))
         openings = F.transform(
             "points", lambda point: F.coalesce(F.col("carried")[point], point + F.col("lot"))
         )
@@ -178,8 +180,9 @@ def _slice_openings(steps: DataFrame, factors: Sequence[Decimal]) -> DataFrame:
         .withColumnRenamed(SLICE, "slice_no")
         .drop(*ORDER_SEQUENCE, "daily_demand_rate", "lead_days")
         .mapInArrow(summarize, span_columns)
-        .groupBy(*STOCK_KEY, "point")
-        .applyInArrow(ledger_steps.chain_slices, f"{span_columns}, opening bigint")
+        .repartition(*STOCK_KEY, "point")
+        .sortWithinPartitions(*STOCK_KEY, "point", "slice_no")
+        .mapInArrow(ledger_steps.chain_slices, f"{span_columns}, opening bigint")
         .groupBy(*STOCK_KEY, F.col("slice_no").alias(SLICE))
         .agg(F.map_from_entries(F.collect_list(F.struct("point", "opening"))).alias("carried"))
     )

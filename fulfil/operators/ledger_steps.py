@@ -17,6 +17,9 @@ from fulfil.operators.ledger_spans import Span, advance
 
 Batches = Iterator[pa.RecordBatch]
 
+# With fewer segments left than this, a NumPy step for all costs more than a plain step for each.
+_FEWEST_IN_STEP = 24
+
 
 def _numbers(batch: pa.RecordBatch, *columns: str) -> list[np.ndarray]:
     return [batch[column].to_numpy() for column in columns]
@@ -26,34 +29,58 @@ def _opens_segment(batch: pa.RecordBatch) -> np.ndarray:
     return batch["points"].value_lengths().to_numpy() > 0
 
 
-def _settings(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [batch[column].flatten().to_numpy() for column in ("points", "openings")]
+def _segments(
+    batch: pa.RecordBatch, points: np.ndarray, balances: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First rows, points and balances of the batch's segments, given those of the batch before."""
+    opens = _opens_segment(batch)
+    continued = slice(0) if opens[0] else slice(-1, None)
+
+    def stacked(before: np.ndarray, column: str) -> np.ndarray:
+        new = batch[column].flatten().to_numpy().reshape(-1, before.shape[1])
+        return np.vstack([before[continued], new])
+
+    starts = np.union1d(0, np.flatnonzero(opens))
+    return starts, stacked(points, "points"), stacked(balances, "openings")
+
+
+def _step(balance, point, lot, use, quantity):
+    """Receipt, issue and new balance of one order; alike for numbers and for arrays of them."""
+    received = lot * (balance - use < point)
+    balance = balance - use + received
+    served_in_part = (balance > 0) & (balance < quantity)
+    issued = quantity * (balance >= quantity) + balance * served_in_part
+    return received, issued, balance - issued
 
 
 def replay_orders(batches: Batches) -> Batches:
-    """Receipt, issue and stock level of every order under a single reorder point."""
-    point = balance = 0
+    """Receipt, issue and stock level of every order under a single reorder point.
+
+    A batch's segments advance together. Only the few longest finish on their own.
+    """
+    points = balances = np.empty((0, 1), np.int64)
     for batch in batches:
-        settings = zip(*(values.tolist() for values in _settings(batch)), strict=True)
-        columns = [_opens_segment(batch), *_numbers(batch, "lot", "other_use", "quantity")]
-        receipts = []
-        issues = []
-        levels = []
-        for opens, lot, use, quantity in zip(*(c.tolist() for c in columns), strict=True):
-            if opens:
-                point, balance = next(settings)
-            received = lot if balance - use < point else 0
-            balance += received - use
-            issued = quantity if quantity <= balance else max(balance, 0)
-            balance -= issued
-            receipts.append(received)
-            issues.append(issued)
-            levels.append(balance)
+        rows, points, balances = _segments(batch, points, balances)
+        point, balance = points[:, 0], balances[:, 0]
+        terms = np.stack(_numbers(batch, "lot", "other_use", "quantity"))
+        entries = np.empty_like(terms)
+        ends, running = np.append(rows[1:], len(batch)), np.arange(len(rows))
+        while len(running) >= _FEWEST_IN_STEP:
+            entries[:, rows] = _step(balance[running], point[running], *terms[:, rows])
+            balance[running] = entries[2, rows]
+            unfinished = rows + 1 < ends[running]
+            running, rows = running[unfinished], rows[unfinished] + 1
+        for segment, row in zip(running, rows, strict=True):
+            rest, own_point = slice(row, ends[segment]), int(point[segment])
+            steps = [(0, 0, int(balance[segment]))]
+            for order in terms[:, rest].T.tolist():
+                steps.append(_step(steps[-1][2], own_point, *order))
+            entries[:, rest], balance[segment] = np.transpose(steps[1:]), steps[-1][2]
         yield (
             batch.select(["order_id", "product_id", "warehouse_id"])
-            .append_column("received", pa.array(receipts, pa.int64()))
-            .append_column("issued", pa.array(issues, pa.int64()))
-            .append_column("stock_level", pa.array(np.maximum(levels, 0), pa.int64()))
+            .append_column("received", pa.array(entries[0]))
+            .append_column("issued", pa.array(entries[1]))
+            .append_column("stock_level", pa.array(np.maximum(entries[2], 0)))
         )
 
 
@@ -61,13 +88,7 @@ def total_issues(batches: Batches, width: int) -> Batches:
     """Units ordered, and units issued under each of ``width`` points, per segment and batch."""
     points = balances = np.empty((0, width), np.int64)
     for batch in batches:
-        opens = _opens_segment(batch)
-        continued = slice(0) if opens[0] else slice(-1, None)
-        new_points, openings = (values.reshape(-1, width) for values in _settings(batch))
-        points = np.vstack([points[continued], new_points])
-        balances = np.vstack([balances[continued], openings])
-        starts = np.union1d(0, np.flatnonzero(opens))
-
+        starts, points, balances = _segments(batch, points, balances)
         ordered = np.add.reduceat(batch["quantity"].to_numpy(), starts)
         issued = ordered[:, None] - _shortfalls(batch, starts, points, balances)
         per_point = pa.FixedSizeListArray.from_arrays(issued.ravel(), width)
@@ -145,19 +166,20 @@ def closing_spans(batches: Batches, schema: pa.Schema) -> Batches:
     yield finished()
 
 
-def chain_slices(spans: pa.Table) -> pa.Table:
-    """Keep the span that each slice of one stock and reorder point really opens in."""
-    spans = spans.sort_by("slice_no")
-    balance = spans["point"][0].as_py() + spans["lot"][0].as_py()
-    kept = []
-    openings = []
-    passed = None
-    for row, fields in enumerate(spans.select(["slice_no", *Span._fields]).to_pylist()):
-        slice_no = fields.pop("slice_no")
-        span = Span(**fields)
-        if slice_no != passed and span.low <= balance <= span.high:
-            kept.append(row)
-            openings.append(balance)
-            balance = span.balance(balance)
-            passed = slice_no
-    return spans.take(kept).append_column("opening", pa.array(openings, pa.int64()))
+def chain_slices(batches: Batches) -> Batches:
+    """Keep the span that each slice really opens in, with that ``opening``.
+
+    Spans stream by in the order of stock, reorder point and slice; only one balance is held.
+    """
+    chain = passed = balance = None
+    for batch in batches:
+        kept, openings = [], []
+        for row, span in enumerate(batch.to_pylist()):
+            if chain != (key := (span["product_id"], span["warehouse_id"], span["point"])):
+                chain, passed, balance = key, None, span["point"] + span["lot"]
+            if span["slice_no"] != passed and span["low"] <= balance <= span["high"]:
+                kept.append(row)
+                openings.append(balance)
+                balance, passed = span["slope"] * balance + span["shift"], span["slice_no"]
+        chosen = batch.take(pa.array(kept, pa.int64()))
+        yield chosen.append_column("opening", pa.array(openings, pa.int64()))
