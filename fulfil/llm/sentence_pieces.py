@@ -10,6 +10,7 @@ Both directions are narrow transformations: nothing is shuffled.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -183,6 +184,13 @@ def encode(docs: DataFrame, model: PieceModel, add_end: bool = True) -> DataFram
     return texts_of(docs).mapInArrow(encode_blocks, "doc_id long, ids array<int>")
 
 
+def _as_text(data: memoryview) -> str:
+    try:
+        return str(data, "utf-8")
+    except UnicodeDecodeError:
+        return str(data, "utf-8", "surrogateescape").translate(_INVALID_BYTES)
+
+
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they spell, for every row.
 
@@ -201,11 +209,11 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
         ends = offsets_of(widths[ids])
         bounds = ends[offsets_of(sizes)]
         first_ids = np.append(ids, -1)[np.searchsorted(ends, bounds[:-1], "right") - 1]
+        # The bytes of a character do not continue across a control id.
+        controls = ends[:-1][widths[ids] == 0].tolist()
         for start, stop in zip(bounds[:-1] + opens_word[first_ids], bounds[1:], strict=True):
-            try:
-                yield str(spelled[start:stop], "utf-8")
-            except UnicodeDecodeError:
-                yield str(spelled[start:stop], "utf-8", "surrogateescape").translate(_INVALID_BYTES)
+            inner = controls[bisect_right(controls, start) : bisect_left(controls, stop)]
+            yield "".join(_as_text(spelled[a:b]) for a, b in pairwise([start, *inner, stop]))
 
     def decode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
