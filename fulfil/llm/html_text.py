@@ -57,6 +57,12 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class such as "has-sidebar" or "tag-cookies" describes its element and does not name it.
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
+# Headings that open reader comments or teasers, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|kommentare|commentaires|"
+    r"comentarios|related (?:articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -70,7 +76,8 @@ class _Node:
 
     chars = own_chars = link_chars = tags = link_tags = 0
     density = density_sum = 0.0
-    furniture = unseen = in_link = is_article = holds_article = holds_title = kept = False
+    furniture = unseen = in_link = opens_parent = kept = False
+    is_article = holds_article = holds_title = False
 
     def __init__(self, tag: str, parent: _Node | None):
         self.tag, self.parent = tag, parent
@@ -96,6 +103,9 @@ class _Page(HTMLParser):
         # To a browser a marked section is a comment, whatever its keyword.
         self.feed(html.replace("<![", "<!_["))
         self.close()
+        for block, parts in self.runs:
+            if block.tag in _HEADINGS - {"h1"} and _FURNITURE_HEADING.fullmatch("".join(parts)):
+                block.parent.furniture |= block.opens_parent and block.parent.parent is not None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _FRAME:
@@ -110,6 +120,7 @@ class _Page(HTMLParser):
             self.handle_data(" ")
         node = self._describe(_Node(tag, self._open), dict(attrs))
         if not node.unseen:
+            node.opens_parent = self.nodes[-1] is node.parent
             self.nodes.append(node)
         if tag not in _VOID:
             self._open = node
@@ -211,8 +222,13 @@ def _measure(nodes: list[_Node]) -> None:
 def _select(nodes: list[_Node]) -> None:
     """Mark the nodes whose text is kept."""
     body = nodes[0]
-    declared = [node.best for node in nodes if node.is_article and node.density]
-    best = max(declared, key=lambda node: (node.density_sum, node.density), default=body.best)
+
+    def rank(article: _Node) -> tuple:
+        is_titled = article.tag == "article" and article.holds_title
+        return is_titled, article.best.density_sum, article.density
+
+    declared = [node for node in nodes if node.is_article and node.density]
+    best = max(declared, key=rank, default=body).best
     if best.article and not best.article.holds_title and body.best not in best.path():
         # An untitled article beside denser text is a teaser.
         best = body.best if best.density_sum < _MIN_SHARE_OF_BEST * body.best.density_sum else best
