@@ -1,6 +1,7 @@
 r"""Conversations as training text with a loss mask, in Spark expressions only.
 
-Adjacent turns of one role are merged into one message, in which each keeps its own ``<text>`` mark::
+Adjacent turns of one role are merged into one message, in which each keeps its own ``<text>``
+mark::
 
     <turn>user<text>Hello<text>Anyone there?</turn>
     <turn>assistant<text>Yes.</turn>

@@ -43,8 +43,8 @@ NOT_NAMES = (
 class Matching:
     """An item has leaked if ``min_coverage`` of its tokens or ``min_tokens`` of them are matched.
 
-    Items shorter than ``window`` must match whole, and those below ``min_item_tokens`` are too short
-    to prove anything.
+    Items shorter than ``window`` must match whole, and those below ``min_item_tokens`` are too
+    short to prove anything.
     """
 
     window: int = 8
@@ -164,10 +164,10 @@ def _leaks(tokens: DataFrame, rule: Matching) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Matching = Matching()) -> DataFrame:
     """``doc_id``, ``item_id``, ``matched_tokens``, ``reparameterised`` and ``coverage`` per leak.
 
-    Case and punctuation do not matter. Null and empty texts match nothing, repeated rows count once,
-    documents without an id are left out, items without one are reported with a null ``item_id``, and
-    other columns are ignored. If the benchmark is counted to be small, its windows are broadcast and
-    only matches are shuffled.
+    Case and punctuation do not matter. Null and empty texts match nothing, repeated rows count
+    once, documents without an id are left out, items without one are reported with a null
+    ``item_id``, and other columns are ignored. If the benchmark is counted to be small, its windows
+    are broadcast and only matches are shuffled.
     """
     items = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
     # A copy in lower or upper case shows no names, so every item is also indexed without them.
@@ -176,7 +176,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Matching = Matching(
         F.xxhash64("item_id", "text").alias("item"),
         F.explode(F.lit([True, False])).alias("with_names"),
     )
-    items = _with_template(items, F.col("with_names")).where(F.size("words") >= rule.min_item_tokens)
+    items = _with_template(items, F.col("with_names"))
+    items = items.where(F.size("words") >= rule.min_item_tokens)
     items = items.withColumn("width", F.least(F.size("words"), F.lit(rule.window)))
     with scratch_folder(docs.sparkSession, "decontamination") as scratch:
         items = store(items, scratch / "items")
@@ -189,7 +190,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Matching = Matching(
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, rule: Matching = Matching()
 ) -> DataFrame:
-    """Per ``doc_id``: whether it is ``contaminated``, by how many items, and the best covered one."""
+    """Per ``doc_id``: whether it is ``contaminated``, by how many items, and the clearest leak."""
     best = F.max(F.struct("coverage", "item_id", "reparameterised")).alias("best")
     leaks = find_leaks(docs, benchmark, rule).groupBy("doc_id").agg(F.count("*").alias("n"), best)
     ids = texts_of(docs).select("doc_id").dropna().distinct()

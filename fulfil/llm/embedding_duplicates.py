@@ -179,10 +179,11 @@ def embedding_components(
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` (the least id reachable by links) and ``kept``.
 
-    Two vectors are linked if their labels are equal and not null, their lengths are equal, and their
-    cosine in double precision reaches the threshold. An ``embedding`` that is null, empty or zero, or
-    has a null or non-finite component, links with nothing. There is one row per ``vec_id``: of
-    repeated rows the least counts, rows without an id are left out, and other columns are ignored.
+    Two vectors are linked if their labels are equal and not null, their lengths are equal, and
+    their cosine in double precision reaches the threshold. An ``embedding`` that is null, empty or
+    zero, or has a null or non-finite component, links with nothing. There is one row per
+    ``vec_id``: of repeated rows the least counts, rows without an id are left out, and other
+    columns are ignored.
     """
     content = F.struct("label", F.col("embedding").cast("array<double>").alias("vector"))
     vectors = (

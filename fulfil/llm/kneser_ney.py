@@ -62,7 +62,7 @@ class Tokens:
     order: int
 
     def ngrams(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per block: ``doc_id`` and n-gram at the start mark, each token and the end of each text."""
+        """Per block: ``doc_id`` and n-gram at each text's start mark, tokens and end mark."""
         vocabulary = pa.array(self.vocabulary, pa.large_string())
         for block in text_blocks(batches):
             words = split_words(block["text"], _BYTE_KINDS)
@@ -186,8 +186,8 @@ def train(
     """Estimate a model of order 2 to 4 from all of ``docs``, keeping its tables in ``folder``.
 
     The vocabulary holds the most frequent of the tokens that occur at least twice. A shard must fit
-    in a task: allow one for every 10 MB of training text. Null texts are empty, and without any text
-    all tokens are equally likely.
+    in a task: allow one for every 10 MB of training text. Null texts are empty, and without any
+    text all tokens are equally likely.
     """
     if not 2 <= order <= 63 // _BITS or vocabulary_size > MAX_VOCABULARY:
         raise ValueError(f"order must be 2 to 4, and vocabulary_size at most {MAX_VOCABULARY}")

@@ -1,12 +1,13 @@
 """A word n-gram model of a whole corpus as sharded Elias-Fano tries, and scores under it.
 
-Smoothing is interpolated absolute discounting with Kneser-Ney counts, down to an additively smoothed
-unigram model. Every word and every n-gram is kept.
-
-N-grams are sharded by the word before the predicted one, so a shard can smooth all orders and answer
-a query alone. A word too frequent for one shard is spread over several by the predicted word; those
-shards exchange the totals of the contexts that they share, so sharding never changes a score. Scoring
-sends each n-gram to its shard, where a task maps the trie, and gets back one sum per document.
+Smoothing is interpolated absolute discounting with Kneser-Ney counts, down to an additively
+smoothed unigram model. Every word and every n-gram is kept.
+
+N-grams are sharded by the word before the predicted one, so a shard can smooth all orders and
+answer a query alone. A word too frequent for one shard is spread over several by the predicted
+word; those shards exchange the totals of the contexts that they share, so sharding never changes a
+score. Scoring sends each n-gram to its shard, where a task maps the trie, and gets back one sum per
+document.
 """
 
 import json
@@ -54,8 +55,8 @@ class Settings:
 class _Outline(Settings):
     """What every task knows of the model.
 
-    Ids fall with frequency, so ``counts[i]`` is the count of all ids from ``first_ids[i]`` on. N tokens
-    have fewer than sqrt(2 N) different counts, which bounds both lists.
+    Ids fall with frequency, so ``counts[i]`` is the count of all ids from ``first_ids[i]`` on. N
+    tokens have fewer than sqrt(2 N) different counts, which bounds both lists.
     """
 
     tokens: int = 0
@@ -134,7 +135,10 @@ class _Model:
         return parcels.as_table([parcels.deal(meeting, shard, hashes, places, *sums)])
 
     def add_totals(self, shard: int, rows: pa.Table) -> pa.Table:
-        offers = [[np.full(len(parts[0]), origin), *parts] for _, origin, parts in parcels.opened(rows)]
+        offers = [
+            [np.full(len(columns[0]), origin), *columns]
+            for _, origin, columns in parcels.opened(rows)
+        ]
         origins, hashes, places, *parts = map(np.concatenate, zip(*offers))
         contexts = np.unique(hashes, return_inverse=True)[1]
         sums = [np.bincount(contexts, part).astype(np.int64)[contexts] for part in parts]
@@ -162,7 +166,9 @@ class _Model:
     def answer(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The cost of each document's n-grams, from requests that are sorted by their ``file``."""
         requests = (
-            pair for batch in batches for pair in zip(batch["file"].to_pylist(), parcels.opened(batch))
+            pair
+            for batch in batches
+            for pair in zip(batch["file"].to_pylist(), parcels.opened(batch))
         )
         for name, of_file in groupby(requests, itemgetter(0)):
             trie = ngram_shards.Trie(name and ArrayFile(self._tries, name), self._outline.order)
@@ -195,7 +201,8 @@ class _Model:
 
 def _outline(vocabulary: DataFrame, shards: int, settings: Settings) -> _Outline:
     end_id = F.max(F.when(F.col("word") == word_ids.END_OF_TEXT, F.col("id"))).alias("end_id")
-    steps = vocabulary.groupBy("n").agg(F.min("id").alias("id"), F.count("*").alias("types"), end_id)
+    first_id, types = F.min("id").alias("id"), F.count("*").alias("types")
+    steps = vocabulary.groupBy("n").agg(first_id, types, end_id)
     steps = sorted(steps.collect(), key=itemgetter("id"))
     return _Outline(
         **asdict(settings),
@@ -211,8 +218,9 @@ def _outline(vocabulary: DataFrame, shards: int, settings: Settings) -> _Outline
 def train(docs: DataFrame, folder: Location, settings: Settings = Settings()) -> DataFrame:
     """Learn from every whole ``text``, write the model into the new ``folder``, give its manifest.
 
-    Tokens are the words between ASCII white space, with A to Z lowered, and one end per text. A null
-    text is empty, and repeated rows count each time. Without rows, every text gets probability 1.
+    Tokens are the words between ASCII white space, with A to Z lowered, and one end per text. A
+    null text is empty, and repeated rows count each time. Without rows, every text gets probability
+    1.
     """
     if settings.order < 2 or not 0 < settings.discount <= 1:
         raise ValueError("order must be at least 2, and discount above 0 and at most 1")
@@ -235,9 +243,10 @@ def train(docs: DataFrame, folder: Location, settings: Settings = Settings()) ->
 def score(docs: DataFrame, folder: Location) -> DataFrame:
     """Score every row's whole ``text`` with the model in ``folder``.
 
-    Gives ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and the log10
-    probabilities ``base_score`` under the unigram model and ``score`` under the n-gram model. A null
-    text is empty, repeated rows stay repeated, a null id stays null, and other columns are ignored.
+    Gives ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and the
+    log10 probabilities ``base_score`` under the unigram model and ``score`` under the n-gram model.
+    A null text is empty, repeated rows stay repeated, a null id stays null, and other columns are
+    ignored.
     """
     spark = docs.sparkSession
     outline = _Outline(**json.loads((folder / "outline.json").read_text()))
@@ -247,7 +256,8 @@ def score(docs: DataFrame, folder: Location) -> DataFrame:
         with scratch_folder(spark, "scoring-words") as scratch:
             blocks = store(word_ids.split_into_blocks(docs, outline.vocabulary_shards), scratch)
             encoded = store(word_ids.with_word_ids(blocks, read_table(folder / "vocabulary")), kept)
-        requests = encoded.mapInArrow(model.ask, PARCELS).join(broadcast_if_few(files), "shard", "left")
+        requests = encoded.mapInArrow(model.ask, PARCELS)
+        requests = requests.join(broadcast_if_few(files), "shard", "left")
         # Any task can map any trie, so Spark may split the requests of a busy shard.
         requests = requests.hint("rebalance", "shard").sortWithinPartitions("file")
         answers = requests.mapInArrow(model.answer, PARCELS)

@@ -94,7 +94,7 @@ def _band_keys(texts: DataFrame, keep: Sequence[str], stride: int, scan: Scan) -
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     if not templates or any(template.terms not in TERMS for template in templates):
         raise ValueError(f"give at least one template, and only with the terms {TERMS}")
-    fields = [F.lit(list(values)).alias(name) for name, *values in zip(Template._fields, *templates)]
+    fields = [F.lit(values).alias(name) for name, *values in zip(Template._fields, *templates)]
     rows = spark.range(1).select(F.posexplode(F.arrays_zip(*fields)).alias("template", "row"))
     words = _words("row.text")
     checked = F.when(F.size(words) > _MIN_TEMPLATE_SHINGLES, words).otherwise(
@@ -168,7 +168,8 @@ def find_licenses(
             .groupBy("doc_id", "license", "terms")
             .agg(F.max(_containment()).alias("containment"))
         )
-        return store_result(verified.where(F.col("containment") >= scan.min_containment), "licenses")
+        contained = F.col("containment") >= scan.min_containment
+        return store_result(verified.where(contained), "licenses")
 
 
 def license_report(

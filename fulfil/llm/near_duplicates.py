@@ -163,10 +163,10 @@ def _link_representatives(
 def near_duplicate_classes(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``class_id`` (the least id linked to it, however indirectly) and ``kept``.
 
-    Two documents are linked if the probability Jaccard similarity of their weighted shingles reaches
-    the threshold. A null text is empty, and all texts without words are copies of each other. Texts
-    shorter than a shingle link only with equal ones. There is one row per ``doc_id``: repeated rows
-    count once, rows without an id are left out, and other columns are ignored.
+    Two documents are linked if the probability Jaccard similarity of their weighted shingles
+    reaches the threshold. A null text is empty, and all texts without words are copies of each
+    other. Texts shorter than a shingle link only with equal ones. There is one row per ``doc_id``:
+    repeated rows count once, rows without an id are left out, and other columns are ignored.
     """
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     with scratch_folder(docs.sparkSession, "near-duplicates") as scratch:

@@ -1,8 +1,8 @@
 """One shard of the n-gram model: smoothing its counts, writing its trie and walking it.
 
 An n-gram is a list of id columns: its context, nearest word first, and then the predicted word. For
-each context length the trie has two levels. ``contexts`` extends a shorter context one word into the
-past and holds back-off weights; ``successors`` lists the words seen after a context with their
+each context length the trie has two levels. ``contexts`` extends a shorter context one word into
+the past and holds back-off weights; ``successors`` lists the words seen after a context with their
 interpolated probabilities.
 """
 

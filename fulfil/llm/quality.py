@@ -1,8 +1,8 @@
 """A quality classifier: a text is rejected if it is far less probable than trusted text.
 
 Part of the trusted documents train a Kneser-Ney model. All the others show what perplexity good,
-unseen text has in each language, and a quantile of theirs sets that language's limit. The limit thus
-does not depend on how much junk there is, and a clean corpus loses nothing.
+unseen text has in each language, and a quantile of theirs sets that language's limit. The limit
+thus does not depend on how much junk there is, and a clean corpus loses nothing.
 """
 
 import math
@@ -34,7 +34,8 @@ class QualityRule:
     The model is fitted on a sample, drawn by text hash, of half the trusted documents or of about
     ``max_training_bytes`` if that is less. A language with fewer than ``min_trusted`` held-out
     documents gets the quantile of all languages. A document is rejected only if, as a whole, it is
-    ``min_odds`` times less probable than the limit allows, so one odd word does not sink a short one.
+    ``min_odds`` times less probable than the limit allows, so one odd word does not sink a short
+    one.
     """
 
     quantile: float = 0.9
@@ -69,9 +70,10 @@ def classify_quality(
     """``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``max_perplexity`` and ``kept``.
 
     ``trusted_ids`` lists the ``doc_id`` of documents known to be good. A null text is empty, and a
-    null ``lang`` gets the limit of all languages. If there are too few trusted documents both to train
-    and to hold out, the limit is null and everything is kept. There is one row per ``doc_id``: repeated
-    rows are pooled, rows without an id are left out, and other columns are ignored.
+    null ``lang`` gets the limit of all languages. If there are too few trusted documents both to
+    train and to hold out, the limit is null and everything is kept. There is one row per
+    ``doc_id``: repeated rows are pooled, rows without an id are left out, and other columns are
+    ignored.
     """
     with scratch_folder(docs.sparkSession, "quality") as scratch:
         facts = docs.select(
@@ -97,7 +99,8 @@ def classify_quality(
         shard_count = parts_for(rule.max_training_bytes, _TRAINING_BYTES_PER_SHARD)
         model = kneser_ney.train(training, scratch / "model", rule.order, shard_count=shard_count)
 
-        scored = store(kneser_ney.perplexities(docs, model).join(facts, "doc_id"), scratch / "scored")
+        scored = kneser_ney.perplexities(docs, model).join(facts, "doc_id")
+        scored = store(scored, scratch / "scored")
         held_out = scored.where(F.col("trusted") & ~drawn & F.lit(not training.isEmpty()))
         quantiles = store(_quantiles(held_out, rule), scratch / "quantiles")
         pooled = quantiles.where("pooled").agg(F.min("usual")).first()[0]

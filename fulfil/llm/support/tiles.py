@@ -14,9 +14,9 @@ def lay_out_tiles(
 ) -> DataFrame:
     """Copy each member into the tiles where it meets the members it must be compared with.
 
-    Two members meet, in exactly one tile, if they share their group and at least one is a ``probe``.
-    Probes and others are hashed into separate blocks of about ``block_rows``. A tile holds either
-    one block, whose rows have ``side`` 0, or two blocks with the sides 0 and 1.
+    Two members meet, in exactly one tile, if they share their group and at least one is a
+    ``probe``. Probes and others are hashed into separate blocks of about ``block_rows``. A tile
+    holds either one block, whose rows have ``side`` 0, or two blocks with the sides 0 and 1.
     """
     probe = F.col("probe")
     blocks = members.groupBy(*group).agg(

@@ -82,7 +82,8 @@ def _look_up(_: int, requests: pa.Table, vocabulary: pa.Table) -> pa.Table:
     def answer(shard: int, block: int, columns: list[np.ndarray]) -> pa.RecordBatch:
         words, codes, _ = columns
         at = np.searchsorted(known, words)
-        return parcels.parcel(block, shard, codes, np.where(known[at] == words, ids[at], UNKNOWN_ID))
+        found = np.where(known[at] == words, ids[at], UNKNOWN_ID)
+        return parcels.parcel(block, shard, codes, found)
 
     return parcels.as_table(answer(*request) for request in parcels.opened(requests))
 

@@ -1,9 +1,14 @@
 import math
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fulfil.llm.embedding_duplicates import CollisionSearch, colliding, embedding_components
+from fulfil.llm.queries import EMBEDDING_CLUSTERS_SQL, embedding_clusters
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import by_id
 from tests.llm.graphs import least_connected
 
@@ -59,3 +64,15 @@ def test_odd_vectors_link_with_nothing(spark):
 
 def test_an_empty_table(spark):
     assert embedding_components(embeddings(spark, [])).count() == 0
+
+
+def test_the_query_matches_its_sql(spark, sample_dir, tmp_path):
+    given = spark.read.parquet(f"{sample_dir}/embeddings.parquet")
+    nudged = F.transform("embedding", lambda x, place: (x + 0.066 * F.sin(place)).cast("float"))
+    near = given.withColumns({"vec_id": -1 - F.col("vec_id"), "embedding": nudged})
+    given.union(near).write.parquet(str(tmp_path / "embeddings.parquet"))
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW embeddings AS FROM '{tmp_path}/*/*.parquet'")
+        expected = pa.table(connection.sql(EMBEDDING_CLUSTERS_SQL))
+    assert set(expected["n_links"].to_pylist()) == {0, 1}
+    assert_same_rows(embedding_clusters(spark, str(tmp_path)), expected)

@@ -15,16 +15,20 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)
 CHATTER = "Readers and advertisers say this at some length, and none of it is the article. " * 6
 
 LAYOUTS = {
-    "semantic": """<header><h1>Site</h1>{links}</header><div role=dialog>{chatter}</div><main><article>
-        <header><h1>{title}</h1></header>{first}<aside>{chatter}</aside><div class=ad>Buy</div>{rest}
-        <footer>Share</footer></article><section id=comments><article><p>{chatter}<p>{chatter}
-        </article></section></main><form><label>Mail<input></label></form><footer>Imprint</footer>""",
+    "semantic": """<header><h1>Site</h1>{links}</header><div role=dialog>{chatter}</div>
+        <main><article><header><h1>{title}</h1></header>{first}<aside>{chatter}</aside>
+        <div class=ad>Buy</div>{rest}<footer>Share</footer></article>
+        <section id=comments><article><p>{chatter}<p>{chatter}</article></section></main>
+        <form><label>Mail<input></label></form><footer>Imprint</footer>""",
     "named divs": """<div id=topNav>{links}</div><div class="cookie-notice"><p>{chatter}</div>
-        <div class="layout has-sidebar"><div class=post><h1>{title}</h1><div>{first}{rest}</div></div>
-        <div class=sidebar><p>{chatter}</p>{links}</div></div><div class=comments><p>{chatter}</div>""",
+        <div class="layout has-sidebar"><div class=post><h1>{title}</h1>
+        <div>{first}{rest}</div></div>
+        <div class=sidebar><p>{chatter}</p>{links}</div></div>
+        <div class=comments><p>{chatter}</div>""",
     "nameless divs": """<div>{links}</div><div>We use cookies. <a href=/ok>Agree</a></div>
-        <div><div><h1>{title}</h1>{first}<div>{links}</div>{rest}</div><div><h3>More</h3>{links}</div>
-        </div><div>(c) 2024 <a href=/a>Terms</a> <a href=/b>Privacy</a></div>""",
+        <div><div><h1>{title}</h1>{first}<div>{links}</div>{rest}</div>
+        <div><h3>More</h3>{links}</div></div>
+        <div>(c) 2024 <a href=/a>Terms</a> <a href=/b>Privacy</a></div>""",
     "unnamed comments": """<main><article><h1>{title}</h1>{first}{rest}</article>
         <section><p>{chatter}<p>{chatter}<p>{chatter}</section></main>""",
     "headed comments": """<div><h1>{title}</h1>{first}{rest}
@@ -32,7 +36,8 @@ LAYOUTS = {
     "table": """<table><tr><td>{links}<td><h1>{title}</h1>{first}{rest}<td>{links}</table>""",
     "sections": """<div>{links}</div><div><h1>{title}</h1><section>{first}</section>
         <section>{rest}</section></div><div>{links}</div>""",
-    "form around all": """<form><nav>{links}</nav><main><h1>{title}</h1>{first}{rest}</main></form>""",
+    "form around all": """<form><nav>{links}</nav>
+        <main><h1>{title}</h1>{first}{rest}</main></form>""",
     "bare": """<title>Tab</title><nav>{links}</nav><h1>{title}</h1>{first}{rest}""",
 }
 

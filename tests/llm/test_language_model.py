@@ -89,7 +89,8 @@ def test_empty_tables_null_ids_and_repeated_rows(spark, out):
     assert language_model.train(nothing, out).count() == 0
     assert language_model.score(nothing, out).count() == 0
     scores = language_model.score(documents(spark, ["a b", "a b", None], [7, 7, None]), out)
-    assert Counter(map(tuple, scores.collect())) == {(7, 3, 0, 0, 0, 0): 2, (None, 1, 0, 0, 0, 0): 1}
+    expected = {(7, 3, 0, 0, 0, 0): 2, (None, 1, 0, 0, 0, 0): 1}
+    assert Counter(map(tuple, scores.collect())) == expected
 
 
 @settings(max_examples=60, deadline=None)

@@ -71,7 +71,8 @@ def test_classes_equal_brute_force(spark, block_rows):
     pairs = combinations(range(len(texts)), 2)
     links = [(i, j) for i, j in pairs if plain_similarity(bags[i], bags[j]) >= 0.8 - 1e-12]
 
-    found = by_id(near_duplicate_classes(documents(spark, texts), Similarity(block_rows=block_rows)))
+    rule = Similarity(block_rows=block_rows)
+    found = by_id(near_duplicate_classes(documents(spark, texts), rule))
 
     assert {key: row.class_id for key, row in found.items()} == least_connected(len(texts), links)
     assert all(row.kept == (row.class_id == key) for key, row in found.items())
