@@ -1,9 +1,9 @@
 """From raw documents to token ids: drop junk, copies and benchmark leaks, then encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``labels``
-and ``benchmark``. The filtering stages return the rows that stay, with all their columns. They treat
-a null text as empty, pass an empty table on, and drop rows without a ``doc_id``, on which no verdict
-can be recorded.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
+``labels`` and ``benchmark``. The filtering stages return the rows that stay, with all their
+columns. They treat a null text as empty, pass an empty table on, and drop rows without a
+``doc_id``, on which no verdict can be recorded.
 """
 
 from pyspark.sql import DataFrame, SparkSession
