@@ -124,7 +124,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one named query or job."""
-    query, slicers = QUERIES[options.name], Slicers(options.quarter, options.region, options.category)
+    query = QUERIES[options.name]
+    slicers = Slicers(options.quarter, options.region, options.category)
     given = {"files_dir": options.files, "slicers": slicers != EVERYTHING and slicers}
     arguments = {name: value for name, value in given.items() if value}
     if refused := [name for name in arguments if not query.accepts(name)]:

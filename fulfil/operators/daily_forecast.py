@@ -128,8 +128,8 @@ def _fits(history: DataFrame, horizon: int) -> DataFrame:
 def _with_network_factors(fits: DataFrame) -> DataFrame:
     """Add ``yearly_factor`` and ``weekday_factors``, which are 1 where nothing can be learned.
 
-    Last year's move counts as far as it stands out from drift, as the level it started from rests on
-    a full history, and as the business then was of the present size.
+    Last year's move counts as far as it stands out from drift, as the level it started from rests
+    on a full history, and as the business then was of the present size.
     """
     network = Window.partitionBy("phase")
 

@@ -163,7 +163,8 @@ def measures_by_attribute(orders: DataFrame, dimensions: Mapping[str, DataFrame]
 def _stock_cells(orders: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """A stock's current reading belongs to the cell of its last order.
 
-    ``summed_readings_value`` counts a stock once per order, to show how far a plain sum would mislead.
+    ``summed_readings_value`` counts a stock once per order, to show how far a plain sum would
+    mislead.
     """
     readings = orders.groupBy(*STOCK_KEY, *SLICERS).agg(
         F.max(F.struct(*ORDER_SEQUENCE, "inventory_level")).alias("last"),
@@ -171,6 +172,7 @@ def _stock_cells(orders: DataFrame, products: DataFrame, warehouses: DataFrame)
     )
     is_current = F.row_number().over(Window.partitionBy(*STOCK_KEY).orderBy(F.desc("last"))) == 1
     level, cost = F.col("level"), F.col("base_procurement_cost")
+    listed = warehouses.select("warehouse_id", F.lit(True).alias("listed"))
     return (
         readings.withColumn("level", F.when(is_current, F.col("last.inventory_level")))
         .join(products.select("product_id", cost), "product_id", "left")
@@ -180,7 +182,7 @@ def _stock_cells(orders: DataFrame, products: DataFrame, warehouses: DataFrame)
             total(level * cost).alias("inventory_value"),
             total(F.col("all_readings") * cost).alias("summed_readings_value"),
         )
-        .join(warehouses.select("warehouse_id", F.lit(True).alias("listed")), "warehouse_id", "left")
+        .join(listed, "warehouse_id", "left")
         .withColumn("stored_units", F.when(F.col("listed"), F.col("stored_units")))
         .drop("warehouse_id", "listed")
     )

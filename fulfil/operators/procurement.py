@@ -27,8 +27,8 @@ def purchase_lines(
 ) -> DataFrame:
     """Whole lots of every product that the network is short of, shared out by warehouse demand.
 
-    A warehouse gets what its demand adds to the rounded-down running share. The parts are thus whole,
-    less than one unit from fair, and add up to what is bought.
+    A warehouse gets what its demand adds to the rounded-down running share. The parts are thus
+    whole, less than one unit from fair, and add up to what is bought.
     """
     lot = F.greatest("eoq", F.lit(1))
     lots = floor_quotient(F.ceil("shortfall") + lot - 1, lot)
@@ -74,7 +74,7 @@ def purchase_lines(
 
 
 def purchase_orders(lines: DataFrame) -> DataFrame:
-    """One order per supplier and warehouse, whose ``priority`` is the best class among its lines."""
+    """One order per supplier and warehouse, whose ``priority`` is its lines' best class."""
     return lines.groupBy(*PURCHASE_ORDER, "lead_time_days", "quality_review").agg(
         F.min("abc_class").alias("priority"),
         row_count().alias("lines"),
@@ -86,7 +86,7 @@ def purchase_orders(lines: DataFrame) -> DataFrame:
 def delisting_candidates(
     orders: DataFrame, products: DataFrame, assumptions: OrderingAssumptions = STANDARD_ORDERING
 ) -> DataFrame:
-    """The catalogue's products that were not in class A or B in any quarter, and what they tie up."""
+    """The listed products that were class A or B in no quarter, and what they tie up."""
     quarters = (
         valid_orders(orders)
         .groupBy(year_quarter("order_date").alias("quarter"), "product_id")
@@ -108,7 +108,8 @@ def delisting_candidates(
             *[F.sum(amount).alias(amount) for amount in ("revenue", "profit")],
         )
     )
-    stock = last_known_levels(orders).groupBy("product_id").agg(total("inventory_level").alias("held"))
+    levels = last_known_levels(orders)
+    stock = levels.groupBy("product_id").agg(total("inventory_level").alias("held"))
     units = rounded(or_zero("held"), 1)
     value = rounded(units * F.col("base_procurement_cost"), 3)
     return (

@@ -61,7 +61,7 @@ def null_marks(columns: Sequence[str]) -> Column:
 def null_tallies(marks: str, columns: Sequence[str]) -> list[Column]:
     """The aggregates behind a null audit, from the column that holds ``null_marks``."""
     no_delivery = F.col("delivery_date").isNull() & _never_arrived()
-    known = [f"count_if(getbit({marks}, {n}) = 0) AS `{column}`" for n, column in enumerate(columns)]
+    known = [f"count_if(getbit({marks}, {n}) = 0) AS `{name}`" for n, name in enumerate(columns)]
     counts = row_count().alias("rows"), F.count_if(no_delivery).alias("never_arrived")
     return [*counts, *map(F.expr, known)]
 

@@ -1,15 +1,14 @@
 """Evaluation of a randomized trial that moves routes from Air to Road.
 
-Each route is compared with its own past, and the treatment routes with the control routes of the same
-wave, so neither lasting differences between routes nor changes through the year pass for an effect.
-Routes are analysed in the arm that the lot gave them, whatever mode their shipments took. Dividing by
-the shipments that the trial really moved gives the effect on those. Routes were drawn as wholes, so
-uncertainty comes from the spread between routes.
+Each route is compared with its own past, and the treatment routes with the control routes of the
+same wave, so neither lasting differences between routes nor changes through the year pass for an
+effect. Routes are analysed in the arm that the lot gave them, whatever mode their shipments took.
+Dividing by the shipments that the trial really moved gives the effect on those. Routes were drawn
+as wholes, so uncertainty comes from the spread between routes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fulfil import policy
 from fulfil.functions import orders as order
@@ -51,8 +50,8 @@ def _student_975(degrees: Column) -> Column:
 def route_changes(routes: DataFrame, shipments: DataFrame) -> DataFrame:
     """Per route and outcome: what was ``observed`` in the trial, and ``expected`` from before it.
 
-    Repeated shipments count once, and case and blanks in arms and modes are forgiven. ``expected`` is
-    null for a route without earlier shipments.
+    Repeated shipments count once, and case and blanks in arms and modes are forgiven. ``expected``
+    is null for a route without earlier shipments.
     """
     outcomes, day = _outcomes(), F.col("order_date")
     sums = []
@@ -116,10 +115,11 @@ def _wave_effects(changes: DataFrame) -> DataFrame:
 def air_to_road_trial(routes: DataFrame, shipments: DataFrame) -> DataFrame:
     """The trial's effect on each outcome of the treatment routes, per wave and overall.
 
-    ``total_effect`` is what was ``observed`` less what would have been without the trial, with a 95%
-    interval; for ``by_road`` it is the number of ``moved_shipments``. Only if shipments moved beyond
-    doubt is there an ``effect_per_moved_shipment`` and, for cost, a ``realised_saving``. Shipments of
-    routes without a past, or of waves without control routes, are ``uncompared_shipments``.
+    ``total_effect`` is what was ``observed`` less what would have been without the trial, with a
+    95% interval; for ``by_road`` it is the number of ``moved_shipments``. Only if shipments moved
+    beyond doubt is there an ``effect_per_moved_shipment`` and, for cost, a ``realised_saving``.
+    Shipments of routes without a past, or of waves without control routes, are
+    ``uncompared_shipments``.
     """
     treated, control = map(F.col, _ARMS)
     difference = treated["change"] - control["change"]

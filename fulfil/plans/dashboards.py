@@ -59,7 +59,7 @@ def _measures_sql(*names: str) -> str:
 def dashboard_slices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, slicers: Slicers = EVERYTHING
 ) -> DataFrame:
-    """Run the dashboard job on the filled orders, and show the main cards of every slicer setting."""
+    """Run the dashboard job on the filled orders, and show the cards of every slicer setting."""
     inputs = Inputs(spark, data_dir)
     with publishing(spark, output_dir, "dashboard") as folder:
         filled = impute(inputs.staged("raw_orders"))
@@ -105,7 +105,7 @@ FROM (SELECT *, (SELECT sum(capacity_units) FROM dim_warehouses w
 
 
 def measures_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main measures of the filled orders by brand, hub, supplier, customer city and the like."""
+    """The main measures of the filled orders by brand, hub, supplier, customer city and more."""
     inputs = Inputs(spark, data_dir)
     return dashboards.measures_by_attribute(impute(inputs.orders), inputs.dimensions)
 
@@ -160,8 +160,8 @@ CHART_SERIES_SQL = f"""
 SELECT axis, {sql.named("value")},
        {_measures_sql("total_orders", "total_revenue", "total_profit", "logistics_cost")},
        {_measures_sql("total_demand", "logistics_cost_per_order", "late_deliveries")},
-       {_measures_sql("on_time_rate", "avg_demand", "avg_forecast_demand", "forecast_accuracy_pct")},
-       {_measures_sql("fill_rate", "perfect_order_rate", "return_rate")}
+       {_measures_sql("on_time_rate", "avg_demand", "avg_forecast_demand")},
+       {_measures_sql("forecast_accuracy_pct", "fill_rate", "perfect_order_rate", "return_rate")}
 FROM (SELECT *, unnest(['month', 'category', 'region', 'carrier', 'transportation_mode',
                         'warehouse_id', 'supplier_id']) AS axis,
              unnest([{sql.MONTH}::VARCHAR, category, region, carrier, transportation_mode,

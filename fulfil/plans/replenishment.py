@@ -192,7 +192,8 @@ WITH sales AS (
     SELECT *, date_trunc('quarter', order_date) AS quarter FROM raw_orders WHERE {sql.VALID}
 ), leaders AS (
     SELECT product_id
-    FROM (SELECT quarter, product_id, {sql.total("selling_price")} AS earned FROM sales GROUP BY 1, 2)
+    FROM (SELECT quarter, product_id, {sql.total("selling_price")} AS earned
+          FROM sales GROUP BY 1, 2)
     QUALIFY sum(earned) OVER (PARTITION BY quarter) > 0
         AND sum(earned) OVER (PARTITION BY quarter ORDER BY earned DESC, product_id)
             <= 0.9 * sum(earned) OVER (PARTITION BY quarter)

@@ -35,7 +35,7 @@ def min_slice_rows(spark: SparkSession) -> int:
 
 
 def _even_cuts(frame: DataFrame, orders: Sequence[Sequence[str]]) -> list[list[dict[str, Any]]]:
-    """Rows at even distances in each of some sort orders, estimated from one sample of fixed size."""
+    """Rows at even distances in each of some sort orders, from one sample of fixed size."""
     settings = frame.sparkSession.conf
     rows = frame.count()
     slices = min(

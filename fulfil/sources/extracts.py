@@ -51,10 +51,10 @@ def read_titled_csv(source: Location, schema: StructType) -> DataFrame:
 def read_lines(source: Location) -> DataFrame:
     """The lines of all text files below a folder, numbered within each file and by arrival.
 
-    ``file_name`` is the path within the folder, and orders files that arrived at the same time. Names
-    that begin with a dot or an underscore mark files still being written. A folder without files is an
-    error. Tasks read files block by block, so a line's number is its place in its block plus the lines
-    of the blocks before. Only the one row per block is sorted.
+    ``file_name`` is the path within the folder, and orders files that arrived at the same time.
+    Names that begin with a dot or an underscore mark files still being written. A folder without
+    files is an error. Tasks read files block by block, so a line's number is its place in its block
+    plus the lines of the blocks before. Only the one row per block is sorted.
     """
     text = source.spark.read.text(source.path, recursiveFileLookup=True)
     if text.isEmpty():

@@ -43,8 +43,8 @@ def without_repeats(stream: DataFrame, *ids: str) -> DataFrame:
 
     Copies are first dropped per input partition, so that no task receives all copies of a row.
     """
-    per_partition = stream.withColumn("_part", F.spark_partition_id()).dropDuplicates([*ids, "_part"])
-    return per_partition.drop("_part").dropDuplicates(list(ids))
+    located = stream.withColumn("_part", F.spark_partition_id())
+    return located.dropDuplicates([*ids, "_part"]).drop("_part").dropDuplicates(list(ids))
 
 
 @contextmanager

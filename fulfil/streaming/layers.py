@@ -1,8 +1,8 @@
 """The tables of a stream, to which each batch adds only its own rows.
 
 A table is a short list of Parquet layers, which a read combines. A new layer is merged with those
-before it once they are of a similar size. A row is thus rewritten a logarithmic number of times, and
-a table of a billion rows has at most thirty layers, however many batches made it.
+before it once they are of a similar size. A row is thus rewritten a logarithmic number of times,
+and a table of a billion rows has at most thirty layers, however many batches made it.
 """
 
 import json

@@ -15,9 +15,9 @@ class SlaBreaches(FeedJob):
     """Watches every order that the feed first shows as open.
 
     The stored table holds the orders that were not closed before their deadline, and a clock: the
-    latest ``updated_at`` seen, so that a replay gives the same answer. An order is in breach once that
-    clock has passed its deadline, which needs neither a further update nor a write. A late update
-    about an earlier closing withdraws the breach.
+    latest ``updated_at`` seen, so that a replay gives the same answer. An order is in breach once
+    that clock has passed its deadline, which needs neither a further update nor a write. A late
+    update about an earlier closing withdraws the breach.
     """
 
     name = "sla_breaches"

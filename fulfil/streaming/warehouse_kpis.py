@@ -53,7 +53,8 @@ class WarehouseKpis(FeedJob):
             new = _latest(new.unionByName(old))
             moved = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
         signed = [total(F.col(figure) * F.col("sign")).alias(figure) for figure in _FIGURES]
-        sums = moved.groupBy("warehouse_id").agg(*signed).withColumn("revenue", rounded("revenue", 2))
+        sums = moved.groupBy("warehouse_id").agg(*signed)
+        sums = sums.withColumn("revenue", rounded("revenue", 2))
         self.tables.add({"contributions": new, self.name: sums}, batch=batch)
 
     def result(self) -> DataFrame:

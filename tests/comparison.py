@@ -9,16 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fulfil.sources.schemas import INPUT_TABLES
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            source = Path(data_dir) / f"{name}.parquet"
+        for source in Path(data_dir).glob("*.parquet"):
             pattern = source / "*.parquet" if source.is_dir() else source
-            connection.execute(f"CREATE VIEW {name} AS FROM '{pattern}'")
+            connection.execute(f"CREATE VIEW {source.stem} AS FROM '{pattern}'")
         return pa.table(connection.sql(statement))
 
 

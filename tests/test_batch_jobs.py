@@ -268,6 +268,19 @@ def test_the_weekly_report_splits_the_cleaned_demand(refreshed):
         assert parts == pytest.approx(float(week["observed"]), abs=1e-6)
 
 
+def test_cleaning_reads_the_raw_orders_five_times_at_most(spark, sample_dir, out):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    orders = Inputs(spark, sample_dir).orders
+    cleaning.clean_orders(orders.mapInArrow(counted, orders.schema), out)
+    assert orders.count() < rows_read.value <= 5 * orders.count()
+
+
 def test_the_filled_table_is_written(spark, tmp_path, out):
     rows = [order(demand=1), order(demand=4), order(demand=None, carrier=None, ship_date=None)]
     impute_missing_values(spark, write_inputs(tmp_path / "in", raw_orders=rows), out.path)

@@ -18,6 +18,7 @@ from tests.builders import order, product, supplier, warehouse, write_inputs
 def shop(tmp_path):
     """W1's stock falls from 80 to 30 in the second quarter; W9 is not in the master data."""
     may = {"order_date": date(2024, 5, 2), "ship_date": None, "delivery_date": None}
+    south = warehouse(warehouse_id="W2", region="South", capacity_units=300)
     return write_inputs(
         tmp_path / "in",
         raw_orders=[
@@ -27,7 +28,7 @@ def shop(tmp_path):
             order(inventory_level=7, warehouse_id="W9", product_id="P2", **may),
         ],
         dim_products=[product(), product(product_id="P2", brand="Zenith")],
-        dim_warehouses=[warehouse(), warehouse(warehouse_id="W2", region="South", capacity_units=300)],
+        dim_warehouses=[warehouse(), south],
         dim_suppliers=[supplier(), supplier(supplier_id="S2", avg_lead_time_days=8)],
     )
 
@@ -41,7 +42,7 @@ def shop(tmp_path):
         (Slicers(year_quarter=["2024-Q2"], category=["Toys"]), 0, 0, 0),
     ],
 )
-def test_slicers_filter_every_card_but_the_suppliers(spark, shop, slicers, revenue, units, utilization):
+def test_slicers_filter_all_but_supplier_cards(spark, shop, slicers, revenue, units, utilization):
     rows = kpi_cards(spark, shop, slicers).collect()
     cards = {row.measure: row.value for row in rows}
     assert len({row.page for row in rows}) == 6

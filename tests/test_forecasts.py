@@ -115,12 +115,16 @@ def test_decomposition_needs_two_years(spark):
 
 
 @pytest.mark.parametrize("rush", [None, date(2024, 12, 15), date(2024, 12, 1)], ids=str)
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
-def test_the_daily_forecast_holds_up_on_unseen_days(spark, data_root, folder, rush):
-    orders = Inputs(spark, data_root / folder).orders
+@pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
+def test_the_daily_forecast_holds_up_on_unseen_days(spark, request, folder, rush):
+    orders = Inputs(spark, request.getfixturevalue(folder)).orders
     if rush:
         moved = F.when(F.crc32("order_id") % 3 == 0, rush).otherwise(F.col("order_date"))
         orders = orders.withColumn("order_date", moved)
+    check_daily_holdout(orders)
+
+
+def check_daily_holdout(orders):
     rows = daily_demand_forecast(orders).collect()
     held_out = [row for row in rows if row.phase == "holdout"]
     first = min(row.calendar_date for row in held_out)

@@ -133,3 +133,13 @@ def test_quantiles_are_exact_for_any_distribution(spark):
             place, fraction = divmod((len(ordered) - 1) * probability, 1)
             lower, upper = ordered[int(place)], ordered[int(place) + (fraction > 0)]
             assert found[name][title] == lower + (upper - lower) * fraction
+
+
+def test_a_million_distinct_values_in_one_bin_are_ranked_in_slices(spark):
+    price = (F.lit(Decimal("10000000.00")) + F.col("id") * Decimal("0.01")).cast("decimal(14,2)")
+    prices = spark.range(1_000_000).select(price.alias("price"))
+    median = exact_quantiles(prices, ["price"], {"median": Decimal("0.5")})
+    by_value = [line for line in plan_of(median).splitlines() if "AS running_rows" in line]
+    windows = [line for line in by_value if "windowspecdefinition" in line]
+    assert windows and all(SLICE in line for line in windows)
+    assert median.first().median == Decimal("10004999.995")

@@ -5,7 +5,7 @@ from datetime import date
 
 from fulfil.plans.replenishment import delisting_candidates, purchase_order_plan
 from fulfil.sources.snapshots import Snapshots
-from tests.builders import order, product, rows_of, write_inputs
+from tests.builders import order, product, write_inputs
 from tests.test_batch_jobs import csv_rows
 
 
@@ -19,7 +19,8 @@ def test_purchases_are_shared_fairly_and_written_a_class_first(spark, sample_dir
     assert plan
     for row in plan:
         assert units[row.product_id] == row.product_units
-        assert abs(row.units - row.product_units * row.warehouse_demand / demand[row.product_id]) < 1
+        fair = row.product_units * row.warehouse_demand / demand[row.product_id]
+        assert abs(row.units - fair) < 1
 
     folder = Snapshots(out / "procurement").current()
     heads, lines = csv_rows(folder / "purchase_orders"), csv_rows(folder / "purchase_order_lines")
@@ -32,15 +33,15 @@ def test_purchases_are_shared_fairly_and_written_a_class_first(spark, sample_dir
 
 def test_one_good_quarter_keeps_a_product_listed(spark, tmp_path):
     # P2 is class C in the first quarter, and reaches exactly 90% in the second.
-    sales = [("P1", 1, 700), ("P2", 1, 250), ("P3", 1, 50), ("P1", 4, 60), ("P2", 4, 30), ("P3", 4, 10)]
+    sales = [("P1", 1, 700), ("P2", 1, 250), ("P3", 1, 50)]
+    sales += [("P1", 4, 60), ("P2", 4, 30), ("P3", 4, 10)]
     orders = [
         order(product_id=name, order_date=date(2024, month, 1), selling_price=price)
         for name, month, price in sales
     ]
     catalogue = [product(product_id=f"P{number}") for number in range(1, 5)]
     data_dir = write_inputs(tmp_path, raw_orders=orders, dim_products=catalogue)
-    found = [tuple(row.values()) for row in rows_of(delisting_candidates(spark, data_dir), "product_id")]
-    assert found == [
+    assert sorted(delisting_candidates(spark, data_dir).collect()) == [
         ("P3", "Kitchen", 2, date(2024, 4, 1), 60, -100, 50, 750, 150),
         ("P4", "Kitchen", 0, None, 0, 0, 0, 0, 0),
     ]

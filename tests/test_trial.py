@@ -13,7 +13,8 @@ NEW_YEAR = date(2025, 1, 1)
 
 
 def route(route_id, arm, start, end=None):
-    dates = {"start_date": NEW_YEAR + timedelta(start), "end_date": end and NEW_YEAR + timedelta(end)}
+    first, last = (days and NEW_YEAR + timedelta(days) for days in (start, end))
+    dates = {"start_date": first, "end_date": last}
     return {"route_id": route_id, "warehouse_id": "W1", "destination": "D", "arm": arm, **dates}
 
 
