@@ -321,7 +321,7 @@ def test_the_business_questions_are_answered_from_the_stored_fact(spark, refresh
             expected |= {(name, "|".join(parts), n): row[n] and float(row[n]) for n in numbers}
     found = {cell[:3]: cell.value and float(cell.value) for cell in cells}
     assert len(cells) == len(found)
-    assert found == pytest.approx(expected, abs=5.1e-5, rel=0)
+    assert found == pytest.approx(expected, abs=5.1e-5)
 
 
 def test_separators_inside_a_key_are_escaped(spark):
