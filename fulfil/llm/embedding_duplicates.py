@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fulfil.llm.support.components import connected_components, unite, with_root
-from fulfil.llm.support.tables import store, store_result
+from fulfil.llm.support.tables import store, store_result, with_summary
 from fulfil.llm.support.tiles import by_tile, each_tile, lay_out_tiles
 from fulfil.sources.storage import Location, scratch_folder
 
@@ -160,14 +160,14 @@ def _search(distinct: DataFrame, search: CollisionSearch, scratch: Location) ->
     spaces = distinct.groupBy("label", "dimensions").agg(
         F.min("node").alias("space"), F.count("*").alias("size")
     )
-    placed = distinct.join(spaces, ["label", "dimensions"]).mapInArrow(
+    placed = with_summary(distinct, spaces, ["label", "dimensions"], scratch).mapInArrow(
         partial(_assign_cells, search),
         "space long, node long, copies long, vector array<double>, cells array<int>",
     )
     members = store(placed, scratch / "cells").select(
         "*", F.posexplode("cells").alias("table", "cell"), F.lit(True).alias("probe")
     )
-    tiles = lay_out_tiles(members, ["space", "table", "cell"], "node", search.block_rows)
+    tiles = lay_out_tiles(members, ["space", "table", "cell"], "node", search.block_rows, scratch)
     found = by_tile(tiles, "node").mapInArrow(
         partial(_search_tiles, search), "node long, root long, links long"
     )

@@ -133,7 +133,7 @@ def _link_representatives(
     texts: DataFrame, signed: DataFrame, rule: Similarity, scratch: Location
 ) -> DataFrame:
     def search(members: DataFrame) -> DataFrame:
-        tiles = lay_out_tiles(members, ["group"], "doc_id", rule.block_rows)
+        tiles = lay_out_tiles(members, ["group"], "doc_id", rule.block_rows, scratch)
         tiles = by_tile(tiles.join(signed.select("doc_id", "sketch"), "doc_id"), "doc_id")
         needed = tiles.mapInArrow(partial(_shortlist, rule), tiles.schema)
         needed = broadcast_if_few(store(needed, scratch.fresh("needed")), _MAX_BROADCAST_SKETCHES)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fulfil.llm.support.tables import parts_for, store
+from fulfil.llm.support.tables import parts_for, store, with_summary
 from fulfil.sources.storage import Location
 
 
@@ -27,16 +27,17 @@ def _contract(links: pa.Table) -> pa.Table:
     return pa.table({"node": nodes[moved], "root": nodes[roots][moved]})
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Location) -> DataFrame:
     """Point every node's larger neighbours to its least neighbour."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    hooked = edges.join(least, "root", "left")
+    hooked = with_summary(edges, least, ["root"], scratch, "left")
     return hooked.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Location) -> DataFrame:
     """Point every node and its smaller neighbours to the least of them."""
-    hooked = edges.join(edges.groupBy("node").agg(F.min("root").alias("least")), "node")
+    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    hooked = with_summary(edges, least, ["node"], scratch)
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return hooked.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
@@ -62,7 +63,8 @@ def connected_components(
     shares = links.withColumn("share", F.pmod(F.xxhash64("a", "b"), F.lit(tasks))).groupBy("share")
     edges = store(shares.applyInArrow(_contract, "node long, root long"), scratch.fresh("stars"))
     while tasks > 1 and not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)), scratch.fresh("stars"))
+        for step in (_large_star, _small_star):
+            edges = store(step(edges, scratch), scratch.fresh("stars"))
     return edges
 
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +60,17 @@ def store_result(frame: DataFrame, purpose: str) -> DataFrame:
     return store(frame, fresh_folder(frame.sparkSession, purpose))
 
 
+def with_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], scratch: Location, how: str = "inner"
+) -> DataFrame:
+    """Join rows with an aggregate of their own groups, however large those are.
+
+    The aggregate is stored first, because Spark splits the rows of a hot key among tasks only if
+    both sides of the join come straight from a shuffle.
+    """
+    return rows.join(store(summary, scratch.fresh("summary")), list(keys), how)
+
+
 def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint at a broadcast if a count shows few rows, which must be narrow. Else Spark shuffles."""
     return F.broadcast(stored) if stored.count() <= max_rows else stored

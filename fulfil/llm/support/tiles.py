@@ -8,9 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fulfil.llm.support.tables import with_summary
+from fulfil.sources.storage import Location
+
 
 def lay_out_tiles(
-    members: DataFrame, group: Sequence[str], key: str, block_rows: int
+    members: DataFrame, group: Sequence[str], key: str, block_rows: int, scratch: Location
 ) -> DataFrame:
     """Copy each member into the tiles where it meets the members it must be compared with.
 
@@ -27,7 +30,8 @@ def lay_out_tiles(
     probes, others, draw = F.col("probe_blocks"), F.col("other_blocks"), F.xxhash64(key)
     own = F.when(probe, F.pmod(draw, probes)).otherwise(probes + F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(probe, probes + others).otherwise(probes) - 1)
-    copies = members.join(blocks.where((probes > 0) & (F.col("members") > 1)), list(group))
+    with_work = blocks.where((probes > 0) & (F.col("members") > 1))
+    copies = with_summary(members, with_work, group, scratch)
     pair = F.least(own, F.col("partner")), F.greatest(own, F.col("partner"))
     return copies.withColumn("partner", F.explode(partners)).select(
         F.concat_ws("/", *group, *pair).alias("tile"),

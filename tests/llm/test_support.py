@@ -45,10 +45,10 @@ def test_blocks_and_words_cover_all_texts(texts, max_bytes):
     assert found == [[word.decode() for word in text.encode().split()] for text in texts]
 
 
-def test_each_wanted_pair_meets_in_exactly_one_bounded_tile(spark):
+def test_each_wanted_pair_meets_in_exactly_one_bounded_tile(spark, out):
     rows = [(key % 5 == 0, key, key % 3 == 0) for key in range(150)]
     members = spark.createDataFrame(rows, "group boolean, key long, probe boolean")
-    tiles = lay_out_tiles(members, ["group"], "key", 10).orderBy("tile", "side").toArrow()
+    tiles = lay_out_tiles(members, ["group"], "key", 10, out).orderBy("tile", "side").toArrow()
     met = Counter()
     for tile, split in each_tile(tiles.to_batches(7)):
         keys = tile["key"].to_pylist()
