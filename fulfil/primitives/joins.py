@@ -6,18 +6,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fulfil.primitives.sizes import is_small
 from fulfil.primitives.slices import Slicing
 
 _SALT = "_salt"
 _COUNTS = "map<string,int>"
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
     """Join each table, by the text key it is listed under, to rows that carry an ``order_id``.
 

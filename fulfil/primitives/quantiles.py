@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fulfil.functions.aggregates import row_count
-from fulfil.primitives.joins import is_small
 from fulfil.primitives.sequences import running_totals
+from fulfil.primitives.sizes import is_small
 from fulfil.primitives.slices import min_slice_rows
 from fulfil.sources.files import materialize, materialize_summary
 
