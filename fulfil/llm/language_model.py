@@ -5,19 +5,21 @@ smoothed unigram model. Every word and every n-gram is kept.
 
 N-grams are sharded by the word before the predicted one, so a shard can smooth all orders and
 answer a query alone. A word too frequent for one shard is spread over several by the predicted
-word; those shards exchange the totals of the contexts that they share, so sharding never changes a
-score. Scoring sends each n-gram to its shard, where a task maps the trie, and gets back one sum per
-document.
+word, and a pair of two such words also by the word before it. Shards exchange the totals of the
+pairs and contexts that they share, so sharding never changes a score. Scoring sends each n-gram to
+its shard, where a task maps the trie, and gets back one sum per document.
 """
 
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ from fulfil.sources.storage import Location, scratch_folder
 
 _TEXT_BYTES_PER_TOKEN = 32
 _QUERIES_PER_WALK = 1 << 18
+_CONTEXTS, _PAIRS = 1, 2
 _MANIFEST = "shard long, file string, n_ngrams long"
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -71,12 +74,33 @@ class _Outline(Settings):
         return parts_for(self.tokens, self.tokens_per_shard)
 
 
+def _add_offers(kind: int, _: int, rows: pa.Table) -> pa.Table:
+    """Answer each offer with its place, whether it is the first for its hash, and the totals."""
+    offers = [
+        [np.full(len(columns[0]), origin), *columns]
+        for _, origin, columns in parcels.opened(rows.sort_by("origin"))
+    ]
+    origins, hashes, places, *parts = map(np.concatenate, zip(*offers))
+    _, firsts, groups = np.unique(hashes, return_index=True, return_inverse=True)
+    sums = [np.bincount(groups, part).astype(np.int64)[groups] for part in parts]
+    is_first = np.bincount(firsts, minlength=len(hashes))
+    return parcels.as_table([parcels.deal(origins, kind, places, is_first, *sums)])
+
+
+def _totals_of(answers: pa.Table, kind: int) -> np.ndarray:
+    """The columns that ``_add_offers`` sent to a shard, in the order of its offers."""
+    places, *columns = parcels.gathered(answers.filter(pc.field("origin") == kind))
+    return np.stack(columns)[:, np.argsort(places)]
+
+
 class _Model:
     """The steps of training and scoring that run in tasks."""
 
     def __init__(self, outline: _Outline, tries_uri: str):
         self._outline, self._tries = outline, tries_uri
         self._first_ids, self._counts = np.array(outline.first_ids), np.array(outline.counts)
+        known = self._first_ids[1:]
+        self._first_whole_id = known[self._pieces(known) == 1].min(initial=outline.types + 1)
 
     def _count_of(self, ids: np.ndarray) -> np.ndarray:
         return self._counts[np.searchsorted(self._first_ids, ids, "right") - 1]
@@ -89,8 +113,18 @@ class _Model:
         return 8 * self._count_of(ids) // self._outline.tokens_per_shard + 1
 
     def _shard_of(self, ngrams: Columns) -> np.ndarray:
-        piece = bucket_of(ngrams[-1], self._pieces(ngrams[0]))
-        return (bucket_of(ngrams[0], self._outline.shards) + piece) % self._outline.shards
+        nearest, *earlier, word = ngrams
+        pieces = self._pieces(nearest)
+        piece = bucket_of(word, pieces)
+        if earlier:
+            pairs = np.flatnonzero(self._all_spread([nearest, word]))
+            rarer = np.maximum(nearest[pairs], word[pairs])
+            piece[pairs] += bucket_of(earlier[0][pairs], self._pieces(rarer))
+        return (bucket_of(nearest, self._outline.shards) + piece % pieces) % self._outline.shards
+
+    def _all_spread(self, columns: Columns) -> np.ndarray:
+        """Whether each row has only words that are spread, which are those with the lowest ids."""
+        return np.maximum.reduce(columns) < self._first_whole_id
 
     def _ngrams(self, block: Block) -> Columns:
         columns = [block.ids]
@@ -99,12 +133,13 @@ class _Model:
         return [*columns[1:], block.ids]
 
     def count(self, _: int, block: Block) -> Iterator[pa.RecordBatch]:
-        """The block's n-gram counts; the origin tells whether their contexts are spread."""
+        """The block's n-gram counts. The origin tells what they share with other shards."""
         counted = ngram_shards.add_up(self._ngrams(block))
-        spread = np.count_nonzero(self._pieces(counted[0]) > 1)
-        for is_spread, part in enumerate([slice(spread, None), slice(spread)]):
-            *ngrams, counts = (column[part] for column in counted)
-            yield parcels.deal(self._shard_of(ngrams), is_spread, *ngrams, counts)
+        shares_context = self._all_spread(counted[:1]) * _CONTEXTS
+        sharing = np.where(self._all_spread([counted[0], counted[-2]]), _PAIRS, shares_context)
+        for origin in np.unique(sharing):
+            *ngrams, counts = (column[sharing == origin] for column in counted)
+            yield parcels.deal(self._shard_of(ngrams), origin, *ngrams, counts)
 
     def _merge(self, rows: pa.Table) -> list[Counts]:
         merged = []
@@ -115,46 +150,46 @@ class _Model:
         *ngrams, counts = merged[0]
         return ngram_shards.all_orders(ngrams, counts)
 
-    def _spread_contexts(self, orders: list[Counts]) -> Iterator[tuple[Counts, slice]]:
-        """Spread words are the most frequent ones, so their contexts come first."""
+    def _shared_contexts(self, orders: list[Counts]) -> Iterator[tuple[Counts, slice]]:
         for order in orders:
-            yield order, slice(np.count_nonzero(self._pieces(order.ngrams[0][order.starts]) > 1))
+            yield order, slice(np.searchsorted(order.contexts()[0], self._first_whole_id))
 
-    def offer_totals(self, shard: int, rows: pa.Table) -> pa.Table:
-        """This shard's part of the totals of spread contexts, sent to where they are added up."""
-        parts = [
-            (
-                ngram_shards.context_hashes(order.contexts())[spread],
-                order.totals[spread],
-                order.successors[spread],
-            )
-            for order, spread in self._spread_contexts(self._merge(rows))
-        ]
-        hashes, *sums = map(np.concatenate, zip(*parts))
+    def _offer(self, shard: int, hashes: np.ndarray, *parts: np.ndarray) -> pa.Table:
+        """Send this shard's parts of some totals to where ``_add_offers`` meets the others."""
         meeting, places = bucket_of(hashes, self._outline.shards), np.arange(len(hashes))
-        return parcels.as_table([parcels.deal(meeting, shard, hashes, places, *sums)])
+        return parcels.as_table([parcels.deal(meeting, shard, hashes, places, *parts)])
 
-    def add_totals(self, shard: int, rows: pa.Table) -> pa.Table:
-        offers = [
-            [np.full(len(columns[0]), origin), *columns]
-            for _, origin, columns in parcels.opened(rows)
+    def offer_pairs(self, shard: int, rows: pa.Table) -> pa.Table:
+        pairs = self._merge(rows)[0]
+        return self._offer(shard, ngram_shards.row_hashes(pairs.ngrams), pairs.counts)
+
+    def offer_contexts(self, shard: int, rows: pa.Table, totals: pa.Table) -> pa.Table:
+        orders = self._merge(rows)
+        if len(totals):
+            # A pair that several shards hold is a successor in just one of them.
+            is_first, _ = _totals_of(totals, _PAIRS)
+            elsewhere = self._all_spread(orders[0].ngrams)
+            elsewhere[elsewhere] = is_first == 0
+            orders[0].successors[:] -= np.add.reduceat(elsewhere, orders[0].starts)
+        parts = [
+            (ngram_shards.row_hashes(order.contexts()), order.totals, order.successors)
+            for order in orders
         ]
-        origins, hashes, places, *parts = map(np.concatenate, zip(*offers))
-        contexts = np.unique(hashes, return_inverse=True)[1]
-        sums = [np.bincount(contexts, part).astype(np.int64)[contexts] for part in parts]
-        return parcels.as_table([parcels.deal(origins, shard, places, *sums)])
+        return self._offer(shard, *map(np.concatenate, zip(*parts)))
 
     def build(self, shard: int, rows: pa.Table, totals: pa.Table) -> pa.Table:
         orders = self._merge(rows)
+        ngrams = sum(len(order.counts) for order in orders)
+        if (pairs := self._all_spread(orders[0].ngrams)).any():
+            is_first, orders[0].counts[pairs] = _totals_of(totals, _PAIRS)
+            ngrams -= np.count_nonzero(is_first == 0)
         if len(totals):
-            places, *sums = parcels.gathered(totals)
-            sums = np.stack(sums)[:, np.argsort(places)]
-            for order, spread in self._spread_contexts(orders):
-                order.totals[spread], order.successors[spread] = sums[:, spread]
-                sums = sums[:, spread.stop :]
+            sums = _totals_of(totals, _CONTEXTS)
+            for order, shared in self._shared_contexts(orders):
+                _, order.totals[shared], order.successors[shared] = sums[:, shared]
+                sums = sums[:, shared.stop :]
         with ArrayWriter(self._tries, f"trie-{shard:07d}") as file:
             ngram_shards.write_trie(file, orders, self._outline.discount, self._unigram)
-        ngrams = sum(len(order.counts) for order in orders)
         return pa.table({"shard": [shard], "file": [file.name], "n_ngrams": [ngrams]})
 
     def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,16 +261,20 @@ def train(docs: DataFrame, folder: Location, settings: Settings = Settings()) ->
         raise ValueError("order must be at least 2, and discount above 0 and at most 1")
     spark = docs.sparkSession
     shards = parts_for(text_bytes(docs), settings.tokens_per_shard * _TEXT_BYTES_PER_TOKEN)
-    with scratch_folder(spark, "ngram-counts") as counts_folder:
+    with scratch_folder(spark, "ngram-counts") as kept:
         with scratch_folder(spark, "training-words") as scratch:
             blocks = store(word_ids.split_into_blocks(docs, shards), scratch / "blocks")
             vocabulary = store(word_ids.build_vocabulary(blocks, scratch), folder / "vocabulary")
             outline = _outline(vocabulary, shards, settings)
             model = _Model(outline, (folder / "tries").uri)
-            counted = store(word_ids.with_word_ids(blocks, vocabulary, model.count), counts_folder)
+            counted = word_ids.with_word_ids(blocks, vocabulary, model.count)
+            counted = store(counted, kept / "counts")
         (folder / "outline.json").write_text(json.dumps(asdict(outline)))
-        offers = parcels.per_shard(counted.where("origin = 1"), model.offer_totals)
-        totals = parcels.per_shard(offers, model.add_totals)
+        offers = parcels.per_shard(counted.where(F.col("origin") == _PAIRS), model.offer_pairs)
+        pairs = store(parcels.per_shard(offers, partial(_add_offers, _PAIRS)), kept / "pairs")
+        sharing = counted.where(F.col("origin").isin(_CONTEXTS, _PAIRS))
+        offers = parcels.per_shard_pair(sharing, pairs, model.offer_contexts)
+        totals = parcels.per_shard(offers, partial(_add_offers, _CONTEXTS)).union(pairs)
         built = parcels.per_shard_pair(counted, totals, model.build, _MANIFEST)
         return store(built, folder / "manifest")
 

@@ -64,8 +64,8 @@ class Counts(NamedTuple):
         return [column[self.starts] for column in self.ngrams[:-1]]
 
 
-def context_hashes(contexts: Columns) -> np.ndarray:
-    return reduce(lambda mixed, ids: scramble(mixed ^ ids).view(np.int64), contexts, np.int64(0))
+def row_hashes(columns: Columns) -> np.ndarray:
+    return reduce(lambda mixed, ids: scramble(mixed ^ ids).view(np.int64), columns, np.int64(0))
 
 
 def all_orders(ngrams: Columns, counts: np.ndarray) -> list[Counts]:

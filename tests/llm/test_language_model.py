@@ -84,6 +84,13 @@ def test_scores_equal_a_plain_model_however_it_is_sharded(spark, out, chosen):
         assert found.score == sum(n * plain.quantised(g[:-1], g[-1]) for g, n in ngrams.items())
 
 
+def test_a_pair_that_fills_the_corpus_is_spread_over_the_shards(spark, out):
+    texts = [" ".join(f"w{number}x{place} of the" for place in range(100)) for number in range(60)]
+    manifest = language_model.train(documents(spark, texts), out, Settings(tokens_per_shard=1000))
+    sizes = [shard.n_ngrams for shard in manifest.collect()]
+    assert len(sizes) > 15 and max(sizes) < 1.3 * sum(sizes) / len(sizes)
+
+
 def test_empty_tables_null_ids_and_repeated_rows(spark, out):
     nothing = documents(spark, [])
     assert language_model.train(nothing, out).count() == 0
