@@ -8,7 +8,8 @@ before it, as one common word over and over would otherwise pass for a probable
 The model is estimated with joins of count tables and then rewritten as one weight per n-gram: what
 seeing it gains over backing off, plus the back-off weight that it has as a context. The log
 probability of a text is the plain sum of the weights of its n-grams of all orders. Scoring is thus
-a single join, sharded by the last two tokens, whose partial sums add up per document.
+a single join, sharded by the last two tokens, whose partial sums add up per document. A bit filter
+of fixed size keeps the tokens that cannot match out of the shuffle.
 """
 
 import math
@@ -19,14 +20,15 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulfil.llm.support import parcels
 from fulfil.llm.support.arrays import append_to_runs, bucket_of, owners_of, previous_in_runs
-from fulfil.llm.support.tables import parts_for, store, text_bytes, texts_of
+from fulfil.llm.support.tables import parts_for, store, text_bytes, texts_of, with_summary
 from fulfil.llm.support.words import BETWEEN_BLANKS, Words, split_words, text_blocks
-from fulfil.sources.storage import Location
+from fulfil.sources.storage import Location, scratch_folder
 
 # An n-gram is one long, with this many bits per token and the last token lowest.
 _BITS = 15
@@ -42,6 +44,7 @@ _BYTE_KINDS[[byte for byte in range(ord("!"), 128) if not chr(byte).isalnum()]]
 _UNIT = 1e6
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _TEXT_BYTES_PER_MODEL_COPY = 256 << 20
+_FILTER_BYTES = 4 << 20
 
 
 def _echoes(words: Words) -> np.ndarray:
@@ -113,7 +116,9 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _interpolate(counts: DataFrame, lower: DataFrame | None, order: int, types: int) -> DataFrame:
+def _interpolate(
+    counts: DataFrame, lower: DataFrame | None, order: int, types: int, scratch: Location
+) -> DataFrame:
     """``ngram``, its ``probability``, the ``backoff`` of its context and the ``lower`` estimate."""
     n = F.col("n")
     amounts = discounts(*counts.agg(*[F.count_if(n == k) for k in (1, 2, 3, 4)]).first())
@@ -126,7 +131,7 @@ def _interpolate(counts: DataFrame, lower: DataFrame | None, order: int, types:
     contexts = counts.groupBy("context").agg(
         F.sum(n).alias("total"), (F.sum("discount") / F.sum(n)).alias("backoff")
     )
-    rows = counts.join(contexts, "context")
+    rows = with_summary(counts, contexts, ["context"], scratch)
     if lower is None:
         rows = rows.withColumn("lower", F.lit(1 / types))
     else:
@@ -176,24 +181,12 @@ def _in_shards(weights: DataFrame, order: int, shard_count: int) -> DataFrame:
     return parcels.per_shard(weights.mapInArrow(route, parcels.PARCELS), merge)
 
 
-def train(
-    docs: DataFrame,
-    folder: Location,
-    order: int = 3,
-    vocabulary_size: int = MAX_VOCABULARY,
-    shard_count: int = 8,
-) -> KneserNey:
-    """Estimate a model of order 2 to 4 from all of ``docs``, keeping its tables in ``folder``.
-
-    The vocabulary holds the most frequent of the tokens that occur at least twice. A shard must fit
-    in a task: allow one for every 10 MB of training text. Null texts are empty, and without any
-    text all tokens are equally likely.
-    """
-    if not 2 <= order <= 63 // _BITS or vocabulary_size > MAX_VOCABULARY:
-        raise ValueError(f"order must be 2 to 4, and vocabulary_size at most {MAX_VOCABULARY}")
-    texts, total = texts_of(docs), F.sum("n").alias("n")
+def _estimate(
+    texts: DataFrame, order: int, vocabulary_size: int, scratch: Location
+) -> tuple[Tokens, DataFrame]:
+    total = F.sum("n").alias("n")
     seen = texts.mapInArrow(_token_counts, "token string, n long").groupBy("token").agg(total)
-    seen = store(seen, folder / "tokens")
+    seen = store(seen, scratch / "tokens")
     frequent = seen.where("n > 1").orderBy(F.desc("n"), "token").limit(vocabulary_size)
     tokens = Tokens(tuple(row.token for row in frequent.collect()), order)
 
@@ -203,25 +196,84 @@ def train(
             yield pa.record_batch({"ngram": distinct, "n": counts})
 
     longest = texts.mapInArrow(count_ngrams, "ngram long, n long").groupBy("ngram").agg(total)
-    counts = {order: store(longest, folder / f"counts-{order}")}
+    counts = {order: store(longest, scratch / f"counts-{order}")}
     for length in range(order - 1, 0, -1):
         # Below the top order, an n-gram counts once for each distinct token that precedes it.
         shorter = counts[length + 1].groupBy(_suffix(length).alias("ngram"))
-        counts[length] = store(shorter.agg(F.count("*").alias("n")), folder / f"counts-{length}")
+        counts[length] = store(shorter.agg(F.count("*").alias("n")), scratch / f"counts-{length}")
     types, levels = _FIRST_WORD - 1 + len(tokens.vocabulary), []
     for length in range(1, order + 1):
-        level = _interpolate(counts[length], levels[-1] if levels else None, length, types)
-        levels.append(store(level, folder / f"probabilities-{length}"))
-    weights = _weights(levels, types, seen.count() - len(tokens.vocabulary))
-    shards = store(_in_shards(weights, order, shard_count), folder / "shards")
+        level = _interpolate(counts[length], levels[-1] if levels else None, length, types, scratch)
+        levels.append(store(level, scratch / f"probabilities-{length}"))
+    return tokens, _weights(levels, types, seen.count() - len(tokens.vocabulary))
+
+
+def train(
+    docs: DataFrame,
+    folder: Location,
+    order: int = 3,
+    vocabulary_size: int = MAX_VOCABULARY,
+    shard_count: int = 8,
+) -> KneserNey:
+    """Estimate a model of order 2 to 4 from all of ``docs``, and store it in the new ``folder``.
+
+    The vocabulary holds the most frequent of the tokens that occur at least twice. A shard must fit
+    in a task: allow one for every 10 MB of training text. Null texts are empty, and without any
+    text all tokens are equally likely.
+    """
+    if not 2 <= order <= 63 // _BITS or vocabulary_size > MAX_VOCABULARY:
+        raise ValueError(f"order must be 2 to 4, and vocabulary_size at most {MAX_VOCABULARY}")
+    with scratch_folder(docs.sparkSession, "kneser-ney") as scratch:
+        tokens, weights = _estimate(texts_of(docs), order, vocabulary_size, scratch)
+        shards = store(_in_shards(weights, order, shard_count), folder)
     return KneserNey(tokens, shards, shard_count)
 
 
+def _weight_tables(shard: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The sorted n-grams and their weights, for each order."""
+    columns = parcels.gathered(shard)
+    return [(np.cumsum(gaps), weights) for gaps, weights in zip(columns[::2], columns[1::2])]
+
+
+def _bit_of(ngrams: np.ndarray, size: int) -> np.ndarray:
+    """Independent of the hash that chooses the shard."""
+    return bucket_of(~ngrams, size)
+
+
+def _filter(model: KneserNey) -> np.ndarray:
+    """Per shard, a row of bytes in which each of its n-grams of several tokens has set one bit."""
+    size = 8 * parts_for(_FILTER_BYTES, model.shard_count)
+
+    def bits_of(shard: int, rows: pa.Table) -> pa.Table:
+        bits = np.zeros(size, bool)
+        for ngrams, _ in _weight_tables(rows)[1:]:
+            bits[_bit_of(ngrams, size)] = True
+        packed = np.packbits(bits, bitorder="little")
+        return pa.table({"shard": [shard], "bits": [packed.tobytes()]})
+
+    rows = parcels.per_shard(model.shards, bits_of, "shard long, bits binary").collect()
+    return np.stack([np.frombuffer(row.bits, np.uint8) for row in sorted(rows)])
+
+
+def _telling_tokens(
+    ngrams: np.ndarray, shards: np.ndarray, bits: np.ndarray, order: int
+) -> list[np.ndarray]:
+    """A column per token, oldest first.
+
+    Tokens beyond the longest possible match become end marks, which precede nothing in the model
+    and compress well.
+    """
+    columns, may_match = [_last(ngrams, 1)], True
+    for length in range(2, order + 1):
+        place = _bit_of(_last(ngrams, length), 8 * bits.shape[1])
+        may_match = may_match & (bits[shards, place >> 3] >> (place & 7) & 1 == 1)
+        columns.append(np.where(may_match, _last(ngrams >> _BITS * (length - 1), 1), _END))
+    return columns[::-1]
+
+
 def _join_shard(requests: pa.Table, model: pa.Table) -> pa.Table:
     """The tokens and the sum of weights that each document has in this shard."""
-    columns = parcels.gathered(model)
-    tables = [(np.cumsum(gaps), weights) for gaps, weights in zip(columns[::2], columns[1::2])]
-    sums = [np.empty((3, 0), np.int64)]
+    tables, sums = _weight_tables(model), [np.empty((3, 0), np.int64)]
     for _, _, (doc_ids, *tokens) in parcels.opened(requests):
         ngrams = reduce(lambda ngram, token: ngram << _BITS | token, tokens)
         distinct, places = np.unique(ngrams, return_inverse=True)
@@ -232,7 +284,7 @@ def _join_shard(requests: pa.Table, model: pa.Table) -> pa.Table:
                 at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
                 total += np.where(known[at] == wanted, weights[at], 0)
         starts = np.flatnonzero(np.append(True, doc_ids[1:] != doc_ids[:-1]))
-        per_document = np.add.reduceat([ngrams != _START, total[places]], starts, axis=1)
+        per_document = np.add.reduceat([tokens[-1] != _START, total[places]], starts, axis=1)
         sums.append(np.vstack([doc_ids[starts], per_document]))
     return pa.table(list(np.hstack(sums)), ["doc_id", "n_tokens", "weight"])
 
@@ -244,13 +296,15 @@ def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
     shard is copied once per fixed amount of text, so frequent n-grams overload no task.
     """
     texts, tokens, shard_count = texts_of(docs).dropna(), model.tokens, model.shard_count
-    copies = parts_for(text_bytes(texts), _TEXT_BYTES_PER_MODEL_COPY)
+    copies, bits = parts_for(text_bytes(texts), _TEXT_BYTES_PER_MODEL_COPY), _filter(model)
 
     def request(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # By partition, so that a task that is run again sends its rows the same way.
+        copy = TaskContext.get().partitionId() % copies
         for doc_ids, ngrams in tokens.ngrams(batches):
-            columns = [_last(ngrams >> _BITS * back, 1) for back in reversed(range(tokens.order))]
-            copy = int(bucket_of(doc_ids[:1], copies)[0])
-            yield parcels.deal(bucket_of(_last(ngrams, 2), shard_count), copy, doc_ids, *columns)
+            shards = bucket_of(_last(ngrams, 2), shard_count)
+            columns = _telling_tokens(ngrams, shards, bits, tokens.order)
+            yield parcels.deal(shards, copy, doc_ids, *columns)
 
     copy_numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))
     requests = texts.mapInArrow(request, parcels.PARCELS).groupBy("shard", "origin")
