@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fulfil.llm.prob_minhash import probability_jaccard, shingle_bags, signatures
 from fulfil.llm.support.arrays import scramble
 from fulfil.llm.support.components import connected_components, with_root
-from fulfil.llm.support.tables import broadcast_if_few, store, store_result, texts_of
+from fulfil.llm.support.tables import broadcast_if_few, store, store_result, texts_of, with_summary
 from fulfil.llm.support.tiles import by_tile, each_tile, lay_out_tiles
 from fulfil.llm.support.words import text_blocks
 from fulfil.sources.storage import Location, scratch_folder
@@ -120,13 +120,13 @@ def _pivot_groups(signed: DataFrame, scratch: Location) -> DataFrame:
     """``pivot``, ``doc_id`` and the ``size`` of the group, for all who share a bucket."""
     entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
-    members = store(entries.join(shared, "bucket"), scratch / "buckets")
+    members = store(with_summary(entries, shared, ["bucket"], scratch), scratch / "buckets")
     reach = members.groupBy("doc_id").agg(F.sum("count").alias("reach"))
     best = F.max(F.struct("reach", "doc_id"))["doc_id"].alias("pivot")
     pivots = members.join(reach, "doc_id").groupBy("bucket").agg(best)
-    groups = members.join(pivots, "bucket").select("pivot", "doc_id").distinct()
+    groups = with_summary(members, pivots, ["bucket"], scratch).select("pivot", "doc_id").distinct()
     sizes = groups.groupBy("pivot").agg(F.count("doc_id").alias("size"))
-    return store(groups.join(sizes, "pivot"), scratch / "groups")
+    return store(with_summary(groups, sizes, ["pivot"], scratch), scratch / "groups")
 
 
 def _link_representatives(
@@ -173,7 +173,8 @@ def near_duplicate_classes(docs: DataFrame, rule: Similarity = Similarity()) ->
         schema = "doc_id long, content binary, sketch binary, buckets array<long>"
         signed = store(texts.mapInArrow(partial(_sign, rule), schema), scratch / "signed")
         firsts = signed.groupBy("content").agg(F.min("doc_id").alias("first"))
-        copies = store(signed.join(firsts, "content").drop("content"), scratch / "copies")
+        copies = with_summary(signed, firsts, ["content"], scratch).drop("content")
+        copies = store(copies, scratch / "copies")
         roots = _link_representatives(texts, copies.where("doc_id = first"), rule, scratch)
         classes = with_root(copies, roots, "first", "class_id").groupBy("doc_id")
         classes = classes.agg(F.min("class_id").alias("class_id"))
