@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fulfil.jobs.outputs import Outputs, together, write_reports, write_tables
 from fulfil.operators import order_files, outliers, quality, repairs
-from fulfil.operators.features import with_features
+from fulfil.operators.features import with_stored_features
 from fulfil.primitives.sizes import on_all_cores
 from fulfil.sources.files import write_table
 from fulfil.sources.storage import Location, scratch_folder
@@ -59,7 +59,7 @@ def clean_orders(orders: DataFrame, folder: Location, strict: bool = False) -> O
     nulls = Observation()
     flagged = outliers.flag_outliers(on_all_cores(filled), outliers.exact_fences(filled))
     counted = flagged.observe(nulls, *quality.null_tallies("_nulls", orders.columns))
-    cleaned = write_table(with_features(counted.drop("_nulls")), folder / "clean_orders")
+    cleaned = write_table(with_stored_features(counted.drop("_nulls")), folder / "clean_orders")
     tallies = dict.fromkeys(["rows", "never_arrived", *orders.columns], 0)
     if not cleaned.isEmpty():
         tallies = nulls.get

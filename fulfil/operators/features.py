@@ -54,12 +54,14 @@ def _financials() -> dict[str, Column]:
 
 
 def with_features(orders: DataFrame) -> DataFrame:
-    """The orders with all features; the SLA's verdict replaces the carrier's late flag.
+    """The orders with all features; the SLA's verdict replaces the carrier's late flag."""
+    return orders.withColumns(time_features() | value_features())
 
-    In this table the margin is 0 unless the price is positive, even where the profit is unknown.
-    """
-    margin = F.when(F.col("selling_price") > 0, order.margin_pct()).otherwise(rounded(0, 2))
-    return orders.withColumns(time_features() | value_features() | {"profit_margin_pct": margin})
+
+def with_stored_features(filled: DataFrame) -> DataFrame:
+    """The features of the cleaned table, whose margin is always 0 unless the price is positive."""
+    margin = F.when(F.col("selling_price") > 0, F.col("profit_margin_pct")).otherwise(rounded(0, 2))
+    return with_features(filled).withColumn("profit_margin_pct", margin)
 
 
 def feature_table(orders: DataFrame, features: dict[str, Column]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fulfil.jobs import bi_export, query_library, refresh, star_schema
 from fulfil.jobs.outputs import Outputs
 from fulfil.operators import enrichment
-from fulfil.operators.features import with_features
+from fulfil.operators.features import with_stored_features
 from fulfil.operators.repairs import impute
 from fulfil.plans import sql_terms as sql
 from fulfil.sources.files import write_table
@@ -39,7 +39,7 @@ FROM days
 def _load(spark: SparkSession, data_dir: str, output_dir: str | None) -> Outputs:
     inputs = Inputs(spark, data_dir)
     with publishing(spark, output_dir, "star_schema") as folder:
-        cleaned = with_features(impute(inputs.staged("raw_orders")))
+        cleaned = with_stored_features(impute(inputs.staged("raw_orders")))
         return star_schema.load(cleaned, inputs.dimensions, folder)
 
 
@@ -93,7 +93,7 @@ def export_bi_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Export fact, dimensions and calendar as verified CSV, and give their control totals."""
     inputs = Inputs(spark, data_dir)
     with publishing(spark, output_dir, "bi_model") as folder:
-        fact = enrichment.fact_orders(with_features(impute(inputs.staged("raw_orders"))))
+        fact = enrichment.fact_orders(with_stored_features(impute(inputs.staged("raw_orders"))))
         exported = bi_export.export({"fact_orders": fact, **inputs.dimensions}, folder)
     return bi_export.export_summary(spark, exported)
 
