@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,11 +65,13 @@ _FURNITURE_HEADING = re.compile(
     re.IGNORECASE,
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_NUMBER = re.compile(r"&#([0-9]{10,})")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # A second part of the content needs this share of the largest density sum.
 _MIN_SHARE_OF_BEST = 0.3
 _LINK_LIST_SHARE = 0.7
+_LINKS_OF_A_MENU = 5
 
 
 class _Node:
@@ -92,6 +95,15 @@ class _Node:
             node = node.parent
 
 
+def _defused(html: str) -> str:
+    """Rewrite, as a browser would read it, what makes the parser fail or take quadratic time.
+
+    Those are marked sections, overlong character numbers, and tags or comments that never end.
+    """
+    html = _LONG_NUMBER.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html)
+    return html.replace("<![", "<!_[") + "<!-- -->"
+
+
 class _Page(HTMLParser):
     """The nodes in page order, and the runs of text between block boundaries with their block."""
 
@@ -100,8 +112,7 @@ class _Page(HTMLParser):
         self.nodes = [_Node("body", None)]
         self.runs: list[tuple[_Node, list[str]]] = []
         self._open, self._open_tags, self._in_run = self.nodes[0], Counter(), False
-        # To a browser a marked section is a comment, whatever its keyword.
-        self.feed(html.replace("<![", "<!_["))
+        self.feed(_defused(html))
         self.close()
         for block, parts in self.runs:
             if block.tag in _HEADINGS - {"h1"} and _FURNITURE_HEADING.fullmatch("".join(parts)):
@@ -244,7 +255,8 @@ def _select(nodes: list[_Node]) -> None:
                     node.best.kept = True
         # The title and a short lead or section belong to the text that they enclose.
         titled = next((node for node in best.path() if node.holds_title), body)
-        (best if titled is body else titled).kept = True
+        is_whole_page = titled is body or titled.link_tags - best.link_tags >= _LINKS_OF_A_MENU
+        (best if is_whole_page else titled).kept = True
     for node in nodes[1:]:
         is_link_list = (
             node.link_tags > 1
@@ -259,8 +271,12 @@ def main_text(html: str) -> str:
     page = _Page(html)
     _measure(page.nodes)
     _select(page.nodes)
-    blocks = (" ".join("".join(parts).split()) for block, parts in page.runs if block.kept)
-    return "\n\n".join(filter(None, blocks))
+    texts = ((block, " ".join("".join(parts).split())) for block, parts in page.runs)
+    texts = [(block, text) for block, text in texts if text]
+    for (block, _), (following, _) in pairwise(texts):
+        is_title = block.tag == "h1" != following.tag and not block.furniture
+        block.kept |= is_title and following.kept
+    return "\n\n".join(text for block, text in texts if block.kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -33,6 +33,9 @@ LAYOUTS = {
         <section><p>{chatter}<p>{chatter}<p>{chatter}</section></main>""",
     "headed comments": """<div><h1>{title}</h1>{first}{rest}
         <div><h2>3 Comments</h2><p>{chatter}<p>{chatter}<p>{chatter}</div></div>""",
+    "site name as h1": """<div><div><h1>Site</h1>{links}</div>
+        <div><h2>{title}</h2>{first}{rest}</div><div>All about us.</div></div>""",
+    "title before": """<nav>{links}</nav><h1>{title}</h1><article>{first}{rest}</article>""",
     "table": """<table><tr><td>{links}<td><h1>{title}</h1>{first}{rest}<td>{links}</table>""",
     "sections": """<div>{links}</div><div><h1>{title}</h1><section>{first}</section>
         <section>{rest}</section></div><div>{links}</div>""",
@@ -62,8 +65,10 @@ def test_the_article_and_nothing_else_is_kept(layout, lengths):
         ("</div></b>just text <![if x]>", "just text"),
         ("<nav>only furniture</nav>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;" + "<a " * 30_000, "\ufffdA"),
+        ("a <" + "<!-- b>" * 30_000, "a <"),
     ],
-    ids=["inline", "unseen", "loose text", "broken", "no content", "deep"],
+    ids=["inline", "unseen", "loose text", "broken", "no content", "deep", "tags", "comments"],
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page) == text
