@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from itertools import pairwise
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -80,7 +81,7 @@ class _Node:
     chars = own_chars = link_chars = tags = link_tags = 0
     density = density_sum = 0.0
     furniture = unseen = in_link = opens_parent = kept = False
-    is_article = holds_article = holds_title = False
+    is_article = holds_main = holds_title = False
 
     def __init__(self, tag: str, parent: _Node | None):
         self.tag, self.parent = tag, parent
@@ -200,12 +201,13 @@ def _measure(nodes: list[_Node]) -> None:
         parent.chars += node.chars
         parent.tags += node.tags + 1
         parent.link_tags += node.link_tags + (node.tag == "a")
-        parent.holds_article |= node.holds_article or node.tag == "main"
+        parent.holds_main |= node.holds_main or node.tag == "main"
         parent.holds_title |= node.holds_title or node.tag == "h1"
     for node in inner:
         # A form around the whole page is no furniture, nor is the header of the article itself.
-        wraps_page = node.holds_article or (node.holds_title and 2 * node.chars > body.chars)
-        if wraps_page or (node.holds_title and node.article):
+        wraps_page = node.holds_main or (node.holds_title and 2 * node.chars > body.chars)
+        in_content = node.article or (node.parent is not body and not node.link_tags)
+        if wraps_page or (node.holds_title and in_content):
             node.furniture = False
         node.furniture |= node.parent.furniture
     for node in reversed(inner):
@@ -230,33 +232,32 @@ def _measure(nodes: list[_Node]) -> None:
                 node.parent.best = node.best
 
 
-def _select(nodes: list[_Node]) -> None:
-    """Mark the nodes whose text is kept."""
-    body = nodes[0]
+def _densest(nodes: list[_Node]) -> _Node:
+    """The node with the largest density sum, unless that lies beside an article with a title."""
+    best = nodes[0].best
+    titled = [node for node in nodes if node.tag == "article" and node.holds_title and node.density]
+    if titled and set(best.path()).isdisjoint(titled):
+        return max((article.best for article in titled), key=attrgetter("density_sum"))
+    return best
+
 
-    def rank(article: _Node) -> tuple:
-        is_titled = article.tag == "article" and article.holds_title
-        return is_titled, article.best.density_sum, article.density
+def _with_title(best: _Node) -> _Node:
+    """The node around ``best`` that adds the title and short sections, but no menu."""
+    around = best.article or next((node for node in best.path() if node.holds_title), best)
+    is_whole_page = not around.parent or around.link_tags - best.link_tags >= _LINKS_OF_A_MENU
+    return best if is_whole_page and not around.is_article else around
 
-    declared = [node for node in nodes if node.is_article and node.density]
-    best = max(declared, key=rank, default=body).best
-    if best.article and not best.article.holds_title and body.best not in best.path():
-        # An untitled article beside denser text is a teaser.
-        best = body.best if best.density_sum < _MIN_SHARE_OF_BEST * body.best.density_sum else best
+
+def _select(nodes: list[_Node]) -> None:
+    """Mark the nodes whose text is kept."""
+    best = _densest(nodes)
     threshold = min(node.density for node in best.path())
-    if best.article:
-        best.article.kept = True
-    else:
-        reached = {None}
-        for node in nodes:
-            if node.parent in reached and node.density >= threshold:
-                reached.add(node)
-                if node.best.density_sum > _MIN_SHARE_OF_BEST * best.density_sum:
-                    node.best.kept = True
-        # The title and a short lead or section belong to the text that they enclose.
-        titled = next((node for node in best.path() if node.holds_title), body)
-        is_whole_page = titled is body or titled.link_tags - best.link_tags >= _LINKS_OF_A_MENU
-        (best if is_whole_page else titled).kept = True
+    reached = {best.article or nodes[0]}
+    for node in nodes:
+        if node in reached or (node.parent in reached and node.density >= threshold):
+            reached.add(node)
+            node.best.kept |= node.best.density_sum > _MIN_SHARE_OF_BEST * best.density_sum
+    _with_title(best).kept = True
     for node in nodes[1:]:
         is_link_list = (
             node.link_tags > 1

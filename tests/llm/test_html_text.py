@@ -21,7 +21,7 @@ LAYOUTS = {
         <section id=comments><article><p>{chatter}<p>{chatter}</article></section></main>
         <form><label>Mail<input></label></form><footer>Imprint</footer>""",
     "named divs": """<div id=topNav>{links}</div><div class="cookie-notice"><p>{chatter}</div>
-        <div class="layout has-sidebar"><div class=post><h1>{title}</h1>
+        <div class="layout has-sidebar"><div class=post><header><h1>{title}</h1></header>
         <div>{first}{rest}</div></div>
         <div class=sidebar><p>{chatter}</p>{links}</div></div>
         <div class=comments><p>{chatter}</div>""",
@@ -79,13 +79,14 @@ def test_links_and_tags_lower_the_density():
     assert plain > composite_density(400, 16, 0, 0, 0.2) > composite_density(400, 16, 300, 8, 0.2)
 
 
-def test_sample_pages_give_the_text_of_their_article_element(spark, sample_dir):
+def test_sample_pages_give_their_article_even_if_no_tag_names_it(spark, sample_dir):
     found = by_id(page_main_text(spark, sample_dir))
     for page in input_rows(sample_dir, "pages"):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
         text = "\n\n".join(filter(None, texts))
         assert found[page["page_id"]][1:] == (page["url"], text, len(text))
+        assert main_text(re.sub("(</?)(?:article|nav)>", r"\1div>", page["html"])) == text
 
 
 def test_nulls_repeats_a_long_page_and_an_empty_table(spark):
