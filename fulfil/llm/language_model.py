@@ -39,8 +39,9 @@ _TEXT_BYTES_PER_TOKEN = 32
 _QUERIES_PER_WALK = 1 << 18
 _CONTEXTS, _PAIRS = 1, 2
 _MANIFEST = "shard long, file string, n_ngrams long"
-_SCORES = (
-    "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_DOCUMENTS = (
+    "shard long, place long, doc_id long, n_tokens long, n_known long, train_tokens long, "
+    "base_score double"
 )
 
 
@@ -219,19 +220,27 @@ class _Model:
             sums, costs = np.add.reduceat(costs[: len(documents)], starts), costs[len(documents) :]
             yield parcels.parcel(block, shard, documents[starts], sums)
 
-    def report(self, _: int, tokens: pa.Table, answers: pa.Table) -> pa.Table:
-        block, (documents, costs) = Block(*parcels.gathered(tokens)), parcels.gathered(answers)
-        starts = block.offsets[:-1]
-        return pa.table(
-            {
-                "doc_id": pa.array(block.doc_ids, mask=block.lacks_id == 1),
-                "n_tokens": np.diff(block.offsets),
-                "n_known": np.add.reduceat(block.ids != UNKNOWN_ID, starts),
-                "train_tokens": np.full(len(starts), self._outline.tokens),
-                "base_score": np.add.reduceat(np.log10(self._unigram(block.ids)), starts),
-                "score": 0.0 - np.bincount(documents, costs) / STEPS_PER_DECADE,
-            }
-        )
+    def describe(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the vocabulary alone tells of each document, with its block and place there."""
+        for _, number, columns in parcels.opened_stream(batches):
+            block = Block(*columns)
+            starts = block.offsets[:-1]
+            yield pa.record_batch(
+                {
+                    "shard": np.full(len(starts), number),
+                    "place": np.arange(len(starts)),
+                    "doc_id": pa.array(block.doc_ids, mask=block.lacks_id == 1),
+                    "n_tokens": np.diff(block.offsets),
+                    "n_known": np.add.reduceat(block.ids != UNKNOWN_ID, starts),
+                    "train_tokens": np.full(len(starts), self._outline.tokens),
+                    "base_score": np.add.reduceat(np.log10(self._unigram(block.ids)), starts),
+                }
+            )
+
+
+def _with_scores(_: int, documents: pa.Table, answers: pa.Table) -> pa.Table:
+    costs = np.bincount(*parcels.gathered(answers))[documents["place"].to_numpy()]
+    return documents.append_column("score", pa.array(0.0 - costs / STEPS_PER_DECADE))
 
 
 def _outline(vocabulary: DataFrame, shards: int, settings: Settings) -> _Outline:
@@ -267,15 +276,15 @@ def train(docs: DataFrame, folder: Location, settings: Settings = Settings()) ->
             vocabulary = store(word_ids.build_vocabulary(blocks, scratch), folder / "vocabulary")
             outline = _outline(vocabulary, shards, settings)
             model = _Model(outline, (folder / "tries").uri)
-            counted = word_ids.with_word_ids(blocks, vocabulary, model.count)
+            counted = word_ids.with_word_ids(blocks, vocabulary, scratch, model.count)
             counted = store(counted, kept / "counts")
         (folder / "outline.json").write_text(json.dumps(asdict(outline)))
         offers = parcels.per_shard(counted.where(F.col("origin") == _PAIRS), model.offer_pairs)
         pairs = store(parcels.per_shard(offers, partial(_add_offers, _PAIRS)), kept / "pairs")
         sharing = counted.where(F.col("origin").isin(_CONTEXTS, _PAIRS))
         offers = parcels.per_shard_pair(sharing, pairs, model.offer_contexts)
-        totals = parcels.per_shard(offers, partial(_add_offers, _CONTEXTS)).union(pairs)
-        built = parcels.per_shard_pair(counted, totals, model.build, _MANIFEST)
+        totals = store(parcels.per_shard(offers, partial(_add_offers, _CONTEXTS)), kept / "totals")
+        built = parcels.per_shard_pair(counted, totals.union(pairs), model.build, _MANIFEST)
         return store(built, folder / "manifest")
 
 
@@ -290,15 +299,19 @@ def score(docs: DataFrame, folder: Location) -> DataFrame:
     spark = docs.sparkSession
     outline = _Outline(**json.loads((folder / "outline.json").read_text()))
     model = _Model(outline, (folder / "tries").uri)
+    vocabulary = read_table(folder / "vocabulary")
     files = read_table(folder / "manifest").select("shard", "file")
     with scratch_folder(spark, "scoring-ids") as kept:
         with scratch_folder(spark, "scoring-words") as scratch:
-            blocks = store(word_ids.split_into_blocks(docs, outline.vocabulary_shards), scratch)
-            encoded = store(word_ids.with_word_ids(blocks, read_table(folder / "vocabulary")), kept)
+            blocks = word_ids.split_into_blocks(docs, outline.vocabulary_shards)
+            blocks = store(blocks, scratch / "blocks")
+            encoded = store(word_ids.with_word_ids(blocks, vocabulary, scratch), kept)
         requests = encoded.mapInArrow(model.ask, PARCELS)
         requests = requests.join(broadcast_if_few(files), "shard", "left")
         # Any task can map any trie, so Spark may split the requests of a busy shard.
         requests = requests.hint("rebalance", "shard").sortWithinPartitions("file")
         answers = requests.mapInArrow(model.answer, PARCELS)
-        scores = parcels.per_shard_pair(encoded, answers, model.report, _SCORES)
-        return store_result(scores, "scores")
+        documents = encoded.mapInArrow(model.describe, _DOCUMENTS)
+        schema = f"{_DOCUMENTS}, score double"
+        scores = parcels.per_shard_pair(documents, answers, _with_scores, schema)
+        return store_result(scores.drop("shard", "place"), "scores")

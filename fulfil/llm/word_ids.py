@@ -95,6 +95,7 @@ def _as_parcel(number: int, block: Block) -> Iterator[pa.RecordBatch]:
 def with_word_ids(
     blocks: DataFrame,
     vocabulary: DataFrame,
+    scratch: Location,
     emit: Callable[[int, Block], Iterable[pa.RecordBatch]] = _as_parcel,
 ) -> DataFrame:
     """The parcels that ``emit`` makes of each numbered ``Block`` of ids; by default, the block."""
@@ -108,5 +109,6 @@ def with_word_ids(
 
     is_block = F.col("shard") == _BLOCK_ITSELF
     answers = parcels.per_shard_pair(blocks.where(~is_block), vocabulary.drop("n"), _look_up)
-    answered = blocks.where(is_block).groupBy("origin").cogroup(answers.groupBy("shard"))
+    answers = store(answers, scratch / "word-ids").groupBy("shard")
+    answered = blocks.where(is_block).groupBy("origin").cogroup(answers)
     return answered.applyInArrow(translate, parcels.PARCELS)
