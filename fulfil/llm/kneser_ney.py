@@ -307,8 +307,8 @@ def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
             yield parcels.deal(shards, copy, doc_ids, *columns)
 
     copy_numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))
-    requests = texts.mapInArrow(request, parcels.PARCELS).groupBy("shard", "origin")
-    weights = model.shards.withColumn("origin", copy_numbers).groupBy("shard", "origin")
+    requests = texts.mapInArrow(request, parcels.PARCELS).groupBy("shard", "tag")
+    weights = model.shards.withColumn("tag", copy_numbers).groupBy("shard", "tag")
     sums = requests.cogroup(weights).applyInArrow(
         _join_shard, "doc_id long, n_tokens long, weight long"
     )

@@ -4,40 +4,41 @@ Smoothing is interpolated absolute discounting with Kneser-Ney counts, down to a
 smoothed unigram model. Every word and every n-gram is kept.
 
 N-grams are sharded by the word before the predicted one, so a shard can smooth all orders and
-answer a query alone. A word too frequent for one shard is spread over several by the predicted
-word, and a pair of two such words also by the word before it. Shards exchange the totals of the
-pairs and contexts that they share, so sharding never changes a score. Scoring sends each n-gram to
-its shard, where a task maps the trie, and gets back one sum per document.
+answer a query alone. Scoring sends each n-gram to its shard, where a task maps the trie, and gets
+back one sum per document.
+
+A word too frequent for one shard is *spread* over several by the predicted word. Those shards
+exchange the totals of its contexts. As a query may then reach a shard that has not seen its
+context, the back-off weight of each such context is also kept, and charged, where the n-gram before
+it is scored. Sharding therefore never changes a score.
 """
 
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fulfil.llm import ngram_shards, word_ids
+from fulfil.llm import ngram_shards
 from fulfil.llm.ngram_shards import Columns, Counts
 from fulfil.llm.support import parcels
 from fulfil.llm.support.array_files import ArrayFile, ArrayWriter
-from fulfil.llm.support.arrays import bucket_of, owners_of, previous_in_runs
-from fulfil.llm.support.parcels import PARCELS
+from fulfil.llm.support.arrays import bucket_of, owners_of, previous_in_runs, ranges
+from fulfil.llm.support.parcels import PARCELS, Route
 from fulfil.llm.support.tables import broadcast_if_few, parts_for, store, store_result, text_bytes
 from fulfil.llm.trie_levels import STEPS_PER_DECADE
-from fulfil.llm.word_ids import UNKNOWN_ID, Block
+from fulfil.llm.word_ids import BLOCK_BYTES, END_OF_TEXT, UNKNOWN_ID, Block, SplitTexts
 from fulfil.sources.files import read_table
 from fulfil.sources.storage import Location, scratch_folder
 
-_TEXT_BYTES_PER_TOKEN = 32
-_QUERIES_PER_WALK = 1 << 18
-_CONTEXTS, _PAIRS = 1, 2
+_TEXT_BYTES_PER_LOOKUP = 32
+_QUERIES_PER_WALK = 1 << 19
+_WHOLE, _SPREAD = 0, 1
 _MANIFEST = "shard long, file string, n_ngrams long"
 _DOCUMENTS = (
     "shard long, place long, doc_id long, n_tokens long, n_known long, train_tokens long, "
@@ -47,12 +48,19 @@ _DOCUMENTS = (
 
 @dataclass(frozen=True)
 class Settings:
-    """``tokens_per_shard`` sets the memory of a task, at about 200 bytes per token."""
+    """``tokens_per_shard`` sets the memory of a task, at about 200 bytes per token.
+
+    Neither it nor ``max_fan_out`` (see ``Route``) changes a score.
+    """
 
     order: int = 3
     discount: float = 0.9
     unigram_prior: float = 0.1
     tokens_per_shard: int = 1 << 20
+    max_fan_out: int = 8192
+
+    def vocabulary_tasks(self, size: int) -> int:
+        return parts_for(size, self.tokens_per_shard * _TEXT_BYTES_PER_LOOKUP)
 
 
 @dataclass(frozen=True)
@@ -75,33 +83,14 @@ class _Outline(Settings):
         return parts_for(self.tokens, self.tokens_per_shard)
 
 
-def _add_offers(kind: int, _: int, rows: pa.Table) -> pa.Table:
-    """Answer each offer with its place, whether it is the first for its hash, and the totals."""
-    offers = [
-        [np.full(len(columns[0]), origin), *columns]
-        for _, origin, columns in parcels.opened(rows.sort_by("origin"))
-    ]
-    origins, hashes, places, *parts = map(np.concatenate, zip(*offers))
-    _, firsts, groups = np.unique(hashes, return_index=True, return_inverse=True)
-    sums = [np.bincount(groups, part).astype(np.int64)[groups] for part in parts]
-    is_first = np.bincount(firsts, minlength=len(hashes))
-    return parcels.as_table([parcels.deal(origins, kind, places, is_first, *sums)])
-
-
-def _totals_of(answers: pa.Table, kind: int) -> np.ndarray:
-    """The columns that ``_add_offers`` sent to a shard, in the order of its offers."""
-    places, *columns = parcels.gathered(answers.filter(pc.field("origin") == kind))
-    return np.stack(columns)[:, np.argsort(places)]
-
-
 class _Model:
     """The steps of training and scoring that run in tasks."""
 
-    def __init__(self, outline: _Outline, tries_uri: str):
-        self._outline, self._tries = outline, tries_uri
+    def __init__(self, outline: _Outline, tries_uri: str, route: Route):
+        self._outline, self._tries, self._route = outline, tries_uri, route
         self._first_ids, self._counts = np.array(outline.first_ids), np.array(outline.counts)
         known = self._first_ids[1:]
-        self._first_whole_id = known[self._pieces(known) == 1].min(initial=outline.types + 1)
+        self.first_whole_id = known[self._pieces(known) == 1].min(initial=outline.types + 1)
 
     def _count_of(self, ids: np.ndarray) -> np.ndarray:
         return self._counts[np.searchsorted(self._first_ids, ids, "right") - 1]
@@ -113,19 +102,18 @@ class _Model:
     def _pieces(self, ids: np.ndarray) -> np.ndarray:
         return 8 * self._count_of(ids) // self._outline.tokens_per_shard + 1
 
-    def _shard_of(self, ngrams: Columns) -> np.ndarray:
-        nearest, *earlier, word = ngrams
-        pieces = self._pieces(nearest)
-        piece = bucket_of(word, pieces)
-        if earlier:
-            pairs = np.flatnonzero(self._all_spread([nearest, word]))
-            rarer = np.maximum(nearest[pairs], word[pairs])
-            piece[pairs] += bucket_of(earlier[0][pairs], self._pieces(rarer))
-        return (bucket_of(nearest, self._outline.shards) + piece % pieces) % self._outline.shards
+    def _shard(self, nearest: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        return (bucket_of(nearest, self._outline.shards) + pieces) % self._outline.shards
+
+    def _shard_of(self, nearest: np.ndarray, words: np.ndarray) -> np.ndarray:
+        pieces = np.zeros(len(words), np.int64)
+        spread = np.flatnonzero(nearest < self.first_whole_id)
+        pieces[spread] = bucket_of(words[spread], self._pieces(nearest[spread]))
+        return self._shard(nearest, pieces)
 
-    def _all_spread(self, columns: Columns) -> np.ndarray:
-        """Whether each row has only words that are spread, which are those with the lowest ids."""
-        return np.maximum.reduce(columns) < self._first_whole_id
+    def _charged_before(self, nearest: np.ndarray) -> np.ndarray:
+        """Whether the back-offs of the contexts that end in each word go with the n-gram before."""
+        return (nearest < self.first_whole_id) & (nearest != self._outline.end_id)
 
     def _ngrams(self, block: Block) -> Columns:
         columns = [block.ids]
@@ -133,71 +121,76 @@ class _Model:
             columns.append(previous_in_runs(columns[-1], block.offsets, self._outline.end_id))
         return [*columns[1:], block.ids]
 
+    def _announce(self, shards: np.ndarray, contexts: Columns) -> pa.RecordBatch:
+        """Make spread contexts known to shards, by n-grams with the count 0."""
+        words, counts = np.full(len(shards), UNKNOWN_ID), np.zeros(len(shards), np.int64)
+        return self._route.deal(shards, _SPREAD, *contexts, words, counts)
+
     def count(self, _: int, block: Block) -> Iterator[pa.RecordBatch]:
-        """The block's n-gram counts. The origin tells what they share with other shards."""
         counted = ngram_shards.add_up(self._ngrams(block))
-        shares_context = self._all_spread(counted[:1]) * _CONTEXTS
-        sharing = np.where(self._all_spread([counted[0], counted[-2]]), _PAIRS, shares_context)
-        for origin in np.unique(sharing):
-            *ngrams, counts = (column[sharing == origin] for column in counted)
-            yield parcels.deal(self._shard_of(ngrams), origin, *ngrams, counts)
+        spread = np.searchsorted(counted[0], self.first_whole_id)
+        for tag, part in ((_SPREAD, slice(spread)), (_WHOLE, slice(spread, None))):
+            *ngrams, counts = (column[part] for column in counted)
+            yield self._route.deal(self._shard_of(ngrams[0], ngrams[-1]), tag, *ngrams, counts)
+        if len(contexts := counted[:-2]) > 1:
+            starts = ngram_shards.run_starts(contexts)
+            starts = starts[self._charged_before(contexts[0][starts])]
+            contexts = [column[starts] for column in contexts]
+            yield self._announce(self._shard_of(contexts[1], contexts[0]), contexts)
+
+    def announce_words(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Make each spread word, and the start of a text, a context in all of its shards."""
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            pieces = self._pieces(ids)
+            nearest = np.repeat(ids, pieces)
+            padding = [np.full(len(nearest), self._outline.end_id)] * (self._outline.order - 2)
+            yield self._announce(self._shard(nearest, ranges(0, pieces)), [nearest, *padding])
 
     def _merge(self, rows: pa.Table) -> list[Counts]:
-        merged = []
-        for some in parcels.in_loads(parcels.opened(rows), 2 * self._outline.tokens_per_shard):
-            *ngrams, counts = map(np.concatenate, zip(*merged, *(columns for *_, columns in some)))
-            some.clear()
-            merged = [ngram_shards.add_up(ngrams, counts)]
-        *ngrams, counts = merged[0]
+        merged = None
+        for load in parcels.in_loads(parcels.opened(rows), 2 * self._outline.tokens_per_shard):
+            *ngrams, counts = parcels.concatenated([merged, load]) if merged else load
+            merged = ngram_shards.add_up(ngrams, counts)
+        *ngrams, counts = merged
         return ngram_shards.all_orders(ngrams, counts)
 
-    def _shared_contexts(self, orders: list[Counts]) -> Iterator[tuple[Counts, slice]]:
-        for order in orders:
-            yield order, slice(np.searchsorted(order.contexts()[0], self._first_whole_id))
-
-    def _offer(self, shard: int, hashes: np.ndarray, *parts: np.ndarray) -> pa.Table:
-        """Send this shard's parts of some totals to where ``_add_offers`` meets the others."""
-        meeting, places = bucket_of(hashes, self._outline.shards), np.arange(len(hashes))
-        return parcels.as_table([parcels.deal(meeting, shard, hashes, places, *parts)])
-
-    def offer_pairs(self, shard: int, rows: pa.Table) -> pa.Table:
-        pairs = self._merge(rows)[0]
-        return self._offer(shard, ngram_shards.row_hashes(pairs.ngrams), pairs.counts)
-
-    def offer_contexts(self, shard: int, rows: pa.Table, totals: pa.Table) -> pa.Table:
-        orders = self._merge(rows)
-        if len(totals):
-            # A pair that several shards hold is a successor in just one of them.
-            is_first, _ = _totals_of(totals, _PAIRS)
-            elsewhere = self._all_spread(orders[0].ngrams)
-            elsewhere[elsewhere] = is_first == 0
-            orders[0].successors[:] -= np.add.reduceat(elsewhere, orders[0].starts)
-        parts = [
+    def offer_totals(self, shard: int, rows: pa.Table) -> pa.Table:
+        """Send this shard's part of the totals of spread contexts to where all parts meet."""
+        hashes, *parts = parcels.concatenated(
             (ngram_shards.row_hashes(order.contexts()), order.totals, order.successors)
-            for order in orders
-        ]
-        return self._offer(shard, *map(np.concatenate, zip(*parts)))
+            for order in self._merge(rows)
+        )
+        meeting = bucket_of(hashes, self._outline.shards)
+        sender = np.full(len(hashes), shard), np.arange(len(hashes))
+        return parcels.as_table([self._route.deal(meeting, 0, hashes, *sender, *parts)])
+
+    def add_totals(self, _: int, rows: pa.Table) -> pa.Table:
+        hashes, senders, places, *parts = parcels.gathered(rows)
+        contexts = np.unique(hashes, return_inverse=True)[1]
+        sums = [np.bincount(contexts, part).astype(np.int64)[contexts] for part in parts]
+        return parcels.as_table([self._route.deal(senders, 0, places, *sums)])
 
     def build(self, shard: int, rows: pa.Table, totals: pa.Table) -> pa.Table:
         orders = self._merge(rows)
-        ngrams = sum(len(order.counts) for order in orders)
-        if (pairs := self._all_spread(orders[0].ngrams)).any():
-            is_first, orders[0].counts[pairs] = _totals_of(totals, _PAIRS)
-            ngrams -= np.count_nonzero(is_first == 0)
         if len(totals):
-            sums = _totals_of(totals, _CONTEXTS)
-            for order, shared in self._shared_contexts(orders):
-                _, order.totals[shared], order.successors[shared] = sums[:, shared]
-                sums = sums[:, shared.stop :]
+            places, *sums = parcels.gathered(totals)
+            sums = np.stack(sums)[:, np.argsort(places)]
+            for order in orders:
+                spread = np.searchsorted(order.contexts()[0], self.first_whole_id)
+                order.totals[:spread], order.successors[:spread] = sums[:, :spread]
+                sums = sums[:, spread:]
         with ArrayWriter(self._tries, f"trie-{shard:07d}") as file:
             ngram_shards.write_trie(file, orders, self._outline.discount, self._unigram)
+        ngrams = sum(np.count_nonzero(order.counts) for order in orders)
         return pa.table({"shard": [shard], "file": [file.name], "n_ngrams": [ngrams]})
 
     def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, number, columns in parcels.opened_stream(batches):
+        for number, _, columns in parcels.opened_stream(batches):
             block = Block(*columns)
             ngrams = self._ngrams(block)
-            yield parcels.deal(self._shard_of(ngrams), number, owners_of(block.offsets), *ngrams)
+            sender = np.broadcast_to(number, block.ids.shape), owners_of(block.offsets)
+            yield self._route.deal(self._shard_of(ngrams[0], ngrams[-1]), 0, *sender, *ngrams)
 
     def answer(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The cost of each document's n-grams, from requests that are sorted by their ``file``."""
@@ -208,21 +201,29 @@ class _Model:
         )
         for name, of_file in groupby(requests, itemgetter(0)):
             trie = ngram_shards.Trie(name and ArrayFile(self._tries, name), self._outline.order)
-            for some in parcels.in_loads(map(itemgetter(1), of_file), _QUERIES_PER_WALK):
-                yield from parcels.as_table(self._walk(trie, some)).to_batches()
-
-    def _walk(self, trie: ngram_shards.Trie, requests: list) -> Iterator[pa.RecordBatch]:
-        _, *ngrams = map(np.concatenate, zip(*(columns for *_, columns in requests)))
-        distinct, places = ngram_shards.distinct_rows(ngrams)
-        costs = trie.costs(distinct, self._unigram)[places]
-        for shard, block, (documents, *_) in requests:
-            starts = np.flatnonzero(np.diff(documents, prepend=-1))
-            sums, costs = np.add.reduceat(costs[: len(documents)], starts), costs[len(documents) :]
-            yield parcels.parcel(block, shard, documents[starts], sums)
+            for load in parcels.in_loads(map(itemgetter(1), of_file), _QUERIES_PER_WALK):
+                blocks, documents, *ngrams = load
+                distinct, places = ngram_shards.distinct_rows(ngrams)
+                starts = ngram_shards.run_starts([blocks, documents])
+                sums = np.add.reduceat(self._costs(trie, distinct)[places], starts)
+                yield self._route.deal(blocks[starts], 0, documents[starts], sums)
+
+    def _costs(self, trie: ngram_shards.Trie, ngrams: Columns) -> np.ndarray:
+        """Each word's cost, less back-offs paid by the n-gram before, plus those of the next."""
+        *contexts, words = ngrams
+        steps = trie.descend(contexts)
+        costs = trie.costs(steps, words, self._unigram)
+        if len(steps) > 1:
+            costs -= self._charged_before(contexts[0]) * sum(step.backoffs for step in steps[1:])
+            if len(due := np.flatnonzero(self._charged_before(words))):
+                following = [column[due] for column in (words, *contexts[:-1])]
+                following, places = ngram_shards.distinct_rows(following)
+                costs[due] += sum(step.backoffs for step in trie.descend(following)[1:])[places]
+        return costs
 
     def describe(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the vocabulary alone tells of each document, with its block and place there."""
-        for _, number, columns in parcels.opened_stream(batches):
+        for number, _, columns in parcels.opened_stream(batches):
             block = Block(*columns)
             starts = block.offsets[:-1]
             yield pa.record_batch(
@@ -244,7 +245,7 @@ def _with_scores(_: int, documents: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def _outline(vocabulary: DataFrame, shards: int, settings: Settings) -> _Outline:
-    end_id = F.max(F.when(F.col("word") == word_ids.END_OF_TEXT, F.col("id"))).alias("end_id")
+    end_id = F.max(F.when(F.col("word") == END_OF_TEXT, F.col("id"))).alias("end_id")
     first_id, types = F.min("id").alias("id"), F.count("*").alias("types")
     steps = vocabulary.groupBy("n").agg(first_id, types, end_id)
     steps = sorted(steps.collect(), key=itemgetter("id"))
@@ -268,23 +269,25 @@ def train(docs: DataFrame, folder: Location, settings: Settings = Settings()) ->
     """
     if settings.order < 2 or not 0 < settings.discount <= 1:
         raise ValueError("order must be at least 2, and discount above 0 and at most 1")
-    spark = docs.sparkSession
-    shards = parts_for(text_bytes(docs), settings.tokens_per_shard * _TEXT_BYTES_PER_TOKEN)
+    spark, size = docs.sparkSession, text_bytes(docs)
+    shards = settings.vocabulary_tasks(size)
     with scratch_folder(spark, "ngram-counts") as kept:
         with scratch_folder(spark, "training-words") as scratch:
-            blocks = store(word_ids.split_into_blocks(docs, shards), scratch / "blocks")
-            vocabulary = store(word_ids.build_vocabulary(blocks, scratch), folder / "vocabulary")
+            route = Route(max(shards, size // BLOCK_BYTES), settings.max_fan_out)
+            texts = SplitTexts(docs, shards, 1, route, scratch)
+            vocabulary = store(texts.vocabulary(), folder / "vocabulary")
             outline = _outline(vocabulary, shards, settings)
-            model = _Model(outline, (folder / "tries").uri)
-            counted = word_ids.with_word_ids(blocks, vocabulary, scratch, model.count)
+            route = Route(outline.shards, settings.max_fan_out)
+            model = _Model(outline, (folder / "tries").uri, route)
+            spread = vocabulary.where(F.col("id") < int(model.first_whole_id))
+            announced = spread.mapInArrow(model.announce_words, PARCELS)
+            counted = route.deliver(texts.with_ids(vocabulary, model.count).union(announced))
             counted = store(counted, kept / "counts")
         (folder / "outline.json").write_text(json.dumps(asdict(outline)))
-        offers = parcels.per_shard(counted.where(F.col("origin") == _PAIRS), model.offer_pairs)
-        pairs = store(parcels.per_shard(offers, partial(_add_offers, _PAIRS)), kept / "pairs")
-        sharing = counted.where(F.col("origin").isin(_CONTEXTS, _PAIRS))
-        offers = parcels.per_shard_pair(sharing, pairs, model.offer_contexts)
-        totals = store(parcels.per_shard(offers, partial(_add_offers, _CONTEXTS)), kept / "totals")
-        built = parcels.per_shard_pair(counted, totals.union(pairs), model.build, _MANIFEST)
+        offers = parcels.per_shard(counted.where(F.col("tag") == _SPREAD), model.offer_totals)
+        totals = route.deliver(parcels.per_shard(route.deliver(offers), model.add_totals))
+        totals = store(totals, kept / "totals")
+        built = parcels.per_shard_pair(counted, totals, model.build, _MANIFEST)
         return store(built, folder / "manifest")
 
 
@@ -296,21 +299,22 @@ def score(docs: DataFrame, folder: Location) -> DataFrame:
     A null text is empty, repeated rows stay repeated, a null id stays null, and other columns are
     ignored.
     """
-    spark = docs.sparkSession
+    spark, size = docs.sparkSession, text_bytes(docs)
     outline = _Outline(**json.loads((folder / "outline.json").read_text()))
-    model = _Model(outline, (folder / "tries").uri)
-    vocabulary = read_table(folder / "vocabulary")
+    shards = outline.vocabulary_shards
+    route = Route(max(outline.shards, shards, size // BLOCK_BYTES), outline.max_fan_out)
+    model = _Model(outline, (folder / "tries").uri, route)
     files = read_table(folder / "manifest").select("shard", "file")
     with scratch_folder(spark, "scoring-ids") as kept:
         with scratch_folder(spark, "scoring-words") as scratch:
-            blocks = word_ids.split_into_blocks(docs, outline.vocabulary_shards)
-            blocks = store(blocks, scratch / "blocks")
-            encoded = store(word_ids.with_word_ids(blocks, vocabulary, scratch), kept)
-        requests = encoded.mapInArrow(model.ask, PARCELS)
+            copies = parts_for(outline.vocabulary_tasks(size), 2 * shards)
+            texts = SplitTexts(docs, shards, copies, route, scratch)
+            encoded = store(texts.with_ids(read_table(folder / "vocabulary")), kept)
+        requests = route.deliver(encoded.mapInArrow(model.ask, PARCELS))
         requests = requests.join(broadcast_if_few(files), "shard", "left")
         # Any task can map any trie, so Spark may split the requests of a busy shard.
         requests = requests.hint("rebalance", "shard").sortWithinPartitions("file")
-        answers = requests.mapInArrow(model.answer, PARCELS)
+        answers = route.deliver(requests.mapInArrow(model.answer, PARCELS))
         documents = encoded.mapInArrow(model.describe, _DOCUMENTS)
         schema = f"{_DOCUMENTS}, score double"
         scores = parcels.per_shard_pair(documents, answers, _with_scores, schema)

@@ -3,7 +3,8 @@
 An n-gram is a list of id columns: its context, nearest word first, and then the predicted word. For
 each context length the trie has two levels. ``contexts`` extends a shorter context one word into
 the past and holds back-off weights; ``successors`` lists the words seen after a context with their
-interpolated probabilities.
+interpolated probabilities. An n-gram with the count 0 changes no probability; it only
+makes its contexts known to the shard.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +16,7 @@ import numpy as np
 from fulfil.llm.support.array_files import ArrayFile, ArrayWriter
 from fulfil.llm.support.arrays import owners_of, scramble
 from fulfil.llm.trie_levels import Level, quantise
+from fulfil.llm.word_ids import UNKNOWN_ID
 
 Columns = Sequence[np.ndarray]
 Unigram = Callable[[np.ndarray], np.ndarray]
@@ -45,7 +47,7 @@ def add_up(ngrams: Columns, counts: np.ndarray | None = None) -> list[np.ndarray
     return [*distinct, np.bincount(places, counts).astype(np.int64)]
 
 
-def _run_starts(columns: Columns) -> np.ndarray:
+def run_starts(columns: Columns) -> np.ndarray:
     changes = reduce(np.logical_or, (column[1:] != column[:-1] for column in columns))
     return np.flatnonzero(np.append(True, changes))
 
@@ -73,9 +75,9 @@ def all_orders(ngrams: Columns, counts: np.ndarray) -> list[Counts]:
     lower, shorter = [], None
     if len(ngrams) > 2:
         suffixes, shorter = distinct_rows([*ngrams[:-2], ngrams[-1]])
-        lower = all_orders(suffixes, np.bincount(shorter))
-    starts = _run_starts(ngrams[:-1])
-    per_context = np.add.reduceat(counts, starts), np.diff(starts, append=len(counts))
+        lower = all_orders(suffixes, np.bincount(shorter, counts > 0).astype(np.int64))
+    starts = run_starts(ngrams[:-1])
+    per_context = np.add.reduceat(counts, starts), np.add.reduceat(counts > 0, starts)
     return [*lower, Counts(ngrams, counts, shorter, starts, *per_context)]
 
 
@@ -84,15 +86,24 @@ def write_trie(file: ArrayWriter, orders: list[Counts], discount: float, unigram
     for length, order in enumerate(orders, 1):
         words, contexts = order.ngrams[-1], order.contexts()
         owners = owners_of(np.append(order.starts, len(words)))
-        backoffs = discount * order.successors / order.totals
+        totals = np.maximum(order.totals, 1)
+        backoffs = np.where(order.totals > 0, discount * order.successors / totals, 1)
         lower = probabilities[order.shorter] if length > 1 else unigram(words)
-        probabilities = (order.counts - discount) / order.totals[owners] + backoffs[owners] * lower
-        parent_starts = _run_starts(contexts[:-1]) if length > 1 else [0]
+        own = np.maximum(order.counts - discount, 0) / totals[owners]
+        probabilities = own + backoffs[owners] * lower
+        parent_starts = run_starts(contexts[:-1]) if length > 1 else [0]
         parents = owners_of(np.append(parent_starts, len(backoffs)))
         Level.write(file, f"contexts{length}", parents, contexts[-1], backoffs)
         Level.write(file, f"successors{length}", owners, words, probabilities)
 
 
+class Step(NamedTuple):
+    """Per query, its context's node at one length, or -1, and the cost of backing off from it."""
+
+    nodes: np.ndarray
+    backoffs: np.ndarray
+
+
 class Trie:
     def __init__(self, file: ArrayFile | None, order: int):
         """Without a file the trie is empty."""
@@ -101,15 +112,28 @@ class Trie:
             for length in range(1, order if file else 0)
         ]
 
-    def costs(self, ngrams: Columns, unigram: Unigram) -> np.ndarray:
-        """The quantised -log10 probability of each word after its context."""
-        words = ngrams[-1]
-        costs = quantise(unigram(words))
-        matching, nodes = np.arange(len(words)), np.zeros(len(words), np.int64)
-        for earlier, (contexts, successors) in zip(ngrams, self._levels):
-            known, nodes = contexts.find(nodes, earlier[matching])
-            matching = matching[known]
-            costs[matching] += contexts.codes(nodes)
-            seen, entries = successors.find(nodes, words[matching])
-            costs[matching[seen]] = successors.codes(entries)
+    def descend(self, contexts: Columns) -> list[Step]:
+        """Follow sorted contexts as far as they are known. Equal neighbours are searched once."""
+        steps, nodes = [], np.zeros(len(contexts[0]), np.int64)
+        for earlier, (level, _) in zip(contexts, self._levels):
+            starts = run_starts([nodes, earlier])
+            open_runs = np.flatnonzero(nodes[starts] >= 0)
+            known, children = level.find(nodes[starts[open_runs]], earlier[starts[open_runs]])
+            found = np.repeat([[-1], [0]], len(starts), axis=1)
+            found[:, open_runs[known]] = children, level.codes(children)
+            steps.append(Step(*np.repeat(found, np.diff(starts, append=len(nodes)), axis=1)))
+            nodes = steps[-1].nodes
+        return steps
+
+    def costs(self, steps: list[Step], words: np.ndarray, unigram: Unigram) -> np.ndarray:
+        """The quantised -log10 probability of each word, backing off from its longest context."""
+        costs, unseen = np.zeros(len(words), np.int64), np.arange(len(words))
+        for step, (_, level) in zip(steps[::-1], self._levels[::-1], strict=True):
+            asked = np.flatnonzero((step.nodes[unseen] >= 0) & (words[unseen] != UNKNOWN_ID))
+            rows = unseen[asked]
+            seen, entries = level.find(step.nodes[rows], words[rows])
+            costs[rows[seen]] += level.codes(entries)
+            unseen = np.delete(unseen, asked[seen])
+            costs[unseen] += step.backoffs[unseen]
+        costs[unseen] += quantise(unigram(words[unseen]))
         return costs

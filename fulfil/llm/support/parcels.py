@@ -1,21 +1,28 @@
 """Shuffling token-sized data in compressed parcels.
 
 A Spark row per token would cost several times the text itself. A parcel is one row with all that
-one ``origin`` has for one ``shard``: a list of integer columns, each narrowed to the bytes that it
-needs, split into byte planes and compressed. Spark routes and groups the parcels.
+a task has for one ``shard``: a list of integer columns, each narrowed to the bytes that it needs,
+split into byte planes and compressed. Its ``tag`` is for the sender to choose. Spark routes and
+groups the parcels.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-PARCELS = "shard long, origin long, payload array<binary>"
+from fulfil.llm.support.arrays import bucket_of
+
+PARCELS = "shard long, tag long, payload array<binary>"
 Opened = tuple[int, int, list[np.ndarray]]
 
+_ENTRIES_PER_HUB_LOAD = 1 << 20
+
 
 def _pack(column: np.ndarray) -> bytes:
     if column.min(initial=0) >= 0:
@@ -36,22 +43,22 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).view(kind).reshape(-1).astype(np.int64)
 
 
-def _rows(shards: Sequence[int], origin: int, payloads: list[list[bytes]]) -> pa.RecordBatch:
+def _rows(shards: Sequence[int], tag: int, payloads: list[list[bytes]]) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "shard": pa.array(shards, pa.int64()),
-            "origin": pa.array([origin] * len(shards), pa.int64()),
+            "tag": pa.array([tag] * len(shards), pa.int64()),
             "payload": pa.array(payloads, pa.list_(pa.binary())),
         }
     )
 
 
-def parcel(shard: int, origin: int, *columns: np.ndarray) -> pa.RecordBatch:
+def parcel(shard: int, tag: int, *columns: np.ndarray) -> pa.RecordBatch:
     """One parcel, whose columns may differ in length."""
-    return _rows([shard], origin, [[_pack(column) for column in columns]])
+    return _rows([shard], tag, [[_pack(column) for column in columns]])
 
 
-def deal(shards: np.ndarray, origin: int, *columns: np.ndarray) -> pa.RecordBatch:
+def deal(shards: np.ndarray, tag: int, *columns: np.ndarray) -> pa.RecordBatch:
     """The parcels that take each entry of the columns to its shard, keeping their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
@@ -59,7 +66,7 @@ def deal(shards: np.ndarray, origin: int, *columns: np.ndarray) -> pa.RecordBatc
         [_pack(column[order[start:stop]]) for column in columns]
         for start, stop in pairwise([*starts, len(order)])
     ]
-    return _rows(shards[order[starts]], origin, payloads)
+    return _rows(shards[order[starts]], tag, payloads)
 
 
 def as_table(parcels: Iterable[pa.RecordBatch]) -> pa.Table:
@@ -67,31 +74,64 @@ def as_table(parcels: Iterable[pa.RecordBatch]) -> pa.Table:
 
 
 def opened(rows: pa.Table | pa.RecordBatch) -> Iterator[Opened]:
-    """Shard, origin and 64-bit columns of each parcel, unpacked one at a time."""
-    for shard, origin, payload in zip(rows["shard"], rows["origin"], rows["payload"]):
-        yield shard.as_py(), origin.as_py(), [_unpack(column) for column in payload.as_py()]
+    """Shard, tag and 64-bit columns of each parcel, unpacked one at a time."""
+    for shard, tag, payload in zip(rows["shard"], rows["tag"], rows["payload"]):
+        yield shard.as_py(), tag.as_py(), [_unpack(column) for column in payload.as_py()]
 
 
 def opened_stream(batches: Iterable[pa.RecordBatch]) -> Iterator[Opened]:
     return chain.from_iterable(map(opened, batches))
 
 
-def in_loads(parcels: Iterable[Opened], entries: int) -> Iterator[list[Opened]]:
-    """Successive lists of parcels, each closed once it has this many entries."""
+def concatenated(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def in_loads(parcels: Iterable[Opened], entries: int) -> Iterator[list[np.ndarray]]:
+    """The concatenated columns of successive parcels, as soon as they have this many entries."""
     load, size = [], 0
-    for each in parcels:
-        load.append(each)
-        size += len(each[2][0])
+    for _, _, columns in parcels:
+        load.append(columns)
+        size += len(columns[0])
         if size >= entries:
-            yield load
-            load, size = [], 0
+            full, load, size = concatenated(load), [], 0
+            yield full
     if load:
-        yield load
+        rest, load = concatenated(load), []
+        yield rest
 
 
 def gathered(parcels: pa.Table) -> list[np.ndarray]:
     """The columns of all parcels, concatenated."""
-    return [np.concatenate(parts) for parts in zip(*(columns for *_, columns in opened(parcels)))]
+    return concatenated(columns for _, _, columns in opened(parcels))
+
+
+def _forward(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (_, tag), arrived in groupby(opened_stream(batches), itemgetter(0, 1)):
+        for shards, *columns in in_loads(arrived, _ENTRIES_PER_HUB_LOAD):
+            yield deal(shards, tag, *columns)
+
+
+class Route:
+    """The way to a number of shards: tasks ``deal`` parcels, and the plan has them delivered.
+
+    With more shards than ``max_fan_out``, a task would have only a few entries for each. Parcels
+    then go to as many hubs as each hub has shards, and are repacked there.
+    """
+
+    def __init__(self, shards: int, max_fan_out: int):
+        self._hubs = math.isqrt(shards) if shards > max_fan_out else 0
+
+    def deal(self, shards: np.ndarray, tag: int, *columns: np.ndarray) -> pa.RecordBatch:
+        if self._hubs:
+            return deal(bucket_of(shards, self._hubs), tag, shards, *columns)
+        return deal(shards, tag, *columns)
+
+    def deliver(self, dealt: DataFrame) -> DataFrame:
+        if not self._hubs:
+            return dealt
+        at_hubs = dealt.hint("rebalance", "shard").sortWithinPartitions("shard", "tag")
+        return at_hubs.mapInArrow(_forward, PARCELS)
 
 
 def per_shard(

@@ -67,7 +67,7 @@ def _cuts(differs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def split_words(texts: pa.Array, byte_kinds: np.ndarray = BETWEEN_BLANKS) -> Words:
     data, offsets = utf8(texts)
-    kinds = byte_kinds[data]
+    kinds = np.frombuffer(data.tobytes().translate(byte_kinds), np.uint8)
     cuts = _cuts(kinds[1:] != kinds[:-1], offsets)
     is_word = kinds[cuts[:-1]] != 0
     coded = _strings(data[kinds != 0], offsets_of(np.diff(cuts)[is_word])).dictionary_encode()

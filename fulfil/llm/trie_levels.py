@@ -43,11 +43,13 @@ class EliasFano:
         high = self._high[positions].astype(np.int64)
         return high << self._width | take_bits(self._low, self._width, positions)
 
-    def successors(self, values: np.ndarray) -> np.ndarray:
-        """The position of the first element that is at least each value, or else the length."""
+    def successors(
+        self, values: np.ndarray, first: np.ndarray | int = 0, stop: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The first position from ``first`` whose element is at least each value, or ``stop``."""
         buckets = np.minimum(values >> self._width, len(self._bucket_starts) - 2)
-        found = self._bucket_starts[buckets].astype(np.int64)
-        sizes = self._bucket_starts[buckets + 1] - found
+        found = self._bucket_starts[buckets].astype(np.int64).clip(first, stop)
+        sizes = self._bucket_starts[buckets + 1].astype(np.int64).clip(first, stop) - found
         searching = np.flatnonzero(sizes)
         sizes, lows = sizes[searching], values[searching] & ((1 << self._width) - 1)
         while len(searching):
@@ -88,10 +90,10 @@ class Level:
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the parents have a child for their word, and the numbers of those children."""
-        first = self._pointers[parents]
+        first, stop = self._pointers[parents], self._pointers[parents + 1]
         wanted = words + np.where(first > 0, self._words[np.maximum(first - 1, 0)] + 1, 0)
-        children = self._words.successors(wanted)
-        in_range = np.flatnonzero(children < self._pointers[parents + 1])
+        children = self._words.successors(wanted, first, stop)
+        in_range = np.flatnonzero(children < stop)
         hits = in_range[self._words[children[in_range]] == wanted[in_range]]
         return hits, children[hits]
 

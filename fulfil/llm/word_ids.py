@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fulfil.llm.support import parcels
 from fulfil.llm.support.arrays import append_to_runs, bucket_of
+from fulfil.llm.support.parcels import Route
 from fulfil.llm.support.tables import store, texts_of
 from fulfil.llm.support.words import split_words, text_blocks
 from fulfil.primitives.sequences import in_sequence
@@ -23,8 +24,8 @@ from fulfil.sources.storage import Location
 
 END_OF_TEXT = 0
 UNKNOWN_ID = 0
+BLOCK_BYTES = 10 << 20
 _BLOCK_ITSELF = -1
-_BLOCK_BYTES = 10 << 20
 
 
 class Block(NamedTuple):
@@ -36,79 +37,83 @@ class Block(NamedTuple):
     ids: np.ndarray
 
 
-def split_into_blocks(docs: DataFrame, shards: int) -> DataFrame:
-    """Parcels with each block's tokens, and with its words and their counts for the vocabulary.
-
-    Words are what stands between ASCII white space, with A to Z lowered.
-    """
-
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 24
-        for number, rows in enumerate(text_blocks(batches, _BLOCK_BYTES), first):
-            words = split_words(pc.ascii_lower(rows["text"]))
-            hashes = np.append(words.hashes(), END_OF_TEXT)
-            codes, offsets = append_to_runs(words.codes, words.offsets, len(hashes) - 1)
-            lacks_id = np.asarray(rows["doc_id"].is_null()).astype(np.uint8)
-            block = Block(rows["doc_id"].fill_null(0).to_numpy(), lacks_id, offsets, codes)
-            yield parcels.parcel(_BLOCK_ITSELF, number, *block)
-            entries = hashes, np.arange(len(hashes)), np.bincount(codes)
-            yield parcels.deal(bucket_of(hashes, shards), number, *entries)
-
-    return texts_of(docs).mapInArrow(split, parcels.PARCELS)
+def _as_parcel(number: int, block: Block) -> Iterator[pa.RecordBatch]:
+    yield parcels.parcel(number, 0, *block)
 
 
 def _count_words(shard: int, rows: pa.Table) -> pa.Table:
-    words, _, counts = parcels.gathered(rows)
+    words, _, _, counts = parcels.gathered(rows)
     distinct, places = np.unique(words, return_inverse=True)
     totals = np.zeros(len(distinct), np.int64)
     np.add.at(totals, places, counts)
     return pa.table({"shard": np.full(len(distinct), shard), "word": distinct, "n": totals})
 
 
-def build_vocabulary(blocks: DataFrame, scratch: Location) -> DataFrame:
-    """``shard``, ``word``, its count ``n`` and its ``id``, from 1 for the most frequent."""
-    words = blocks.where(F.col("shard") != _BLOCK_ITSELF)
-    counted = parcels.per_shard(words, _count_words, "shard long, word long, n long")
-    counted = store(counted, scratch / "word-counts").withColumn("rarity", -F.col("n"))
-    ranked = in_sequence(counted, ["rarity", "word"])
-    return ranked.select("shard", "word", "n", F.col("sequence_no").alias("id"))
-
-
-def _look_up(_: int, requests: pa.Table, vocabulary: pa.Table) -> pa.Table:
-    vocabulary = vocabulary.sort_by("word")
-    known = np.append(vocabulary["word"].to_numpy(), np.iinfo(np.int64).max)
-    ids = np.append(vocabulary["id"].to_numpy(), UNKNOWN_ID)
-
-    def answer(shard: int, block: int, columns: list[np.ndarray]) -> pa.RecordBatch:
-        words, codes, _ = columns
-        at = np.searchsorted(known, words)
-        found = np.where(known[at] == words, ids[at], UNKNOWN_ID)
-        return parcels.parcel(block, shard, codes, found)
-
-    return parcels.as_table(answer(*request) for request in parcels.opened(requests))
+class SplitTexts:
+    """Texts cut into blocks and words, which stand between ASCII white space with A to Z lowered.
 
+    They are stored under ``scratch``. The vocabulary has this many ``shards``, each of which
+    answers in as many ``copies`` as the amount of text calls for.
+    """
 
-def _as_parcel(number: int, block: Block) -> Iterator[pa.RecordBatch]:
-    yield parcels.parcel(number, number, *block)
-
-
-def with_word_ids(
-    blocks: DataFrame,
-    vocabulary: DataFrame,
-    scratch: Location,
-    emit: Callable[[int, Block], Iterable[pa.RecordBatch]] = _as_parcel,
-) -> DataFrame:
-    """The parcels that ``emit`` makes of each numbered ``Block`` of ids; by default, the block."""
-
-    def translate(tokens: pa.Table, answers: pa.Table) -> pa.Table:
-        _, number, columns = next(parcels.opened(tokens))
-        block, (codes, found) = Block(*columns), parcels.gathered(answers)
-        ids = np.empty_like(found)
-        ids[codes] = found
-        return parcels.as_table(emit(number, block._replace(ids=ids[block.ids])))
-
-    is_block = F.col("shard") == _BLOCK_ITSELF
-    answers = parcels.per_shard_pair(blocks.where(~is_block), vocabulary.drop("n"), _look_up)
-    answers = store(answers, scratch / "word-ids").groupBy("shard")
-    answered = blocks.where(is_block).groupBy("origin").cogroup(answers)
-    return answered.applyInArrow(translate, parcels.PARCELS)
+    def __init__(self, docs: DataFrame, shards: int, copies: int, route: Route, scratch: Location):
+        def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            task = TaskContext.get().partitionId()
+            for number, rows in enumerate(text_blocks(batches, BLOCK_BYTES), task << 24):
+                words = split_words(pc.ascii_lower(rows["text"]))
+                hashes = np.append(words.hashes(), END_OF_TEXT)
+                codes, offsets = append_to_runs(words.codes, words.offsets, len(hashes) - 1)
+                lacks_id = np.asarray(rows["doc_id"].is_null()).astype(np.uint8)
+                block = Block(rows["doc_id"].fill_null(0).to_numpy(), lacks_id, offsets, codes)
+                yield parcels.parcel(_BLOCK_ITSELF, number, *block)
+                sender = np.full(len(hashes), number), np.arange(len(hashes))
+                to = bucket_of(hashes, shards)
+                yield route.deal(to, task % copies, hashes, *sender, np.bincount(codes))
+
+        stored = store(texts_of(docs).mapInArrow(split, parcels.PARCELS), scratch / "blocks")
+        self._blocks = stored.where(F.col("shard") == _BLOCK_ITSELF)
+        self._words = route.deliver(stored.where(F.col("shard") != _BLOCK_ITSELF))
+        self._copies, self._route, self._scratch = copies, route, scratch
+
+    def vocabulary(self) -> DataFrame:
+        """``shard``, ``word``, its count ``n`` and its ``id``, from 1 for the most frequent."""
+        counted = parcels.per_shard(self._words, _count_words, "shard long, word long, n long")
+        counted = store(counted, self._scratch / "word-counts").withColumn("rarity", -F.col("n"))
+        ranked = in_sequence(counted, ["rarity", "word"])
+        return ranked.select("shard", "word", "n", F.col("sequence_no").alias("id"))
+
+    def with_ids(
+        self,
+        vocabulary: DataFrame,
+        emit: Callable[[int, Block], Iterable[pa.RecordBatch]] = _as_parcel,
+    ) -> DataFrame:
+        """The parcels that ``emit`` makes of each numbered ``Block``; by default, the block."""
+
+        def translate(tokens: pa.Table, answers: pa.Table) -> pa.Table:
+            _, number, columns = next(parcels.opened(tokens))
+            block, (codes, found) = Block(*columns), parcels.gathered(answers)
+            ids = np.empty_like(found)
+            ids[codes] = found
+            return parcels.as_table(emit(number, block._replace(ids=ids[block.ids])))
+
+        answers = store(self._look_up(vocabulary), self._scratch / "word-ids").groupBy("shard")
+        return self._blocks.groupBy("tag").cogroup(answers).applyInArrow(translate, parcels.PARCELS)
+
+    def _look_up(self, vocabulary: DataFrame) -> DataFrame:
+        route = self._route
+
+        def answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
+            if not len(requests):
+                return parcels.as_table([])
+            entries = entries.sort_by("word")
+            known = np.append(entries["word"].to_numpy(), np.iinfo(np.int64).max)
+            ids = np.append(entries["id"].to_numpy(), UNKNOWN_ID)
+            words, blocks, codes, _ = parcels.gathered(requests)
+            at = np.searchsorted(known, words)
+            found = np.where(known[at] == words, ids[at], UNKNOWN_ID)
+            return parcels.as_table([route.deal(blocks, 0, codes, found)])
+
+        copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self._copies - 1))).alias("tag")
+        copied = vocabulary.select("shard", "word", "id", copy).groupBy("shard", "tag")
+        requests = self._words.groupBy("shard", "tag")
+        return route.deliver(requests.cogroup(copied).applyInArrow(answer, parcels.PARCELS))

@@ -59,13 +59,18 @@ class PlainModel:
 
 @pytest.mark.parametrize(
     "chosen",
-    [Settings(), Settings(tokens_per_shard=4000), Settings(order=4, tokens_per_shard=9000)],
-    ids=["one shard", "spread contexts", "order 4"],
+    [
+        Settings(),
+        Settings(tokens_per_shard=4000),
+        Settings(order=4, tokens_per_shard=9000),
+        Settings(order=2, tokens_per_shard=2000, max_fan_out=2),
+    ],
+    ids=["one shard", "spread contexts", "order 4", "through hubs"],
 )
 def test_scores_equal_a_plain_model_however_it_is_sharded(spark, out, chosen):
     rng = random.Random(1)
     training = [prose(rng, rng.randint(1, 200)) for _ in range(120)] + ODD_TEXTS + ["É É"] * 2
-    texts = training[100:] + [prose(rng, 80), "never seen before", "é É x\x0by"]
+    texts = training[100:] + [prose(rng, 3000), "never seen before", "é É x\x0by"]
     plain = PlainModel(training, chosen.order, chosen.discount)
 
     manifest = language_model.train(documents(spark, training), out, chosen).collect()
@@ -84,13 +89,23 @@ def test_scores_equal_a_plain_model_however_it_is_sharded(spark, out, chosen):
         assert found.score == sum(n * plain.quantised(g[:-1], g[-1]) for g, n in ngrams.items())
 
 
-def test_a_pair_that_fills_the_corpus_is_spread_over_the_shards(spark, out):
-    texts = [" ".join(f"w{number}x{place} of the" for place in range(100)) for number in range(60)]
+def test_a_word_that_fills_half_the_corpus_is_spread_over_the_shards(spark, out):
+    texts = [" ".join(f"w{number}x{place} the" for place in range(150)) for number in range(60)]
     manifest = language_model.train(documents(spark, texts), out, Settings(tokens_per_shard=1000))
     sizes = [shard.n_ngrams for shard in manifest.collect()]
     assert len(sizes) > 15 and max(sizes) < 1.3 * sum(sizes) / len(sizes)
 
 
+def test_a_small_model_scores_a_much_larger_corpus(spark, out):
+    rng = random.Random(2)
+    texts = [prose(rng, 100) for _ in range(200)]
+    plain = PlainModel(texts[:3], 3, 0.9)
+    language_model.train(documents(spark, texts[:3]), out, Settings(tokens_per_shard=100))
+    scores = by_id(language_model.score(documents(spark, texts), out))
+    expected = [sum(plain.quantised(g[:-1], g[-1]) for g in plain.ngrams(text)) for text in texts]
+    assert [scores[number].score for number in range(200)] == expected
+
+
 def test_empty_tables_null_ids_and_repeated_rows(spark, out):
     nothing = documents(spark, [])
     assert language_model.train(nothing, out).count() == 0
