@@ -12,8 +12,7 @@ All offset arrays end with the total.
 """
 
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, chain, pairwise
 from pathlib import Path
 
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from fulfil.llm.support.array_files import ArrayFile, ArrayWriter
 from fulfil.llm.support.arrays import PADDING, append_to_runs, offsets_of, pack_bits, take_bits
@@ -69,37 +68,64 @@ class TokenShard(ArrayFile):
         return self.ids(self.doc_starts[at], self.doc_starts[at + 1])
 
 
-def _splits_before_blanks(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its parts, when cut between a word and a blank."""
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The gaps between visible text and a blank, and between an ASCII letter and punctuation."""
+    before, after = data[:-1], data[1:]
+    gaps = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
+    wide = np.flatnonzero(gaps & (before >= 0x80))
+    gaps[wide] = ~_INSIDE_WIDE_SPACE[data[wide - 1]]
+    lowered = before | 0x20
+    is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    return gaps | (is_letter & (after >= ord("!")) & (after <= ord("/")))
+
+
+def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens spell the text byte for byte, and none spans a gap of ``_word_ends``."""
+
+    def is_plain(token: AddedToken) -> bool:
+        spelled = np.frombuffer(token.content.encode(), np.uint8)
+        return token.content.isascii() and not (
+            token.lstrip or token.rstrip or token.single_word or _word_ends(spelled).any()
+        )
+
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and all(map(is_plain, tokenizer.get_added_tokens_decoder().values()))
     )
 
 
-def _after_words(data: np.ndarray) -> np.ndarray:
-    gaps = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
-    wide = np.flatnonzero(gaps & (data[:-1] >= 0x80))
-    gaps[wide] = ~_INSIDE_WIDE_SPACE[data[wide - 1]]
-    return gaps
+def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to their ids and the offsets of each text in them."""
+
+    def ids_of(text: str | tuple[str, ...]) -> np.ndarray:
+        (encoding,) = tokenizer.encode_batch_fast(
+            [text], is_pretokenized=not isinstance(text, str), add_special_tokens=False
+        )
+        return np.array(encoding.ids, np.int32)
 
+    def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = list(map(ids_of, texts.to_pylist()))
+        return np.concatenate(lists), offsets_of(list(map(len, lists)))
 
-def _nowhere(data: np.ndarray) -> np.ndarray:
-    return np.zeros(len(data[1:]), bool)
+    if not _splits_at_word_ends(tokenizer):
+        return encode_whole
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.concatenate(list(map(ids_of, batched(words, 256))))
+        word_starts = offsets_of([len(word.encode()) for word in words])
+        return ids, np.diff(np.searchsorted(offsets_of(token_bytes[ids]), word_starts))
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids, lengths = [], []
-    for some in batched(words, 256):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int32), minlength=len(some)))
-    return np.concatenate(ids), np.concatenate(lengths)
+    return WordwiseEncoder(_word_ends, encode_words).encode
 
 
 def _fill_shard(
@@ -107,11 +133,10 @@ def _fill_shard(
 ) -> tuple[int, int]:
     """Write the documents of the blocks, and give their number and that of their ids."""
     width = max(end_id, *tokenizer.get_vocab().values(), 1).bit_length()
-    boundaries = _after_words if _splits_before_blanks(tokenizer) else _nowhere
-    encoder = WordwiseEncoder(boundaries, partial(_encode_words, tokenizer))
+    encode = _encoder(tokenizer)
     keys, lengths, block_bytes, keyless = [], [], [], 0
     for block in blocks:
-        ids, offsets = append_to_runs(*encoder.encode(block["text"]), end_id)
+        ids, offsets = append_to_runs(*encode(block["text"]), end_id)
         packed = pack_bits(ids, width)
         shard.append("packed", packed)
         block_bytes.append(len(packed))

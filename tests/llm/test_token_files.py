@@ -17,6 +17,7 @@ def test_the_files_hold_the_librarys_ids_in_key_order(spark, out, name):
     rng, library = random.Random(0), Tokenizer.from_file(str(tokenizer_file(name)))
     blanks = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e", "\u200b"]
     pieces = [*blanks, *[" ", " ", "\n", "it", "'s", "12", "é", "à", "…", "<|endoftext|>"] * 6]
+    pieces += ["'", "ll", ".", "!", ",", "Z", "@", "[", "/"] * 3
     texts = [*ODD_TEXTS, *["".join(rng.choices(pieces, k=12)) for _ in range(3000)], "2x", "2x"]
     keys = [None, *rng.sample(range(-9000, 9000), len(texts) - 3), 10**15, 10**15]
 
