@@ -19,6 +19,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +68,7 @@ class CollisionSearch:
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pa.chunked_array([lists]).combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
 def _unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -96,30 +97,39 @@ def _assign_cells(
             yield rows.select(["space", "node", "copies", "vector"]).append_column("cells", lists)
 
 
+def _window_members(line: np.ndarray, centres: np.ndarray, half_window: float) -> np.ndarray:
+    """For each centre, the bit set of the points of a projection that lie in its window."""
+    order = np.argsort(line)
+    up_to = np.zeros((len(line) + 1, -(-len(line) // 64)), "<i8")
+    up_to[np.arange(len(line)) + 1, order >> 6] = 1 << (order & 63)
+    np.bitwise_or.accumulate(up_to, out=up_to)
+    first = np.searchsorted(line[order], centres - half_window, "left")
+    stop = np.searchsorted(line[order], centres + half_window, "right")
+    return up_to[stop] ^ up_to[first]
+
+
 def colliding(
     queries: np.ndarray, targets: np.ndarray, search: CollisionSearch
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """For successive queries, the first one's position and which targets collide often enough."""
+    """For successive queries, the first one's position and which targets collide often enough.
+
+    Each binary digit of the counters is a bit set, so one operation serves 64 pairs. The counters
+    start so high that they overflow at the count that is needed.
+    """
     centres = _project(queries, search.projections, search.seed, 0)
     lines = _project(targets, search.projections, search.seed, 0)
-    kind = np.min_scalar_type(2 * len(targets))
-    ranks = np.argsort(np.argsort(lines, axis=1), axis=1).astype(kind)
-    lines.sort(axis=1)
-    windows = [
-        (
-            np.searchsorted(line, centre - search.half_window, "left").astype(kind)[:, None],
-            np.searchsorted(line, centre + search.half_window, "right").astype(kind)[:, None],
-        )
-        for line, centre in zip(lines, centres, strict=True)
-    ]
-    needed = search.min_collisions
+    width = search.projections.bit_length()
+    initial, shape = 2**width - search.min_collisions, (len(queries), -(-len(targets) // 64))
+    *digits, passed = (np.full(shape, -(initial >> place & 1), "<i8") for place in range(width + 1))
+    for line, centre in zip(lines, centres, strict=True):
+        carry = _window_members(line, centre, search.half_window)
+        for digit in digits:
+            digit ^= carry
+            carry &= ~digit
+        passed |= carry
     for start in range(0, len(queries), _QUERIES_PER_STEP):
-        step = slice(start, start + _QUERIES_PER_STEP)
-        counts = np.zeros((len(queries[step]), len(targets)), np.min_scalar_type(len(lines)))
-        for rank, (first, stop) in zip(ranks, windows, strict=True):
-            # Ranks below the window wrap around, so one comparison tests both of its ends.
-            counts += (rank - first[step] < stop[step] - first[step]).view(np.uint8)
-        yield start, counts >= needed
+        some = passed[start : start + _QUERIES_PER_STEP].view(np.uint8)
+        yield start, np.unpackbits(some, axis=1, count=len(targets), bitorder="little").view(bool)
 
 
 def _links_in_tile(
