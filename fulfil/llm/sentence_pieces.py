@@ -13,6 +13,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import Self
@@ -29,8 +30,12 @@ from fulfil.llm.support.arrays import append_to_runs, offsets_of
 from fulfil.llm.support.tables import texts_of
 from fulfil.llm.support.words import WordwiseEncoder, text_blocks
 
+Batches = Iterable[pa.RecordBatch]
+
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 _BLANK = "▁"
-_IDS_PER_STEP = 1 << 20
+_IDS_PER_STEP = 1 << 18
 # Python marks each byte that is not UTF-8 with a lone surrogate; SentencePiece shows U+FFFD.
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
@@ -165,23 +170,14 @@ def _with_leading_blank(texts: pa.Array) -> pa.Array:
     return pc.if_else(pc.equal(texts, ""), texts, spaced)
 
 
-def encode(docs: DataFrame, model: PieceModel, add_end: bool = True) -> DataFrame:
-    """``doc_id`` and the ``ids`` of the whole ``text``, for every row.
-
-    A null text is empty, and an empty one has only the end id. Repeated rows stay repeated, a null
-    ``doc_id`` stays null, and other columns are ignored.
-    """
-
-    def encode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(_before_blanks, _PrefixTable(model).encode_words)
-        for block in text_blocks(batches):
-            ids, offsets = encoder.encode(_with_leading_blank(block["text"]))
-            if add_end:
-                ids, offsets = append_to_runs(ids, offsets, model.end_id)
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": lists})
-
-    return texts_of(docs).mapInArrow(encode_blocks, "doc_id long, ids array<int>")
+def _encode_blocks(model: PieceModel, add_end: bool, batches: Batches) -> Batches:
+    encoder = WordwiseEncoder(_before_blanks, _PrefixTable(model).encode_words)
+    for block in text_blocks(batches):
+        ids, offsets = encoder.encode(_with_leading_blank(block["text"]))
+        if add_end:
+            ids, offsets = append_to_runs(ids, offsets, model.end_id)
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+        yield pa.record_batch({"doc_id": block["doc_id"], "ids": lists})
 
 
 def _as_text(data: memoryview) -> str:
@@ -191,20 +187,14 @@ def _as_text(data: memoryview) -> str:
         return str(data, "utf-8", "surrogateescape").translate(_INVALID_BYTES)
 
 
-def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``text`` that they spell, for every row.
-
-    Control ids, null ids and a null list spell nothing. A byte that is not valid UTF-8 becomes
-    U+FFFD, and an id outside the vocabulary is an error.
-    """
+def _decode_blocks(model: PieceModel, batches: Batches) -> Batches:
     surfaces = pa.array(model.surfaces, pa.large_binary())
     widths = pc.binary_length(surfaces).to_numpy()
     opens_word = np.zeros(len(surfaces) + 1, bool)
     opens_word[[number for piece, number in model.ids.items() if piece[0] == " "]] = True
-    silent = model.end_id
 
     def spell(lists: pa.ListArray, sizes: np.ndarray) -> Iterator[str]:
-        ids = lists.flatten().fill_null(silent).to_numpy()
+        ids = lists.flatten().fill_null(model.end_id).to_numpy()
         spelled = memoryview(surfaces.take(ids).buffers()[2])
         ends = offsets_of(widths[ids])
         bounds = ends[offsets_of(sizes)]
@@ -215,17 +205,32 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
             inner = controls[bisect_right(controls, start) : bisect_left(controls, stop)]
             yield "".join(_as_text(spelled[a:b]) for a, b in pairwise([start, *inner, stop]))
 
-    def decode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
-            _, starts = np.unique(offsets_of(sizes)[:-1] // _IDS_PER_STEP, return_index=True)
-            for start, stop in pairwise([*starts, len(batch)]):
-                block = batch[start:stop]
-                texts = pa.array(spell(block["ids"], sizes[start:stop]), pa.string())
-                yield block.append_column("text", texts)
+    for batch in batches:
+        sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
+        _, starts = np.unique(offsets_of(sizes)[:-1] // _IDS_PER_STEP, return_index=True)
+        for start, stop in pairwise([*starts, len(batch)]):
+            block = batch[start:stop]
+            texts = pa.array(spell(block["ids"], sizes[start:stop]), pa.string())
+            yield block.append_column("text", texts)
+
 
+def encode(docs: DataFrame, model: PieceModel, add_end: bool = True) -> DataFrame:
+    """``doc_id`` and the ``ids`` of the whole ``text``, for every row.
+
+    A null text is empty, and an empty one has only the end id. Repeated rows stay repeated, a null
+    ``doc_id`` stays null, and other columns are ignored.
+    """
+    return texts_of(docs).mapInArrow(partial(_encode_blocks, model, add_end), _ENCODED)
+
+
+def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
+    """``doc_id``, ``ids`` and the ``text`` that they spell, for every row.
+
+    Control ids, null ids and a null list spell nothing. A byte that is not valid UTF-8 becomes
+    U+FFFD, and an id outside the vocabulary is an error.
+    """
     rows = encoded.select(encoded["doc_id"].cast("long"), encoded["ids"].cast("array<int>"))
-    return rows.mapInArrow(decode_blocks, "doc_id long, ids array<int>, text string")
+    return rows.mapInArrow(partial(_decode_blocks, model), _DECODED)
 
 
 def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -233,7 +238,12 @@ def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     ``ids_sha256`` covers the decimal ids joined by spaces, ``decoded_sha256`` the decoded text.
     """
-    return decode(encode(docs, model), model).select(
+
+    def in_one_worker(batches: Batches) -> Batches:
+        return _decode_blocks(model, _encode_blocks(model, True, batches))
+
+    decoded = texts_of(docs).mapInArrow(in_one_worker, _DECODED)
+    return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

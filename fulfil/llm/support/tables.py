@@ -12,6 +12,7 @@ from fulfil.sources.files import read_table, write_table
 from fulfil.sources.storage import Location, fresh_folder
 
 MAX_BROADCAST_ROWS = 500_000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,7 +30,13 @@ def or_empty(name: str) -> Column:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with null text made empty."""
+    """Only ``doc_id`` and ``text``, with null text made empty.
+
+    Spark's default batches of text would tie up hundreds of megabytes outside each executor's heap,
+    so a smaller size is set for the session unless it names one.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, "10m")
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
 
 

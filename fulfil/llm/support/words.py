@@ -9,8 +9,9 @@ import pyarrow as pa
 import xxhash
 
 from fulfil.llm.support.arrays import offsets_of, ranges
+from fulfil.llm.support.memory import release_memory
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _CACHE_BYTES = 48 << 20
 
 # The kind of each byte: 0 separates words, and a word is a run of bytes of one other kind.
@@ -36,12 +37,14 @@ def text_blocks(
     batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     """Even slices of whole rows, holding at most ``max_bytes`` of text before their last row."""
+    release_memory()
     for batch in batches:
         _, offsets = utf8(batch[column])
         marks = np.linspace(0, offsets[-1], offsets[-1] // max_bytes + 1, endpoint=False)
         cuts = np.unique(np.append(np.searchsorted(offsets, marks), len(batch)))
         for start, stop in pairwise(cuts):
             yield batch.slice(start, stop - start)
+    release_memory()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

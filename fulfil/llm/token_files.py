@@ -30,6 +30,8 @@ from fulfil.llm.support.words import WordwiseEncoder, text_blocks
 from fulfil.sources.files import read_table
 from fulfil.sources.storage import Location
 
+_TEXT_BYTES_PER_BLOCK = 4 << 20
+
 # The last byte but one of every white space character that UTF-8 spells with several bytes.
 _INSIDE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
@@ -172,7 +174,7 @@ def write_token_files(
     folder = (target / "shards").uri
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = text_blocks(batches)
+        blocks = text_blocks(batches, _TEXT_BYTES_PER_BLOCK)
         if (first := next(blocks, None)) is None:
             return
         tokenizer = Tokenizer.from_str(definition.value)

@@ -24,7 +24,7 @@ from fulfil.sources.storage import Location
 
 END_OF_TEXT = 0
 UNKNOWN_ID = 0
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 11 << 20
 _BLOCK_ITSELF = -1
 
 
