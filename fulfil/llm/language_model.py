@@ -29,7 +29,7 @@ from fulfil.llm.ngram_shards import Columns, Counts
 from fulfil.llm.support import parcels
 from fulfil.llm.support.array_files import ArrayFile, ArrayWriter
 from fulfil.llm.support.arrays import bucket_of, owners_of, previous_in_runs, ranges
-from fulfil.llm.support.parcels import PARCELS, Route
+from fulfil.llm.support.parcels import PARCELS, Opened, Route
 from fulfil.llm.support.tables import broadcast_if_few, parts_for, store, store_result, text_bytes
 from fulfil.llm.trie_levels import STEPS_PER_DECADE
 from fulfil.llm.word_ids import BLOCK_BYTES, END_OF_TEXT, UNKNOWN_ID, Block, SplitTexts
@@ -37,7 +37,7 @@ from fulfil.sources.files import read_table
 from fulfil.sources.storage import Location, scratch_folder
 
 _TEXT_BYTES_PER_LOOKUP = 32
-_QUERIES_PER_WALK = 1 << 19
+_QUERIES_PER_WALK = 1 << 17
 _WHOLE, _SPREAD = 0, 1
 _MANIFEST = "shard long, file string, n_ngrams long"
 _DOCUMENTS = (
@@ -200,13 +200,15 @@ class _Model:
             for pair in zip(batch["file"].to_pylist(), parcels.opened(batch))
         )
         for name, of_file in groupby(requests, itemgetter(0)):
-            trie = ngram_shards.Trie(name and ArrayFile(self._tries, name), self._outline.order)
-            for load in parcels.in_loads(map(itemgetter(1), of_file), _QUERIES_PER_WALK):
-                blocks, documents, *ngrams = load
-                distinct, places = ngram_shards.distinct_rows(ngrams)
-                starts = ngram_shards.run_starts([blocks, documents])
-                sums = np.add.reduceat(self._costs(trie, distinct)[places], starts)
-                yield self._route.deal(blocks[starts], 0, documents[starts], sums)
+            yield from self._walk(name, map(itemgetter(1), of_file))
+
+    def _walk(self, name: str | None, requests: Iterable[Opened]) -> Iterator[pa.RecordBatch]:
+        trie = ngram_shards.Trie(name and ArrayFile(self._tries, name), self._outline.order)
+        for blocks, documents, *ngrams in parcels.in_loads(requests, _QUERIES_PER_WALK):
+            distinct, places = ngram_shards.distinct_rows(ngrams)
+            starts = ngram_shards.run_starts([blocks, documents])
+            sums = np.add.reduceat(self._costs(trie, distinct)[places], starts)
+            yield self._route.deal(blocks[starts], 0, documents[starts], sums)
 
     def _costs(self, trie: ngram_shards.Trie, ngrams: Columns) -> np.ndarray:
         """Each word's cost, less back-offs paid by the n-gram before, plus those of the next."""

@@ -32,9 +32,8 @@ class EliasFano:
     def __init__(self, file: ArrayFile, name: str):
         self._width, self._low = file.facts[name], file.read(f"{name}.low")
         unary = np.unpackbits(file.read(f"{name}.high")).view(bool)
-        ones, zeros = np.flatnonzero(unary), np.flatnonzero(~unary)
-        self._high = (ones - np.arange(len(ones))).astype(np.uint32)
-        self._bucket_starts = np.append(0, zeros - np.arange(len(zeros))).astype(np.uint32)
+        self._high = np.cumsum(~unary, dtype=np.uint32)[unary]
+        self._bucket_starts = offsets_of(np.append(np.bincount(self._high), 0)).astype(np.uint32)
 
     def __len__(self) -> int:
         return len(self._high)
