@@ -6,15 +6,15 @@ Each stage reconciles what it wrote with what it read before its output is publi
 import hashlib
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fulfil.functions.aggregates import total
+from fulfil.functions import orders as order
+from fulfil.functions.aggregates import row_count, total
 from fulfil.functions.numeric import ratio, rounded
 from fulfil.jobs import cleaning, reports, star_schema
-from fulfil.jobs.outputs import Outputs, together
-from fulfil.jobs.run_log import RunLog
-from fulfil.operators.features import delivered_orders, valid_orders
+from fulfil.jobs.outputs import together
+from fulfil.jobs.run_log import RowCounts, RunLog, row_counts
 from fulfil.operators.measures import evaluate
 from fulfil.operators.quality import QualityError
 from fulfil.sources.files import read_table
@@ -32,6 +32,7 @@ def full_refresh(inputs: Inputs, out: Location, strict: bool = False) -> DataFra
     log = RunLog(out, hashlib.sha256(identity.encode()).hexdigest()[:12])
 
     cleaned = read_table(log.stage("cleaning", partial(_cleaning, inputs, strict)) / "clean_orders")
+    control = _control_totals(cleaned)
     dependents = {
         "inventory": _inventory,
         "logistics": _logistics,
@@ -39,7 +40,7 @@ def full_refresh(inputs: Inputs, out: Location, strict: bool = False) -> DataFra
         "star_schema": _star_schema,
     }
     stages = {
-        name: partial(log.stage, name, partial(job, inputs, cleaned))
+        name: partial(log.stage, name, partial(job, inputs, cleaned, control))
         for name, job in dependents.items()
     }
     folders = together(out.spark, stages)
@@ -59,37 +60,45 @@ def headline_figures(fact: DataFrame) -> DataFrame:
     )
 
 
-def _cleaning(inputs: Inputs, strict: bool, folder: Location) -> Outputs:
+def _control_totals(cleaned: DataFrame) -> Row:
+    """The figures that the later stages must reproduce, from one scan."""
+    return cleaned.agg(
+        row_count().alias("orders"),
+        F.count_if(order.is_delivered()).alias("deliveries"),
+        total("selling_price", where=order.is_valid()).alias("revenue"),
+    ).first()
+
+
+def _cleaning(inputs: Inputs, strict: bool, folder: Location) -> RowCounts:
     orders = inputs.staged("raw_orders")
-    outputs = cleaning.clean_orders(orders, folder, strict)
-    _reconcile("cleaned orders", outputs["clean_orders"].count(), orders.count())
-    return outputs
+    rows = row_counts(cleaning.clean_orders(orders, folder, strict))
+    _reconcile("cleaned orders", rows["clean_orders"], orders.count())
+    return rows
 
 
-def _inventory(inputs: Inputs, cleaned: DataFrame, folder: Location) -> Outputs:
+def _inventory(inputs: Inputs, cleaned: DataFrame, control: Row, folder: Location) -> RowCounts:
     outputs = reports.inventory_reports(cleaned, inputs.products, inputs.suppliers, folder)
-    earned = _sum(valid_orders(cleaned), "selling_price")
-    _reconcile("classified revenue", _sum(outputs["inventory_report"], "revenue"), earned)
-    return outputs
+    _reconcile("classified revenue", _sum(outputs["inventory_report"], "revenue"), control.revenue)
+    return row_counts(outputs)
 
 
-def _logistics(inputs: Inputs, cleaned: DataFrame, folder: Location) -> Outputs:
+def _logistics(inputs: Inputs, cleaned: DataFrame, control: Row, folder: Location) -> RowCounts:
     outputs = reports.logistics_reports(cleaned, inputs.warehouses, folder)
     by_region = outputs["delivery_performance"].where(F.col("dimension") == "Region")
-    _reconcile("reported deliveries", _sum(by_region, "orders"), delivered_orders(cleaned).count())
-    return outputs
+    _reconcile("reported deliveries", _sum(by_region, "orders"), control.deliveries)
+    return row_counts(outputs)
 
 
-def _forecasting(_inputs: Inputs, cleaned: DataFrame, folder: Location) -> Outputs:
+def _forecasting(_inputs: Inputs, cleaned: DataFrame, control: Row, folder: Location) -> RowCounts:
     outputs = reports.forecast_reports(cleaned, folder)
-    _reconcile("monthly orders", _sum(outputs["monthly_trends"], "total_orders"), cleaned.count())
-    return outputs
+    _reconcile("monthly orders", _sum(outputs["monthly_trends"], "total_orders"), control.orders)
+    return row_counts(outputs)
 
 
-def _star_schema(inputs: Inputs, cleaned: DataFrame, folder: Location) -> Outputs:
-    outputs = star_schema.load(cleaned, inputs.dimensions, folder)
-    _reconcile("fact rows", outputs["fact_orders"].count(), cleaned.count())
-    return outputs
+def _star_schema(inputs: Inputs, cleaned: DataFrame, control: Row, folder: Location) -> RowCounts:
+    rows = row_counts(star_schema.load(cleaned, inputs.dimensions, folder))
+    _reconcile("fact rows", rows["fact_orders"], control.orders)
+    return rows
 
 
 def _reconcile(figure: str, written: object, read: object) -> None:

@@ -16,8 +16,9 @@ from fulfil.operators import (
 )
 from fulfil.operators.forecast_quality import forecast_accuracy
 from fulfil.operators.risk_models import score_quality
-from fulfil.operators.warehouses import warehouse_performance
+from fulfil.operators.warehouses import scorecard_totals, warehouse_performance
 from fulfil.policy import STANDARD_ORDERING, OrderingAssumptions
+from fulfil.primitives.grouping import summarize
 from fulfil.sources.files import write_table
 from fulfil.sources.storage import Location, scratch_folder
 
@@ -49,25 +50,41 @@ def inventory_reports(
 
 
 def logistics_reports(cleaned: DataFrame, warehouses: DataFrame, folder: Location) -> Outputs:
-    """Punctuality, shipping cost and the warehouse scorecard, with the worst performers."""
+    """Punctuality, shipping cost and the warehouse scorecard, with the worst performers.
+
+    The orders are read twice: for the sums that all four reports share, and for the stock levels.
+    """
+    totals = (
+        delivery.performance_totals()
+        | delivery.delay_rank_totals()
+        | freight.cost_totals()
+        | scorecard_totals()
+    )
+    routes = summarize(cleaned, ["warehouse_id", *freight.ROUTE, "order_status"], totals)
     return write_reports(
         folder,
-        delivery_performance=delivery.delivery_performance(cleaned),
-        logistics_cost_summary=freight.logistics_cost_summary(cleaned),
-        warehouse_performance=warehouse_performance(cleaned, warehouses),
-        most_delayed=delivery.most_delayed(cleaned),
+        delivery_performance=delivery.delivery_performance(routes, summed=True),
+        logistics_cost_summary=freight.logistics_cost_summary(routes, summed=True),
+        warehouse_performance=warehouse_performance(cleaned, warehouses, routes),
+        most_delayed=delivery.most_delayed(routes, summed=True),
     )
 
 
 def forecast_reports(cleaned: DataFrame, folder: Location) -> Outputs:
-    """Trends, the accuracy of the planners' forecast, and next quarter's demand."""
+    """Trends, the accuracy of the planners' forecast, and next quarter's demand.
+
+    The orders are read twice: for the daily sums behind all time series, and for the accuracy.
+    """
+    totals = revenue.monthly_totals() | revenue.regional_totals()
+    days = summarize(cleaned, ["order_date", "region"], totals)
+    demand = days.select("order_date", days.total_demand.alias("demand"))
     reports = write_reports(
         folder,
-        monthly_trends=revenue.monthly_trends(cleaned),
-        regional_trends=revenue.regional_trends(cleaned),
+        monthly_trends=revenue.monthly_trends(days, summed=True),
+        regional_trends=revenue.regional_trends(days, summed=True),
         forecast_accuracy=forecast_accuracy(cleaned),
-        weekly_decomposition=seasonality.weekly_decomposition(cleaned, ()).orderBy("week_end"),
-        demand_outlook=seasonality.network_outlook(cleaned),
+        weekly_decomposition=seasonality.weekly_decomposition(demand, ()).orderBy("week_end"),
+        demand_outlook=seasonality.network_outlook(demand),
     )
     forecast = seasonality.next_quarter(reports["demand_outlook"])
     return reports | write_reports(folder, next_quarter_forecast=forecast)

@@ -17,6 +17,8 @@ logger = logging.getLogger(__name__)
 
 _COMPLETE = "_COMPLETE"
 
+RowCounts = dict[str, int]
+
 
 class RunLog:
     """One numbered JSON entry for each change in a stage's status, under ``<out>/run_log``.
@@ -33,15 +35,18 @@ class RunLog:
         else:
             self.folder = out / "run_log" / f"run-{len(runs) + 1:06d}-{fingerprint}"
 
-    def stage(self, name: str, job: Callable[[Location], Outputs]) -> Location:
-        """The folder of the stage's output, which ``job`` fills unless this run already has."""
+    def stage(self, name: str, job: Callable[[Location], RowCounts]) -> Location:
+        """The folder of the stage's output, which ``job`` fills unless this run already has.
+
+        The job gives the ``row_counts`` of what it wrote.
+        """
         if finished := (self.folder / name).glob("v*"):
             logger.info("%s: already finished", name)
             return self.out / name / finished[0].name
         self._record(name, status="started")
         try:
             with Snapshots(self.out / name).publish() as draft:
-                rows = _row_counts(job(draft))
+                rows = job(draft)
         except Exception as error:
             self._record(name, status="failed", error=str(error))
             raise
@@ -58,6 +63,6 @@ class RunLog:
         (self.folder / name / f"{number:03d}.json").write_text(json.dumps(entry) + "\n")
 
 
-def _row_counts(outputs: Outputs) -> dict[str, int]:
+def row_counts(outputs: Outputs) -> RowCounts:
     counts = [output.agg(F.lit(name), row_count()) for name, output in outputs.items()]
     return dict(reduce(DataFrame.union, counts).collect())

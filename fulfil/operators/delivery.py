@@ -9,7 +9,7 @@ from fulfil.functions.aggregates import row_count, total, whole_report
 from fulfil.functions.numeric import held_between, percent, ratio, rounded, rounded_ratio
 from fulfil.functions.orders import label, labels
 from fulfil.operators.features import delivered_orders
-from fulfil.primitives.grouping import breakdown, subtotals
+from fulfil.primitives.grouping import added_up, breakdown, subtotals
 
 
 def on_time_pct(deliveries: str) -> Column:
@@ -22,27 +22,33 @@ def expected_reliability() -> Column:
     return held_between(reliability, *policy.RELIABILITY_RANGE)
 
 
-def delivery_performance(orders: DataFrame) -> DataFrame:
-    """Punctuality by region, carrier, mode and warehouse in one table, the worst first."""
+def performance_totals() -> dict[str, Column]:
+    """The sums and counts behind ``delivery_performance``."""
+    days, delay = order.delivery_days(), order.delay_days()
+    return {
+        "orders": row_count(),
+        "late_deliveries": F.count_if(order.is_late()),
+        "days": F.sum(days),
+        "with_days": F.count(days),
+        "delay": F.sum(delay),
+        "with_delay": F.count(delay),
+    }
+
+
+def delivery_performance(orders: DataFrame, summed: bool = False) -> DataFrame:
+    """Punctuality by region, carrier, mode and warehouse in one table, the worst first.
+
+    With ``summed``, ``orders`` is a summary of ``performance_totals`` by those and the status.
+    """
     dimensions = {
         "Region": "region",
         "Carrier": "carrier",
         "Mode": "transportation_mode",
         "Warehouse": "warehouse_id",
     }
-    timed = delivered_orders(orders).withColumns(
-        {"days": order.delivery_days(), "delay": order.delay_days()}
-    )
-    totals = {
-        "orders": row_count(),
-        "late_deliveries": F.count_if(F.col("delay") > 0),
-        "days": F.sum("days"),
-        "with_days": F.count("days"),
-        "delay": F.sum("delay"),
-        "with_delay": F.count("delay"),
-    }
+    totals = added_up(orders, performance_totals()) if summed else performance_totals()
     return (
-        breakdown(timed, dimensions, totals)
+        breakdown(delivered_orders(orders), dimensions, totals)
         .select(
             "dimension",
             "value",
@@ -56,13 +62,21 @@ def delivery_performance(orders: DataFrame) -> DataFrame:
     )
 
 
-def most_delayed(orders: DataFrame, top: int = 3) -> DataFrame:
-    """Overall punctuality, and the regions and carriers with the lowest on-time share."""
-    totals = {
+def delay_rank_totals() -> dict[str, Column]:
+    """The sums and counts behind ``most_delayed``."""
+    return {
         "delivered_orders": F.count_if(order.is_delivered()),
         "late_deliveries": F.count_if(order.is_late()),
         "shipping_cost": total("shipping_cost", where=order.is_valid()),
     }
+
+
+def most_delayed(orders: DataFrame, top: int = 3, summed: bool = False) -> DataFrame:
+    """Overall punctuality, and the regions and carriers with the lowest on-time share.
+
+    With ``summed``, ``orders`` is a summary of ``delay_rank_totals`` by region and carrier.
+    """
+    totals = added_up(orders, delay_rank_totals()) if summed else delay_rank_totals()
     worst_first = Window.partitionBy("dimension").orderBy(
         ratio("late_deliveries", "delivered_orders").desc(), "value"
     )

@@ -10,7 +10,14 @@ from fulfil.functions.numeric import percent, ratio, ratio_or_zero, rounded, rou
 from fulfil.functions.orders import label, labels
 from fulfil.operators.features import valid_orders
 from fulfil.operators.measures import evaluate_subtotals
-from fulfil.primitives.grouping import breakdown, is_total, pooled_label, rollup, subtotals
+from fulfil.primitives.grouping import (
+    added_up,
+    breakdown,
+    is_total,
+    pooled_label,
+    rollup,
+    subtotals,
+)
 from fulfil.primitives.joins import look_up
 
 ROUTE = ("region", "carrier", "transportation_mode")
@@ -23,10 +30,9 @@ MEDIUM_COST = 500
 RARE_ROUTE_ONE_IN = 300
 
 
-def logistics_cost_summary(orders: DataFrame) -> DataFrame:
-    """Shipping cost by carrier, mode and region in one table, the dearest first."""
-    dimensions = {"Carrier": "carrier", "Mode": "transportation_mode", "Region": "region"}
-    totals = {
+def cost_totals() -> dict[str, Column]:
+    """The sums and counts behind ``logistics_cost_summary``."""
+    return {
         "orders": row_count(),
         "cost": total("shipping_cost"),
         "with_cost": F.count("shipping_cost"),
@@ -34,6 +40,15 @@ def logistics_cost_summary(orders: DataFrame) -> DataFrame:
         "km": F.sum("distance_km"),
         "with_km": F.count("distance_km"),
     }
+
+
+def logistics_cost_summary(orders: DataFrame, summed: bool = False) -> DataFrame:
+    """Shipping cost by carrier, mode and region in one table, the dearest first.
+
+    With ``summed``, ``orders`` is a summary of ``cost_totals`` by those and the status.
+    """
+    dimensions = {"Carrier": "carrier", "Mode": "transportation_mode", "Region": "region"}
+    totals = added_up(orders, cost_totals()) if summed else cost_totals()
     # Orders without a distance are taken to have travelled the mean one.
     cost_per_km = settled(ratio("cost", ratio("km", "with_km") * F.col("orders")))
     return (

@@ -15,7 +15,7 @@ from fulfil.functions import orders as order
 from fulfil.functions.aggregates import row_count, total
 from fulfil.functions.numeric import mapped, ratio, ratio_or_zero
 from fulfil.policy import UNKNOWN
-from fulfil.primitives.grouping import GroupingSets, subtotals
+from fulfil.primitives.grouping import GroupingSets, added_up, subtotals
 from fulfil.sources.schemas import DIMENSION_KEYS
 
 # Additive aggregates over orders.
@@ -73,9 +73,15 @@ def evaluate(
     measures: Sequence[str],
     by: Sequence[Column | str] = (),
     where: Column | None = None,
+    summed: bool = False,
 ) -> DataFrame:
-    """The measures per group of ``by``, over the orders that pass the slicer ``where``."""
+    """The measures per group of ``by``, over the orders that pass the slicer ``where``.
+
+    With ``summed``, ``orders`` is a summary that holds the totals which ``expand`` gives.
+    """
     totals, results = expand(measures)
+    if summed:
+        totals = added_up(orders, totals)
     selected = orders if where is None else orders.where(where)
     grouped = selected.groupBy(*by).agg(*[value.alias(name) for name, value in totals.items()])
     return grouped.select(*grouped.columns[: len(by)], *results)

@@ -9,43 +9,54 @@ from fulfil.functions.dates import is_weekend, month_start, year_month
 from fulfil.functions.numeric import floor_quotient, growth, percent, ratio, rounded
 from fulfil.functions.orders import label
 from fulfil.operators.features import valid_orders
-from fulfil.operators.measures import evaluate
-from fulfil.primitives.grouping import is_total, pooled_label, rollup, subtotals
+from fulfil.operators.measures import evaluate, expand
+from fulfil.primitives.grouping import added_up, is_total, pooled_label, rollup, subtotals
 from fulfil.primitives.periods import DAY, MONTH, order_series
 from fulfil.primitives.sequences import running_totals
 
 OCTOBER = 10
 NOVEMBER = 11
 
+_REGIONAL = ("total_orders", "total_revenue", "total_demand", "late_deliveries")
 
-def monthly_trends(orders: DataFrame) -> DataFrame:
-    """Orders, revenue, demand and profit of every calendar month, empty ones included."""
-    months = order_series(
-        orders,
-        (),
-        MONTH,
-        total_orders=row_count(),
-        revenue=F.sum("selling_price"),
-        priced=F.count("selling_price"),
-        total_demand=F.sum("demand"),
-        profit=F.sum(order.profit()),
-    )
+
+def monthly_totals() -> dict[str, Column]:
+    """The sums and counts behind ``monthly_trends``."""
+    totals, _ = expand(["total_orders", "total_revenue", "total_demand", "total_profit"])
+    return totals | {"priced": F.count("selling_price")}
+
+
+def monthly_trends(orders: DataFrame, summed: bool = False) -> DataFrame:
+    """Orders, revenue, demand and profit of every calendar month, empty ones included.
+
+    With ``summed``, ``orders`` is a summary of ``monthly_totals`` by order date.
+    """
+    totals = added_up(orders, monthly_totals()) if summed else monthly_totals()
+    months = order_series(orders, (), MONTH, **totals)
     return months.select(
         F.col("period").alias("month_start"),
         "total_orders",
-        rounded("revenue", 2).alias("total_revenue"),
+        rounded("total_revenue", 2).alias("total_revenue"),
         "total_demand",
-        rounded("profit", 2).alias("total_profit"),
-        ratio("revenue", "priced").alias("avg_order_value"),
+        rounded("total_profit", 2).alias("total_profit"),
+        ratio("total_revenue", "priced").alias("avg_order_value"),
     ).orderBy("month_start")
 
 
-def regional_trends(orders: DataFrame) -> DataFrame:
-    """Each region's seasonal pattern by quarter of the year, the years pooled."""
-    measures = ["total_orders", "total_revenue", "total_demand", "late_deliveries"]
+def regional_totals() -> dict[str, Column]:
+    """The sums and counts behind ``regional_trends``."""
+    totals, _ = expand(_REGIONAL)
+    return totals
+
+
+def regional_trends(orders: DataFrame, summed: bool = False) -> DataFrame:
+    """Each region's seasonal pattern by quarter of the year, the years pooled.
+
+    With ``summed``, ``orders`` is a summary of ``regional_totals`` by region and order date.
+    """
     quarter = F.quarter("order_date").alias("order_quarter")
     return (
-        evaluate(orders, measures, by=[label("region"), quarter])
+        evaluate(orders, _REGIONAL, by=[label("region"), quarter], summed=summed)
         .withColumn("total_revenue", rounded("total_revenue", 2))
         .withColumn("late_delivery_pct", percent("late_deliveries", "total_orders"))
         .drop("late_deliveries")

@@ -8,11 +8,14 @@ from fulfil.functions.dates import MONTH_NAMES
 from fulfil.functions.numeric import growth, or_zero, percent, rounded
 from fulfil.functions.orders import has_status
 from fulfil.operators.features import valid_orders
-from fulfil.operators.measures import evaluate
+from fulfil.operators.measures import evaluate, expand
 from fulfil.operators.stock import last_known_levels, latest_readings
 from fulfil.primitives.periods import MONTH, order_series
 
 _SITE = ("warehouse_id", "region", "hub_city")
+_COUNTS = ("delivered_orders", "late_deliveries", "returns", "perfect_orders")
+_VOLUME = ("total_orders", "total_revenue", "warehouse_cost", "avg_processing_days")
+_SCORECARD = (*_VOLUME, *_COUNTS, "on_time_deliveries")
 
 
 def _with_capacity_use(report: DataFrame, levels: DataFrame, how: str) -> DataFrame:
@@ -24,12 +27,23 @@ def _with_capacity_use(report: DataFrame, levels: DataFrame, how: str) -> DataFr
     )
 
 
-def warehouse_performance(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """The scorecard of every warehouse with valid orders, the highest revenue first."""
-    counts = ["delivered_orders", "late_deliveries", "returns", "perfect_orders"]
-    volume = ["total_orders", "total_revenue", "warehouse_cost", "avg_processing_days"]
+def scorecard_totals() -> dict[str, Column]:
+    """The sums and counts behind ``warehouse_performance``."""
+    totals, _ = expand(_SCORECARD)
+    return totals
+
+
+def warehouse_performance(
+    orders: DataFrame, warehouses: DataFrame, summary: DataFrame | None = None
+) -> DataFrame:
+    """The scorecard of every warehouse with valid orders, the highest revenue first.
+
+    Given a ``summary`` of ``scorecard_totals`` by warehouse and status, it reads the orders only
+    for their stock levels.
+    """
+    summed = summary is not None
     execution = evaluate(
-        valid_orders(orders), [*volume, *counts, "on_time_deliveries"], by=["warehouse_id"]
+        valid_orders(summary if summed else orders), _SCORECARD, by=["warehouse_id"], summed=summed
     ).join(warehouses.select(*_SITE, "capacity_units"), "warehouse_id")
     return (
         _with_capacity_use(execution, last_known_levels(orders), "left")
@@ -40,7 +54,7 @@ def warehouse_performance(orders: DataFrame, warehouses: DataFrame) -> DataFrame
             rounded("total_revenue", 2).alias("total_revenue"),
             rounded("warehouse_cost", 2).alias("total_warehouse_cost"),
             "avg_processing_days",
-            *counts,
+            *_COUNTS,
             percent("on_time_deliveries", "delivered_orders").alias("on_time_pct"),
             percent("returns", "total_orders").alias("return_rate_pct"),
             percent("perfect_orders", "total_orders").alias("perfect_order_pct"),

@@ -1,14 +1,15 @@
 """Several groupings from one scan."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulfil import policy
-from fulfil.functions.aggregates import row_count
+from fulfil.functions.aggregates import row_count, total
 from fulfil.functions.orders import label
+from fulfil.sources.files import materialize
 
 GroupingSets = Sequence[Sequence[str]]
 
@@ -21,6 +22,17 @@ def cube(*columns: str) -> GroupingSets:
     return [kept for size in range(len(columns), -1, -1) for kept in combinations(columns, size)]
 
 
+def summarize(frame: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Store additive ``totals`` per ``keys``, for reports that filter and group by those alone."""
+    sums = frame.groupBy(*keys).agg(*[sum_.alias(name) for name, sum_ in totals.items()])
+    return materialize(sums, "summary")
+
+
+def added_up(summary: DataFrame, names: Iterable[str]) -> dict[str, Column]:
+    """Aggregates that give a summary's totals for coarser groups, in the same types."""
+    return {name: total(name).cast(summary.schema[name].dataType) for name in names}
+
+
 def subtotals(
     frame: DataFrame, sets: GroupingSets, totals: Mapping[str, Column], always_total: bool = False
 ) -> DataFrame:

@@ -16,17 +16,19 @@ from fulfil.catalog import QUERIES
 from fulfil.jobs import bi_export, cleaning, refresh, reports, star_schema
 from fulfil.jobs.query_library import QUESTIONS, numeric_cells
 from fulfil.jobs.run_log import RunLog
-from fulfil.operators import delivery, freight, revenue
+from fulfil.operators import delivery, freight, revenue, seasonality
 from fulfil.operators.quality import QualityError
+from fulfil.operators.warehouses import warehouse_performance
 from fulfil.plans.loads import load_star_schema, star_query_reports
 from fulfil.plans.preparation import clean_orders, impute_missing_values, normalize_order_status
 from fulfil.plans.sales import monthly_trends
+from fulfil.primitives.grouping import summarize
 from fulfil.sources.files import read_csv, read_table, write_csv
 from fulfil.sources.inputs import Inputs
-from fulfil.sources.schemas import FACT_ORDERS, ORDERS
+from fulfil.sources.schemas import FACT_ORDERS, ORDERS, REQUIRED_ORDER_COLUMNS
 from fulfil.sources.snapshots import Snapshots
 from fulfil.sources.storage import Location
-from tests.builders import order, product, rows_of, write_inputs
+from tests.builders import frame, input_rows, order, product, rows_of, write_inputs
 from tests.comparison import assert_same_rows, plan_of, run_sql
 
 DERIVED = set(FACT_ORDERS.names) - set(ORDERS.names)
@@ -51,6 +53,18 @@ def stop(*_):
     raise InterruptedError("power cut")
 
 
+def metered(table):
+    """The table, and a running count of the rows that are read from it."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(counted, table.schema), rows_read
+
+
 @pytest.fixture(scope="module")
 def refreshed(spark, awkward_dir, tmp_path_factory):
     """A refresh that stopped in one stage and was resumed, with its log at the time of the stop."""
@@ -281,6 +295,53 @@ def test_cleaning_reads_the_raw_orders_five_times_at_most(spark, sample_dir, out
     assert orders.count() < rows_read.value <= 5 * orders.count()
 
 
+def test_the_later_stages_read_the_cleaned_orders_eleven_times_at_most(
+    spark, awkward_dir, refreshed, out, monkeypatch
+):
+    cleaned, rows_read = metered(read_table(current(refreshed[0], "cleaning") / "clean_orders"))
+    monkeypatch.setattr(refresh, "read_table", lambda _: cleaned)
+    refresh.full_refresh(Inputs(spark, awkward_dir), out)
+    assert 900 < rows_read.value <= 11 * 900
+
+
+@pytest.mark.parametrize("kind", ["nulls and repeated ids", "nothing known", "no rows"])
+def test_reports_from_shared_sums_equal_those_from_the_orders(spark, awkward_dir, out, kind):
+    awkward = input_rows(awkward_dir, "raw_orders")
+    blank = order(**dict.fromkeys(set(ORDERS.names) - set(REQUIRED_ORDER_COLUMNS)))
+    rows = {
+        "nulls and repeated ids": [*awkward, *awkward[:200], order(warehouse_id=None)],
+        "nothing known": [blank, blank | {"order_status": "Delivered"}],
+        "no rows": [],
+    }
+    orders, warehouses = frame(spark, rows[kind]), Inputs(spark, awkward_dir).warehouses
+    expected = {
+        "delivery_performance": delivery.delivery_performance(orders),
+        "logistics_cost_summary": freight.logistics_cost_summary(orders),
+        "warehouse_performance": warehouse_performance(orders, warehouses),
+        "most_delayed": delivery.most_delayed(orders),
+        "monthly_trends": revenue.monthly_trends(orders),
+        "regional_trends": revenue.regional_trends(orders),
+        "weekly_decomposition": seasonality.weekly_decomposition(orders, ()),
+        "demand_outlook": seasonality.network_outlook(orders),
+    }
+    reports.logistics_reports(orders, warehouses, out)
+    reports.forecast_reports(orders, out)
+    for name, report in expected.items():
+        assert_same_rows(read_csv(out / name, report.schema), report)
+
+
+def test_reports_from_sums_that_lack_orders_are_not_published(spark, awkward_dir, out, monkeypatch):
+    def lossy(orders, *grouping):
+        return summarize(orders.where("warehouse_id != 'W1'"), *grouping)
+
+    monkeypatch.setattr(reports, "summarize", lossy)
+    with pytest.raises(QualityError):
+        refresh.full_refresh(Inputs(spark, awkward_dir), out)
+    for stage, figure in (("logistics", "reported deliveries"), ("forecasting", "monthly orders")):
+        assert stage_log(out)[stage]["error"].startswith(figure)
+        assert Snapshots(out / stage).latest() is None
+
+
 def test_the_filled_table_is_written(spark, tmp_path, out):
     rows = [order(demand=1), order(demand=4), order(demand=None, carrier=None, ship_date=None)]
     impute_missing_values(spark, write_inputs(tmp_path / "in", raw_orders=rows), out.path)
