Stop shuffling the same data twice in language_model_scores

Symptom: language_model_scores (op8) wrote and read 2,901 MB of shuffle for 0.51 GB of text.
Evidence: Stored text blocks were shuffled only to meet their word ids (466 MB), words and spread counts were sent to the same shards twice (308 MB), and scoring split and looked up the training texts again.
Fix: Blocks, words and counts are stored bucketed by the key they are grouped by next, and score can reuse the word ids that train made; nothing new is broadcast.
Effect: at 0.6 GB of input CPU 834 -> 946 s, shuffle 3.25 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 6.10 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 101 -> 76 MB; at 6 GB of input CPU 10301 -> 8502 s, shuffle 40.51 -> 26.38 GB, spill 0.00 -> 0.00 GB, read 72.76 -> 64.58 GB, longest task 53 -> 58 s, peak JVM execution memory of a task 141 -> 168 MB; with hot keys, at 0.6 GB of input CPU 460 -> 453 s, shuffle 0.92 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.77 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -30,7 +30,14 @@ from fulfil.llm.support import parcels
 from fulfil.llm.support.array_files import ArrayFile, ArrayWriter
 from fulfil.llm.support.arrays import bucket_of, owners_of, previous_in_runs, ranges
 from fulfil.llm.support.parcels import PARCELS, Opened, Route
-from fulfil.llm.support.tables import broadcast_if_few, parts_for, store, store_result, text_bytes
+from fulfil.llm.support.tables import (
+    broadcast_if_few,
+    parts_for,
+    store,
+    store_bucketed,
+    store_result,
+    text_bytes,
+)
 from fulfil.llm.trie_levels import STEPS_PER_DECADE
 from fulfil.llm.word_ids import BLOCK_BYTES, END_OF_TEXT, UNKNOWN_ID, Block, SplitTexts
 from fulfil.sources.files import read_table
@@ -126,7 +133,11 @@ class _Model:
         words, counts = np.full(len(shards), UNKNOWN_ID), np.zeros(len(shards), np.int64)
         return self._route.deal(shards, _SPREAD, *contexts, words, counts)
 
-    def count(self, _: int, block: Block) -> Iterator[pa.RecordBatch]:
+    def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, columns in parcels.opened_stream(batches):
+            yield from self._count_block(Block(*columns))
+
+    def _count_block(self, block: Block) -> Iterator[pa.RecordBatch]:
         counted = ngram_shards.add_up(self._ngrams(block))
         spread = np.searchsorted(counted[0], self.first_whole_id)
         for tag, part in ((_SPREAD, slice(spread)), (_WHOLE, slice(spread, None))):
@@ -262,12 +273,17 @@ def _outline(vocabulary: DataFrame, shards: int, settings: Settings) -> _Outline
     )
 
 
-def train(docs: DataFrame, folder: Location, settings: Settings = Settings()) -> DataFrame:
+def train(
+    docs: DataFrame,
+    folder: Location,
+    settings: Settings = Settings(),
+    training_ids: Location | None = None,
+) -> DataFrame:
     """Learn from every whole ``text``, write the model into the new ``folder``, give its manifest.
 
     Tokens are the words between ASCII white space, with A to Z lowered, and one end per text. A
     null text is empty, and repeated rows count each time. Without rows, every text gets probability
-    1.
+    1. If the new folder ``training_ids`` is given, the texts stay there as word ids, for ``score``.
     """
     if settings.order < 2 or not 0 < settings.discount <= 1:
         raise ValueError("order must be at least 2, and discount above 0 and at most 1")
@@ -278,13 +294,14 @@ def train(docs: DataFrame, folder: Location, settings: Settings = Settings()) ->
             route = Route(max(shards, size // BLOCK_BYTES), settings.max_fan_out)
             texts = SplitTexts(docs, shards, 1, route, scratch)
             vocabulary = store(texts.vocabulary(), folder / "vocabulary")
-            outline = _outline(vocabulary, shards, settings)
-            route = Route(outline.shards, settings.max_fan_out)
-            model = _Model(outline, (folder / "tries").uri, route)
-            spread = vocabulary.where(F.col("id") < int(model.first_whole_id))
-            announced = spread.mapInArrow(model.announce_words, PARCELS)
-            counted = route.deliver(texts.with_ids(vocabulary, model.count).union(announced))
-            counted = store(counted, kept / "counts")
+            encoded = store(texts.with_ids(vocabulary), training_ids or kept / "ids")
+        outline = _outline(vocabulary, shards, settings)
+        route = Route(outline.shards, settings.max_fan_out)
+        model = _Model(outline, (folder / "tries").uri, route)
+        spread = vocabulary.where(F.col("id") < int(model.first_whole_id))
+        announced = spread.mapInArrow(model.announce_words, PARCELS)
+        counted = route.deliver(encoded.mapInArrow(model.count, PARCELS).union(announced))
+        counted = store_bucketed(counted, kept / "counts", "shard")
         (folder / "outline.json").write_text(json.dumps(asdict(outline)))
         offers = parcels.per_shard(counted.where(F.col("tag") == _SPREAD), model.offer_totals)
         totals = route.deliver(parcels.per_shard(route.deliver(offers), model.add_totals))
@@ -293,13 +310,16 @@ def train(docs: DataFrame, folder: Location, settings: Settings = Settings()) ->
         return store(built, folder / "manifest")
 
 
-def score(docs: DataFrame, folder: Location) -> DataFrame:
+def score(docs: DataFrame, folder: Location, training_ids: Location | None = None) -> DataFrame:
     """Score every row's whole ``text`` with the model in ``folder``.
 
     Gives ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and the
     log10 probabilities ``base_score`` under the unigram model and ``score`` under the n-gram model.
     A null text is empty, repeated rows stay repeated, a null id stays null, and other columns are
     ignored.
+
+    With the ``training_ids`` that ``train`` left for this model, the training texts are scored in
+    addition to ``docs``, without being split and looked up again.
     """
     spark, size = docs.sparkSession, text_bytes(docs)
     outline = _Outline(**json.loads((folder / "outline.json").read_text()))
@@ -312,6 +332,10 @@ def score(docs: DataFrame, folder: Location) -> DataFrame:
             copies = parts_for(outline.vocabulary_tasks(size), 2 * shards)
             texts = SplitTexts(docs, shards, copies, route, scratch)
             encoded = store(texts.with_ids(read_table(folder / "vocabulary")), kept)
+        if training_ids:
+            # Both tables number their blocks from 0, so one takes the even and one the odd numbers.
+            trained = read_table(training_ids).withColumn("shard", 2 * F.col("shard"))
+            encoded = trained.union(encoded.withColumn("shard", 2 * F.col("shard") + 1))
         requests = route.deliver(encoded.mapInArrow(model.ask, PARCELS))
         requests = requests.join(broadcast_if_few(files), "shard", "left")
         # Any task can map any trie, so Spark may split the requests of a busy shard.

@@ -12,7 +12,7 @@ from fulfil.llm.near_duplicates import near_duplicate_classes
 from fulfil.llm.quality import classify_quality
 from fulfil.llm.support.tables import input_table, tokenizer_file
 from fulfil.llm.token_files import read_token_files, write_token_files
-from fulfil.sources.storage import output_folder
+from fulfil.sources.storage import output_folder, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -74,8 +74,10 @@ def language_model_scores(
     """Per document, its log probability under an n-gram model of nine tenths of the corpus."""
     docs, folder = input_table(spark, data_dir, "documents"), output_folder(spark, output_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 10 == 0).alias("held_out")
-    language_model.train(docs.where(~held_out), folder)
-    scores = language_model.score(docs, folder)
+    with scratch_folder(spark, "training-ids") as ids:
+        language_model.train(docs.where(~held_out), folder, training_ids=ids)
+        others = docs.where(held_out | held_out.isNull())
+        scores = language_model.score(others, folder, training_ids=ids)
     return scores.select("doc_id", held_out, *scores.columns[1:])
 
 

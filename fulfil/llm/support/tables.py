@@ -2,12 +2,14 @@
 
 import math
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fulfil.sources.bucketed import read_bucketed, write_bucketed
 from fulfil.sources.files import read_table, write_table
 from fulfil.sources.storage import Location, fresh_folder
 
@@ -48,18 +50,32 @@ def parts_for(total: int, per_part: int) -> int:
     return max(1, math.ceil(total / per_part))
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def store(frame: DataFrame, target: Location) -> DataFrame:
     """Write a table, and free the shuffle files behind it now instead of at some later collection.
 
     A job of many steps then needs the disk of its largest step and not that of all together.
     """
-    conf = frame.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(frame.sparkSession):
         return write_table(frame, target)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def store_bucketed(
+    frame: DataFrame, target: Location, *keys: str, shuffle: bool = True
+) -> DataFrame:
+    """``store`` in buckets (see ``write_bucketed``), so that grouping by ``keys`` moves no rows."""
+    with _freeing_shuffles(frame.sparkSession):
+        write_bucketed(frame, target, *keys, shuffle=shuffle)
+    return read_bucketed(target, *keys)
 
 
 def store_result(frame: DataFrame, purpose: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Texts as word ids, under a vocabulary of any size that is never broadcast.
 
 Texts are cut into blocks. Each block sends its distinct words, as 64-bit hashes, to the shards of
-the vocabulary and gets their ids back, so a frequent word travels once per block.
+the vocabulary and gets their ids back, so a frequent word travels once per block. The blocks
+themselves are stored in buckets and never shuffled: the ids come to them.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from fulfil.llm.support import parcels
 from fulfil.llm.support.arrays import append_to_runs, bucket_of
 from fulfil.llm.support.parcels import Route
-from fulfil.llm.support.tables import store, texts_of
+from fulfil.llm.support.tables import store, store_bucketed, texts_of
 from fulfil.llm.support.words import split_words, text_blocks
 from fulfil.primitives.sequences import in_sequence
 from fulfil.sources.storage import Location
@@ -37,11 +38,12 @@ class Block(NamedTuple):
     ids: np.ndarray
 
 
-def _as_parcel(number: int, block: Block) -> Iterator[pa.RecordBatch]:
-    yield parcels.parcel(number, 0, *block)
+def _from_block(number: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    return rows.append_column("block", pa.array([number] * len(rows), pa.int64()))
 
 
-def _count_words(shard: int, rows: pa.Table) -> pa.Table:
+def _count_words(rows: pa.Table) -> pa.Table:
+    shard = rows["shard"][0].as_py()
     words, _, _, counts = parcels.gathered(rows)
     distinct, places = np.unique(words, return_inverse=True)
     totals = np.zeros(len(distinct), np.int64)
@@ -65,39 +67,44 @@ class SplitTexts:
                 codes, offsets = append_to_runs(words.codes, words.offsets, len(hashes) - 1)
                 lacks_id = np.asarray(rows["doc_id"].is_null()).astype(np.uint8)
                 block = Block(rows["doc_id"].fill_null(0).to_numpy(), lacks_id, offsets, codes)
-                yield parcels.parcel(_BLOCK_ITSELF, number, *block)
+                yield _from_block(number, parcels.parcel(_BLOCK_ITSELF, number, *block))
                 sender = np.full(len(hashes), number), np.arange(len(hashes))
                 to = bucket_of(hashes, shards)
-                yield route.deal(to, task % copies, hashes, *sender, np.bincount(codes))
+                dealt = route.deal(to, task % copies, hashes, *sender, np.bincount(codes))
+                yield _from_block(number, dealt)
 
-        stored = store(texts_of(docs).mapInArrow(split, parcels.PARCELS), scratch / "blocks")
+        parts = texts_of(docs).mapInArrow(split, f"{parcels.PARCELS}, block long")
+        stored = store_bucketed(parts, scratch / "blocks", "block", shuffle=False)
         self._blocks = stored.where(F.col("shard") == _BLOCK_ITSELF)
-        self._words = route.deliver(stored.where(F.col("shard") != _BLOCK_ITSELF))
+        self._words = route.deliver(stored.where(F.col("shard") != _BLOCK_ITSELF).drop("block"))
         self._copies, self._route, self._scratch = copies, route, scratch
 
     def vocabulary(self) -> DataFrame:
         """``shard``, ``word``, its count ``n`` and its ``id``, from 1 for the most frequent."""
-        counted = parcels.per_shard(self._words, _count_words, "shard long, word long, n long")
+        if self._copies > 1:
+            raise ValueError("words can be counted only with a single copy of each shard")
+        # The words stay with their shards, grouped as ``with_ids`` needs them again.
+        self._words = store_bucketed(self._words, self._scratch / "words", "shard", "tag")
+        shards = self._words.groupBy("shard", "tag")
+        counted = shards.applyInArrow(_count_words, "shard long, word long, n long")
         counted = store(counted, self._scratch / "word-counts").withColumn("rarity", -F.col("n"))
         ranked = in_sequence(counted, ["rarity", "word"])
         return ranked.select("shard", "word", "n", F.col("sequence_no").alias("id"))
 
-    def with_ids(
-        self,
-        vocabulary: DataFrame,
-        emit: Callable[[int, Block], Iterable[pa.RecordBatch]] = _as_parcel,
-    ) -> DataFrame:
-        """The parcels that ``emit`` makes of each numbered ``Block``; by default, the block."""
+    def with_ids(self, vocabulary: DataFrame) -> DataFrame:
+        """Each ``Block`` as a parcel, with the block's number as its ``shard``."""
 
         def translate(tokens: pa.Table, answers: pa.Table) -> pa.Table:
             _, number, columns = next(parcels.opened(tokens))
             block, (codes, found) = Block(*columns), parcels.gathered(answers)
             ids = np.empty_like(found)
             ids[codes] = found
-            return parcels.as_table(emit(number, block._replace(ids=ids[block.ids])))
+            block = block._replace(ids=ids[block.ids])
+            return parcels.as_table([parcels.parcel(number, 0, *block)])
 
         answers = store(self._look_up(vocabulary), self._scratch / "word-ids").groupBy("shard")
-        return self._blocks.groupBy("tag").cogroup(answers).applyInArrow(translate, parcels.PARCELS)
+        pairs = self._blocks.groupBy("block").cogroup(answers)
+        return pairs.applyInArrow(translate, parcels.PARCELS)
 
     def _look_up(self, vocabulary: DataFrame) -> DataFrame:
         route = self._route

@@ -17,23 +17,30 @@ from fulfil.sources.storage import Location
 _LAYOUT = "_layout.json"
 
 
-def write_bucketed(frame: DataFrame, target: Location, key: str) -> None:
-    """Write one bucket, in one file, per shuffle partition of the session."""
+def write_bucketed(frame: DataFrame, target: Location, *keys: str, shuffle: bool = True) -> None:
+    """Write one bucket, in one file, per shuffle partition of the session.
+
+    Without ``shuffle`` each task writes a file for every bucket that it has rows of, which suits
+    tasks that hold only a few keys.
+    """
     buckets = int(target.spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key)
+    if shuffle:
+        frame = frame.repartition(buckets, *keys)
+    writer = frame.write.bucketBy(buckets, *keys)
     with _external_table_name(target.spark) as name:
         writer.saveAsTable(name, "parquet", path=target.uri)
     layout = {"schema": frame.schema.toNullable().jsonValue(), "buckets": buckets}
     (target / _LAYOUT).write_text(json.dumps(layout))
 
 
-def read_bucketed(source: Location, key: str) -> DataFrame:
+def read_bucketed(source: Location, *keys: str) -> DataFrame:
     layout = json.loads((source / _LAYOUT).read_text())
     quoted_path = source.uri.replace("\\", "\\\\").replace("'", "\\'")
     with _external_table_name(source.spark) as name:
         source.spark.sql(
             f"CREATE TABLE {name} ({StructType.fromJson(layout['schema']).toDDL()}) USING parquet "
-            f"CLUSTERED BY ({key}) INTO {layout['buckets']:d} BUCKETS LOCATION '{quoted_path}'"
+            f"CLUSTERED BY ({', '.join(keys)}) INTO {layout['buckets']:d} BUCKETS "
+            f"LOCATION '{quoted_path}'"
         )
         return source.spark.table(name)
 

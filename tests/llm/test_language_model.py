@@ -11,8 +11,12 @@ from hypothesis import strategies as st
 from fulfil.llm import language_model
 from fulfil.llm.language_model import Settings
 from fulfil.llm.ngram_shards import distinct_rows
+from fulfil.llm.queries import language_model_scores
+from fulfil.llm.support import tables
 from fulfil.llm.support.array_files import ArrayFile, ArrayWriter
 from fulfil.llm.trie_levels import EliasFano
+from fulfil.sources.files import write_table
+from tests.comparison import plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 END = ""
@@ -115,6 +119,35 @@ def test_empty_tables_null_ids_and_repeated_rows(spark, out):
     assert Counter(map(tuple, scores.collect())) == expected
 
 
+def test_blocks_words_and_counts_are_grouped_where_they_are_stored(spark, out, monkeypatch):
+    shuffles = {}
+
+    def recorded(frame, target):
+        shuffles[target.name] = plan_of(frame).count(") Exchange")
+        return write_table(frame, target)
+
+    monkeypatch.setattr(tables, "write_table", recorded)
+    language_model.train(documents(spark, ["a b c", "b c d"]), out)
+    assert shuffles["word-counts"] == 0
+    assert [shuffles[name] for name in ("word-ids", "ids", "totals", "manifest")] == [1] * 4
+
+
+@pytest.mark.parametrize("rows", [0, 1, 60])
+def test_kept_training_ids_give_the_scores_of_the_texts(spark, out, rows):
+    rng = random.Random(3)
+    texts = [*[prose(rng, 30) for _ in range(40)], *ODD_TEXTS, "no id", None][:rows] * 2
+    ids = [*range(40 + len(ODD_TEXTS)), None, None][:rows] * 2
+    docs = write_table(documents(spark, texts, ids), out / "documents.parquet")
+
+    scores = language_model_scores(spark, out.path, (out / "model").path)
+
+    found = scores.drop("held_out").collect()
+    assert len(found) == len(texts)
+    assert Counter(found) == Counter(language_model.score(docs, out / "model").collect())
+    if rows > 1:
+        assert {row.held_out for row in scores.collect()} == {False, True, None}
+
+
 @settings(max_examples=60, deadline=None)
 @given(
     gaps=st.lists(st.integers(0, 3) | st.integers(0, 2**40), min_size=1, max_size=200),
