@@ -27,21 +27,28 @@ CONTROL_COLUMNS = {
 
 
 class DataSet(NamedTuple):
-    """An exported table as read back, with its control totals."""
+    """An exported table as read back, with its control totals.
+
+    ``order_span`` is its first and last order date in days since 1970, if it has that column.
+    """
 
     rows: DataFrame
     row_count: int
     text_chars: int
+    order_span: list[int | None]
 
 
 def export(star: Mapping[str, DataFrame], folder: Location) -> dict[str, DataSet]:
     """Export the five tables and a calendar, and prove that each reads back.
 
-    Each table is computed once and its files are parsed once.
+    Each table is computed once and its files are parsed once. The calendar needs only the first and
+    last order date, which are found while the fact is read back.
     """
-    model = {**star, "dim_date": date_dimension(star["fact_orders"])}
-    copies = {name: partial(_verified_copy, table, folder / name) for name, table in model.items()}
-    return together(folder.spark, copies)
+    copies = {name: partial(_verified_copy, table, folder / name) for name, table in star.items()}
+    exported = together(folder.spark, copies)
+    span = pa.table({"order_date": pa.array(exported["fact_orders"].order_span, pa.date32())})
+    calendar = date_dimension(folder.spark.createDataFrame(span))
+    return exported | {"dim_date": _verified_copy(calendar, folder / "dim_date")}
 
 
 def export_summary(spark: SparkSession, exported: Mapping[str, DataSet]) -> DataFrame:
@@ -62,7 +69,9 @@ def _verified_copy(table: DataFrame, target: Location) -> DataSet:
     written = Observation()
     copy = write_csv(table.observe(written, *fingerprint(table)), target)
     chars = total(F.length(CONTROL_COLUMNS[target.name])).alias("chars")
-    found = copy.agg(*fingerprint(copy), chars).first()
+    bounds = (F.min, F.max) if "order_date" in copy.columns else ()
+    span = F.array(*[F.unix_date(bound("order_date")) for bound in bounds]).alias("span")
+    found = copy.agg(*fingerprint(copy), chars, span).first()
     if any(found[name] != value for name, value in written.get.items()):
         raise QualityError(f"{target.path} does not read back as it was exported")
-    return DataSet(copy, found.rows, found.chars)
+    return DataSet(copy, found.rows, found.chars, found.span)

@@ -17,6 +17,7 @@ from fulfil.jobs import bi_export, cleaning, refresh, reports, star_schema
 from fulfil.jobs.query_library import QUESTIONS, numeric_cells
 from fulfil.jobs.run_log import RunLog
 from fulfil.operators import delivery, freight, revenue, seasonality
+from fulfil.operators.enrichment import date_dimension
 from fulfil.operators.quality import QualityError
 from fulfil.operators.warehouses import warehouse_performance
 from fulfil.plans.loads import load_star_schema, star_query_reports
@@ -215,6 +216,25 @@ def test_the_export_reads_back_row_for_row(refreshed, out):
         assert_same_rows(exported[name].rows, table)
 
 
+def test_the_export_reads_the_fact_once(refreshed, out):
+    star = star_schema.open_current(refreshed[0])
+    fact, rows_read = metered(star["fact_orders"])
+    bi_export.export(star | {"fact_orders": fact}, out)
+    assert rows_read.value == 900
+
+
+@pytest.mark.parametrize(
+    "days",
+    [[], [None], [date(2024, 2, 29)] * 2, [date(1970, 11, 30), None, date(1969, 12, 31)]],
+    ids=["no rows", "no dates", "repeated row", "around 1970"],
+)
+def test_the_exported_calendar_is_that_of_the_orders(spark, tmp_path, out, days):
+    rows = [order(order_id="same", order_date=day, carrier=None) for day in days]
+    orders = Inputs(spark, write_inputs(tmp_path / "in", raw_orders=rows)).orders
+    exported = bi_export.export({"fact_orders": orders}, out)
+    assert_same_rows(exported["dim_date"].rows, date_dimension(orders))
+
+
 def test_a_rerun_takes_the_place_of_the_earlier_report(spark, tmp_path, out):
     for price in (10, 20):
         data_dir = write_inputs(tmp_path / str(price), raw_orders=[order(selling_price=price)])
